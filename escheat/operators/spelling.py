@@ -10,9 +10,6 @@ from escheat.scratch import materialize
 
 # A text is cut into pieces of at most this length, which keeps their number linear in its length.
 _LONGEST_PIECE = 16
-# For names with (from, to) trigrams, how many trigrams make up one signature. More is more selective,
-# but a very short name may not share that many, and a long one would have too many combinations.
-_SIGNATURE_SIZES = ((1, 3, 1), (4, 24, 3), (25, 60, 2), (61, 2**31 - 1, 1))
 _SLACK = 1e-9
 
 
@@ -41,13 +38,24 @@ def _rarest_first(names: DataFrame) -> DataFrame:
     return weighed.groupBy(*names.columns).agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
 
 
+def _signature_sizes(threshold: float) -> list[tuple[int, int, int]]:
+    """For names with ``low`` to ``high`` trigrams, the number ``k`` of trigrams that make up one signature.
+
+    More is more selective, but a short name need not share that many with its partner, and a long
+    one would have too many combinations.
+    """
+    short = int(2 / threshold + 1e-6)
+    medium, long = max(short, 24), max(short, 60)
+    return [(1, short, 1), (short + 1, medium, 3), (medium + 1, long, 2), (long + 1, 2**31 - 1, 1)]
+
+
 def _signatures(names: DataFrame, suits: Column, threshold: float) -> DataFrame:
     """Each name with every choice of ``k`` among its rarest trigrams, for the signature sizes that it ``suits``.
 
     Two names that are similar enough share so many trigrams that the first ``k`` shared ones lie
     within ``reach`` in both. ``most_shared`` bounds their overlap if this choice is those first ones.
     """
-    sizes = ", ".join(f"named_struct('low', {low}, 'high', {high}, 'k', {k})" for low, high, k in _SIGNATURE_SIZES)
+    sizes = ", ".join(f"named_struct('low', {low}, 'high', {high}, 'k', {k})" for low, high, k in _signature_sizes(threshold))
     return (
         names.selectExpr("name", "grams", "size(grams) AS n", f"inline(array({sizes}))")
         .where(suits & (F.col("k") <= F.col("n")))

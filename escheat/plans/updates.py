@@ -19,7 +19,7 @@ from escheat.rules import SNAPSHOT, Rules
 from escheat.schemas import DEATHS, NOTICES, TRANSFERS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, scan, scan_deaths, scan_owners, scan_premises
-from escheat.sources.store import KeyedTable, StoredTable, require_same_rules
+from escheat.sources.store import StoredTable, require_same_rules
 
 
 def _periods(rows: DataFrame, column: str) -> list:
@@ -43,7 +43,7 @@ def merge_death_notices(spark: SparkSession, data: Data, out_dir: str | None = N
     return register.read()
 
 
-def apply_notices(summary: KeyedTable, notified: DataFrame) -> None:
+def apply_notices(summary: StoredTable, notified: DataFrame) -> None:
     """Fold a death summary of notices into the stored one, writing only the accounts that it alters."""
     facts = ["date_deces", *FLAGS]
     notified = materialize(notified.select("id_dnupro", *facts))
@@ -64,7 +64,7 @@ def refresh_death_summary(spark: SparkSession, data: Data, out_dir: str | None =
     """
     out_dir = output_folder(spark, out_dir)
     require_same_rules(spark, out_dir, rules)
-    summary = KeyedTable(spark, out_dir, "id_dnupro")
+    summary = StoredTable(spark, out_dir, key="id_dnupro")
     owners = materialize(sole_owners(scan_owners(spark, data)).select("id_dnupro", *PERSON))
     if not summary.exists():
         matched = death_summary(owners, leads.register(spark, data), rules)
@@ -73,7 +73,7 @@ def refresh_death_summary(spark: SparkSession, data: Data, out_dir: str | None =
     return summary.read()
 
 
-def apply_transfers(holdings: KeyedTable, transfers: DataFrame) -> None:
+def apply_transfers(holdings: StoredTable, transfers: DataFrame) -> None:
     """Store the transfers that beat the stored entry of their premises.
 
     A demolition is stored as well, as a marker that keeps a late, older deed from reviving the premises.
@@ -93,7 +93,7 @@ def merge_premises_transfers(
     go to ``<out_dir>/quarantine``.
     """
     out_dir, transfers = output_folder(spark, out_dir), scan(spark, data, TRANSFERS)
-    holdings = KeyedTable(spark, f"{out_dir}/holdings", "id_local")
+    holdings = StoredTable(spark, f"{out_dir}/holdings", key="id_local")
     if not holdings.exists():
         holdings.replace(deeds.recorded_entries(scan_premises(spark, data)))
     undated = deeds.with_deed_date(transfers).where("date_acte IS NULL").drop("date_acte").distinct()
@@ -114,7 +114,7 @@ def premises_ownership_history(spark: SparkSession, data: Data, out_dir: str | N
     return history.read()
 
 
-def apply_release(stored: KeyedTable, owners: DataFrame) -> DataFrame:
+def apply_release(stored: StoredTable, owners: DataFrame) -> DataFrame:
     """Make the stored holders those of a new release, touching and returning only the accounts that differ."""
     released = materialize(distinct_holders(owners))
     both = union_all([stored.read().withColumnRenamed("n_rows", "old"), released.withColumnRenamed("n_rows", "new")])
@@ -133,7 +133,7 @@ def apply_release(stored: KeyedTable, owners: DataFrame) -> DataFrame:
 
 def owner_release_changes(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Apply the current release of owners to the stored earlier one, and list the accounts to match again."""
-    stored = KeyedTable(spark, output_folder(spark, out_dir), "id_dnupro")
+    stored = StoredTable(spark, output_folder(spark, out_dir), key="id_dnupro")
     if not stored.exists():
         stored.replace(distinct_holders(bind_owner_model(spark, data)))
     return apply_release(stored, scan_owners(spark, data))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from escheat.files import Folder
-from escheat.operators.joins import absent_from, skew_join
+from escheat.operators.joins import absent_from, skew_join, union_all
 from escheat.rules import Rules
 
 
@@ -82,24 +82,58 @@ class StoredFiles(VersionedFolder):
 
 
 class StoredTable(VersionedFolder):
-    """A Parquet table that is replaced or appended to. A batch that has a name is applied only once."""
+    """A Parquet table. A batch that has a name is applied only once.
+
+    Give a never-null ``key`` column to upsert. An upsert writes only the changed rows, and reading
+    hides the rows they supersede. Once ``max_folders`` batches have piled up they are folded into one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None, max_folders: int = 24):
+        super().__init__(spark, path)
+        self.key = key
+        self.max_folders = max_folders
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later commits don't change the returned DataFrame."""
         manifest = self._committed()
-        return self._load(manifest.folders, StructType.fromJson(manifest.schema))
+        schema, key = StructType.fromJson(manifest.schema), manifest.properties.get("upserted_by")
+        rows = self._load(manifest.folders, schema)
+        if key is None:
+            return rows
+        if later := manifest.folders[1:]:
+            latest = self._load(later, schema).groupBy(key).agg(F.max("_version").alias("_latest"))
+            rows = skew_join(rows, latest, [key], "left").where("_latest IS NULL OR _version = _latest")
+        return rows.where("_deleted IS NOT true").select(*schema.names).drop("_version", "_deleted")
 
     def has_batch(self, batch: str) -> bool:
         """Whether this batch was applied since the table was last replaced."""
         return batch in self.manifest().batches
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._rewrite(rows, [batch] if batch else [])
+    def replace(self, rows: DataFrame, *batches: str) -> None:
+        """Make ``rows`` the whole table, counting the named batches as applied."""
+        version = self.manifest().version + 1
+        self._commit(Manifest(version, [self._write(rows, version)], list(batches), rows.schema.jsonValue()))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` to the table, creating it if need be."""
-        last = self.manifest()
+        self._add(rows, batch, self.manifest(), {})
+
+    def insert_missing(self, rows: DataFrame, identity: list[str]) -> None:
+        """Add the rows whose ``identity`` the table doesn't hold yet."""
+        self.append(absent_from(rows, self.read(), identity) if self.exists() else rows)
+
+    def upsert(self, rows: DataFrame, batch: str | None = None, delete: DataFrame | None = None) -> None:
+        """Replace all rows of the keys in ``rows``, and take out the keys in ``delete``, in one commit."""
+        if self.key is None:
+            raise ValueError(f"{self.path} was opened without a key")
+        changes, last = rows.withColumn("_deleted", F.lit(False)), self.manifest()
+        if delete is not None:
+            changes = union_all([changes, delete.select(self.key, F.lit(True).alias("_deleted"))])
+        self._add(changes.withColumn("_version", F.lit(last.version + 1)), batch, last, {"upserted_by": self.key})
+        if len(last.folders) >= self.max_folders:
+            self.replace(self.read(), *self.manifest().batches)
+
+    def _add(self, rows: DataFrame, batch: str | None, last: Manifest, properties: dict) -> None:
         if batch in last.batches:
             return
         version = last.version + 1
@@ -107,15 +141,7 @@ class StoredTable(VersionedFolder):
         if batch is None and last.version and self._load([folder], rows.schema).isEmpty():
             return
         batches = [*last.batches, batch] if batch else last.batches
-        self._commit(Manifest(version, [*last.folders, folder], batches, rows.schema.jsonValue()))
-
-    def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
-        """Add the rows whose key the table doesn't hold yet."""
-        self.append(absent_from(rows, self.read(), key) if self.exists() else rows)
-
-    def _rewrite(self, rows: DataFrame, batches: list[str]) -> None:
-        version = self.manifest().version + 1
-        self._commit(Manifest(version, [self._write(rows, version)], batches, rows.schema.jsonValue()))
+        self._commit(Manifest(version, [*last.folders, folder], batches, rows.schema.jsonValue(), properties))
 
     def _write(self, rows: DataFrame, version: int) -> str:
         folder = self._new_folder(version)
@@ -126,41 +152,6 @@ class StoredTable(VersionedFolder):
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
 
-class KeyedTable(StoredTable):
-    """A table in which a batch replaces all rows of the keys that it holds. Keys are never null.
-
-    An upsert writes only the changed rows, and reading hides the rows they supersede. Once
-    ``max_folders`` batches have piled up they are folded into one.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, max_folders: int = 24):
-        super().__init__(spark, path)
-        self.key = key
-        self.max_folders = max_folders
-
-    def read(self) -> DataFrame:
-        manifest = self._committed()
-        schema = StructType.fromJson(manifest.schema)
-        rows = self._load(manifest.folders, schema)
-        if "_version" not in schema.names:
-            return rows
-        if later := manifest.folders[1:]:
-            latest = self._load(later, schema).groupBy(self.key).agg(F.max("_version").alias("_latest"))
-            rows = skew_join(rows, latest, [self.key], "left").where("_latest IS NULL OR _version = _latest")
-        return rows.where("_deleted IS NOT true").select(*schema.names).drop("_version", "_deleted")
-
-    def upsert(self, rows: DataFrame, batch: str | None = None, delete: DataFrame | None = None) -> None:
-        """Insert or replace the keys of ``rows`` and take out those of ``delete``, in one commit."""
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            gone = delete.select(self.key, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        last = self.manifest()
-        self.append(changes.withColumn("_version", F.lit(last.version + 1)), batch)
-        if len(last.folders) >= self.max_folders:
-            self._rewrite(self.read(), self.manifest().batches)
-
-
 def require_same_rules(spark: SparkSession, path: str, rules: Rules) -> None:
     """Tie an output that is built up over several runs to the rules of its first run.
 

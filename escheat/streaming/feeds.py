@@ -8,6 +8,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from escheat.files import Folder
 from escheat.schemas import Table
@@ -37,15 +38,16 @@ def open_feed(spark: SparkSession, data: Data, table: Table, out_dir: str, batch
     """A feed as a stream under its declared schema, whose present rows come in about so many ``batches``.
 
     A folder of Parquet files is watched in place, so a later run reads only the files added since.
-    Any other source is copied to files in ``out_dir``, and again whenever its number of rows has changed.
+    Any other source is copied to files in ``out_dir``, and again whenever its rows have changed.
     """
     watched = _watchable_folder(spark, Sources.of(data), table)
     if watched:
         n_files = Folder(spark, watched).count("*.parquet")
     else:
         rows = scan(spark, data, table)
-        n_rows = rows.count()
-        copy, watched = f"{out_dir}/feeds/{table.name}/rows-{n_rows}", f"{out_dir}/feeds/{table.name}/*"
+        n_rows, checksum = rows.agg(F.count("*"), F.sum(F.hash(*rows.columns))).first()
+        copies = f"{out_dir}/feeds/{table.name}"
+        copy, watched = f"{copies}/{n_rows}-rows-{checksum}", f"{copies}/*"
         if not Folder(spark, copy).holds("_SUCCESS"):
             rows.write.mode("append").option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(copy)
         n_files = Folder(spark, copy).count("*.parquet")

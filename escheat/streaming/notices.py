@@ -17,7 +17,7 @@ from escheat.rules import SNAPSHOT, Rules
 from escheat.schemas import COMMUNES, NOTICES, PARCEL_LINKS, PARCELS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, Sources, scan_owners
-from escheat.sources.store import KeyedTable, StoredTable, require_same_rules
+from escheat.sources.store import StoredTable, require_same_rules
 from escheat.streaming.feeds import catch_up, open_feed
 
 
@@ -67,7 +67,7 @@ def stream_death_summary(spark: SparkSession, data: Data, out_dir: str | None =
     """Keep in ``<out_dir>/summary`` the notices, latest death date and flags of each sole owner that a notice matches."""
     out_dir = output_folder(spark, out_dir)
     require_same_rules(spark, out_dir, rules)
-    summary = KeyedTable(spark, f"{out_dir}/summary", "id_dnupro")
+    summary = StoredTable(spark, f"{out_dir}/summary", key="id_dnupro")
     owners = materialize(sole_owners(scan_owners(spark, data)).select("id_dnupro", *PERSON))
 
     def store(notices: DataFrame, batch: str) -> None:
@@ -90,7 +90,7 @@ def stream_death_summary(spark: SparkSession, data: Data, out_dir: str | None =
 def stream_notice_delays(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Keep in ``<out_dir>/weeks``, for each UTC week of issue, how many days deaths took to be notified."""
     out_dir = output_folder(spark, out_dir)
-    weeks = KeyedTable(spark, f"{out_dir}/weeks", "week_start")
+    weeks = StoredTable(spark, f"{out_dir}/weeks", key="week_start")
     issued = utc_date("emis_le")
     days = F.datediff(issued, "death_date")
     weekly = (

@@ -13,7 +13,7 @@ from escheat.rules import SNAPSHOT, Rules
 from escheat.schemas import TRANSFERS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, scan_owners, scan_premises
-from escheat.sources.store import KeyedTable, StoredTable, require_same_rules
+from escheat.sources.store import StoredTable, require_same_rules
 from escheat.streaming.feeds import catch_up, open_feed
 from escheat.streaming.notices import new_notices
 
@@ -28,7 +28,7 @@ def stream_close_leads(spark: SparkSession, data: Data, out_dir: str | None = No
     """
     out_dir = output_folder(spark, out_dir)
     require_same_rules(spark, out_dir, rules)
-    stored, lead = KeyedTable(spark, f"{out_dir}/leads", "id_local"), ("id_local", "id_com", "date_deces")
+    stored, lead = StoredTable(spark, f"{out_dir}/leads", key="id_local"), ("id_local", "id_com", "date_deces")
     if not stored.exists():
         no_deed = ("bigint(NULL) AS id_mutation", "string(NULL) AS nature", "date(NULL) AS date_acte")
         stored.replace(leads.reported_premises(spark, data, rules).selectExpr(*lead, "'open' AS status", *no_deed))

@@ -2,10 +2,12 @@
 
 import importlib.util
 import math
+from collections import defaultdict
 from pathlib import Path
 
 import duckdb
 
+from escheat.plans.leads_sql import query
 from escheat.schemas import ALL_TABLES
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
@@ -53,3 +55,31 @@ def assert_matches_sql(result, folder, sql):
     rows = result.collect()
     assert_same_rows(rows, expected.fetchall())
     return rows
+
+
+def sql_rows(folder, select):
+    """The rows, as dicts, of a SELECT over the common SQL tables."""
+    cursor = run_sql(folder, query(select))
+    names = [name for name, *_ in cursor.description]
+    return [dict(zip(names, row)) for row in cursor.fetchall()]
+
+
+def grouped(rows, key):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def least_reachable(nodes, edges):
+    """For each node the least one that a chain of edges leads to, by flooding from each in turn."""
+    beside = grouped([*edges, *((b, a) for a, b in edges)], lambda edge: edge[0])
+    least = {}
+    for start in sorted(nodes):
+        frontier = [start]
+        while frontier:
+            node = frontier.pop()
+            if node not in least:
+                least[node] = start
+                frontier += [other for _, other in beside[node]]
+    return least

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from escheat import build_session
+from tests.tables import awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,21 @@ def spark(tmp_path_factory):
 def sample() -> str:
     """The folder of the sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A folder of small tables full of odd values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A folder of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables(request) -> str:
+    """Each folder of filled tables in turn."""
+    return request.getfixturevalue(request.param)
