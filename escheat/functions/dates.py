@@ -12,25 +12,33 @@ from pyspark.sql import functions as F
 # What the death register holds in place of an unknown birth date.
 UNKNOWN_BIRTH = "0--"
 
-_YEAR_FIRST = r"\A *(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} *\z"
-_DAY_FIRST = r"\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z"
-_ZERO_PART = r"(?<![0-9])00?(?![0-9])"
+_YEAR_FIRST, _DAY_FIRST = r"\A *{year}-{part}-{part} *\z", r"\A *{part}/{part}/{year} *\z"
+_YEAR, _ANY_PART, _KNOWN_PART = "(?!0000)[0-9]{4}", "[0-9][0-9]?", "(?!00)[0-9][0-9]"
+_ZERO_PART = "(?<![0-9])00?(?![0-9])"
 
 
-def _read_year_first(text: Column) -> Column:
-    padded_and_known = (F.octet_length(text) == 10) & ~text.contains("-00")
-    return F.when(padded_and_known, text).otherwise(F.regexp_replace(text, _ZERO_PART, "1")).try_cast("date")
+def _read(column: str, layout: str, year_first: str) -> Column:
+    """The date that a text in ``layout`` stands for, given the SQL that puts its year first.
+
+    Most dates have no zero part, and are spared the search for one.
+    """
+    usual, other = (layout.format(year=_YEAR, part=part) for part in (_KNOWN_PART, _ANY_PART))
+    return F.expr(
+        f"try_cast(CASE WHEN {column} RLIKE r'{usual}' THEN {year_first}"
+        f" WHEN {column} RLIKE r'{other}' THEN regexp_replace({year_first}, '{_ZERO_PART}', '1') END AS date)"
+    )
 
 
 def parse_register_date(column: str) -> Column:
     """Read the death register's ``YYYY-MM-DD``."""
-    return F.when(F.col(column).rlike(_YEAR_FIRST), _read_year_first(F.trim(column)))
+    return _read(column, _YEAR_FIRST, column)
 
 
 def parse_owner_date(column: str) -> Column:
     """Read the tax records' ``DD/MM/YYYY``."""
-    year_first = F.array_join(F.reverse(F.split(F.trim(column), "/")), "-")
-    return F.when(F.col(column).rlike(_DAY_FIRST), _read_year_first(year_first))
+    text = f"trim({column})"
+    month = f"substring_index(substring_index({text}, '/', 2), '/', -1)"
+    return _read(column, _DAY_FIRST, f"concat_ws('-', right({text}, 4), {month}, substring_index({text}, '/', 1))")
 
 
 def has_unknown_part(column: str) -> Column:

@@ -62,13 +62,14 @@ def containment_grade(register: Column, owner: Column) -> Column:
     )
 
 
-def fold_name(name: Column | str) -> Column:
+def fold_name(column: str) -> Column:
     """Reduce a name to words of the letters A to Z: no accents, ligatures, punctuation or odd spacing."""
-    upper = F.upper(name)
+    name, upper = F.col(column), F.upper(column)
     bare = F.regexp_replace(F.translate(upper, "".join(_UNACCENTED), "".join(_UNACCENTED.values())), r"\p{M}", "")
     spelt_out = F.replace(F.replace(bare, F.lit("Œ"), F.lit("OE")), F.lit("Æ"), F.lit("AE"))
     is_ascii = F.octet_length(name) == F.length(name)
-    return F.trim(F.regexp_replace(F.when(is_ascii, upper).otherwise(spelt_out), "[^A-Z]+", " "))
+    folded = F.trim(F.regexp_replace(F.when(is_ascii, upper).otherwise(spelt_out), "[^A-Z]+", " "))
+    return F.when(name.rlike(r"\A[A-Z]++(?: [A-Z]++)*+\z"), name).otherwise(folded)
 
 
 def surname_core(folded: Column) -> Column:

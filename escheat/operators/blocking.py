@@ -52,12 +52,17 @@ def _last_piece(needle: str, widths: str) -> Column:
 
 def _every_piece(records: DataFrame, text: str, widths: str, piece: str) -> DataFrame:
     """Repeat each record for the empty piece, and each distinct piece of ``text`` of the given widths."""
-    windows = ", ".join(
-        f"if(getbit({widths}, {width}) = 1, regexp_extract_all({text}, '(?s)(?=(.{{{width}}})).'), array())"
-        for width in _WIDTHS
+    starts = (
+        f"CASE WHEN _width = 0 THEN array(1) WHEN getbit({widths}, _width) = 1 AND length({text}) >= _width"
+        f" THEN sequence(1, length({text}) - _width + 1) END"
+    )
+    cut = f"substr({text}, _start, _width)"
+    return (
+        records.selectExpr("*", f"explode(if({widths} > 1, array{(0, *_WIDTHS)}, array(0))) AS _width")
+        .selectExpr("*", f"explode({starts}) AS _start")
+        .where(f"_start = 1 OR instr({text}, {cut}) = _start")
+        .selectExpr(*records.columns, f"{cut} AS {piece}")
     )
-    pieces = f"if({widths} > 1, array_distinct(concat(array(''), {windows})), array(''))"
-    return records.selectExpr("*", f"explode({pieces}) AS {piece}")
 
 
 def containment_join(

@@ -28,7 +28,7 @@ def test_matching_uses_equi_joins_in_the_jvm_and_broadcasts_only_the_calendar(sp
     plan = plan_of(JOBS[name](spark, sample))
     assert not re.search("Cartesian|NestedLoop|Python|Arrow|SinglePartition", plan)
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)#\d+\]", plan)) == {"birth_date"}
-    assert plan.count("RLIKE(date_naissance") == 1
+    assert plan.count("regexp_replace(date_naissance") == 1
 
 
 def test_premises_report_reads_only_what_it_needs(spark, sample, plan_of):
