@@ -32,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list, such as run_both_reports")
     run.add_argument("--sources", help="folder of the source tables, or catalog:DATABASE")
     run.add_argument("--out", required=True, help="output folder")
+    run.add_argument("--result", help="where to store the returned rows of a job that has outputs of its own")
     run.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD (default: today)")
     run.add_argument("--srid", type=int, default=LAMBERT_93, help="coordinate system of the outlines")
     run.add_argument("--prepared-register", help="output folder of prepare_death_register")
@@ -91,8 +92,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
         spark = build_session()
         result = JOBS[options.job](spark, sources, **arguments)
-        if "out_dir" not in arguments:
-            stored = StoredTable(spark, options.out)
+        if options.result or "out_dir" not in arguments:
+            stored = StoredTable(spark, options.result or options.out)
             stored.replace(result)
             result = stored.read()
         result.show()

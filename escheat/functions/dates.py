@@ -46,6 +46,12 @@ def has_unknown_part(column: str) -> Column:
     return F.col(column).rlike(_ZERO_PART)
 
 
+def known_parts(column: str) -> Column:
+    """A struct of whether a readable text date, in either layout, gives its ``month`` and its ``day``."""
+    text = F.trim(column)
+    return F.struct((~text.rlike("[-/]00?[-/]")).alias("month"), (~text.rlike("^00?/|-00?$")).alias("day"))
+
+
 def years_before(day: Column | date, years: int) -> Column:
     """The same day some years earlier; 29 February becomes the 28th in a common year."""
     return F.add_months(F.lit(day), -12 * years)

@@ -45,7 +45,7 @@ def name_contains(register: Column, owner: Column) -> Column:
 
 def literal_part(name: Column) -> Column:
     """A stretch of a name without wildcards, long if there is one. Whatever matches the name contains it."""
-    stretches = [F.regexp_substr(name, F.lit(rf"[^%_\\]{{{length},}}")) for length in (6, 3, 1)]
+    stretches = [F.regexp_substr(name, F.lit(rf"[^%_\\]{{{length},}}")) for length in (6, 4, 2, 1)]
     return F.when(has_wildcards(name), F.coalesce(*stretches, F.lit(""))).otherwise(name)
 
 
@@ -89,6 +89,8 @@ def given_name_words(given_names: Column | str) -> Column:
 
 
 def trigrams(name: Column | str) -> Column:
-    """The distinct three-character pieces of a name that has one space added at each end."""
+    """The distinct three-character pieces of a non-empty name that has one space added at each end."""
     padded = F.concat(F.lit(" "), name, F.lit(" "))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?s)(?=(...)).")))
+    return F.array_distinct(
+        F.transform(F.sequence(F.lit(1), F.length(name)), lambda start: F.substring(padded, start, 3))
+    )

@@ -68,5 +68,7 @@ def polygons_from_edges(edges: Iterable[tuple[Point, Point]]) -> list[list[Ring]
 
 def polygon_wkb(rings: list[Ring]) -> bytes:
     """One Polygon as big-endian WKB."""
-    packed = (struct.pack(f">I{2 * len(ring)}d", len(ring), *(value for point in ring for value in point)) for ring in rings)
+    packed = (
+        struct.pack(f">I{2 * len(ring)}d", len(ring), *(value for point in ring for value in point)) for ring in rings
+    )
     return struct.pack(">BII", 0, 3, len(rings)) + b"".join(packed)

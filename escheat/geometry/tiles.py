@@ -1,5 +1,7 @@
 """Shapes and tiles in the Mapbox Vector Tile format, version 2."""
 
+from itertools import islice, pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -82,22 +84,34 @@ def _value(value: str | bool | int) -> bytes:
     return _number_field(7, int(value)) if isinstance(value, bool) else _number_field(6, (value << 1) ^ (value >> 63))
 
 
-def encode_tile(layer: str, geometry_type: int, features: list[dict]) -> bytes:
-    """A tile of one layer. Each feature has its drawing ``commands``; its other non-null entries are properties."""
-    keys, values, encoded = {}, {}, []
-    for feature in features:
-        tags = []
-        for key, value in feature.items():
-            if key != "commands" and value is not None:
-                tags += keys.setdefault(key, len(keys)), values.setdefault((type(value), value), len(values))
-        packed_tags, packed_commands = (b"".join(map(_varint, words)) for words in (tags, feature["commands"]))
-        encoded.append(_bytes_field(2, packed_tags) + _number_field(3, geometry_type) + _bytes_field(4, packed_commands))
-    fields = [
-        _number_field(15, 2),
-        _bytes_field(1, layer.encode()),
-        *(_bytes_field(2, feature) for feature in encoded),
-        *(_bytes_field(3, key.encode()) for key in keys),
-        *(_bytes_field(4, _value(value)) for _, value in values),
-        _number_field(5, EXTENT),
-    ]
-    return _bytes_field(3, b"".join(fields))
+def _packed(commands: pa.Array) -> list[bytes]:
+    """Each list of numbers as a run of varints."""
+    shifted = commands.flatten().to_numpy()[:, None] >> np.arange(0, 32, 7, dtype=np.int32)
+    used = (shifted > 0) | (np.arange(shifted.shape[1]) == 0)
+    content = np.where(shifted > 127, shifted | 128, shifted)[used].astype(np.uint8).tobytes()
+    ends = offsets_of(used.sum(axis=1))[offsets_of(commands.value_lengths().to_numpy())]
+    return [content[start:end] for start, end in pairwise(ends.tolist())]
+
+
+def _encoded_values(column: pa.Array) -> list[bytes | None]:
+    distinct = column.dictionary_encode()
+    encoded = [*map(_value, distinct.dictionary.to_pylist()), None]
+    return [encoded[index] for index in distinct.indices.fill_null(-1).to_numpy().tolist()]
+
+
+def encode_tiles(layer: str, geometry_type: int, tiles: pa.Array) -> pa.Array:
+    """A one-layer tile for each list of features. A feature is a struct of its properties, then its commands."""
+    *properties, commands = tiles.flatten().flatten()
+    features = zip(_packed(commands), *map(_encoded_values, properties))
+    keys = b"".join(_bytes_field(3, field.name.encode()) for field in list(tiles.type.value_type)[:-1])
+    header = _number_field(15, 2) + _bytes_field(1, layer.encode()) + _number_field(5, EXTENT) + keys
+    kind = _number_field(3, geometry_type)
+
+    def encode(n_features: int) -> bytes:
+        fields, values = [header], {}
+        for shape, *shown in islice(features, n_features):
+            tags = (_varint(key) + _varint(values.setdefault(v, len(values))) for key, v in enumerate(shown) if v)
+            fields.append(_bytes_field(2, _bytes_field(2, b"".join(tags)) + kind + _bytes_field(4, shape)))
+        return _bytes_field(3, b"".join(fields + [_bytes_field(4, value) for value in values]))
+
+    return pa.array(map(encode, tiles.value_lengths().to_pylist()), pa.binary())

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from escheat.plans import (
     coverage,
+    current,
     estates,
     learning,
     loading,
@@ -33,6 +34,7 @@ _MODULES = (
     publishing,
     loading,
     updates,
+    current,
     quality,
     coverage,
     match_review,
@@ -53,7 +55,8 @@ _MODULES = (
 
 def _is_job(function: Callable) -> bool:
     """Whether a function is public and needs nothing but a session and the sources."""
-    needed = [name for name, parameter in signature(function).parameters.items() if parameter.default is parameter.empty]
+    parameters = signature(function).parameters.values()
+    needed = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
     return needed == ["spark", "data"] and not function.__name__.startswith("_")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Comparing a record with this many probes costs about as much as shuffling it once per piece.
 CROWD = 64
 # A name is filed under the widest of these pieces that it is long enough for.
-_WIDTHS = (6, 3, 1)
+_WIDTHS = (6, 4, 2, 1)
 # Surname pieces are hashed into the 64 bits of a date's _crowded_slots.
 _SLOT = "int(xxhash64(_surname_piece) & 63)"
 _GIVEN_WIDTHS = f"if(getbit(_crowded_slots, {_SLOT}) = 1, _given_widths, 0)"

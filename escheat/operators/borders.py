@@ -64,7 +64,10 @@ def dissolve(parcels: DataFrame, owner: str) -> DataFrame:
         ``owner``, ``n_parcels``, ``perimeter_m``, ``area_m2`` and the MultiPolygon ``geom``.
     """
     measured = parcels.select(
-        owner, F.to_json(F.array(owner, "id_par")).alias("piece"), "geom", outline_measures("geom")["area"].alias("area")
+        owner,
+        F.to_json(F.array(owner, "id_par")).alias("piece"),
+        "geom",
+        outline_measures("geom")["area"].alias("area"),
     )
     pieces = materialize(measured.where("area IS NOT NULL"))
     segments = materialize(parcel_segments(pieces, owner, "piece"))
@@ -72,7 +75,9 @@ def dissolve(parcels: DataFrame, owner: str) -> DataFrame:
 
     merged = with_group(segments, blocks).groupBy(owner, "block", *SEGMENT)
     runs = merged.agg(
-        F.expr("count(*) = 1 AS is_border"), F.expr("int(sum(forward)) AS forward"), F.expr("int(sum(backward)) AS backward")
+        F.expr("count(*) = 1 AS is_border"), F.expr("int(sum(forward)) AS forward"), F.expr(
+            "int(sum(backward)) AS backward"
+        )
     ).withColumn("cancelled", F.expr("if(is_border, 0, least(forward, backward))"))
     # Parcels that overlap run along a segment the same way, so it stays, once for each of them.
     edges = (

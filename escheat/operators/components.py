@@ -1,7 +1,7 @@
 """Groups of things that are linked by chains of any length (connected components).
 
-Each pass gives every node the best-ranked node that a task can see it connected to, then contracts
-the graph onto those representatives. Ranks are hashes that change with each pass, so the graph is
+Each pass gives every node the best-ranked node that a task can see it connected to, then shrinks
+the graph to those representatives. Ranks are hashes that change with each pass, so the graph is
 expected to shrink by a constant factor whatever its shape, and a chain of n nodes takes O(log n)
 passes. Tasks work on chunks of a fixed size, so neither a hub nor a giant group has to fit in one.
 """
@@ -65,7 +65,7 @@ def _representatives(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame
     )
 
 
-def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+def _between_roots(edges: DataFrame, roots: DataFrame) -> DataFrame:
     for end in ("one", "other"):
         relabelled = skew_join(edges, roots.selectExpr(f"node AS {end}", "root"), [end])
         edges = relabelled.drop(end).withColumnRenamed("root", end)
@@ -83,7 +83,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         passes.append(materialize(_representatives(ranges, len(passes), chunk_edges)))
         if passes[-1].where("split").isEmpty():
             break
-        edges = _contract(edges, passes[-1])
+        edges = _between_roots(edges, passes[-1])
 
     roots = passes.pop().drop("split")
     for earlier in reversed(passes):

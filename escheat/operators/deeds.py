@@ -25,7 +25,14 @@ def recorded_entries(premises: DataFrame) -> DataFrame:
 def transfer_entries(transfers: DataFrame) -> DataFrame:
     """The transfers that have a readable date, as entries."""
     dated = with_deed_date(transfers).where("date_acte IS NOT NULL")
-    return dated.selectExpr("id_local", "id_dnupro", "date_acte", "id_mutation", f"nature = '{DEMOLITION}' AS demolished")
+    return dated.selectExpr(
+        "id_local", "id_dnupro", "date_acte", "id_mutation", f"nature = '{DEMOLITION}' AS demolished"
+    )
+
+
+def all_entries(premises: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Everything that is known about who has held the premises."""
+    return recorded_entries(premises).union(transfer_entries(transfers))
 
 
 def precedence() -> Column:

@@ -5,8 +5,6 @@ contain the owner's. The rule is applied to distinct persons, and accounts are j
 afterwards, so somebody with many accounts costs no more than somebody with one.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,8 @@ from escheat.operators.owners import PERSON
 from escheat.operators.register import with_death_date
 from escheat.rules import Rules
 
+# All there is to know about an owner's matched deaths. Unlike the flags, it doesn't depend on the day.
+SPAN = ("date_deces", "first_death", "last_death")
 FLAGS = ("deces_recent", "deces_ancien", "deces_tres_ancien")
 
 
@@ -73,40 +73,38 @@ def latest_death_date() -> Column:
     return F.max("date_deces").alias("date_deces")
 
 
-def flag_recent_death(as_of: date, years: int) -> Column:
-    """Whether any death of a group is less than ``years`` old."""
-    within, _ = death_recency(F.max("death_date"), as_of, years)
-    return flag_or_false(within).alias("deces_recent")
+def death_span() -> list[Column]:
+    """The aggregates that give ``SPAN`` for a group of matches."""
+    return [latest_death_date(), F.expr("min(death_date) AS first_death"), F.expr("max(death_date) AS last_death")]
 
 
-def _any_death_beyond(as_of: date, years: int) -> Column:
-    _, beyond = death_recency(F.min("death_date"), as_of, years)
-    return flag_or_false(beyond)
+def merged_death_span() -> list[Column]:
+    """The aggregates that combine the ``SPAN`` of several groups."""
+    return [latest_death_date(), F.expr("min(first_death) AS first_death"), F.expr("max(last_death) AS last_death")]
 
 
-def flag_old_death(as_of: date, years: int) -> Column:
-    """Whether any death of a group is more than ``years`` old."""
-    return _any_death_beyond(as_of, years).alias("deces_ancien")
+def flag_recent_death(last_death: str, rules: Rules) -> Column:
+    """Whether any death is recent, given the last one."""
+    within, _ = death_recency(F.col(last_death), rules.as_of, rules.recent_years)
+    return flag_or_false(within)
 
 
-def flag_very_old_death(as_of: date, years: int) -> Column:
-    """Whether any death of a group is older than the legal threshold of ``years``."""
-    return _any_death_beyond(as_of, years).alias("deces_tres_ancien")
+def flag_old_death(first_death: str, rules: Rules) -> Column:
+    """Whether any death is old, given the first one."""
+    _, beyond = death_recency(F.col(first_death), rules.as_of, rules.old_years)
+    return flag_or_false(beyond)
 
 
-def death_facts(rules: Rules) -> list[Column]:
-    """The aggregates that the reports show. The date is that of one match, while the flags cover all."""
-    return [
-        latest_death_date(),
-        flag_recent_death(rules.as_of, rules.recent_years),
-        flag_old_death(rules.as_of, rules.old_years),
-        flag_very_old_death(rules.as_of, rules.very_old_years),
-    ]
+def flag_very_old_death(first_death: str, rules: Rules) -> Column:
+    """Whether any death is beyond the legal threshold, given the first one."""
+    _, beyond = death_recency(F.col(first_death), rules.as_of, rules.very_old_years)
+    return flag_or_false(beyond)
 
 
-def merged_death_facts() -> list[Column]:
-    """The aggregates that combine ``death_facts`` computed over separate sets of records."""
-    return [latest_death_date(), *(F.bool_or(flag).alias(flag) for flag in FLAGS)]
+def death_flags(rules: Rules, first: str = "first_death", last: str = "last_death") -> dict[str, Column]:
+    """The ``FLAGS`` by name. They cover all matches, so an owner can be both recently and long dead."""
+    flags = flag_recent_death(last, rules), flag_old_death(first, rules), flag_very_old_death(first, rules)
+    return dict(zip(FLAGS, flags))
 
 
 def death_band() -> Column:
@@ -119,19 +117,12 @@ def death_band() -> Column:
     )
 
 
+def matched_deaths(people: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:
+    """The matched rows of ``people`` with ``n_matches`` and ``SPAN``; with ``how="left"`` the others too."""
+    spans = match_persons(people, records).groupBy(*PERSON).agg(F.expr("count(*) AS n_matches"), *death_span())
+    return for_each_holder(people, spans, how)
+
+
 def death_summary(people: DataFrame, records: DataFrame, rules: Rules, how: str = "inner") -> DataFrame:
-    """The matched rows of ``people`` with ``n_matches``, ``first_death``, ``last_death`` and ``death_facts``.
-
-    With ``how="left"`` unmatched rows stay too, with nulls in those columns.
-    """
-    summary = (
-        match_persons(people, records)
-        .groupBy(*PERSON)
-        .agg(
-            F.expr("count(*) AS n_matches"),
-            F.expr("min(death_date) AS first_death"),
-            F.expr("max(death_date) AS last_death"),
-            *death_facts(rules),
-        )
-    )
-    return for_each_holder(people, summary, how)
+    """``matched_deaths`` with the ``FLAGS`` that hold on the as-of date."""
+    return matched_deaths(people, records, how).withColumns(death_flags(rules))

@@ -139,14 +139,18 @@ def count_agreements(owners: DataFrame, records: DataFrame) -> dict[tuple[bool,
         .union(side(records, "nom_norm", "prenom_norm", False))
         .withColumn("tests", F.explode(F.lit(list(range(2 ** len(tests))))))
         .where(" AND ".join(f"(tests & {bit} = 0 OR {name} IS NOT NULL)" for name, bit in tests.items()))
-        .groupBy("tests", "birth_date", *(F.expr(f"if(tests & {bit} = 0, NULL, {name})") for name, bit in tests.items()))
+        .groupBy(
+            "tests", "birth_date", *(F.expr(f"if(tests & {bit} = 0, NULL, {name})") for name, bit in tests.items())
+        )
         .agg(F.expr("count_if(is_owner) * count_if(NOT is_owner) AS n_pairs"))
     )
     at_least = dict(groups.groupBy("tests").sum("n_pairs").collect())
 
     def exactly(pattern: tuple[bool, ...]) -> int:
         passed = sum(bit for bit, agrees in zip(tests.values(), pattern) if agrees)
-        return sum((-1) ** (wider ^ passed).bit_count() * n for wider, n in at_least.items() if wider & passed == passed)
+        return sum(
+            (-1) ** (wider ^ passed).bit_count() * n for wider, n in at_least.items() if wider & passed == passed
+        )
 
     return {pattern: n for pattern in product((False, True), repeat=len(tests)) if (n := exactly(pattern))}
 

@@ -1,4 +1,8 @@
-"""Exact joins between two vocabularies of names, by containment and by similar spelling."""
+"""Exact joins between two vocabularies of names, by containment and by similar spelling.
+
+Spark estimates the size of a side before its rows are multiplied, and could broadcast far too much,
+so the joins here name their strategy.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,20 +11,30 @@ from escheat.functions import evaluated_once
 from escheat.functions.names import trigrams
 from escheat.operators.joins import skew_join
 from escheat.scratch import materialize
+from escheat.session import shuffle_partitions
 
+MAX_BROADCAST_BYTES = 64 * 2**20
 # A text is cut into pieces of at most this length, which keeps their number linear in its length.
 _LONGEST_PIECE = 16
 _SLACK = 1e-9
 
 
-def substring_join(needles: DataFrame, needle: str, texts: DataFrame, text: str) -> DataFrame:
+def _spread(names: DataFrame) -> DataFrame:
+    """Share out names that are about to be multiplied, which Spark would otherwise pack into few tasks."""
+    return names.repartition(shuffle_partitions(names.sparkSession), *names.columns)
+
+
+def substring_join(
+    needles: DataFrame, needle: str, texts: DataFrame, text: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Pair each row of ``texts`` once with each row of ``needles`` whose non-empty value occurs in it.
 
     Texts are looked up by their substrings, so the work is an equi-join. A needle too long for that
-    is looked up by its end and then checked in full.
+    is looked up by its end and then checked in full. The needles are measured first, and are
+    broadcast only up to ``max_broadcast_bytes``; beyond that the substrings are shuffled.
     """
     pieces = (
-        texts.where(F.length(text) > 0)
+        _spread(texts.where(F.length(text) > 0))
         .selectExpr("*", f"explode(sequence(1, length({text}))) AS _start")
         .selectExpr("*", f"explode(sequence(1, least({_LONGEST_PIECE}, length({text}) - _start + 1))) AS _length")
         .selectExpr("*", f"substr({text}, _start, _length) AS _piece")
@@ -28,14 +42,18 @@ def substring_join(needles: DataFrame, needle: str, texts: DataFrame, text: str)
         .select(*texts.columns, F.xxhash64("_piece").alias("_piece"))
     )
     sought = needles.withColumn("_piece", F.xxhash64(F.right(needle, F.lit(_LONGEST_PIECE))))
-    return pieces.join(sought, "_piece").where(F.contains(text, needle)).drop("_piece")
+    n_bytes = needles.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    strategy = "broadcast" if n_bytes <= max_broadcast_bytes else "merge"
+    return pieces.join(sought.hint(strategy), "_piece").where(F.contains(text, needle)).drop("_piece")
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
     """Add ``grams``: a name's trigrams, ordered by how few names have them."""
-    grams = names.select("*", F.explode(trigrams("name")).alias("gram"))
-    weighed = skew_join(grams, grams.groupBy("gram").count(), ["gram"])
-    return weighed.groupBy(*names.columns).agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
+    grams = materialize(_spread(names).select("*", F.explode(trigrams("name")).alias("gram")))
+    weighed = skew_join(grams, grams.groupBy("gram").count().hint("shuffle_hash"), ["gram"])
+    # Nothing is gained by collecting a name's few trigrams in parts before the shuffle.
+    by_name = weighed.repartition(shuffle_partitions(names.sparkSession), "name").groupBy(*names.columns)
+    return by_name.agg(F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams"))
 
 
 def _signature_sizes(threshold: float) -> list[tuple[int, int, int]]:
@@ -53,9 +71,11 @@ def _signatures(names: DataFrame, suits: Column, threshold: float) -> DataFrame:
     """Each name with every choice of ``k`` among its rarest trigrams, for the signature sizes that it ``suits``.
 
     Two names that are similar enough share so many trigrams that the first ``k`` shared ones lie
-    within ``reach`` in both. ``most_shared`` bounds their overlap if this choice is those first ones.
+    within ``reach`` in both. ``at_most`` bounds their overlap if this choice is those first ones.
     """
-    sizes = ", ".join(f"named_struct('low', {low}, 'high', {high}, 'k', {k})" for low, high, k in _signature_sizes(threshold))
+    sizes = ", ".join(
+        f"named_struct('low', {low}, 'high', {high}, 'k', {k})" for low, high, k in _signature_sizes(threshold)
+    )
     return (
         names.selectExpr("name", "grams", "size(grams) AS n", f"inline(array({sizes}))")
         .where(suits & (F.col("k") <= F.col("n")))
@@ -63,7 +83,7 @@ def _signatures(names: DataFrame, suits: Column, threshold: float) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, reach - k)) AS i")
         .selectExpr("*", "explode(if(k > 1, sequence(i + 1, reach - k + 1), array(i))) AS j")
         .selectExpr("*", "explode(if(k > 2, sequence(j + 1, reach - 1), array(j))) AS l")
-        .selectExpr("xxhash64(low, grams[i], grams[j], grams[l]) AS signature", "name", "n", "k + n - 1 - l AS most_shared")
+        .selectExpr("name", "n", "xxhash64(low, grams[i], grams[j], grams[l]) AS signature", "k + n - 1 - l AS at_most")
     )
 
 
@@ -75,19 +95,19 @@ def similar_spellings(left: DataFrame, right: DataFrame, threshold: float) -> Da
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sides = [names.toDF("name").withColumn("is_left", F.lit(names is left)) for names in (left, right)]
-    names = materialize(_rarest_first(materialize(sides[0].union(sides[1]))))
+    both_sides = left.selectExpr("*", "true").union(right.selectExpr("*", "false")).toDF("name", "is_left")
+    names = materialize(_rarest_first(both_sides))
 
     left_suits = F.expr("n BETWEEN low AND high")
     right_suits = F.expr(f"n / {threshold}D + {_SLACK}D >= low AND n * {threshold}D - {_SLACK}D <= high")
     one = _signatures(names.where("is_left"), left_suits, threshold).alias("one")
     other = _signatures(names.where("NOT is_left"), right_suits, threshold).alias("other")
     needed = f"{threshold / (1 + threshold)}D * (one.n + other.n) - {_SLACK}D"
-    # Spark sizes a side before its rows are multiplied, so left to itself it could broadcast far too much.
     candidates = (
         one.join(other.hint("merge"), "signature")
-        .where(f"least(one.most_shared, other.most_shared) >= {needed}")
-        .select(F.col("one.name").alias(left.columns[0]), F.col("other.name").alias(right.columns[0]), F.expr("one.n + other.n AS both"))
+        .where(f"least(one.at_most, other.at_most) >= {needed}")
+        .selectExpr("one.name", "other.name", "one.n + other.n")
+        .toDF(*left.columns, *right.columns, "both")
         .distinct()
     )
     shared = F.size(F.array_intersect(trigrams(left.columns[0]), trigrams(right.columns[0])))

@@ -17,9 +17,9 @@ _TILE = ("zoom", "tile_x", "tile_y")
 _CELL_BITS = 6
 
 
-def _encode(features: DataFrame, layer: str, geometry_type: int, properties: Sequence[str], n_parcels: Column) -> DataFrame:
+def _encode(features: DataFrame, layer: str, kind: int, properties: Sequence[str], n_parcels: Column) -> DataFrame:
     def encode_tiles(listed: pa.Array) -> pa.Array:
-        return pa.array([tiles.encode_tile(layer, geometry_type, tile.as_py()) for tile in listed], pa.binary())
+        return tiles.encode_tiles(layer, kind, listed)
 
     gathered = features.groupBy(*_TILE, "part").agg(
         n_parcels.alias("n_parcels"), F.sort_array(F.collect_list(F.struct(*properties, "commands"))).alias("features")

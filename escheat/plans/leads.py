@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from escheat.operators import holdings
 from escheat.operators.joins import skew_join
-from escheat.operators.linkage import death_summary, merged_death_facts
+from escheat.operators.linkage import death_flags, death_summary, merged_death_span
 from escheat.operators.owners import eligible_owners, keep_plausible_ages
 from escheat.operators.register import death_records
 from escheat.rules import Rules
@@ -73,9 +73,9 @@ def reported_parcels(spark: SparkSession, data: Data, rules: Rules) -> DataFrame
     parcels = links.groupBy("id_par").agg(
         F.expr("coalesce(max(dcntpa), 0) AS contenance"),
         F.expr("bool_or(gparbat <=> '1') AS built"),
-        *merged_death_facts(),
+        *merged_death_span(),
     )
-    return locate_parcels(spark, data, parcels)
+    return locate_parcels(spark, data, parcels.withColumns(death_flags(rules)))
 
 
 def premises_leads(

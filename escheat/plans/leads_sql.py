@@ -4,6 +4,8 @@ The SQL states each result as directly as it can, comparing all pairs where that
 that it is an independent check of the Spark plans. It reads the sources as views of the same names.
 """
 
+import re
+
 from escheat.rules import SNAPSHOT
 
 AS_OF = f"DATE '{SNAPSHOT.as_of}'"
@@ -72,43 +74,51 @@ _PERSON = f"""{normalised("dnomlp")} AS surname, {normalised("dprnlp")} AS given
 _NAMES = f"{normalised('nom')} AS nom_norm, {normalised('prenom')} AS prenom_norm"
 _RECORD = f"{_NAMES}, {register_date('date_naissance')} AS birth_date, {register_date('date_deces')} AS death_date"
 
-_SHARED = f"""
-holder AS (SELECT *, {_PERSON}, {years_between("birth_date", AS_OF)} AS age FROM proprietaire),
-earlier_holder AS (
-    SELECT compte AS id_dnupro, {normalised("patronyme")} AS surname, {normalised("prenoms")} AS given_names,
-           naissance AS birth_date
-    FROM proprietaire_prec),
-death AS (SELECT *, {_RECORD} FROM personnes_deces),
-notice AS (SELECT DISTINCT *, {_RECORD}, (emis_le AT TIME ZONE 'UTC')::DATE AS issued FROM deces_avis),
-transfer AS (SELECT DISTINCT *, {owner_date("jdatat")} AS date_acte FROM mutation_local),
-checked_pair AS (
-    SELECT *, {_PERSON}, {_NAMES}, birth_date = {register_date("date_naissance")} AS same_birth FROM verifications),
-account AS (SELECT id_dnupro, count(*) AS n_rows FROM proprietaire WHERE id_dnupro IS NOT NULL GROUP BY ALL),
-sole AS (SELECT holder.* FROM holder JOIN account USING (id_dnupro) WHERE n_rows = 1),
-same_day AS NOT MATERIALIZED (SELECT * FROM sole JOIN death USING (birth_date)),
-pair AS (SELECT * FROM same_day WHERE {NAMES_MATCH}),
-holder_pair AS (SELECT * FROM holder JOIN death USING (birth_date) WHERE {NAMES_MATCH}),
-summary AS (
-    SELECT id_dnupro, surname, given_names, birth_date, age, ccodem, count(*) AS n_matches,
-           min(death_date) AS first_death, max(death_date) AS last_death, {DEATH_FACTS}
-    FROM pair GROUP BY ALL),
-deceased AS (SELECT * FROM summary WHERE age {PLAUSIBLE}),
-town AS (SELECT id_com, texte AS commune FROM commune),
-mapped_parcel AS (SELECT * FROM parcelle JOIN town USING (id_com)),
-mapped_link AS (SELECT * FROM (SELECT * EXCLUDE (id_com) FROM nb_10_parcelle) JOIN mapped_parcel USING (id_par)),
-parcel_lead AS (SELECT * FROM mapped_link JOIN deceased USING (id_dnupro)),
-dwelling_lead AS (
-    SELECT * FROM bati_0010_local JOIN deceased USING (id_dnupro) JOIN town USING (id_com)
-    JOIN (SELECT id_par, geom FROM parcelle) USING (id_par) WHERE {TYPE_LABEL} IS NOT NULL),
-lot_lead AS (SELECT * FROM lot_local JOIN dwelling_lead USING (id_local)),
-condominium_lot AS (
-    SELECT id_par, klot, id_local,
-           try_cast(regexp_extract(dnumql, '^ *([0-9]{{1,9}}) *$', 1) AS INT)
-           / nullif(try_cast(regexp_extract(ddenql, '^ *([0-9]{{1,9}}) *$', 1) AS INT), 0) AS share
-    FROM lot_local JOIN bati_0010_local USING (id_local) WHERE klot IS NOT NULL AND id_par IS NOT NULL)
-"""
+# Each may use the ones before it.
+_COMMON_TABLES = {
+    "holder": f"""
+        SELECT *, {_PERSON}, {years_between("birth_date", AS_OF)} AS age FROM proprietaire""",
+    "earlier_holder": f"""
+        SELECT compte AS id_dnupro, {normalised("patronyme")} AS surname, {normalised("prenoms")} AS given_names,
+               naissance AS birth_date
+        FROM proprietaire_prec""",
+    "death": f"SELECT *, {_RECORD} FROM personnes_deces",
+    "notice": f"SELECT DISTINCT *, {_RECORD}, (emis_le AT TIME ZONE 'UTC')::DATE AS issued FROM deces_avis",
+    "transfer": f"""
+        SELECT DISTINCT *, {owner_date("jdatat")} AS date_acte FROM mutation_local""",
+    "checked_pair": f"""
+        SELECT *, {_PERSON}, {_NAMES}, birth_date = {register_date("date_naissance")} AS same_birth
+        FROM verifications""",
+    "account": "SELECT id_dnupro, count(*) AS n_rows FROM proprietaire WHERE id_dnupro IS NOT NULL GROUP BY ALL",
+    "sole": "SELECT holder.* FROM holder JOIN account USING (id_dnupro) WHERE n_rows = 1",
+    "same_day": "SELECT * FROM sole JOIN death USING (birth_date)",
+    "pair": f"SELECT * FROM same_day WHERE {NAMES_MATCH}",
+    "holder_pair": f"SELECT * FROM holder JOIN death USING (birth_date) WHERE {NAMES_MATCH}",
+    "summary": f"""
+        SELECT id_dnupro, surname, given_names, birth_date, age, ccodem, count(*) AS n_matches,
+               min(death_date) AS first_death, max(death_date) AS last_death, {DEATH_FACTS}
+        FROM pair GROUP BY ALL""",
+    "deceased": f"SELECT * FROM summary WHERE age {PLAUSIBLE}",
+    "town": "SELECT id_com, texte AS commune FROM commune",
+    "mapped_parcel": "SELECT * FROM parcelle JOIN town USING (id_com)",
+    "mapped_link": "SELECT * FROM (SELECT * EXCLUDE (id_com) FROM nb_10_parcelle) JOIN mapped_parcel USING (id_par)",
+    "parcel_lead": "SELECT * FROM mapped_link JOIN deceased USING (id_dnupro)",
+    "dwelling_lead": f"""
+        SELECT * FROM bati_0010_local JOIN deceased USING (id_dnupro) JOIN town USING (id_com)
+        JOIN (SELECT id_par, geom FROM parcelle) USING (id_par) WHERE {TYPE_LABEL} IS NOT NULL""",
+    "lot_lead": "SELECT * FROM lot_local JOIN dwelling_lead USING (id_local)",
+    "condominium_lot": f"""
+        SELECT id_par, klot, id_local,
+               try_cast(regexp_extract(dnumql, '^ *([0-9]{{1,9}}) *$', 1) AS INT)
+               / nullif(try_cast(regexp_extract(ddenql, '^ *([0-9]{{1,9}}) *$', 1) AS INT), 0) AS share
+        FROM lot_local JOIN bati_0010_local USING (id_local) WHERE klot IS NOT NULL AND id_par IS NOT NULL""",
+}
 
 
 def query(select: str) -> str:
-    """A whole statement, in which ``select`` can use the common tables."""
-    return f"WITH {_SHARED} SELECT * FROM ({select})"
+    """A whole statement, with the common tables that ``select`` needs."""
+    needed: list[str] = []
+    for name, definition in reversed(_COMMON_TABLES.items()):
+        if re.search(rf"\b{name}\b", " ".join([select, *needed])):
+            needed.insert(0, f"{name} AS ({definition})")
+    return f"WITH {', '.join(needed)} SELECT * FROM ({select})" if needed else select

@@ -1,7 +1,6 @@
 """Models that tell true matches from namesakes."""
 
-from concurrent.futures import ThreadPoolExecutor
-
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from escheat.operators.ranking import running_total
 from escheat.plans import leads
 from escheat.schemas import DEATHS, VERIFICATIONS
 from escheat.scratch import materialize, output_folder
+from escheat.session import side_by_side
 from escheat.sources.catalog import Data, scan, scan_owners
 from escheat.sources.store import StoredFiles
 
@@ -41,11 +41,31 @@ def learned_match_validation(spark: SparkSession, data: Data, n_folds: int = 5)
         model = scoring.fit_match_model(patterns.where(F.col("fold") != fold))
         return scoring.score_pairs(compared.where(F.col("fold") == fold), model)
 
-    with ThreadPoolExecutor(n_folds) as pool:
-        scored = union_all(pool.map(held_out, range(n_folds)))
+    scored = union_all(side_by_side(spark, held_out, range(n_folds)))
     return scored.selectExpr(*result, "probability", "probability >= 0.5 AS predicted")
 
 
+def match_threshold_curve(spark: SparkSession, data: Data, steps: int = 20) -> DataFrame:
+    """For choosing a cut-off on the learned scores: the held-out pairs that each would accept, and how well."""
+    thresholds = [step / steps for step in range(steps)]
+    tallies = [
+        F.struct(
+            F.lit(threshold).alias("threshold"),
+            F.expr(f"count_if(probability >= {threshold}D) AS n_accepted"),
+            F.expr(f"count_if(probability >= {threshold}D AND meme_personne) AS n_right"),
+        )
+        for threshold in thresholds
+    ]
+    return (
+        learned_match_validation(spark, data)
+        .agg(F.array(*tallies).alias("tallies"), F.count_if("meme_personne").alias("n_true"))
+        .select(F.inline("tallies"), "n_true")
+        .withColumn("match_precision", F.try_divide("n_right", "n_accepted"))
+        .withColumn("match_recall", F.try_divide("n_right", "n_true"))
+        .drop("n_true")
+    )
+
+
 def learned_lead_scores(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """The probability that each standard match is right, from a model trained on all labelled pairs.
 
@@ -65,7 +85,7 @@ def learned_lead_scores(spark: SparkSession, data: Data, out_dir: str | None = N
 def unsupervised_match_model(spark: SparkSession, data: Data, iterations: int = 50) -> DataFrame:
     """Without labels, how likely each kind of name agreement is to be a match among pairs born on the same day."""
     counts = scoring.count_agreements(sole_owners(scan_owners(spark, data)), leads.register(spark, data))
-    posteriors = scoring.match_posteriors(counts, iterations)
-    rows = [(*pattern, n_pairs, probability) for (pattern, n_pairs), probability in zip(counts.items(), posteriors)]
-    tests = ", ".join(f"{name} boolean" for name in scoring.AGREEMENTS)
-    return spark.createDataFrame(rows, f"{tests}, n_pairs bigint, probability double")
+    columns = {name: pa.array([tests[i] for tests in counts], pa.bool_()) for i, name in enumerate(scoring.AGREEMENTS)}
+    columns["n_pairs"] = pa.array(counts.values(), pa.int64())
+    columns["probability"] = pa.array(scoring.match_posteriors(counts, iterations), pa.float64())
+    return spark.createDataFrame(pa.table(columns))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from escheat.operators.joins import union_all
 from escheat.operators.register import PREPARED_COLUMNS, cluster_by_birth, death_records, with_death_date
-from escheat.schemas import DEATH_FILE_LINES, DEATHS, EARLIER_OWNERS, LAND_TABLES, OWNERS
+from escheat.schemas import DEATH_FILE_LINES, DEATHS, EARLIER_OWNERS, LAND_TABLES, OWNERS, Table
 from escheat.scratch import materialize, output_folder
+from escheat.session import side_by_side
 from escheat.sources.binding import bind_source
 from escheat.sources.catalog import Data, scan, scan_deaths
 from escheat.sources.death_files import parse_death_lines
@@ -57,13 +58,13 @@ def load_extracts(spark: SparkSession, extract_dir: str, out_dir: str | None = N
     ``<out_dir>/quarantine``.
     """
     out_dir = output_folder(spark, out_dir)
-    extracts = [(table, open_extract(spark, f"{extract_dir}/{table.name}.csv", table)) for table in LAND_TABLES]
-    loaded, rejected = {}, []
-    for table, records in extracts:
-        fitting, unfit = split_extract(records, table)
-        stored = StoredTable(spark, f"{out_dir}/{table.name}")
-        stored.replace(fitting)
-        loaded[table.name] = stored.read()
-        rejected.append(unfit.selectExpr(f"'{table.name}' AS table_name", "*"))
-    StoredTable(spark, f"{out_dir}/quarantine").replace(union_all(rejected))
-    return control_totals(loaded)
+    extracts = {table.name: open_extract(spark, f"{extract_dir}/{table.name}.csv", table) for table in LAND_TABLES}
+    stored = {name: StoredTable(spark, f"{out_dir}/{name}") for name in extracts}
+
+    def load(table: Table) -> DataFrame:
+        fitting, unfit = split_extract(extracts[table.name], table)
+        stored[table.name].replace(fitting)
+        return unfit.selectExpr(f"'{table.name}' AS table_name", "*")
+
+    StoredTable(spark, f"{out_dir}/quarantine").replace(union_all(side_by_side(spark, load, LAND_TABLES)))
+    return control_totals({name: table.read() for name, table in stored.items()})

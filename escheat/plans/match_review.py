@@ -1,15 +1,16 @@
 """How far the standard matches can be trusted. A match is a lead to verify, not proof of a death."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from escheat.functions.dates import age_years, death_recency, parse_owner_date
+from escheat.functions.dates import age_years, parse_owner_date
 from escheat.functions.labels import estate_known, flag_or_false
 from escheat.functions.names import containment_grade, first_given_name, normalize_name
 from escheat.operators.assignment import greedy_assignment
 from escheat.operators.joins import skew_join
 from escheat.operators.linkage import (
     death_band,
+    death_flags,
     death_summary,
     for_each_holder,
     match_persons,
@@ -70,14 +71,8 @@ def namesake_conflicts(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT)
         F.min("death_date").alias("first_death"),
         F.max("death_date").alias("last_death"),
     )
-
-    def flags(column: str) -> Column:
-        recent, _ = death_recency(F.col(column), rules.as_of, rules.recent_years)
-        _, old = death_recency(F.col(column), rules.as_of, rules.old_years)
-        _, very_old = death_recency(F.col(column), rules.as_of, rules.very_old_years)
-        return F.array(recent, old, very_old)
-
-    conflicts = spans.where("n_dates > 1").withColumn("flags_disagree", flags("first_death") != flags("last_death"))
+    at_first, at_last = (F.array(*death_flags(rules, day, day).values()) for day in ("first_death", "last_death"))
+    conflicts = spans.where("n_dates > 1").withColumn("flags_disagree", at_first != at_last)
     return for_each_holder(owners.select("id_dnupro", *PERSON), conflicts).drop(*PERSON)
 
 
@@ -115,7 +110,7 @@ def one_to_one_matches(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def estate_code_agreement(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
-    """Matches per legal status: the deaths that the tax office doesn't know of, and the estates that matching misses."""
+    """Matches per legal status: deaths that the tax office doesn't know of, and estates that matching misses."""
     owners = death_summary(sole_owners(scan_owners(spark, data)), leads.register(spark, data), rules, how="left")
     coded = owners.withColumn("ccodem", F.expr("nullif(trim(ccodem), '')"))
     statuses = coded.groupBy("ccodem", estate_known("ccodem").alias("estate_known")).agg(
@@ -129,7 +124,7 @@ def estate_code_agreement(spark: SparkSession, data: Data, rules: Rules = SNAPSH
 
 
 def match_rule_accuracy(spark: SparkSession, data: Data) -> DataFrame:
-    """Precision and recall of the standard rule, a looser and a stricter one, on the pairs that clerks have labelled."""
+    """Precision and recall of the standard rule, a looser and a stricter one, on the pairs labelled by clerks."""
     labelled = scan(spark, data, VERIFICATIONS).where("meme_personne IS NOT NULL")
     tests = with_names(with_person(labelled)).select(
         "meme_personne",

@@ -1,10 +1,12 @@
 """Deaths that the standard rule misses. These looser searches are separate jobs and never change the reports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escheat.functions import evaluated_once
-from escheat.functions.dates import date_slip
+from escheat.functions.dates import date_slip, known_parts
 from escheat.functions.names import first_given_name, fold_name, surname_core
 from escheat.operators.blocking import containment_join
 from escheat.operators.joins import skew_join
@@ -13,6 +15,7 @@ from escheat.operators.owners import PERSON, sole_owners
 from escheat.operators.register import with_birth_date, with_death_date, with_names
 from escheat.plans import leads
 from escheat.schemas import DEATHS
+from escheat.scratch import materialize
 from escheat.sources.catalog import Data, scan_deaths, scan_owners
 
 _RECORD = ("nom", "prenom", "date_deces")
@@ -24,23 +27,18 @@ def _beyond_standard_rule(owners: DataFrame, pairs: DataFrame, *details: str) ->
     return for_each_holder(owners, missed)
 
 
-def _with_each(rows: DataFrame, **columns: Column) -> DataFrame:
-    for name, value in columns.items():
-        rows = rows.withColumn(name, evaluated_once(value))
-    return rows
-
-
 def accent_folded_matches(spark: SparkSession, data: Data) -> DataFrame:
     """Deaths missed only because of accents, hyphens, punctuation or odd spacing."""
     owners = sole_owners(scan_owners(spark, data))
-    persons = _with_each(matchable_persons(owners), plain_surname=fold_name("surname"), plain_given=fold_name("given_names"))
-    records = _with_each(leads.raw_register(spark, data), plain_nom=fold_name("nom"), plain_prenom=fold_name("prenom"))
-    pairs = containment_join(
-        persons.where("plain_surname != '' AND plain_given != ''"),
-        records,
-        needles=(F.col("plain_surname"), F.col("plain_given")),
-        texts=("plain_nom", "plain_prenom"),
+    persons = (
+        matchable_persons(owners)
+        .withColumn("plain_surname", evaluated_once(fold_name("surname")))
+        .withColumn("plain_given", evaluated_once(fold_name("given_names")))
+        .where("plain_surname != '' AND plain_given != ''")
     )
+    texts = {"plain_nom": fold_name("nom"), "plain_prenom": fold_name("prenom")}
+    records = leads.raw_register(spark, data).withColumns(texts)
+    pairs = containment_join(persons, records, (F.col("plain_surname"), F.col("plain_given")), tuple(texts))
     return _beyond_standard_rule(owners, pairs).select("id_dnupro", *_RECORD, "dnomlp", "dprnlp")
 
 
@@ -51,17 +49,26 @@ def particle_and_initial_matches(spark: SparkSession, data: Data) -> DataFrame:
     must begin the record's given name in the same position.
     """
     owners = sole_owners(scan_owners(spark, data))
-    persons = _with_each(matchable_persons(owners), core=surname_core(fold_name("surname")), short=fold_name("given_names"))
-    records = _with_each(leads.raw_register(spark, data), core=surname_core(fold_name("nom")), full=fold_name("prenom"))
-    pairs = skew_join(
-        records.selectExpr("*", "left(full, 1) AS initial"),
-        persons.where("core != '' AND short != ''").selectExpr("*", "left(short, 1) AS initial"),
-        ["birth_date", "core", "initial"],
+    persons = (
+        matchable_persons(owners)
+        .withColumn("core", evaluated_once(surname_core(fold_name("surname"))))
+        .withColumn("shortened", evaluated_once(fold_name("given_names")))
+        .where("core != '' AND shortened != ''")
+    )
+    records = (
+        leads.raw_register(spark, data)
+        .withColumn("record_core", evaluated_once(surname_core(fold_name("nom"))))
+        .withColumn("in_full", fold_name("prenom"))
+        .withColumn("first_in_full", first_given_name("in_full"))
     )
-    first_word_begins = "startswith(full, substring_index(short, ' ', 1))"
-    each_word_begins = "rlike(full, concat('^', replace(short, ' ', '[A-Z]* ')))"
-    abbreviated = pairs.where(f"{first_word_begins} AND {each_word_begins}")
-    return _beyond_standard_rule(owners, abbreviated).select("id_dnupro", *_RECORD)
+    pairs = containment_join(
+        persons,
+        records,
+        needles=(F.col("core"), first_given_name("shortened")),
+        texts=("record_core", "first_in_full"),
+        condition=F.expr("core = record_core AND rlike(in_full, '^' || replace(shortened, ' ', '[A-Z]* ')) IS TRUE"),
+    )
+    return _beyond_standard_rule(owners, pairs).select("id_dnupro", *_RECORD)
 
 
 def misspelt_surname_matches(spark: SparkSession, data: Data, max_edits: int = 2, min_length: int = 5) -> DataFrame:
@@ -85,15 +92,21 @@ def misspelt_surname_matches(spark: SparkSession, data: Data, max_edits: int = 2
     return missed.select("id_dnupro", *_RECORD, "dnomlp", "distance")
 
 
-def near_birth_date_matches(spark: SparkSession, data: Data) -> DataFrame:
-    """Deaths of unmatched owners with the same surname and first given name, and a birth date one slip away."""
-    owners, records = sole_owners(scan_owners(spark, data)), leads.raw_register(spark, data)
-    # A slip moves the year by one at most, so a record meets the namesakes of three birth years only.
-    persons = unmatched(matchable_persons(owners), records).select(
-        *PERSON,
-        first_given_name("given_names").alias("first_name"),
-        F.expr("explode(sequence(year(birth_date) - 1, year(birth_date) + 1)) AS birth_year"),
+def _namesakes_born_nearby(spark: SparkSession, data: Data, years: int, finding: Column, name: str) -> DataFrame:
+    """Unmatched owners with each distinct record of their surname and first given name that gives a ``finding``.
+
+    The finding, returned as ``name``, compares two birth dates at most so many calendar ``years`` apart.
+    Owners are reduced to those two names and their date first, so a record meets a bounded number of them.
+    """
+    records = leads.raw_register(spark, data)
+    owners = (
+        unmatched(sole_owners(scan_owners(spark, data)).dropna(subset=PERSON), records)
+        .withColumn("first_name", first_given_name("given_names"))
+        .where("surname != '' AND first_name != ''")
     )
+    probe = ("surname", "first_name", "birth_date", "known_parts")
+    owners = materialize(owners.withColumn("known_parts", known_parts("jdatnss")).select("id_dnupro", *probe))
+    birth_years = F.explode(F.sequence(F.year("birth_date") - years, F.year("birth_date") + years))
     namesakes = records.select(
         *DEATHS.schema.names,
         F.col("nom_norm").alias("surname"),
@@ -101,17 +114,39 @@ def near_birth_date_matches(spark: SparkSession, data: Data) -> DataFrame:
         F.year("birth_date").alias("birth_year"),
         F.col("birth_date").alias("recorded_birth"),
     )
-    named = persons.where("surname != '' AND first_name != ''")
-    pairs = skew_join(named, namesakes, ["surname", "first_name", "birth_year"])
-    slipped = pairs.select(*PERSON, *DEATHS.schema.names, date_slip("birth_date", "recorded_birth").alias("slip"))
-    found = slipped.where("slip IS NOT NULL").distinct()
-    return for_each_holder(owners, found).select("id_dnupro", *DEATHS.schema.names, "slip")
+    probes = owners.select(*probe).distinct().withColumn("birth_year", birth_years)
+    pairs = skew_join(probes, namesakes, ["surname", "first_name", "birth_year"])
+    found = pairs.select(*probe, *DEATHS.schema.names, finding.alias(name)).where(F.isnotnull(name)).distinct()
+    return skew_join(owners, found, probe).select("id_dnupro", *DEATHS.schema.names, name)
+
+
+def near_birth_date_matches(spark: SparkSession, data: Data) -> DataFrame:
+    """Deaths of unmatched owners with the same surname and first given name, and a birth date one slip away."""
+    return _namesakes_born_nearby(spark, data, 1, date_slip("birth_date", "recorded_birth"), "slip")
+
+
+def partial_birth_date_matches(spark: SparkSession, data: Data) -> DataFrame:
+    """Deaths of unmatched owners with the same surname and first given name, whose birth dates agree where known.
+
+    An unknown day or month reads as 1, so the standard rule misses the record that has the full
+    date. ``agree_on`` lists the parts that both sources know.
+    """
+
+    def compare(part: str, number: Callable[[str], Column]) -> tuple[Column, Column]:
+        both_know = F.col("known_parts")[part] & known_parts("date_naissance")[part]
+        return F.when(both_know, part), both_know & (number("birth_date") != number("recorded_birth"))
+
+    (month, months_differ), (day, days_differ) = compare("month", F.month), compare("day", F.day)
+    agreement = F.when(~months_differ & ~days_differ, F.concat_ws(" ", F.lit("year"), month, day))
+    return _namesakes_born_nearby(spark, data, 0, F.when(F.expr("birth_date != recorded_birth"), agreement), "agree_on")
 
 
 def unknown_birth_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Name-only leads for unmatched owners: records with the very same names, where either birth date is unknown."""
     owners = unmatched(sole_owners(scan_owners(spark, data)), leads.register(spark, data))
-    named = owners.where("surname != '' AND given_names != ''").withColumn("owner_birth_known", F.isnotnull("birth_date"))
+    named = owners.where("surname != '' AND given_names != ''").withColumn(
+        "owner_birth_known", F.isnotnull("birth_date")
+    )
 
     # Any record can stand for an owner without a birth date; only one without can stand for the others.
     records = with_death_date(with_names(with_birth_date(scan_deaths(spark, data)))).selectExpr(

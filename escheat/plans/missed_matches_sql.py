@@ -53,6 +53,17 @@ NEAR_BIRTH_DATE_MATCHES = query("""
      AND regexp_extract(prenom_norm, '^[^ ,]*') = nullif(regexp_extract(given_names, '^[^ ,]*'), '')
     WHERE o.birth_date != d.birth_date AND slip IS NOT NULL""")
 
+PARTIAL_BIRTH_DATE_MATCHES = query("""
+    SELECT DISTINCT id_dnupro, nom, prenom, date_naissance, date_deces,
+           'year' || if(dmy[2] * ymd[2] > 0, ' month', '') || if(dmy[1] * ymd[3] > 0, ' day', '') AS agree_on
+    FROM (SELECT *, try_cast(string_split(jdatnss, '/') AS INT[]) AS dmy FROM sole) o
+    ANTI JOIN summary USING (id_dnupro)
+    JOIN (SELECT *, try_cast(string_split(date_naissance, '-') AS INT[]) AS ymd FROM death) d
+      ON nom_norm = nullif(surname, '')
+     AND regexp_extract(prenom_norm, '^[^ ,]*') = nullif(regexp_extract(given_names, '^[^ ,]*'), '')
+    WHERE o.birth_date != d.birth_date AND dmy[3] = ymd[1]
+      AND (dmy[2] = ymd[2] OR dmy[2] * ymd[2] = 0) AND (dmy[1] = ymd[3] OR dmy[1] * ymd[3] = 0)""")
+
 UNKNOWN_BIRTH_CANDIDATES = query("""
     SELECT id_dnupro, o.birth_date IS NOT NULL AS owner_birth_known, count(*) AS n_candidates,
            min(death_date) AS first_death, max(death_date) AS last_death

@@ -12,7 +12,8 @@ CO_OWNERSHIP_NETWORKS = query(f"""
     WITH link AS (
         SELECT id_dnupro AS node, is_dead,
                if(surname != '' AND given_names != '', birth_date || to_json([surname, given_names]), NULL) AS shared
-        FROM holder NATURAL LEFT JOIN (SELECT DISTINCT surname, given_names, birth_date, true AS is_dead FROM holder_pair)
+        FROM holder
+        NATURAL LEFT JOIN (SELECT DISTINCT surname, given_names, birth_date, true AS is_dead FROM holder_pair)
         WHERE id_dnupro IS NOT NULL)
     SELECT DISTINCT node AS id_dnupro, first AS network_id, count(DISTINCT node) OVER network AS n_accounts,
            count(DISTINCT shared) OVER network AS n_persons,

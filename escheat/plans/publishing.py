@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from escheat.functions.outlines import require_srid
 from escheat.operators.joins import union_all
-from escheat.operators.linkage import FLAGS, death_summary, merged_death_facts
+from escheat.operators.linkage import FLAGS, death_flags, death_span, for_each_holder, match_persons, merged_death_span
 from escheat.operators.owners import PERSON
 from escheat.operators.ranking import with_rank
 from escheat.operators.register import death_records
@@ -62,13 +62,17 @@ def run_both_reports(
     )
 
 
-def publish_parcel_layer(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT) -> DataFrame:
+def publish_parcel_layer(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+) -> DataFrame:
     """Publish the parcel report as Parquet with one folder per municipality, in place of any earlier layer."""
     report = reports.deceased_owner_parcels(spark, data, rules)
     return publish_map_layer(report, output_folder(spark, out_dir), PARCEL_LAYOUT)
 
 
-def publish_premises_layer(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT) -> DataFrame:
+def publish_premises_layer(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+) -> DataFrame:
     """Publish the premises report as CSV with one folder per department, oldest death first in each file.
 
     Splitting the report loses its national order, so each row's rank in it is kept as ``priorite``.
@@ -78,19 +82,25 @@ def publish_premises_layer(spark: SparkSession, data: Data, out_dir: str | None
     return publish_map_layer(ranked, output_folder(spark, out_dir), PREMISES_LAYOUT)
 
 
-def refresh_parcel_layer(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT) -> DataFrame:
+def refresh_parcel_layer(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+) -> DataFrame:
     """Bring the parcel layer up to date with the death notices, rewriting only the municipalities that change.
 
     The layer is first published from the register alone if there is none. Returns, for each
     municipality of the updated layer, its rows before and after and whether it was rewritten.
     """
     layer = MapLayer(spark, output_folder(spark, out_dir), PARCEL_LAYOUT)
-    owners = materialize(leads.reportable_owners(spark, data, rules).select("id_dnupro", "age", *PERSON))
-    facts = ("id_dnupro", "age", "date_deces", *FLAGS)
-    registered = materialize(death_summary(owners, leads.register(spark, data), rules).select(*facts))
-    if not layer.exists():
-        layer.publish(reports.parcel_report(spark, data, registered))
+    notices = death_records(scan(spark, data, NOTICES))
+    owners = leads.reportable_owners(spark, data, rules).select("id_dnupro", "age", *PERSON)
+    matches = match_persons(owners, union_all([leads.raw_register(spark, data), notices]))
+    by_source = matches.groupBy(*PERSON, F.isnull("id_avis").alias("in_register")).agg(*death_span())
+    deceased = materialize(for_each_holder(owners, by_source))
+
+    def report(spans: DataFrame) -> DataFrame:
+        return reports.parcel_report(spark, data, spans.withColumns(death_flags(rules)))
 
-    notified = death_summary(owners, death_records(scan(spark, data, NOTICES)), rules).select(*facts)
-    deceased = registered.union(notified).groupBy("id_dnupro", "age").agg(*merged_death_facts())
-    return layer.update(reports.parcel_report(spark, data, deceased)).where("rows_after > 0")
+    if not layer.exists():
+        layer.publish(report(deceased.where("in_register")))
+    changes = layer.update(report(deceased.groupBy("id_dnupro", "age").agg(*merged_death_span())))
+    return changes.where("rows_after > 0")

@@ -12,7 +12,7 @@ from escheat.operators.joins import skew_join, union_all
 from escheat.operators.owners import sole_owners
 from escheat.operators.register import death_records, with_death_date
 from escheat.rules import SNAPSHOT, Rules
-from escheat.scratch import output_folder
+from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import (
     Data,
     Sources,
@@ -51,7 +51,9 @@ def broken_references(spark: SparkSession, data: Data, out_dir: str | None = Non
         for user in users:
             rows, label = tables[user.name], f"'{user.name}' AS table_name"
             uses.append(rows.selectExpr(label, *code))
-            totals.append(rows.selectExpr(label, code[0], "count(*) AS n_rows", f"count_if({column} IS NULL) AS n_null"))
+            totals.append(
+                rows.selectExpr(label, code[0], "count(*) AS n_rows", f"count_if({column} IS NULL) AS n_null")
+            )
 
     # One grouping over uses and definitions together stands in for eight anti joins.
     users = sorted({user.name for _, users in CODES.values() for user in users})
@@ -99,18 +101,22 @@ def date_quality_profile(spark: SparkSession, data: Data, rules: Rules = SNAPSHO
 
 
 def register_duplicates(spark: SparkSession, data: Data) -> DataFrame:
-    """Identities that occur more than once in the death register, and whether their death dates agree."""
+    """Identities that occur more than once in the death register, and whether their death dates agree.
+
+    Few identities repeat, so their hashes are counted first, and only the rows of a repeated hash are grouped in full.
+    """
     identity = ("nom_norm", "prenom_norm", "birth_date")
-    variants = with_death_date(death_records(scan_deaths(spark, data).groupBy(*schemas.DEATHS.schema.names).count()))
-    named = variants.where("nom_norm != '' AND prenom_norm != '' AND birth_date IS NOT NULL")
-    identities = named.groupBy(*identity).agg(
+    records = death_records(scan_deaths(spark, data)).withColumn("hash", F.xxhash64(*identity))
+    repeated = materialize(records.groupBy("hash").count().where("count > 1").select("hash"))
+    variants = records.join(repeated, "hash", "semi").groupBy(*identity, *schemas.DEATHS.schema.names).count()
+    identities = with_death_date(variants).groupBy(*identity).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_variants"),
         F.count_distinct("death_date").alias("n_death_dates"),
         F.min("death_date").alias("first_death"),
         F.max("death_date").alias("last_death"),
     )
-    return identities.where("n_rows > 1")
+    return identities.where("n_rows > 1 AND nom_norm != '' AND prenom_norm != '' AND birth_date IS NOT NULL")
 
 
 def birth_date_heaps(spark: SparkSession, data: Data) -> DataFrame:
@@ -131,7 +137,12 @@ def birth_date_heaps(spark: SparkSession, data: Data) -> DataFrame:
         .withColumn("n_nearby", nearby)
         .where("year = year(birth_date)")
         .selectExpr(
-            "birth_date", "n_owners", "n_deaths", "n_owners * n_deaths AS n_pairs", "n_nearby", f"{stands_out} AS is_heap"
+            "birth_date",
+            "n_owners",
+            "n_deaths",
+            "n_owners * n_deaths AS n_pairs",
+            "n_nearby",
+            f"{stands_out} AS is_heap",
         )
     )
 

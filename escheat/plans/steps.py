@@ -4,7 +4,7 @@ When a row is missing from a report or looks wrong, these show what one rule mak
 with the input beside the result.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escheat.functions import dates, labels, names, outlines
@@ -103,30 +103,24 @@ def keep_plausible_ages(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT
     return leads.reportable_owners(spark, data, rules).select("id_dnupro", "jdatnss", "age")
 
 
-def _per_matched_account(spark: SparkSession, data: Data, fact: Column) -> DataFrame:
-    sole = owners.sole_owners(scan_owners(spark, data)).select("id_dnupro", *owners.PERSON)
-    found = linkage.match_persons(sole, leads.register(spark, data)).groupBy(*owners.PERSON).agg(fact)
-    return linkage.for_each_holder(sole, found).drop(*owners.PERSON)
-
-
 def latest_death_date(spark: SparkSession, data: Data) -> DataFrame:
     """The death date that is shown for each matched account."""
-    return _per_matched_account(spark, data, linkage.latest_death_date())
+    return reports.owner_death_summary(spark, data).select("id_dnupro", "date_deces")
 
 
 def flag_recent_death(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
     """Whether each matched account has a recent death."""
-    return _per_matched_account(spark, data, linkage.flag_recent_death(rules.as_of, rules.recent_years))
+    return reports.owner_death_summary(spark, data, rules).select("id_dnupro", "deces_recent")
 
 
 def flag_old_death(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
     """Whether each matched account has an old death."""
-    return _per_matched_account(spark, data, linkage.flag_old_death(rules.as_of, rules.old_years))
+    return reports.owner_death_summary(spark, data, rules).select("id_dnupro", "deces_ancien")
 
 
 def flag_very_old_death(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
     """Whether each matched account has a death beyond the legal threshold."""
-    return _per_matched_account(spark, data, linkage.flag_very_old_death(rules.as_of, rules.very_old_years))
+    return reports.owner_death_summary(spark, data, rules).select("id_dnupro", "deces_tres_ancien")
 
 
 def keep_dwellings(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
@@ -220,7 +214,9 @@ def require_multipolygon(spark: SparkSession, data: Data) -> DataFrame:
 
 def project_report(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
     """The columns of the premises report for each of its dwellings, before lots multiply them."""
-    return reports.describe_dwellings(leads.reported_premises(spark, data, rules), DWELLING_REPORT, Sources.of(data).srid)
+    return reports.describe_dwellings(
+        leads.reported_premises(spark, data, rules), DWELLING_REPORT, Sources.of(data).srid
+    )
 
 
 def oldest_death_first(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:

@@ -7,6 +7,7 @@ from escheat.functions import evaluated_once
 from escheat.functions.names import normalize_name
 from escheat.operators.owners import sole_owners
 from escheat.operators.spelling import similar_spellings, substring_join
+from escheat.scratch import materialize
 from escheat.sources.catalog import Data, scan_deaths, scan_owners
 
 
@@ -30,7 +31,7 @@ def approx_frequent_surnames(spark: SparkSession, data: Data, min_share: float =
 def surname_containment_exposure(spark: SparkSession, data: Data) -> DataFrame:
     """For each sole owner's surname, the register rows that have it and those that only contain it."""
     owners = sole_owners(scan_owners(spark, data)).where("surname != ''")
-    surnames = owners.groupBy("surname").agg(F.count("*").alias("n_owners"))
+    surnames = materialize(owners.groupBy("surname").agg(F.count("*").alias("n_owners")))
     register = _vocabulary(scan_deaths(spark, data), "nom", "nom_norm")
     containing = substring_join(surnames, "surname", register, "nom_norm")
     return (

@@ -22,7 +22,9 @@ def _first_day_beyond(death: Column, years: int) -> Column:
     return anniversary(F.date_add(death, 1), years)
 
 
-def upcoming_threshold_crossings(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, months: int = 12) -> DataFrame:
+def upcoming_threshold_crossings(
+    spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, months: int = 12
+) -> DataFrame:
     """The day within the coming ``months`` on which an estate stops being recent, or becomes old or very old."""
     changes = (
         ("deces_recent", False, anniversary(F.col("last_death"), rules.recent_years)),
@@ -73,7 +75,9 @@ def backlog_by_month_end(
     steps = spans.selectExpr("measure", "stack(2, last_day(start), count, last_day(end), -count) AS (as_of, step)")
 
     n_months = max(0, (this_month.year - since.year) * 12 + this_month.month - since.month)
-    months = spark.range(n_months).select(F.last_day(F.add_months(F.lit(since), F.col("id").cast("int"))).alias("as_of"))
+    months = spark.range(n_months).select(
+        F.last_day(F.add_months(F.lit(since), F.col("id").cast("int"))).alias("as_of")
+    )
     monthly = (
         months.unionByName(steps.where(F.col("as_of") < this_month), allowMissingColumns=True)
         .groupBy("as_of")
@@ -113,7 +117,9 @@ def lead_turnover(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def estate_settlement_curve(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, year: int | None = None) -> DataFrame:
+def estate_settlement_curve(
+    spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, year: int | None = None
+) -> DataFrame:
     """The chance that a reported dwelling changes hands within a year, by the years since its owner's death.
 
     The rates are those of the calendar ``year``, by default the last full one. ``still_open`` chains

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from escheat.functions.dates import utc_date
 from escheat.operators import deeds
 from escheat.operators.joins import absent_from, skew_join, union_all
-from escheat.operators.linkage import FLAGS, death_summary, merged_death_facts
+from escheat.operators.linkage import SPAN, death_flags, matched_deaths
 from escheat.operators.owners import PERSON, distinct_holders, sole_owners
 from escheat.operators.register import death_records
 from escheat.plans import leads
@@ -19,7 +19,7 @@ from escheat.rules import SNAPSHOT, Rules
 from escheat.schemas import DEATHS, NOTICES, TRANSFERS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, scan, scan_deaths, scan_owners, scan_premises
-from escheat.sources.store import StoredTable, require_same_rules
+from escheat.sources.store import StoredTable
 
 
 def _periods(rows: DataFrame, column: str) -> list:
@@ -37,40 +37,46 @@ def merge_death_notices(spark: SparkSession, data: Data, out_dir: str | None = N
         register.replace(scan_deaths(spark, data).selectExpr("*", "string(NULL) AS mois_ajout"))
     first_month = F.date_format(utc_date(F.min("emis_le")), "yyyy-MM").alias("mois_ajout")
     notified = materialize(scan(spark, data, NOTICES).groupBy(record).agg(first_month))
-    new = materialize(absent_from(notified, register.read(), record).sortWithinPartitions("mois_ajout"))
+    new = materialize(absent_from(notified, register.read(), record).hint("rebalance", "mois_ajout"))
     for month in _periods(new, "mois_ajout"):
         register.append(new.where(F.col("mois_ajout") == month))
     return register.read()
 
 
 def apply_notices(summary: StoredTable, notified: DataFrame) -> None:
-    """Fold a death summary of notices into the stored one, writing only the accounts that it alters."""
-    facts = ["date_deces", *FLAGS]
-    notified = materialize(notified.select("id_dnupro", *facts))
-    stored = skew_join(summary.read(), notified, ["id_dnupro"], "semi").withColumn("before", F.struct(*facts))
-    merged = (
-        union_all([notified, stored])
-        .groupBy("id_dnupro")
-        .agg(*merged_death_facts(), F.max("before").alias("before"), F.max("change").alias("change"))
+    """Fold the matched deaths of notices into the stored summary, writing only the accounts that they alter."""
+    stored = summary.read().select("id_dnupro", F.struct(*SPAN).alias("stored"), "registered")
+    merged = skew_join(notified, stored, ["id_dnupro"], "left").withColumns(
+        {
+            "date_deces": F.greatest("date_deces", "stored.date_deces"),
+            "first_death": F.least("first_death", "stored.first_death"),
+            "last_death": F.greatest("last_death", "stored.last_death"),
+        }
     )
-    altered = merged.where(~F.col("before").eqNullSafe(F.struct(*facts)))
-    summary.upsert(altered.selectExpr("id_dnupro", *facts, "if(change != 'inserted', 'updated', 'inserted') AS change"))
+    summary.upsert(merged.where(~F.col("stored").eqNullSafe(F.struct(*SPAN))).select("id_dnupro", *SPAN, "registered"))
 
 
-def refresh_death_summary(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT) -> DataFrame:
+def refresh_death_summary(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+) -> DataFrame:
     """Update the stored death summary from the notices alone; the register is matched only to create it.
 
-    ``change`` tells what notices have done to an account: inserted it, updated it, or left it unchanged.
+    Flags age from day to day, so the table holds each account's first and last death and the flags
+    are derived on reading. ``change`` compares an account with what the register alone said of it.
     """
-    out_dir = output_folder(spark, out_dir)
-    require_same_rules(spark, out_dir, rules)
-    summary = StoredTable(spark, out_dir, key="id_dnupro")
+    summary = StoredTable(spark, output_folder(spark, out_dir), key="id_dnupro")
     owners = materialize(sole_owners(scan_owners(spark, data)).select("id_dnupro", *PERSON))
     if not summary.exists():
-        matched = death_summary(owners, leads.register(spark, data), rules)
-        summary.replace(matched.selectExpr("id_dnupro", "date_deces", *FLAGS, "'unchanged' AS change"))
-    apply_notices(summary, death_summary(owners, death_records(scan(spark, data, NOTICES)), rules))
-    return summary.read()
+        registered = matched_deaths(owners, leads.register(spark, data))
+        summary.replace(registered.select("id_dnupro", *SPAN, F.struct(*SPAN).alias("registered")))
+    apply_notices(summary, matched_deaths(owners, death_records(scan(spark, data, NOTICES))))
+
+    flags, flags_before = death_flags(rules), death_flags(rules, "registered.first_death", "registered.last_death")
+    same = F.expr("date_deces <=> registered.date_deces") & (
+        F.array(*flags.values()) == F.array(*flags_before.values())
+    )
+    change = F.when(F.isnull("registered"), "inserted").when(same, "unchanged").otherwise("updated")
+    return summary.read().withColumns(flags).select("id_dnupro", "date_deces", *flags, change.alias("change"))
 
 
 def apply_transfers(holdings: StoredTable, transfers: DataFrame) -> None:
@@ -108,9 +114,9 @@ def merge_premises_transfers(
 
 def premises_ownership_history(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Store the periods during which each account held each premises. ``valid_to`` is exclusive, and null if open."""
-    recorded = deeds.recorded_entries(scan_premises(spark, data))
+    entries = deeds.all_entries(scan_premises(spark, data), scan(spark, data, TRANSFERS))
     history = StoredTable(spark, output_folder(spark, out_dir))
-    history.replace(deeds.ownership_periods(recorded.union(deeds.transfer_entries(scan(spark, data, TRANSFERS)))))
+    history.replace(deeds.ownership_periods(entries))
     return history.read()
 
 

@@ -8,7 +8,7 @@ _ENTRIES = f"""(
     UNION ALL SELECT id_local, id_dnupro, date_acte, id_mutation, nature FROM transfer WHERE date_acte IS NOT NULL)"""
 
 SUMMARY_WITH_NOTICES = f"""(
-    SELECT id_dnupro, age, {DEATH_FACTS}
+    SELECT id_dnupro, age, max(death_date) AS last_death, {DEATH_FACTS}
     FROM sole JOIN (FROM death UNION ALL BY NAME FROM notice) USING (birth_date) WHERE {NAMES_MATCH} GROUP BY ALL)"""
 
 MERGE_DEATH_NOTICES = query("""
@@ -18,7 +18,7 @@ MERGE_DEATH_NOTICES = query("""
     FROM (FROM notice UNION ALL BY NAME FROM personnes_deces) GROUP BY ALL HAVING count(issued) = count(*)""")
 
 REFRESH_DEATH_SUMMARY = query(f"""
-    SELECT b.* EXCLUDE (age),
+    SELECT b.* EXCLUDE (age, last_death),
            CASE WHEN a.id_dnupro IS NULL THEN 'inserted'
                 WHEN (a.date_deces, a.deces_recent, a.deces_ancien, a.deces_tres_ancien)
                      IS DISTINCT FROM (b.date_deces, b.deces_recent, b.deces_ancien, b.deces_tres_ancien) THEN 'updated'
@@ -27,8 +27,8 @@ REFRESH_DEATH_SUMMARY = query(f"""
 
 MERGE_PREMISES_TRANSFERS = query(f"""
     SELECT id_local, id_dnupro, date_acte, id_mutation FROM {_ENTRIES}
-    QUALIFY row_number() OVER (PARTITION BY id_local ORDER BY date_acte DESC NULLS LAST, id_mutation DESC NULLS LAST) = 1
-        AND nature != 'X'""")
+    QUALIFY nature != 'X' AND row_number() OVER (
+        PARTITION BY id_local ORDER BY date_acte DESC NULLS LAST, id_mutation DESC NULLS LAST) = 1""")
 
 PREMISES_OWNERSHIP_HISTORY = query(f"""
     SELECT id_local, date_acte AS valid_from,

@@ -1,8 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Making and using a Spark session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # None of these changes a result. Adaptive execution is what splits the joins on hot keys.
@@ -23,6 +25,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks to ask for where a step costs far more than the size of its input suggests."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run independent Spark actions for a few items at once, in the caller's job group."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in running]
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

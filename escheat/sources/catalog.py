@@ -44,12 +44,15 @@ class Sources:
     def of(data: "Data") -> "Sources":
         return data if isinstance(data, Sources) else Sources(str(data))
 
-    def opened(self, spark: SparkSession, tables: Iterable[Table]) -> "Sources":
-        """The same sources with ``tables`` opened now, so that their columns are checked and their files listed once."""
-        frames = {table.name: scan(spark, self, table) for table in tables}
+    def with_tables(self, frames: Mapping[str, DataFrame]) -> "Sources":
+        """The same sources, with some tables replaced by DataFrames that need no mapping."""
         mappings = {name: mapping for name, mapping in self.mappings.items() if name not in frames}
         return replace(self, tables={**self.tables, **frames}, mappings=mappings)
 
+    def opened(self, spark: SparkSession, tables: Iterable[Table]) -> "Sources":
+        """The same sources with ``tables`` opened now, which checks their columns and lists their files once."""
+        return self.with_tables({table.name: scan(spark, self, table) for table in tables})
+
     def locate(self, spark: SparkSession, table: Table) -> str | DataFrame:
         """Where one table is, in the notation of ``tables``."""
         if table.name in self.tables:

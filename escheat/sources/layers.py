@@ -12,7 +12,7 @@ from escheat.files import Folder
 from escheat.functions.outlines import GEOMETRY_METADATA
 from escheat.operators.joins import skew_join
 from escheat.scratch import materialize
-from escheat.session import temporary_settings
+from escheat.session import shuffle_partitions, temporary_settings
 from escheat.sources.csv_files import csv_writer, read_csv
 from escheat.sources.store import Manifest, VersionedFolder
 
@@ -49,7 +49,7 @@ class MapLayer(VersionedFolder):
         if not paths:
             return self.spark.createDataFrame([], schema)
         # Spark would otherwise start one task per folder just to list it.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self._parallelism())}
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(self.spark))}
         with temporary_settings(self.spark, listing):
             if self.layout.format == "csv":
                 return read_csv(self.spark, paths, schema)
@@ -68,7 +68,9 @@ class MapLayer(VersionedFolder):
         """
         last, report = self.manifest(), materialize(report)
         both = self.read().withColumn("is_new", F.lit(False)).unionByName(report.withColumn("is_new", F.lit(True)))
-        copies = both.groupBy(*report.columns).agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
+        copies = both.groupBy(*report.columns).agg(
+            F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new")
+        )
         changes = materialize(
             copies.groupBy(self.layout.by).agg(
                 F.expr("sum(old) AS rows_before"),
@@ -87,14 +89,12 @@ class MapLayer(VersionedFolder):
     def _area(self) -> Column:
         return F.coalesce(F.nullif(self.layout.by, F.lit("")), F.lit("unknown")).alias(self.layout.area)
 
-    def _parallelism(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
     def _commit_areas(self, rows: DataFrame, last: Manifest, kept: list[str]) -> None:
         area, version = self.layout.area, last.version + 1
+        order = (area, *self.layout.order)
         # Ranges give a small area one file, and share a large one out among tasks.
-        ranges = rows.select("*", self._area()).repartitionByRange(self._parallelism(), area, *self.layout.order)
-        ordered = ranges.sortWithinPartitions(area, *self.layout.order)
+        ranges = rows.select("*", self._area()).repartitionByRange(shuffle_partitions(self.spark), *order)
+        ordered = ranges.sortWithinPartitions(*order)
         writer = csv_writer(ordered) if self.layout.format == "csv" else ordered.write.format("parquet")
         batch = self._new_folder(version)
         writer.partitionBy(area).save(f"{self.path}/{batch}")

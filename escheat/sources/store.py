@@ -17,7 +17,6 @@ from pyspark.sql.types import StructType
 
 from escheat.files import Folder
 from escheat.operators.joins import absent_from, skew_join, union_all
-from escheat.rules import Rules
 
 
 @dataclass(frozen=True)
@@ -150,15 +149,3 @@ class StoredTable(VersionedFolder):
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-
-def require_same_rules(spark: SparkSession, path: str, rules: Rules) -> None:
-    """Tie an output that is built up over several runs to the rules of its first run.
-
-    Stored flags hold for one as-of date, so adding to them under other rules would mix two meanings.
-    """
-    folder, wanted = Folder(spark, path), json.dumps(asdict(rules), default=str)
-    if not folder.holds("_rules.json"):
-        folder.create_text("_rules.json", wanted)
-    elif (used := folder.read_text("_rules.json")) != wanted:
-        raise ValueError(f"{path} was built under other rules, so use those or a new folder: {used}")

@@ -16,7 +16,8 @@ from escheat.scratch import materialize
 from escheat.session import temporary_settings
 from escheat.sources.catalog import CATALOG, Data, Sources, scan
 
-BATCHES = 3
+# A backlog is taken in so many batches, or in more if they would have too many files.
+BATCHES, MAX_FILES_PER_BATCH = 3, 1000
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
@@ -34,8 +35,8 @@ def _watchable_folder(spark: SparkSession, sources: Sources, table: Table) -> st
     return location if spark.read.parquet(location).schema.simpleString() == table.schema.simpleString() else None
 
 
-def open_feed(spark: SparkSession, data: Data, table: Table, out_dir: str, batches: int = BATCHES) -> DataFrame:
-    """A feed as a stream under its declared schema, whose present rows come in about so many ``batches``.
+def open_feed(spark: SparkSession, data: Data, table: Table, out_dir: str) -> DataFrame:
+    """A feed as a stream under its declared schema.
 
     A folder of Parquet files is watched in place, so a later run reads only the files added since.
     Any other source is copied to files in ``out_dir``, and again whenever its rows have changed.
@@ -49,10 +50,10 @@ def open_feed(spark: SparkSession, data: Data, table: Table, out_dir: str, batch
         copies = f"{out_dir}/feeds/{table.name}"
         copy, watched = f"{copies}/{n_rows}-rows-{checksum}", f"{copies}/*"
         if not Folder(spark, copy).holds("_SUCCESS"):
-            rows.write.mode("append").option("maxRecordsPerFile", math.ceil(n_rows / batches)).parquet(copy)
+            rows.write.mode("append").option("maxRecordsPerFile", math.ceil(n_rows / BATCHES)).parquet(copy)
         n_files = Folder(spark, copy).count("*.parquet")
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches))
-    return reader.parquet(watched)
+    files_per_batch = min(math.ceil(n_files / BATCHES), MAX_FILES_PER_BATCH)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(watched)
 
 
 def catch_up(

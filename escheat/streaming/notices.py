@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from escheat.functions.dates import UNKNOWN_BIRTH, utc_date
 from escheat.operators.joins import skew_join
-from escheat.operators.linkage import death_facts, for_each_holder, link_deaths, match_persons, merged_death_facts
+from escheat.operators.linkage import (
+    death_flags,
+    death_span,
+    for_each_holder,
+    link_deaths,
+    match_persons,
+    merged_death_span,
+)
 from escheat.operators.owners import PERSON, sole_owners
 from escheat.operators.register import PREPARED_COLUMNS, death_records, with_birth_date, with_death_date, with_names
 from escheat.plans import leads
@@ -17,7 +24,7 @@ from escheat.rules import SNAPSHOT, Rules
 from escheat.schemas import COMMUNES, NOTICES, PARCEL_LINKS, PARCELS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, Sources, scan_owners
-from escheat.sources.store import StoredTable, require_same_rules
+from escheat.sources.store import StoredTable
 from escheat.streaming.feeds import catch_up, open_feed
 
 
@@ -27,7 +34,7 @@ def new_notices(spark: SparkSession, data: Data, out_dir: str) -> DataFrame:
 
 
 def stream_register_ingest(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Clean notices into ``<out_dir>/register``; those that can never match go to ``<out_dir>/quarantine`` as they came."""
+    """Clean notices into ``<out_dir>/register``, and put those that can never match in ``<out_dir>/quarantine``."""
     out_dir = output_folder(spark, out_dir)
     register, quarantine = StoredTable(spark, f"{out_dir}/register"), StoredTable(spark, f"{out_dir}/quarantine")
     status = (
@@ -47,7 +54,9 @@ def stream_register_ingest(spark: SparkSession, data: Data, out_dir: str | None
     return register.read().select(*shown).union(quarantine.read().select(*shown))
 
 
-def stream_parcel_alerts(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT) -> DataFrame:
+def stream_parcel_alerts(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+) -> DataFrame:
     """Append to ``<out_dir>/alerts`` one row for each parcel of each sole owner that a notice matches."""
     out_dir = output_folder(spark, out_dir)
     alerts = StoredTable(spark, f"{out_dir}/alerts")
@@ -57,34 +66,42 @@ def stream_parcel_alerts(spark: SparkSession, data: Data, out_dir: str | None =
     def store(notices: DataFrame, batch: str) -> None:
         matches = link_deaths(owners, notices).select("id_avis", "id_dnupro", "date_deces")
         parcels = leads.held_parcels(spark, land, materialize(matches))
-        alerts.append(parcels.select("id_avis", "id_dnupro", "id_par", "id_com", "commune", "contenance", "date_deces"), batch)
+        alerts.append(
+            parcels.select("id_avis", "id_dnupro", "id_par", "id_com", "commune", "contenance", "date_deces"), batch
+        )
 
     catch_up(death_records(new_notices(spark, data, out_dir)), out_dir, store)
     return alerts.read()
 
 
-def stream_death_summary(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT) -> DataFrame:
-    """Keep in ``<out_dir>/summary`` the notices, latest death date and flags of each sole owner that a notice matches."""
+def stream_death_summary(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+) -> DataFrame:
+    """Keep in ``<out_dir>/summary`` the notices and death dates of each sole owner that a notice matches.
+
+    The flags are derived from those dates on reading, so they are current on whichever day the job runs.
+    """
     out_dir = output_folder(spark, out_dir)
-    require_same_rules(spark, out_dir, rules)
     summary = StoredTable(spark, f"{out_dir}/summary", key="id_dnupro")
     owners = materialize(sole_owners(scan_owners(spark, data)).select("id_dnupro", *PERSON))
 
     def store(notices: DataFrame, batch: str) -> None:
         first_notified = utc_date(F.min("emis_le")).alias("first_notified")
         by_person = match_persons(owners, notices).groupBy(*PERSON)
-        found = by_person.agg(F.count("*").alias("n_notices"), first_notified, *death_facts(rules))
+        found = by_person.agg(F.count("*").alias("n_notices"), first_notified, *death_span())
         accounts = for_each_holder(owners, found).drop(*PERSON)
         if summary.exists():
             accounts = materialize(accounts)
             both = accounts.unionByName(skew_join(summary.read(), accounts, ["id_dnupro"], "semi"))
             accounts = both.groupBy("id_dnupro").agg(
-                F.sum("n_notices").alias("n_notices"), F.min("first_notified").alias("first_notified"), *merged_death_facts()
+                F.sum("n_notices").alias("n_notices"),
+                F.min("first_notified").alias("first_notified"),
+                *merged_death_span(),
             )
         summary.upsert(accounts, batch)
 
     catch_up(death_records(new_notices(spark, data, out_dir)), out_dir, store)
-    return summary.read()
+    return summary.read().withColumns(death_flags(rules)).drop("first_death", "last_death")
 
 
 def stream_notice_delays(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from escheat.operators.deeds import with_deed_date
 from escheat.operators.holdings import premises_with_owner
+from escheat.operators.joins import skew_join
 from escheat.operators.linkage import match_persons
 from escheat.operators.owners import PERSON, sole_owners
 from escheat.operators.register import death_records, with_death_date
@@ -13,7 +14,7 @@ from escheat.rules import SNAPSHOT, Rules
 from escheat.schemas import TRANSFERS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, scan_owners, scan_premises
-from escheat.sources.store import StoredTable, require_same_rules
+from escheat.sources.store import StoredTable
 from escheat.streaming.feeds import catch_up, open_feed
 from escheat.streaming.notices import new_notices
 
@@ -21,27 +22,33 @@ from escheat.streaming.notices import new_notices
 _SALTS = 16
 
 
-def stream_close_leads(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT) -> DataFrame:
+def stream_close_leads(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+) -> DataFrame:
     """Keep the reported dwellings in ``<out_dir>/leads``, and close each once a deed dated after the death arrives.
 
-    A closed lead shows its earliest such deed, even if that one arrives last.
+    A closed lead shows its earliest such deed, even if that one arrives last. A repeated transfer
+    changes nothing, so the stream needs no state besides the stored leads.
     """
     out_dir = output_folder(spark, out_dir)
-    require_same_rules(spark, out_dir, rules)
     stored, lead = StoredTable(spark, f"{out_dir}/leads", key="id_local"), ("id_local", "id_com", "date_deces")
     if not stored.exists():
         no_deed = ("bigint(NULL) AS id_mutation", "string(NULL) AS nature", "date(NULL) AS date_acte")
         stored.replace(leads.reported_premises(spark, data, rules).selectExpr(*lead, "'open' AS status", *no_deed))
 
-    deeds = with_deed_date(open_feed(spark, data, TRANSFERS, out_dir))
-    closed = (
-        deeds.join(with_death_date(stored.read().select(*lead)), "id_local")
-        .where("date_acte > death_date")
-        .groupBy(*lead)
-        .agg(F.min(F.struct("date_acte", "id_mutation", "nature")).alias("deed"))
-        .selectExpr(*lead, "'closed' AS status", "deed.id_mutation", "deed.nature", "deed.date_acte")
-    )
-    catch_up(closed, out_dir, stored.upsert, "update")
+    def close(deeds: DataFrame, batch: str) -> None:
+        deed = F.struct("date_acte", "id_mutation", "nature")
+        current = with_death_date(stored.read()).select(*lead, "death_date", "status", deed.alias("shown"))
+        closing = (
+            skew_join(deeds, current, ["id_local"])
+            .where(F.expr("date_acte > death_date") & ((F.col("status") == "open") | (deed < F.col("shown"))))
+            .groupBy(*lead)
+            .agg(F.min(deed).alias("deed"))
+        )
+        closed = closing.selectExpr(*lead, "'closed' AS status", "deed.id_mutation", "deed.nature", "deed.date_acte")
+        stored.upsert(closed, batch)
+
+    catch_up(with_deed_date(open_feed(spark, data, TRANSFERS, out_dir)), out_dir, close)
     return stored.read()
 
 
@@ -69,5 +76,7 @@ def stream_transfers_after_notice(
     soon_after = (F.unix_micros("emis_le") - F.col("notified")).between(0, within_days * 86_400_000_000)
     paired = notices.join(transfers, [*PERSON, "salt"]).where(soon_after)
     pairs = StoredTable(spark, f"{out_dir}/pairs")
-    catch_up(paired.select("id_avis", "id_mutation", "id_dnupro", "id_local", "nature", "new_account"), out_dir, pairs.append)
+    catch_up(
+        paired.select("id_avis", "id_mutation", "id_dnupro", "id_local", "nature", "new_account"), out_dir, pairs.append
+    )
     return pairs.read()

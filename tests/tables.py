@@ -27,7 +27,8 @@ GIVEN_NAMES = [
 BIRTHS = [
     *[(1900, 1, 1)] * 8,
     *((1900, 0, 0), (1930, 3, 4), (1930, 4, 3), (1930, 3, 5), (1930, 5, 4), (1931, 3, 4), (1924, 2, 29)),
-    *((1825, 6, 15), (1825, 6, 16), (1820, 2, 29), (2016, 2, 29), (2023, 6, 15), (2023, 6, 16), (2030, 1, 1), (950, 5, 5)),
+    *((1930, 0, 0), (1930, 3, 0), (1930, 0, 4), (2030, 1, 1), (950, 5, 5)),
+    *((1825, 6, 15), (1825, 6, 16), (1820, 2, 29), (2016, 2, 29), (2023, 6, 15), (2023, 6, 16)),
 ]
 DEATH_DAYS = [
     *((year, 6, day) for year in (1995, 2015, 2022) for day in (14, 15, 16)),
@@ -119,7 +120,11 @@ def awkward_tables(seed=7):
         return rows + rng.sample(rows, len(rows) // 8)
 
     def address():
-        return {"dnvoiri": pick(["0012", None]), "dindic": pick(["B", " ", None]), "dvoilib": pick([" DU\nPONT ", "", None])}
+        return {
+            "dnvoiri": pick(["0012", None]),
+            "dindic": pick(["B", " ", None]),
+            "dvoilib": pick([" DU\nPONT ", "", None]),
+        }
 
     towns, accounts = list(TOWNS), ["A1", *(f"A{i:03}" for i in range(220))]
     outlines = _outlines(rng)
@@ -153,7 +158,11 @@ def awkward_tables(seed=7):
         "nb_10_parcelle": with_repeats(
             [
                 {"id_par": parcel, "id_com": refer(towns), "id_dnupro": account, "cconvo": pick(["RUE ", None])}
-                | {"dcntpa": pick([10_000, 10_500, 20_000, 0, None]), "gparbat": pick(["1", "0", "", None]), **address()}
+                | {
+                    "dcntpa": pick([10_000, 10_500, 20_000, 0, None]),
+                    "gparbat": pick(["1", "0", "", None]),
+                    **address(),
+                }
                 for parcel, account in [
                     *((parcel, refer(accounts)) for parcel in parcels),
                     *((refer(parcels), refer(accounts)) for _ in range(150)),
@@ -170,7 +179,11 @@ def awkward_tables(seed=7):
         ],
         "lot_local": with_repeats(
             [
-                {"id_local": refer(premises), "klot": pick(["K1", "K2", "K3", "K4", None]), "dnulot": pick(["007", None])}
+                {
+                    "id_local": refer(premises),
+                    "klot": pick(["K1", "K2", "K3", "K4", None]),
+                    "dnulot": pick(["007", None]),
+                }
                 | {"dnumql": pick(terms), "ddenql": pick(terms)}
                 for _ in range(450)
             ]
@@ -181,7 +194,9 @@ def awkward_tables(seed=7):
         "deces_avis": with_repeats(
             [{"id_avis": i, "emis_le": issued(), **pick([record(), record(), pick(register)])} for i in range(200)]
         ),
-        "deces_fichiers": [{"fichier": f"f{i % 3}.csv", "num_ligne": i // 3 + 1, "ligne": line} for i, line in enumerate(lines)],
+        "deces_fichiers": [
+            {"fichier": f"f{i % 3}.csv", "num_ligne": i // 3 + 1, "ligne": line} for i, line in enumerate(lines)
+        ],
         "mutation_local": with_repeats(
             [
                 {"id_mutation": key, "emis_le": issued(), "id_local": refer(premises) or "NEW", "nature": pick("VSDX")}

@@ -51,7 +51,9 @@ def test_days_since_death(spark, tables):
     for row in found:
         days, slack = sorted(lead["days"] for lead in groups[row.dep]), 1 + row.n_rows / 100
         for quantile, estimate in zip((0.1, 0.5, 0.9), row[2:]):
-            assert estimate in [value for place, value in enumerate(days, 1) if abs(place - quantile * len(days)) <= slack]
+            assert estimate in [
+                value for place, value in enumerate(days, 1) if abs(place - quantile * len(days)) <= slack
+            ]
 
 
 def test_held_out_scores_beat_the_standard_rule(spark, large_sample):
@@ -72,13 +74,25 @@ def test_held_out_scores_beat_the_standard_rule(spark, large_sample):
 
 
 def test_a_folds_scores_do_not_depend_on_its_own_labels(spark, awkward):
-    first = learning.learned_match_validation(spark, awkward).where("fold = 0").select("id_verif", "probability").collect()
+    def first_fold(data):
+        scored = learning.learned_match_validation(spark, data)
+        return sorted(scored.where("fold = 0").select("id_verif", "probability").collect())
+
+    first = first_fold(awkward)
     in_fold = F.col("id_verif").isin([row.id_verif for row in first])
     pairs = spark.read.parquet(f"{awkward}/verifications.parquet")
     flipped = Sources(tables={"verifications": pairs.withColumn("meme_personne", F.col("meme_personne") != in_fold)})
-    second = learning.learned_match_validation(spark, flipped).where("fold = 0").select("id_verif", "probability")
     assert all(0 <= row.probability <= 1 for row in first)
-    assert sorted(second.collect()) == sorted(first)
+    assert first_fold(flipped) == first
+
+
+def test_threshold_curve(spark, sample):
+    scored = learning.learned_match_validation(spark, sample).collect()
+    n_true, expected = sum(row.meme_personne for row in scored), []
+    for threshold in (0.0, 0.25, 0.5, 0.75):
+        labels = [row.meme_personne for row in scored if row.probability >= threshold]
+        expected.append((threshold, len(labels), sum(labels), sum(labels) / len(labels), sum(labels) / n_true))
+    assert_same_rows(learning.match_threshold_curve(spark, sample, steps=4).collect(), expected)
 
 
 def test_lead_scores_rank_namesakes_last(spark, large_sample, tmp_path):
@@ -88,7 +102,9 @@ def test_lead_scores_rank_namesakes_last(spark, large_sample, tmp_path):
     assert Path(StoredFiles(spark, tmp_path).location(), "metadata").is_dir()
 
     scores = {row[:-1]: row.probability for row in found}
-    checked = [tuple(row.values()) for row in sql_rows(large_sample, f"SELECT meme_personne, {MATCH_KEY} FROM verifications")]
+    checked = [
+        tuple(row.values()) for row in sql_rows(large_sample, f"SELECT meme_personne, {MATCH_KEY} FROM verifications")
+    ]
     assert area_under_curve([(row[0], scores[row[1:]]) for row in checked if row[1:] in scores]) >= 0.7
 
 
@@ -105,7 +121,8 @@ def test_unsupervised_model_equals_a_fit_over_all_pairs(spark, tables):
 
     def posterior(tests):
         match, other = (
-            share * math.prod(rate if agrees else 1 - rate for rate, agrees in zip(rates, tests)) for share, rates in classes
+            share * math.prod(rate if agrees else 1 - rate for rate, agrees in zip(rates, tests))
+            for share, rates in classes
         )
         return match / (match + other)
 

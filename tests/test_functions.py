@@ -90,7 +90,17 @@ def test_containment_grades(check):
 
 
 def test_owner_dates(check):
-    unreadable = [None, "", "31/02/1950", "01/13/1950", "01/01/50", "01/01/0000", "1950-01-01", "1/1/1950\n", "١/1/1950"]
+    unreadable = [
+        None,
+        "",
+        "31/02/1950",
+        "01/13/1950",
+        "01/01/50",
+        "01/01/0000",
+        "1950-01-01",
+        "1/1/1950\n",
+        "١/1/1950",
+    ]
     check(
         dates.parse_owner_date("a"),
         [

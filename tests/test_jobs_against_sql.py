@@ -22,7 +22,9 @@ def checks(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["folder"], case["name"]): pool.submit(check, spark, request.getfixturevalue(case["folder"]), JOBS[case["name"]])
+        (case["folder"], case["name"]): pool.submit(
+            check, spark, request.getfixturevalue(case["folder"]), JOBS[case["name"]]
+        )
         for case in selected
     }
     pool.shutdown(cancel_futures=True)

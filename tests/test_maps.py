@@ -43,7 +43,9 @@ def border_lengths(parcels):
 
 
 def test_section_summary(spark, tables, reported):
-    sizes = Counter(row["id_sec"] for row in sql_rows(tables, "SELECT id_com || pre || section AS id_sec FROM parcelle"))
+    sizes = Counter(
+        row["id_sec"] for row in sql_rows(tables, "SELECT id_com || pre || section AS id_sec FROM parcelle")
+    )
     expected = []
     for section, parcels in grouped([p for p in reported if p["id_sec"]], lambda p: p["id_sec"]).items():
         corners = [point for parcel in parcels for point in shapes.points(parcel["geom"])]

@@ -56,9 +56,10 @@ def test_assignment_is_greedy_however_large_the_block(spark, max_scan_pairs):
 def test_one_to_one_matches(spark, tables):
     ordered = sql_rows(
         tables,
-        """SELECT *, row_number() OVER (ORDER BY gap, surname, given_names, nom_norm, prenom_norm, death_date NULLS LAST)
+        """SELECT *, row_number() OVER (ORDER BY gap, surname, given_names, nom_norm, prenom_norm, death_date)
            FROM (SELECT DISTINCT birth_date, surname, given_names, nom_norm, prenom_norm, death_date,
-                        abs(len(surname) - len(nom_norm)) + abs(len(given_names) - len(prenom_norm)) AS gap FROM pair)""",
+                        abs(len(surname) - len(nom_norm)) + abs(len(given_names) - len(prenom_norm)) AS gap
+                 FROM pair)""",
     )
     pairs = [tuple(row.values()) for row in ordered]
     expected = greedy(pairs, lambda p: p[-1:], lambda p: p[:3], lambda p: (p[0], *p[3:6]))
@@ -77,7 +78,9 @@ def test_median_over_several_ranges(spark, many_tasks):
     rng = random.Random(4)
     rows = [(rng.choice([None, 0, 0, 0, *range(9)]), rng.randrange(50)) for _ in range(200)]
     counts = spark.createDataFrame([*rows, (0, None), (99, None)], "g int, v long").groupBy("g", "v").count()
-    expected = [(g, float(statistics.median(v for _, v in group))) for g, group in grouped(rows, lambda r: r[0]).items()]
+    expected = [
+        (g, float(statistics.median(v for _, v in group))) for g, group in grouped(rows, lambda r: r[0]).items()
+    ]
     assert_same_rows(exact_median(counts, "v", ["g"]).collect(), expected)
 
 
@@ -113,8 +116,12 @@ def test_similar_spellings_finds_every_pair(spark, threshold):
     assert_same_rows(similar_spellings(*sides, threshold).collect(), expected)
 
 
-def test_substring_join_finds_each_pair_once(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+def test_substring_join_finds_each_pair_once(spark, max_broadcast_bytes):
     texts = vocabulary(1)
-    needles = sorted({*vocabulary(2), *(text[3:40] for text in texts if len(text) > 3), *(f"Z{text}" for text in texts)})
-    found = substring_join(spark.createDataFrame(zip(needles), ["n"]), "n", spark.createDataFrame(zip(texts), ["t"]), "t")
+    needles = sorted(
+        {*vocabulary(2), *(text[3:40] for text in texts if len(text) > 3), *(f"Z{text}" for text in texts)}
+    )
+    sought, searched = spark.createDataFrame(zip(needles), ["n"]), spark.createDataFrame(zip(texts), ["t"])
+    found = substring_join(sought, "n", searched, "t", max_broadcast_bytes)
     assert_same_rows(found.select("n", "t").collect(), [(n, t) for n in needles for t in texts if n in t])

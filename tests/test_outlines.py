@@ -27,7 +27,9 @@ def damaged_outlines():
     holed = polygon(square(0, 0, 3), square(1, 1), order=">")
     whole = [polygon(square(0, 0)), holed, multipolygon(holed, polygon(), polygon(square(5, 5), []), order=">")]
     cut = [wkb[:length] for wkb in whole for length in range(len(wkb))]
-    overwritten = [wkb[:at] + bytes([value]) + wkb[at + 1 :] for wkb in whole for at in range(22) for value in (0, 1, 6, 255)]
+    overwritten = [
+        wkb[:at] + bytes([value]) + wkb[at + 1 :] for wkb in whole for at in range(22) for value in (0, 1, 6, 255)
+    ]
     values = [None, polygon(), multipolygon(), multipolygon(multipolygon()), *whole, *cut, *overwritten]
     return rng.sample(values, len(values))
 
@@ -89,7 +91,9 @@ def test_validation_wraps_keeps_or_quarantines(spark, tables, tmp_path):
     assert rejected
     assert_same_rows(StoredTable(spark, tmp_path).read().collect(), rejected)
 
-    again = checked.selectExpr("id_par", "geom", *(f"'' AS {name}" for name in ("id_com", "parcelle", "section", "pre")))
+    again = checked.selectExpr(
+        "id_par", "geom", *(f"'' AS {name}" for name in ("id_com", "parcelle", "section", "pre"))
+    )
     rechecked = validate_parcel_outlines(spark, Sources(tables={"parcelle": again}))
     assert_same_rows(rechecked.drop("status").collect(), checked.drop("status").collect())
 

@@ -49,8 +49,12 @@ def test_a_hot_key_is_split_even_beside_an_aggregation_on_it(spark, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS value")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS value"
+    )
     with temporary_settings(spark, small_tasks):
-        joined = skew_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg({"value": "max", "count": "sum"})
+        joined = skew_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(
+            {"value": "max", "count": "sum"}
+        )
         assert len(joined.collect()) == 40_001
         assert "skew=true" in plan_of(joined)

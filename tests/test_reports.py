@@ -73,7 +73,9 @@ def test_premises_come_oldest_death_first_and_undated_last(spark, sample):
     assert shown == sorted(shown, key=lambda text: (text is None, text or ""))
 
 
-@pytest.mark.parametrize(("report", "outline"), list(zip(BOTH, [POINT, polygon(square(0, 0))[:-8]])), ids=["point", "cut"])
+@pytest.mark.parametrize(
+    ("report", "outline"), list(zip(BOTH, [POINT, polygon(square(0, 0))[:-8]])), ids=["point", "cut"]
+)
 def test_a_bad_outline_fails_the_report_that_would_show_it(spark, tmp_path, report, outline):
     tables = one_estate()
     tables["parcelle"][0]["geom"] = outline
@@ -84,7 +86,9 @@ def test_a_bad_outline_fails_the_report_that_would_show_it(spark, tmp_path, repo
 def test_a_bad_outline_elsewhere_does_no_harm_even_under_a_filter(spark, tmp_path):
     tables = one_estate()
     tables["parcelle"].append({"id_par": "P2", "id_com": "01001", "geom": POINT})
-    assert reports.deceased_owner_parcels(spark, write_tables(tmp_path, **tables)).where("geom IS NOT NULL").count() == 1
+    assert reports.deceased_owner_parcels(
+        spark, write_tables(tmp_path, **tables)
+    ).where("geom IS NOT NULL").count() == 1
 
 
 @pytest.mark.parametrize("report", [*BOTH, reports.deceased_owner_dwellings_without_lot, joint_estate_parcels])

@@ -1,19 +1,18 @@
 """Jobs that are stopped and started again, or given more input later, end up where an unbroken run does."""
 
-from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from escheat import SNAPSHOT, Sources, schemas
+from escheat import Rules, Sources, schemas
 from escheat.jobs import JOBS
 from escheat.plans import publishing, updates, updates_sql
 from escheat.sources.binding import MissingColumnError
 from escheat.sources.catalog import scan
 from escheat.sources.store import StoredTable, VersionedFolder
 from tests.compare import assert_matches_sql, assert_same_rows, sql_of, sql_rows
-from tests.tables import awkward_tables, one_estate, write_table, write_tables
+from tests.tables import awkward_tables, death, one_estate, write_table, write_tables
 
 
 class StoppedError(Exception):
@@ -72,7 +71,9 @@ def test_batch_job_resumes_and_then_has_nothing_left_to_do(spark, awkward, tmp_p
         ("stream_transfers_after_notice", 2, False),
     ],
 )
-def test_stream_resumes_and_takes_in_files_that_came_meanwhile(spark, awkward, tmp_path, monkeypatch, name, commit, after):
+def test_stream_resumes_and_takes_in_files_that_came_meanwhile(
+    spark, awkward, tmp_path, monkeypatch, name, commit, after
+):
     job, rows, feeds = JOBS[name], awkward_tables(), (schemas.NOTICES, schemas.TRANSFERS)
     sources = Sources(awkward, {feed.name: str(tmp_path / feed.name) for feed in feeds})
 
@@ -107,7 +108,7 @@ def test_a_finished_report_is_kept_and_an_unfinished_one_is_not_shown(spark, tmp
     assert parcels.read().schema.names == schemas.PARCEL_REPORT.names
     assert premises.read().schema.names == schemas.PREMISES_REPORT.names
 
-    publishing.run_both_reports(spark, folder, out, replace(SNAPSHOT, as_of=date(2030, 6, 15)))
+    publishing.run_both_reports(spark, folder, out, Rules(as_of=date(2030, 6, 15)))
     assert [row.age for row in parcels.read().collect()] == [100]
 
 
@@ -128,5 +129,14 @@ def test_transfers_can_be_merged_in_any_order(spark, awkward, tmp_path):
 
 def test_stored_holders_become_those_of_the_new_release(spark, awkward, tmp_path):
     updates.owner_release_changes(spark, awkward, tmp_path)
-    select = "SELECT id_dnupro, surname, given_names, birth_date, count(*) FROM holder WHERE id_dnupro NOTNULL GROUP BY ALL"
+    select = """SELECT id_dnupro, surname, given_names, birth_date, count(*)
+                FROM holder WHERE id_dnupro IS NOT NULL GROUP BY ALL"""
     assert_same_rows(StoredTable(spark, tmp_path).read().collect(), [row.values() for row in sql_rows(awkward, select)])
+
+
+def test_a_stored_summary_gives_the_flags_of_a_later_day(spark, tmp_path):
+    notice = death("2024-05-01") | {"id_avis": 1, "emis_le": datetime(2024, 7, 1, tzinfo=UTC)}
+    folder = write_tables(tmp_path / "in", **one_estate(), deces_avis=[notice])
+    for year, is_recent in ((2025, True), (2030, False)):
+        summary = updates.refresh_death_summary(spark, folder, tmp_path / "out", Rules(as_of=date(year, 1, 1)))
+        assert summary.collect() == [("A1", "2024-05-01", is_recent, True, True, "updated")]

@@ -24,7 +24,9 @@ def header_only_extracts(folder):
 
 
 def test_binding_renames_converts_and_fills(spark):
-    theirs = spark.createDataFrame([(7, "Gall", None, date(950, 3, 4), "x")], "id int, `a.b` string, DPRNLP string, d date, z string")
+    theirs = spark.createDataFrame(
+        [(7, "Gall", None, date(950, 3, 4), "x")], "id int, `a.b` string, DPRNLP string, d date, z string"
+    )
     bound = bind_source(theirs, schemas.OWNERS, {"id_dnupro": "id", "dnomlp": "a.b", "jdatnss": "d"})
     assert bound.schema.simpleString() == schemas.OWNERS.schema.simpleString()
     assert bound.collect() == [("7", "Gall", None, "04/03/0950", None)]
@@ -56,13 +58,33 @@ def test_report_from_csv_catalog_and_mapped_sources(spark, awkward, tmp_path):
     scan(spark, awkward, schemas.COMMUNES).write.saveAsTable("towns")
     deaths = scan(spark, awkward, schemas.DEATHS).withColumnRenamed("nom", "family")
     sources = Sources(
-        str(tmp_path), {"commune": "catalog:default.towns", "personnes_deces": deaths}, {"personnes_deces": {"nom": "family"}}
+        str(tmp_path),
+        {"commune": "catalog:default.towns", "personnes_deces": deaths},
+        {"personnes_deces": {"nom": "family"}},
     )
     assert_matches_sql(reports.deceased_owner_parcels(spark, sources), awkward, reports_sql.DECEASED_OWNER_PARCELS)
 
 
 def test_csv_keeps_every_value(spark, tmp_path):
-    texts = [None, "", " ", " 007 ", ";", '"', '""', '"a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", "#", "\0", "é𝒜", "NULL"]
+    texts = [
+        None,
+        "",
+        " ",
+        " 007 ",
+        ";",
+        '"',
+        '""',
+        '"a"',
+        "\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        "#",
+        "\0",
+        "é𝒜",
+        "NULL",
+    ]
     rows = [(one, other, wkb) for one in texts for other in texts for wkb in (None, b"", b"\0\xff")]
     table = spark.createDataFrame(rows, "a string, b string, geom binary")
     csv_writer(table).save(f"{tmp_path}/out")
@@ -83,7 +105,9 @@ def test_records_that_do_not_fit_are_quarantined(spark, tmp_path):
     # Made-up extracts with deliberate faults, Windows line ends and columns out of order.
     links = ["gparbat;DCNTPA;id_par;id_dnupro;extra", "1;12;007;A;x", "1;12.5;P2;A;x", "1;12;P3", "1;12;P4;A;x;y"]
     (extracts / "nb_10_parcelle.csv").write_bytes("\r\n".join(links).encode())
-    (extracts / "parcelle.csv").write_text("id_par;id_com;parcelle;section;pre;geom\nP1;;;;;0aFF\nP2;;;;;0aF\nP3;;;;;zz\n")
+    (extracts / "parcelle.csv").write_text(
+        "id_par;id_com;parcelle;section;pre;geom\nP1;;;;;0aFF\nP2;;;;;0aF\nP3;;;;;zz\n"
+    )
     loading.load_extracts(spark, extracts, tmp_path / "out")
 
     loaded = scan(spark, tmp_path / "out", schemas.PARCEL_LINKS)
@@ -112,9 +136,14 @@ def test_death_lines_are_parsed_strictly_and_loaded_once(spark, tmp_path):
 
     def load(*files):
         rows = [{"fichier": name, "num_ligne": n, "ligne": line} for name in files for n, line in enumerate(lines, 1)]
-        return loading.load_death_files(spark, write_tables(tmp_path / files[-1], deces_fichiers=rows), tmp_path / "out")
+        return loading.load_death_files(
+            spark, write_tables(tmp_path / files[-1], deces_fichiers=rows), tmp_path / "out"
+        )
 
-    first = [("may", 2, "loaded", " A ", None, "", 'x;"y"'), *(("may", n, "quarantined", *[None] * 4) for n in (4, 5, 6))]
+    first = [
+        ("may", 2, "loaded", " A ", None, "", 'x;"y"'),
+        *(("may", n, "quarantined", *[None] * 4) for n in (4, 5, 6)),
+    ]
     assert_same_rows(load("may").collect(), first)
     assert_same_rows(load("may", "june").collect(), first + [("june", *row[1:]) for row in first])
     quarantine = StoredTable(spark, tmp_path / "out/quarantine").read()
@@ -123,7 +152,9 @@ def test_death_lines_are_parsed_strictly_and_loaded_once(spark, tmp_path):
 
 def test_prepared_register_replaces_the_last_and_gives_the_same_matches(spark, awkward, tmp_path):
     prepared = str(tmp_path / "prepared")
-    loading.prepare_death_register(spark, write_tables(tmp_path / "old", personnes_deces=[death("2024-01-01")]), prepared)
+    loading.prepare_death_register(
+        spark, write_tables(tmp_path / "old", personnes_deces=[death("2024-01-01")]), prepared
+    )
     stored = loading.prepare_death_register(spark, awkward, prepared)
     for file in stored.inputFiles():
         births = pq.read_table(Path.from_uri(file))["birth_date"].drop_null().to_pylist()

@@ -1,20 +1,17 @@
 """Stored tables, map layers and the shared folder."""
 
 import csv
-from dataclasses import replace
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from escheat import SNAPSHOT
 from escheat.files import Folder
 from escheat.plans import publishing
 from escheat.scratch import materialize, shared_folder
 from escheat.sources.layers import Layout, MapLayer
-from escheat.sources.store import StoredTable, require_same_rules
+from escheat.sources.store import StoredTable
 from tests.compare import assert_same_rows
 
 
@@ -28,7 +25,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, tmp_path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows(("a", 1)))
-    failing = spark.range(0, 4, numPartitions=4).selectExpr("'b' AS key", "int(if(id = 3, raise_error('lost'), id)) AS value")
+    failing = spark.range(0, 4, numPartitions=4).selectExpr(
+        "'b' AS key", "int(if(id = 3, raise_error('lost'), id)) AS value"
+    )
     with pytest.raises(PySparkException):
         table.append(failing, "second")
     assert table.read().collect() == [("a", 1)]
@@ -72,13 +71,6 @@ def test_a_manifest_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("1.json") == "first"
 
 
-def test_flags_of_two_dates_are_not_mixed(spark, tmp_path):
-    require_same_rules(spark, str(tmp_path), SNAPSHOT)
-    require_same_rules(spark, str(tmp_path), SNAPSHOT)
-    with pytest.raises(ValueError, match="2025-06-15"):
-        require_same_rules(spark, str(tmp_path), replace(SNAPSHOT, as_of=date(2025, 6, 16)))
-
-
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 

@@ -97,7 +97,9 @@ def test_every_zoom_shows_every_parcel_where_it_lies(spark, tables):
                 assert properties["contenance"] == parcels[properties["id_par"]]["m2"]
                 assert shapes.signed_area(rings[0]) > 0
                 assert all(-64 <= value <= 4160 for ring in rings for point in ring for value in point)
-                drawn[properties["id_par"]] += [(row.tile_x * 4096 + x, row.tile_y * 4096 + y) for x, y in sum(rings, [])]
+                drawn[properties["id_par"]] += [
+                    (row.tile_x * 4096 + x, row.tile_y * 4096 + y) for x, y in sum(rings, [])
+                ]
         for key, parcel in parcels.items():
             expected = shapes.box(on_world(shapes.points(parcel["geom"]), zoom))
             assert shapes.box(drawn[key]) == pytest.approx(expected, abs=1)
