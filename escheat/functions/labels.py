@@ -18,7 +18,7 @@ def as_text(value: Column) -> Column:
 
 def strip_leading_zeros(code: Column | str) -> Column:
     """``0010`` gives ``10``, and ``0000`` gives empty text."""
-    return F.ltrim(code, F.lit("0"))
+    return F.regexp_replace(code, "^0+", "")
 
 
 def department(id_com: Column | str) -> Column:

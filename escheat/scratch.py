@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from escheat.files import Folder
+from escheat.session import is_single_machine
 
 _run_folders: dict[str, str] = {}
 
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_folder()
 

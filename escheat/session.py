@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # None of these changes a result. Adaptive execution is what splits the joins on hot keys.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,9 +26,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks to ask for where a step costs far more than the size of its input suggests."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to use where adaptive execution can't choose. On one machine the default is one per core."""
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def side_by_side[Item, Result](

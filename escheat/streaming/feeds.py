@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from escheat.files import Folder
 from escheat.schemas import Table
 from escheat.scratch import materialize
-from escheat.session import temporary_settings
+from escheat.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from escheat.sources.catalog import CATALOG, Data, Sources, scan
 
 # A backlog is taken in so many batches, or in more if they would have too many files.
@@ -71,7 +71,8 @@ def catch_up(
         store(materialize(rows, spark), f"micro-batch {number}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(availableNow=True)
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with temporary_settings(spark, unset):
         query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").start()
     try:
