@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,6 +89,22 @@ def given_name_words(given_names: Column | str) -> Column:
     return F.array_remove(F.split(F.replace(given_names, F.lit(","), F.lit(" ")), " "), "")
 
 
+def deletion_keys(column: str, max_edits: int, length: int = 6) -> Column:
+    """Keys of which two names share at least one if they are at most ``max_edits`` edits apart.
+
+    The first ``length`` characters that no edit touches lie, in both names, among the first
+    ``length + max_edits``. So the keys are all the ways of deleting ``max_edits`` of those.
+    """
+    head = length + max_edits
+
+    def key(deleted: tuple[int, ...]) -> str:
+        gaps = pairwise((0, *deleted, head + 1))
+        return " || ".join(f"substr(head, {after + 1}, {before - after - 1})" for after, before in gaps)
+
+    keys = ", ".join(map(key, combinations(range(1, head + 1), max_edits)))
+    return F.expr(f"transform(array(rpad({column}, {head})), head -> array_distinct(array({keys})))[0]")
+
+
 def trigrams(name: Column | str) -> Column:
     """The distinct three-character pieces of a non-empty name that has one space added at each end."""
     padded = F.concat(F.lit(" "), name, F.lit(" "))

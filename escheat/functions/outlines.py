@@ -14,7 +14,7 @@ from escheat.schemas import LAMBERT_93
 _POLYGON = "(X'0103000000', X'0000000003')"
 _MULTIPOLYGON = "(X'0106000000', X'0000000006')"
 _MULTIPOLYGON_OF_ONE = "X'010600000001000000'"
-_EMPTY_MULTIPOLYGON = "X'010600000000000000'"
+EMPTY_MULTIPOLYGON = "X'010600000000000000'"
 
 GEOMETRY_METADATA = {"encoding": "WKB", "geometry_type": "MultiPolygon", "srid": LAMBERT_93}
 
@@ -59,7 +59,7 @@ def is_polygon(column: str) -> Column:
 
 def to_multipolygon(column: str) -> Column:
     """Wrap a Polygon into a MultiPolygon without touching its points. Anything else passes through."""
-    wrapped = F.expr(f"if(length(`{column}`) = 9, {_EMPTY_MULTIPOLYGON}, concat({_MULTIPOLYGON_OF_ONE}, `{column}`))")
+    wrapped = F.expr(f"if(length(`{column}`) = 9, {EMPTY_MULTIPOLYGON}, concat({_MULTIPOLYGON_OF_ONE}, `{column}`))")
     return F.when(is_polygon(column), wrapped).otherwise(F.col(column))
 
 

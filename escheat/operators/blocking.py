@@ -9,7 +9,8 @@ GALL has to find LE GALL. But a text that contains a name also contains every pi
   each piece of that width in its own surname;
 * where one surname piece is crowded too, the given names split it further in the same way.
 
-A probe sits in exactly one block and a record at most once in each, so no pair is lost or doubled.
+A probe is a distinct pair of names to look for on a date. It sits in exactly one block, and a record
+at most once in each, so no pair is lost or doubled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Comparing a record with this many probes costs about as much as shuffling it once per piece.
 CROWD = 64
+# Given names have about so many times more pieces than a surname.
+_GIVEN_NAME_COST = 4
 # A name is filed under the widest of these pieces that it is long enough for.
 _WIDTHS = (6, 4, 2, 1)
 # Surname pieces are hashed into the 64 bits of a date's _crowded_slots.
@@ -25,29 +28,38 @@ _GIVEN_WIDTHS = f"if(getbit(_crowded_slots, {_SLOT}) = 1, _given_widths, 0)"
 _BLOCK = "xxhash64(birth_date, _surname_piece, _given_piece)"
 
 
-def _width(needle: str) -> str:
-    return "CASE " + " ".join(f"WHEN length({needle}) >= {width} THEN {width}" for width in _WIDTHS) + " ELSE 0 END"
+def _width(needle: str) -> Column:
+    cases = " ".join(f"WHEN length({needle}) >= {width} THEN {width}" for width in _WIDTHS)
+    return F.expr(f"CASE {cases} ELSE 0 END AS {needle}_width")
+
+
+def _widths_with_more_than(crowd: int, n_probes: str) -> str:
+    """The bit set of the widths for which ``n_probes``, a template with a ``{width}``, exceeds ``crowd``."""
+    return " + ".join(f"if({n_probes.format(width=width)} > {crowd}, {1 << width}, 0)" for width in _WIDTHS)
 
 
 def _crowded_dates(probes: DataFrame, crowd: int) -> DataFrame:
-    """For each date with more than ``crowd`` probes, three bit sets that say how its blocks are split."""
-    blocks = probes.groupBy("birth_date", F.expr(f"right(_surname, {_width('_surname')}) AS _surname_piece")).agg(
-        F.expr("count(*) AS size"), F.expr(f"bit_or(shiftleft(1, {_width('_given')})) AS given_widths")
-    )
-    surname_widths = " + ".join(
-        f"if(sum(size) FILTER (WHERE length(_surname_piece) = {width}) > {crowd}, {1 << width}, 0)" for width in _WIDTHS
+    """How to split each crowded ``birth_date``, as three bit sets.
+
+    ``_surname_widths`` has the widths of surname piece that are worth cutting, ``_crowded_slots`` the
+    surname pieces that are split further, and ``_given_widths`` the widths to cut given names into there.
+    """
+    given_widths = _widths_with_more_than(crowd * _GIVEN_NAME_COST, "count_if(_given_width = {width})")
+    blocks = probes.groupBy("birth_date", F.expr("right(_surname, _surname_width) AS _surname_piece")).agg(
+        F.expr("count(*) AS size"), F.expr(f"{given_widths} AS given_widths")
     )
+    surname_widths = _widths_with_more_than(crowd, "sum(if(length(_surname_piece) = {width}, size, 0))")
     dates = blocks.groupBy("birth_date").agg(
         F.expr(f"{surname_widths} AS _surname_widths"),
-        F.expr(f"bit_or(if(size > {crowd}, shiftleft(1L, {_SLOT}), 0)) AS _crowded_slots"),
-        F.expr(f"bit_or(if(size > {crowd}, given_widths, 0)) AS _given_widths"),
+        F.expr(f"bit_or(if(given_widths > 0, shiftleft(1L, {_SLOT}), 0)) AS _crowded_slots"),
+        F.expr("bit_or(given_widths) AS _given_widths"),
     )
-    return dates.where("_surname_widths != 0 OR _crowded_slots != 0")
+    return dates.where("_surname_widths > 0 OR _given_widths > 0")
 
 
 def _last_piece(needle: str, widths: str) -> Column:
     """The piece that a probe is filed under: empty unless its width is in the bit set ``widths``."""
-    return F.expr(f"if(getbit({widths}, {_width(needle)}) = 1, right({needle}, {_width(needle)}), '')")
+    return F.expr(f"if(getbit({widths}, {needle}_width) = 1, right({needle}, {needle}_width), '')")
 
 
 def _every_piece(records: DataFrame, text: str, widths: str, piece: str) -> DataFrame:
@@ -58,7 +70,7 @@ def _every_piece(records: DataFrame, text: str, widths: str, piece: str) -> Data
     )
     cut = f"substr({text}, _start, _width)"
     return (
-        records.selectExpr("*", f"explode(if({widths} > 1, array{(0, *_WIDTHS)}, array(0))) AS _width")
+        records.selectExpr("*", f"explode(if({widths} > 0, array{(0, *_WIDTHS)}, array(0))) AS _width")
         .selectExpr("*", f"explode({starts}) AS _start")
         .where(f"_start = 1 OR instr({text}, {cut}) = _start")
         .selectExpr(*records.columns, f"{cut} AS {piece}")
@@ -87,6 +99,7 @@ def containment_join(
         The columns of both sides, with one ``birth_date``.
     """
     sought = probes.withColumns({"_surname": needles[0], "_given": needles[1]})
+    sought = sought.select("*", _width("_surname"), _width("_given"))
     # Bounded by the calendar: at most one row of four numbers per day, whatever the size of the input.
     crowds = F.broadcast(_crowded_dates(sought, crowd))
 
@@ -103,7 +116,8 @@ def containment_join(
         *payload, "birth_date AS _record_birth", f"{_BLOCK} AS _record_block"
     )
 
-    # The block is the only sort key, and IS TRUE keeps Spark from computing the texts again for a null check.
+    # Comparing dates with datediff leaves the block as the only join key, which sorts fastest.
+    # IS TRUE keeps Spark from computing the texts a second time for a null check.
     found = F.expr(
         "_probe_block = _record_block"
         f" AND (contains({texts[0]}, _surname) AND contains({texts[1]}, _given)) IS TRUE"

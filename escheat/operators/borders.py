@@ -4,13 +4,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escheat.functions.outlines import GEOMETRY_METADATA
+from escheat.functions.outlines import EMPTY_MULTIPOLYGON, GEOMETRY_METADATA
 from escheat.geometry.columns import SEGMENT, outline_measures, outline_segments
 from escheat.geometry.rings import polygon_wkb, polygons_from_edges
 from escheat.operators.components import linked_groups, with_group
-from escheat.operators.joins import skew_join
+from escheat.operators.joins import skew_join, union_all
 from escheat.scratch import materialize
 
+_LENGTH = "hypot(x2 - x1, y2 - y1)"
+
 
 def parcel_segments(parcels: DataFrame, *columns: str) -> DataFrame:
     """One row per parcel and distinct segment of its ``geom``, with the given columns of the parcel."""
@@ -41,7 +43,7 @@ def shared_borders(parcels: DataFrame) -> DataFrame:
     return (
         contacts.where("side.reported")
         .groupBy("side.id_par", F.expr("beyond.id_par AS id_voisin"), F.expr("beyond.reported AS voisin_reported"))
-        .agg(F.expr("sum(hypot(x2 - x1, y2 - y1)) AS border_m"))
+        .agg(F.expr(f"sum({_LENGTH}) AS border_m"))
         .select("id_par", "id_voisin", "border_m", "voisin_reported")
     )
 
@@ -54,6 +56,43 @@ def _draw_blocks(borders: pa.Array) -> pa.Array:
     return pa.array([[*map(polygon_wkb, polygons_from_edges(block))] for block in blocks], pa.list_(pa.binary()))
 
 
+def _outer_segments(parcels: DataFrame, owner: str) -> DataFrame:
+    """The segments that are left of each unbroken ``block`` of an owner's parcels once inner borders cancel out.
+
+    Neighbours run along their common segment in opposite directions. Parcels that overlap run along
+    it the same way, so it stays once for each of them, but doesn't count as ``is_border``.
+    """
+    holding = F.to_json(F.array(owner, "id_par"))
+    segments = materialize(parcel_segments(parcels.withColumn("holding", holding), owner, "holding"))
+    blocks = linked_groups(segments, "holding", [owner, *SEGMENT], "block")
+    cancelled = "if(count(*) = 1, 0, least(sum(forward), sum(backward)))"
+    return (
+        with_group(segments, blocks)
+        .groupBy(owner, "block", *SEGMENT)
+        .agg(
+            F.expr("count(*) = 1 AS is_border"),
+            F.expr(f"int(sum(forward) - {cancelled}) AS forward"),
+            F.expr(f"int(sum(backward) - {cancelled}) AS backward"),
+        )
+        .where("forward + backward > 0")
+    )
+
+
+def _multipolygons(outer: DataFrame, owner: str) -> DataFrame:
+    """Each owner's ``geom``: the polygons of all their blocks behind one big-endian WKB header."""
+    forward = "array_repeat(struct(x1, y1, x2, y2), forward)"
+    backward = "array_repeat(struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2), backward)"
+    edges = F.expr(f"sort_array(flatten(collect_list({forward} || {backward}))) AS edges")
+    blocks = outer.repartition(owner, "block").groupBy(owner, "block").agg(edges)
+    drawn = blocks.withColumn("polygons", F.arrow_udf(_draw_blocks, "array<binary>").asNondeterministic()("edges"))
+    header = "X'0000000006', unhex(lpad(hex(count(*)), 8, '0'))"
+    return (
+        drawn.select(owner, F.explode("polygons").alias("polygon"))
+        .groupBy(owner)
+        .agg(F.expr(f"concat({header}, listagg(polygon) WITHIN GROUP (ORDER BY polygon)) AS geom"))
+    )
+
+
 def dissolve(parcels: DataFrame, owner: str) -> DataFrame:
     """Merge the usable outlines of each ``owner`` along the segments that they share.
 
@@ -63,46 +102,17 @@ def dissolve(parcels: DataFrame, owner: str) -> DataFrame:
     Returns:
         ``owner``, ``n_parcels``, ``perimeter_m``, ``area_m2`` and the MultiPolygon ``geom``.
     """
-    measured = parcels.select(
-        owner,
-        F.to_json(F.array(owner, "id_par")).alias("piece"),
-        "geom",
-        outline_measures("geom")["area"].alias("area"),
-    )
-    pieces = materialize(measured.where("area IS NOT NULL"))
-    segments = materialize(parcel_segments(pieces, owner, "piece"))
-    blocks = linked_groups(segments, "piece", [owner, *SEGMENT], "block")
-
-    merged = with_group(segments, blocks).groupBy(owner, "block", *SEGMENT)
-    runs = merged.agg(
-        F.expr("count(*) = 1 AS is_border"), F.expr("int(sum(forward)) AS forward"), F.expr(
-            "int(sum(backward)) AS backward"
-        )
-    ).withColumn("cancelled", F.expr("if(is_border, 0, least(forward, backward))"))
-    # Parcels that overlap run along a segment the same way, so it stays, once for each of them.
-    edges = (
-        "concat(array_repeat(struct(x1, y1, x2, y2), forward - cancelled),"
-        " array_repeat(struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2), backward - cancelled))"
-    )
-    borders = (
-        runs.where("forward + backward > 2 * cancelled")
-        .groupBy(owner, "block")
+    measured = parcels.select(owner, "id_par", "geom", outline_measures("geom")["area"].alias("area"))
+    usable = materialize(measured.where("area IS NOT NULL"))
+    outer = materialize(_outer_segments(usable, owner))
+    totals = (
+        union_all([usable, outer.where("is_border")])
+        .groupBy(owner)
         .agg(
-            F.expr("sum(if(is_border, hypot(x2 - x1, y2 - y1), 0)) AS perimeter"),
-            F.expr(f"sort_array(flatten(collect_list({edges}))) AS edges"),
+            F.expr("count(area) AS n_parcels"),
+            F.expr(f"coalesce(sum({_LENGTH}), 0) AS perimeter_m"),
+            F.expr("sum(area) AS area_m2"),
         )
     )
-    drawn = borders.select(owner, "perimeter", F.arrow_udf(_draw_blocks, "array<binary>")("edges").alias("polygons"))
-    shapes = (
-        drawn.unionByName(pieces.select(owner, "area"), allowMissingColumns=True)
-        .select(owner, "area", "perimeter", F.posexplode_outer("polygons").alias("position", "polygon"))
-        .groupBy(owner)
-    )
-    header = "X'0000000006', unhex(lpad(hex(count(polygon)), 8, '0'))"
-    multipolygon = F.expr(f"concat({header}, coalesce(listagg(polygon) WITHIN GROUP (ORDER BY polygon), X''))")
-    return shapes.agg(
-        F.expr("count(area) AS n_parcels"),
-        F.expr("coalesce(sum(perimeter) FILTER (WHERE coalesce(position, 0) = 0), 0) AS perimeter_m"),
-        F.expr("sum(area) AS area_m2"),
-        multipolygon.alias("geom", metadata=GEOMETRY_METADATA),
-    )
+    geom = F.coalesce("geom", F.expr(EMPTY_MULTIPOLYGON)).alias("geom", metadata=GEOMETRY_METADATA)
+    return totals.join(_multipolygons(outer, owner), owner, "left").select(*totals.columns, geom)

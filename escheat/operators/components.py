@@ -77,9 +77,10 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     """Each ``node`` of the edges (``one``, ``other``) with a ``root`` that is common to its component."""
     passes = []
     while True:
-        # Close ids tend to be linked, so sorted ranges let most groups be settled within one chunk.
         edges = materialize(edges)
-        ranges = edges.repartitionByRange("one", "other").sortWithinPartitions("one")
+        # Close ids tend to be linked, so sorted ranges let most groups be settled within one chunk.
+        # Sorting on both ends also makes a task that is run again cut the very same chunks.
+        ranges = edges.repartitionByRange("one", "other").sortWithinPartitions("one", "other")
         passes.append(materialize(_representatives(ranges, len(passes), chunk_edges)))
         if passes[-1].where("split").isEmpty():
             break

@@ -27,10 +27,9 @@ def same_birth_date(register_text: str, owner_text: str) -> Column:
     return parse_register_date(register_text) == parse_owner_date(owner_text)
 
 
-def names_match() -> Column:
-    """The name half of the rule, on a row that holds both a person and a record."""
-    surname = name_contains(F.col("nom_norm"), F.col("surname"))
-    return surname & name_contains(F.col("prenom_norm"), F.col("given_names"))
+def names_match(nom: Column, prenom: Column) -> Column:
+    """The name half of the rule, between a row's person and a record's normalised names."""
+    return name_contains(nom, F.col("surname")) & name_contains(prenom, F.col("given_names"))
 
 
 def matchable_persons(people: DataFrame) -> DataFrame:
@@ -42,7 +41,8 @@ def matchable_persons(people: DataFrame) -> DataFrame:
 def match_persons(people: DataFrame, records: DataFrame, crowd: int = CROWD) -> DataFrame:
     """One row per distinct person in ``people`` and matching record: ``PERSON`` and the record's columns."""
     needles = literal_part(F.col("surname")), literal_part(F.col("given_names"))
-    pairs = containment_join(matchable_persons(people), records, needles, condition=names_match(), crowd=crowd)
+    in_full = names_match(F.col("nom_norm"), F.col("prenom_norm"))
+    pairs = containment_join(matchable_persons(people), records, needles, condition=in_full, crowd=crowd)
     return pairs if "death_date" in records.columns else with_death_date(pairs)
 
 
@@ -56,10 +56,9 @@ def link_deaths(people: DataFrame, records: DataFrame) -> DataFrame:
     return for_each_holder(people, match_persons(people, records))
 
 
-def mark_deceased(people: DataFrame, records: DataFrame, needed: Column | None = None) -> DataFrame:
-    """Add ``deceased``: whether any record matches the row. It is only reliable on rows where it is ``needed``."""
-    sought = people if needed is None else people.where(needed)
-    matched = match_persons(sought, records).select(*PERSON).distinct().withColumn("deceased", F.lit(True))
+def mark_deceased(people: DataFrame, records: DataFrame) -> DataFrame:
+    """Add ``deceased`` to each row of ``people``: whether any record matches it."""
+    matched = match_persons(people, records).select(*PERSON).distinct().withColumn("deceased", F.lit(True))
     return for_each_holder(people, matched, "left").withColumn("deceased", flag_or_false("deceased"))
 
 

@@ -27,9 +27,10 @@ def holders(owners: DataFrame) -> DataFrame:
 
 
 def accounts(owners: DataFrame) -> DataFrame:
-    """One row per account with its ``n_rows``. The holder columns mean something only where that is 1."""
+    """One row per account with its ``n_rows``, and with the columns of its holder if it has just one row."""
     rows = holders(owners)
-    details = [F.expr(f"any_value({name}) AS {name}") for name in rows.columns if name != "id_dnupro"]
+    names = [name for name in rows.columns if name != "id_dnupro"]
+    details = [F.expr(f"if(count(*) = 1, any_value({name}), NULL) AS {name}") for name in names]
     return rows.groupBy("id_dnupro").agg(F.expr("count(*) AS n_rows"), *details)
 
 

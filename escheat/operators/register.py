@@ -39,9 +39,9 @@ def death_records(deaths: DataFrame) -> DataFrame:
 def cluster_by_birth(records: DataFrame) -> DataFrame:
     """Order records by birth date and name, so that Parquet statistics let a reader skip other dates.
 
-    The names and a row number are part of the ranges, so a placeholder date or a heap of copies
+    The names and the input partition are part of the ranges, so a placeholder date or a heap of copies
     spreads over as many files as it needs, which buckets on the date would not allow.
     """
     order = ("birth_date", "nom_norm", "prenom_norm")
-    numbered = records.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.repartitionByRange(*order, "_row").drop("_row").sortWithinPartitions(*order)
+    numbered = records.withColumn("_origin", F.spark_partition_id())
+    return numbered.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)

@@ -9,11 +9,11 @@ from itertools import product
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escheat.functions import evaluated_once
-from escheat.functions.dates import age_years, date_slip, parse_owner_date, parse_register_date
+from escheat.functions.dates import age_years, date_slip, parse_register_date
 from escheat.functions.names import fold_name, given_name_words, name_contains, normalize_name, surname_core
 from escheat.operators.joins import union_all
 
@@ -43,11 +43,11 @@ COMPARISONS = {
         "levenshtein(substring_index(owner_given, ' ', 1), substring_index(record_given, ' ', 1), 2) >= 0",
     ),
     "birth_outcome": (
-        "owner_birth IS NULL OR record_birth IS NULL",
-        "owner_birth = record_birth AND dayofyear(owner_birth) = 1",
-        "owner_birth = record_birth",
+        "birth_date IS NULL OR record_birth IS NULL",
+        "birth_date = record_birth AND dayofyear(birth_date) = 1",
+        "birth_date = record_birth",
         "slip IS NOT NULL",
-        "trunc(greatest(owner_birth, record_birth), 'year') = least(owner_birth, record_birth)",
+        "trunc(greatest(birth_date, record_birth), 'year') = least(birth_date, record_birth)",
     ),
     "age_outcome": (
         "(age_at_death BETWEEN 0 AND 119) IS NOT TRUE",
@@ -62,29 +62,30 @@ AGREEMENTS = ("same_surname", "same_first", "same_second")
 
 
 def compare_pairs(pairs: DataFrame) -> DataFrame:
-    """Add the outcome of each of the ``COMPARISONS`` to rows with the original names and dates of both sides."""
+    """Add the outcome of each of the ``COMPARISONS`` to rows that hold a person and a raw record."""
     readings = {
-        "owner_surname": fold_name("dnomlp"),
+        "owner_surname": fold_name("surname"),
         "record_surname": fold_name("nom"),
-        "owner_given": fold_name("dprnlp"),
+        "owner_given": fold_name("given_names"),
         "record_given": fold_name("prenom"),
-        "surname_matches": name_contains(normalize_name("nom"), normalize_name("dnomlp")),
-        "given_matches": name_contains(normalize_name("prenom"), normalize_name("dprnlp")),
-        "owner_birth": parse_owner_date("jdatnss"),
+        "surname_matches": name_contains(normalize_name("nom"), F.col("surname")),
+        "given_matches": name_contains(normalize_name("prenom"), F.col("given_names")),
         "record_birth": parse_register_date("date_naissance"),
         "record_death": parse_register_date("date_deces"),
-    }
-    derived = {
         "owner_core": surname_core(F.col("owner_surname")),
         "record_core": surname_core(F.col("record_surname")),
-        "slip": date_slip("owner_birth", "record_birth"),
-        "age_at_death": age_years(F.coalesce("record_birth", "owner_birth"), "record_death"),
+        "slip": date_slip("birth_date", "record_birth"),
+        "age_at_death": age_years(F.coalesce("record_birth", "birth_date"), "record_death"),
     }
     outcomes = [
         f"CASE {' '.join(f'WHEN {test} THEN {i}' for i, test in enumerate(tests))} ELSE {len(tests)} END AS {name}"
         for name, tests in COMPARISONS.items()
     ]
-    return pairs.withColumns(readings).withColumns(derived).selectExpr(*pairs.columns, *outcomes)
+    # In one projection the readings would make a method that is too large for the JVM to compile.
+    read = pairs
+    for name, value in readings.items():
+        read = read.withColumn(name, evaluated_once(value))
+    return read.selectExpr(*pairs.columns, *outcomes)
 
 
 def _with_features(compared: DataFrame) -> DataFrame:
@@ -111,10 +112,11 @@ def fit_match_model(patterns: DataFrame) -> LogisticRegressionModel:
     return LogisticRegression(weightCol="count", regParam=1 / n_pairs, standardization=False, tol=1e-4).fit(training)
 
 
-def score_pairs(compared: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """Add the ``probability`` that the two sides of each compared pair are one person."""
-    scored = model.transform(_with_features(compared))
-    return scored.select(*compared.columns, vector_to_array("probability")[1].alias("probability"))
+def pattern_scores(spark: SparkSession, model: LogisticRegressionModel) -> DataFrame:
+    """The model's ``probability`` for every possible pattern of outcomes: a few thousand rows to look pairs up in."""
+    outcomes = [f"explode(sequence(0, {len(tests)})) AS {name}" for name, tests in COMPARISONS.items()]
+    scored = model.transform(_with_features(spark.range(1, numPartitions=1).selectExpr(*outcomes)))
+    return scored.select(*COMPARISONS, vector_to_array("probability")[1].alias("probability"))
 
 
 def _compared_values(surname: str, given_names: str) -> list[Column]:

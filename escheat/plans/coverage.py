@@ -25,7 +25,7 @@ from escheat.sources.catalog import (
 
 def _with_account_outcome(spark: SparkSession, data: Data, rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``account_outcome``: the first rule that keeps the row's account out of the reports, else ``reported``."""
-    marked = mark_deceased(accounts(scan_owners(spark, data)), leads.register(spark, data), F.col("n_rows") == 1)
+    marked = mark_deceased(accounts(scan_owners(spark, data)), leads.register(spark, data))
     outcome = (
         F.when(F.col("n_rows") > 1, "several_rows")
         .when(F.isnull("birth_date"), "no_birth_date")

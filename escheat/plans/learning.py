@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from escheat.operators import scoring
 from escheat.operators.joins import skew_join, union_all
 from escheat.operators.linkage import for_each_holder, match_persons
-from escheat.operators.owners import PERSON, sole_owners
+from escheat.operators.owners import PERSON, sole_owners, with_person
 from escheat.operators.ranking import running_total
 from escheat.plans import leads
 from escheat.schemas import DEATHS, VERIFICATIONS
@@ -19,7 +19,7 @@ from escheat.sources.store import StoredFiles
 
 
 def _labelled_pairs(spark: SparkSession, data: Data) -> DataFrame:
-    return scan(spark, data, VERIFICATIONS).where("meme_personne IS NOT NULL")
+    return with_person(scan(spark, data, VERIFICATIONS).where("meme_personne IS NOT NULL"))
 
 
 def _with_folds(pairs: DataFrame, n_folds: int) -> DataFrame:
@@ -39,9 +39,10 @@ def learned_match_validation(spark: SparkSession, data: Data, n_folds: int = 5)
 
     def held_out(fold: int) -> DataFrame:
         model = scoring.fit_match_model(patterns.where(F.col("fold") != fold))
-        return scoring.score_pairs(compared.where(F.col("fold") == fold), model)
+        return scoring.pattern_scores(spark, model).withColumn("fold", F.lit(fold))
 
-    scored = union_all(side_by_side(spark, held_out, range(n_folds)))
+    scores = union_all(side_by_side(spark, held_out, range(n_folds)))
+    scored = compared.join(F.broadcast(scores), ["fold", *scoring.COMPARISONS])
     return scored.selectExpr(*result, "probability", "probability >= 0.5 AS predicted")
 
 
@@ -77,9 +78,9 @@ def learned_lead_scores(spark: SparkSession, data: Data, out_dir: str | None = N
 
     owners, record = sole_owners(scan_owners(spark, data)), DEATHS.schema.names
     matches = match_persons(owners, leads.raw_register(spark, data)).select(*PERSON, *record).distinct()
-    compared = scoring.compare_pairs(for_each_holder(owners, matches))
-    scored = scoring.score_pairs(compared, LogisticRegressionModel.load(saved.location()))
-    return scored.select("id_dnupro", *record, "probability")
+    scores = scoring.pattern_scores(spark, LogisticRegressionModel.load(saved.location()))
+    scored = scoring.compare_pairs(matches).join(F.broadcast(scores), list(scoring.COMPARISONS))
+    return for_each_holder(owners, scored).select("id_dnupro", *record, "probability")
 
 
 def unsupervised_match_model(spark: SparkSession, data: Data, iterations: int = 50) -> DataFrame:

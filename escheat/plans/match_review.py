@@ -85,7 +85,7 @@ def name_rarity_weights(spark: SparkSession, data: Data) -> DataFrame:
 
     first_name = first_given_name("prenom_norm")
     pairs = pairs.withColumn("first_name", first_name)
-    named = deaths.select(normalize_name("nom").alias("nom_norm"), normalize_name("prenom").alias("prenom_norm"))
+    named = with_names(deaths)
     births = with_birth_date(deaths.groupBy("date_naissance").count())
     for frequencies in (
         named.groupBy("nom_norm").agg(F.count("*").alias("n_surname")),
@@ -128,7 +128,7 @@ def match_rule_accuracy(spark: SparkSession, data: Data) -> DataFrame:
     labelled = scan(spark, data, VERIFICATIONS).where("meme_personne IS NOT NULL")
     tests = with_names(with_person(labelled)).select(
         "meme_personne",
-        flag_or_false(names_match()).alias("contained"),
+        flag_or_false(names_match(F.col("nom_norm"), F.col("prenom_norm"))).alias("contained"),
         flag_or_false(same_birth_date("date_naissance", "jdatnss")).alias("same_birth"),
         F.expr("(surname = nom_norm AND given_names = prenom_norm) IS TRUE AS same_names"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from escheat.functions import evaluated_once
 from escheat.functions.dates import date_slip, known_parts
-from escheat.functions.names import first_given_name, fold_name, surname_core
+from escheat.functions.names import deletion_keys, first_given_name, fold_name, normalize_name, surname_core
 from escheat.operators.blocking import containment_join
 from escheat.operators.joins import skew_join
 from escheat.operators.linkage import for_each_holder, matchable_persons, names_match, unmatched
@@ -21,10 +21,14 @@ from escheat.sources.catalog import Data, scan_deaths, scan_owners
 _RECORD = ("nom", "prenom", "date_deces")
 
 
-def _beyond_standard_rule(owners: DataFrame, pairs: DataFrame, *details: str) -> DataFrame:
-    """The distinct pairs of person and record that the standard rule doesn't link, for each account of the person."""
-    missed = with_names(pairs).where(~names_match()).select(*PERSON, *_RECORD, *details).distinct()
-    return for_each_holder(owners, missed)
+def _missed_by_standard_rule() -> Column:
+    """A join condition rather than a later filter, which Spark would test first, on every pair of a block."""
+    return ~names_match(normalize_name("nom"), normalize_name("prenom"))
+
+
+def _for_each_account(owners: DataFrame, pairs: DataFrame, *details: str) -> DataFrame:
+    """The distinct pairs of person and record, for each account of the person."""
+    return for_each_holder(owners, pairs.select(*PERSON, *_RECORD, *details).distinct())
 
 
 def accent_folded_matches(spark: SparkSession, data: Data) -> DataFrame:
@@ -38,8 +42,9 @@ def accent_folded_matches(spark: SparkSession, data: Data) -> DataFrame:
     )
     texts = {"plain_nom": fold_name("nom"), "plain_prenom": fold_name("prenom")}
     records = leads.raw_register(spark, data).withColumns(texts)
-    pairs = containment_join(persons, records, (F.col("plain_surname"), F.col("plain_given")), tuple(texts))
-    return _beyond_standard_rule(owners, pairs).select("id_dnupro", *_RECORD, "dnomlp", "dprnlp")
+    needles = F.col("plain_surname"), F.col("plain_given")
+    pairs = containment_join(persons, records, needles, tuple(texts), _missed_by_standard_rule())
+    return _for_each_account(owners, pairs).select("id_dnupro", *_RECORD, "dnomlp", "dprnlp")
 
 
 def particle_and_initial_matches(spark: SparkSession, data: Data) -> DataFrame:
@@ -61,34 +66,44 @@ def particle_and_initial_matches(spark: SparkSession, data: Data) -> DataFrame:
         .withColumn("in_full", fold_name("prenom"))
         .withColumn("first_in_full", first_given_name("in_full"))
     )
+    each_word_begins = "rlike(in_full, '^' || replace(shortened, ' ', '[A-Z]* '))"
     pairs = containment_join(
         persons,
         records,
         needles=(F.col("core"), first_given_name("shortened")),
         texts=("record_core", "first_in_full"),
-        condition=F.expr("core = record_core AND rlike(in_full, '^' || replace(shortened, ' ', '[A-Z]* ')) IS TRUE"),
+        condition=F.expr(f"(core = record_core AND {each_word_begins}) IS TRUE") & _missed_by_standard_rule(),
     )
-    return _beyond_standard_rule(owners, pairs).select("id_dnupro", *_RECORD)
+    return _for_each_account(owners, pairs).select("id_dnupro", *_RECORD)
 
 
-def misspelt_surname_matches(spark: SparkSession, data: Data, max_edits: int = 2, min_length: int = 5) -> DataFrame:
+def misspelt_surname_matches(
+    spark: SparkSession, data: Data, max_edits: int = 2, min_length: int = 5, heap_size: int = 4096
+) -> DataFrame:
     """Deaths missed because the surnames, of at least ``min_length`` characters, are up to ``max_edits`` edits apart.
 
-    Of ``max_edits + 1`` stretches of the owner's surname at least one is free of errors, so it is
-    enough to measure the distance to the records that contain one of them.
+    The birth date and given names usually leave few surnames to measure. On a date with more than
+    ``heap_size`` persons, a pair must also share a deletion key, which no close pair fails to do.
     """
     owners = sole_owners(scan_owners(spark, data))
-    cuts = [f"int(length(surname) * {part} div {max_edits + 1})" for part in range(max_edits + 2)]
-    stretches = ", ".join(f"substr(surname, {start} + 1, {end} - {start})" for start, end in zip(cuts, cuts[1:]))
     persons = matchable_persons(owners).where((F.length("surname") >= min_length) & (F.col("given_names") != ""))
+    persons = materialize(persons)
+    # Bounded by the calendar: at most one row per day.
+    heaps = F.broadcast(persons.groupBy("birth_date").count().where(F.col("count") > heap_size))
+
+    def keyed(rows: DataFrame, surname: str, key: str) -> DataFrame:
+        keys = F.when(F.isnotnull("count"), deletion_keys(surname, max_edits)).otherwise(F.lit([""]))
+        return rows.join(heaps, "birth_date", "left").withColumn(key, F.explode(keys)).drop("count")
+
     distance = F.levenshtein("surname", "nom_norm", max_edits)
     pairs = containment_join(
-        persons.selectExpr("*", f"explode(array_distinct(array({stretches}))) AS stretch"),
-        leads.raw_register(spark, data),
-        needles=(F.col("stretch"), F.col("given_names")),
-        condition=F.when(F.length("nom_norm") >= min_length, distance) > 0,
+        keyed(persons, "surname", "owner_key"),
+        keyed(leads.raw_register(spark, data), "nom_norm", "record_key"),
+        needles=(F.col("owner_key"), F.col("given_names")),
+        texts=("record_key", "prenom_norm"),
+        condition=(F.when(F.length("nom_norm") >= min_length, distance) > 0) & _missed_by_standard_rule(),
     )
-    missed = _beyond_standard_rule(owners, pairs.withColumn("distance", distance), "distance")
+    missed = _for_each_account(owners, pairs.withColumn("distance", distance), "distance")
     return missed.select("id_dnupro", *_RECORD, "dnomlp", "distance")
 
 

@@ -38,6 +38,20 @@ HEAP_MIN_DEATHS, HEAP_FACTOR, HEAP_RADIUS_DAYS = 10, 5, 15
 SHARE_TOLERANCE = 1e-6
 
 
+def _dangling_values(uses: DataFrame, defined: DataFrame, users: list[str]) -> DataFrame:
+    """The used values that aren't defined, with their rows per table. One grouping stands in for all the anti joins."""
+    counted = (
+        union_all([uses.where("value IS NOT NULL"), defined])
+        .groupBy("column_name", "value")
+        .agg(
+            F.expr("bool_or(table_name IS NULL) AS is_defined"),
+            *(F.expr(f"count_if(table_name = '{user}') AS {user}") for user in users),
+        )
+    )
+    by_user = counted.where("NOT is_defined").unpivot(["column_name", "value"], users, "table_name", "n_rows")
+    return by_user.where("n_rows > 0").select("table_name", "column_name", "value", "n_rows")
+
+
 def broken_references(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Count the null and dangling codes that make the reports' joins drop rows without a word.
 
@@ -46,27 +60,14 @@ def broken_references(spark: SparkSession, data: Data, out_dir: str | None = Non
     tables = {table.name: scan(spark, data, table) for table in schemas.LAND_TABLES}
     totals, uses, defined = [], [], []
     for column, (target, users) in CODES.items():
-        code = (f"'{column}' AS column_name", f"{column} AS value")
-        defined.append(tables[target.name].selectExpr(*code))
+        defined.append(tables[target.name].selectExpr(f"'{column}' AS column_name", f"{column} AS value"))
         for user in users:
-            rows, label = tables[user.name], f"'{user.name}' AS table_name"
-            uses.append(rows.selectExpr(label, *code))
-            totals.append(
-                rows.selectExpr(label, code[0], "count(*) AS n_rows", f"count_if({column} IS NULL) AS n_null")
-            )
-
-    # One grouping over uses and definitions together stands in for eight anti joins.
-    users = sorted({user.name for _, users in CODES.values() for user in users})
-    codes = union_all([*uses, *defined]).where("value IS NOT NULL").groupBy("column_name", "value")
-    counted = codes.agg(
-        F.expr("bool_or(table_name IS NULL) AS is_defined"),
-        *(F.expr(f"nullif(count_if(table_name = '{user}'), 0) AS {user}") for user in users),
-    )
-    by_user = counted.where("NOT is_defined").unpivot(["column_name", "value"], users, "table_name", "n_rows")
-    dangling = StoredTable(spark, output_folder(spark, out_dir))
-    dangling.replace(by_user.where("n_rows IS NOT NULL").select("table_name", "column_name", "value", "n_rows"))
+            rows, labels = tables[user.name], (f"'{user.name}' AS table_name", f"'{column}' AS column_name")
+            uses.append(rows.selectExpr(*labels, f"{column} AS value"))
+            totals.append(rows.selectExpr(*labels, "count(*) AS n_rows", f"count_if({column} IS NULL) AS n_null"))
 
-    key = ["table_name", "column_name"]
+    dangling, key = StoredTable(spark, output_folder(spark, out_dir)), ["table_name", "column_name"]
+    dangling.replace(_dangling_values(union_all(uses), union_all(defined), list(tables)))
     found = dangling.read().groupBy(key).agg(F.expr("sum(n_rows) AS n_dangling"), F.expr("count(*) AS n_dangling_keys"))
     return union_all(totals).join(found, key, "left").fillna(0)
 

@@ -94,13 +94,10 @@ def lead_turnover(spark: SparkSession, data: Data) -> DataFrame:
     """
     earlier = accounts(bind_owner_model(spark, data)).withColumn("is_current", F.lit(False))
     releases = earlier.union(accounts(scan_owners(spark, data)).withColumn("is_current", F.lit(True)))
-    matches = match_persons(releases.where("n_rows = 1"), leads.register(spark, data))
+    matches = match_persons(releases, leads.register(spark, data))
     deaths = matches.groupBy(*PERSON).agg(latest_death_date(), F.lit("matched").alias("state"))
     states = for_each_holder(releases, deaths, "left").selectExpr(
-        "id_dnupro",
-        "is_current",
-        "if(n_rows > 1, 'several_rows', coalesce(state, 'no_match')) AS state",
-        "if(n_rows > 1, NULL, date_deces) AS date_deces",
+        "id_dnupro", "is_current", "date_deces", "coalesce(state, if(n_rows > 1, 'several_rows', 'no_match')) AS state"
     )
     compared = states.groupBy("id_dnupro").agg(
         F.expr("coalesce(max(state) FILTER (WHERE NOT is_current), 'absent') AS before"),

@@ -76,7 +76,6 @@ def stream_transfers_after_notice(
     soon_after = (F.unix_micros("emis_le") - F.col("notified")).between(0, within_days * 86_400_000_000)
     paired = notices.join(transfers, [*PERSON, "salt"]).where(soon_after)
     pairs = StoredTable(spark, f"{out_dir}/pairs")
-    catch_up(
-        paired.select("id_avis", "id_mutation", "id_dnupro", "id_local", "nature", "new_account"), out_dir, pairs.append
-    )
+    shown = ("id_avis", "id_mutation", "id_dnupro", "id_local", "nature", "new_account")
+    catch_up(paired.select(*shown), out_dir, pairs.append)
     return pairs.read()

@@ -11,6 +11,7 @@ from tests.tables import awkward_tables, write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, so that a job that depended on the session's time zone would fail.

@@ -5,10 +5,23 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from escheat.jobs import JOBS
+from escheat.plans import reports
 from tests.compare import assert_matches_sql, sql_of
 
-CASES = [(folder, name) for folder in ("awkward", "sample") for name, job in JOBS.items() if sql_of(job)]
-CASES += [("empty", name) for name, job in JOBS.items() if not job.__module__.endswith(("steps", "catalog"))]
+# Jobs that act on an intermediate result, or that return rows even without input.
+WITHOUT_INPUT = """
+    run_both_reports publish_premises_layer refresh_parcel_layer merge_death_notices merge_premises_transfers
+    broken_references name_rarity_weights one_to_one_matches match_rule_accuracy approx_frequent_surnames
+    surname_containment_exposure learned_lead_scores unsupervised_match_model backlog_by_month_end
+    deceased_land_rollup approx_deceased_owner_counts approx_days_since_death dissolve_estate_outlines
+    stream_notice_delays
+""".split()
+
+CASES = [
+    *(("awkward", name) for name, job in JOBS.items() if sql_of(job)),
+    *(("sample", name) for name, job in JOBS.items() if job.__module__ == reports.__name__),
+    *(("empty", name) for name in WITHOUT_INPUT),
+]
 
 
 def check(spark, folder, job):

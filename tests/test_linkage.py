@@ -9,7 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from escheat.operators.linkage import match_persons
-from tests.compare import assert_same_rows
+from escheat.plans.missed_matches import misspelt_surname_matches
+from escheat.plans.missed_matches_sql import MISSPELT_SURNAME_MATCHES
+from tests.compare import assert_matches_sql, assert_same_rows
 
 BIRTHS = [date(1900, 1, 1), date(1900, 1, 1), date(1900, 1, 1), date(1950, 5, 5), None]
 
@@ -57,3 +59,7 @@ def people(letters):
 @given(people("AB%_\\."), people("AB%\\\n"), st.integers(0, 4))
 def test_arbitrary_names(spark, persons, records, crowd):
     check(spark, persons, records + persons, crowd)
+
+
+def test_deletion_keys_lose_no_misspelling(spark, tables):
+    assert_matches_sql(misspelt_surname_matches(spark, tables, heap_size=0), tables, MISSPELT_SURNAME_MATCHES)

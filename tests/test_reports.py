@@ -86,9 +86,8 @@ def test_a_bad_outline_fails_the_report_that_would_show_it(spark, tmp_path, repo
 def test_a_bad_outline_elsewhere_does_no_harm_even_under_a_filter(spark, tmp_path):
     tables = one_estate()
     tables["parcelle"].append({"id_par": "P2", "id_com": "01001", "geom": POINT})
-    assert reports.deceased_owner_parcels(
-        spark, write_tables(tmp_path, **tables)
-    ).where("geom IS NOT NULL").count() == 1
+    report = reports.deceased_owner_parcels(spark, write_tables(tmp_path, **tables))
+    assert report.where("geom IS NOT NULL").count() == 1
 
 
 @pytest.mark.parametrize("report", [*BOTH, reports.deceased_owner_dwellings_without_lot, joint_estate_parcels])
