@@ -30,8 +30,8 @@ class Sources:
             the raw register by the jobs that don't show its original names.
     """
 
-    root: str | None = None
-    tables: Mapping[str, str | DataFrame] = field(default_factory=dict)
+    root: str | PathLike | None = None
+    tables: Mapping[str, str | PathLike | DataFrame] = field(default_factory=dict)
     mappings: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     srid: int = LAMBERT_93
     prepared_register: str | None = None
@@ -42,7 +42,7 @@ class Sources:
 
     @staticmethod
     def of(data: "Data") -> "Sources":
-        return data if isinstance(data, Sources) else Sources(str(data))
+        return data if isinstance(data, Sources) else Sources(data)
 
     def with_tables(self, frames: Mapping[str, DataFrame]) -> "Sources":
         """The same sources, with some tables replaced by DataFrames that need no mapping."""
@@ -56,16 +56,17 @@ class Sources:
     def locate(self, spark: SparkSession, table: Table) -> str | DataFrame:
         """Where one table is, in the notation of ``tables``."""
         if table.name in self.tables:
-            return self.tables[table.name]
+            given = self.tables[table.name]
+            return given if isinstance(given, DataFrame) else str(given)
         if self.root is None:
             raise ValueError(f"no source is given for {table.name}")
-        if self.root.startswith(CATALOG):
-            return f"{self.root}.{table.name}"
-        folder = Folder(spark, self.root)
+        root = str(self.root).rstrip("/")
+        if root.startswith(CATALOG):
+            return f"{root}.{table.name}"
         for name in (f"{table.name}.parquet", f"{table.name}.csv", table.name):
-            if folder.holds(name):
-                return f"{self.root.rstrip('/')}/{name}"
-        raise FileNotFoundError(f"{self.root} holds no table {table.name}")
+            if Folder(spark, root).holds(name):
+                return f"{root}/{name}"
+        raise FileNotFoundError(f"{root} holds no table {table.name}")
 
 
 Data = Sources | str | PathLike

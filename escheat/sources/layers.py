@@ -57,7 +57,7 @@ class MapLayer(VersionedFolder):
 
     def publish(self, report: DataFrame) -> None:
         """Make ``report`` the whole layer, in place of any earlier one."""
-        self._commit_areas(materialize(report), self.manifest(), kept=[])
+        self._commit_areas(report, self.manifest(), kept=[])
 
     def update(self, report: DataFrame) -> DataFrame:
         """Make ``report`` the whole layer, writing only the areas whose rows differ, in one commit.
