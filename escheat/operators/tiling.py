@@ -82,7 +82,8 @@ def tile_pyramid(
 
     Below ``detail_zoom`` a parcel is smaller than a pixel, so tiles hold totals per cell; from there
     on they hold outlines with ``properties``. A tile with more than ``max_features`` outlines
-    comes as several parts of about that size, each a tile in its own right.
+    comes as several parts of about that size, each a tile in its own right. The properties must
+    include ``id_par``, ``contenance`` and ``deces_ancien``, which the parts and totals are made from.
     """
     if not 0 < detail_zoom <= max_zoom <= 24:
         raise ValueError("zooms must satisfy 0 < detail_zoom <= max_zoom <= 24")

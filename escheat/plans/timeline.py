@@ -1,12 +1,13 @@
 """How the stock of deceased-owner accounts changes over time."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from escheat.functions.dates import age_years, anniversary, parse_owner_date
-from escheat.operators.joins import skew_join
+from escheat.operators.joins import skew_join, union_all
 from escheat.operators.linkage import for_each_holder, latest_death_date, match_persons
 from escheat.operators.owners import PERSON, accounts, sole_owners
 from escheat.operators.register import with_death_date
@@ -17,6 +18,11 @@ from escheat.schemas import TRANSFERS
 from escheat.sources.catalog import Data, scan, scan_owners
 
 
+def _one_row_each(rows: Sequence[tuple]) -> Column:
+    """A generator of the given rows, whose values are columns or literals."""
+    return F.stack(F.lit(len(rows)), *(F.lit(value) for row in rows for value in row))
+
+
 def _first_day_beyond(death: Column, years: int) -> Column:
     """The first day on which a death is strictly more than so many years old."""
     return anniversary(F.date_add(death, 1), years)
@@ -31,60 +37,62 @@ def upcoming_threshold_crossings(
         ("deces_ancien", True, _first_day_beyond(F.col("first_death"), rules.old_years)),
         ("deces_tres_ancien", True, _first_day_beyond(F.col("first_death"), rules.very_old_years)),
     )
-    stacked = F.stack(F.lit(len(changes)), *(F.lit(part) for change in changes for part in change))
     crossings = leads.deceased_owners(spark, data, rules).select(
-        "id_dnupro", stacked.alias("flag", "new_value", "change_date")
+        "id_dnupro", _one_row_each(changes).alias("flag", "new_value", "change_date")
     )
     today = F.lit(rules.as_of)
     return crossings.where((F.col("change_date") > today) & (F.col("change_date") <= F.add_months(today, months)))
 
 
-def backlog_by_month_end(
-    spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, since: date = date(2015, 1, 1)
-) -> DataFrame:
-    """The matched accounts and their flags as they stood at each month's end, from ``since`` to the last full month.
+def _counted_periods(deaths: DataFrame, rules: Rules) -> DataFrame:
+    """The periods, from ``start`` until before ``end``, in which a person counts toward each ``measure``.
 
-    Each count holds for a person during spans of days. The starts and ends of those spans are
-    added up month by month, so the work doesn't grow with the number of months.
+    ``deaths`` has one row per person and death date, so a person has at most one per calendar day.
+    A recent period ends at the person's next death, which keeps their periods from overlapping.
     """
-    owners = sole_owners(scan_owners(spark, data))
-    matches = match_persons(owners, leads.register(spark, data))
-    deaths = matches.where("death_date IS NOT NULL").select(*PERSON, "death_date").distinct()
-    weighed = for_each_holder(deaths, owners.groupBy(*PERSON).count())
-
-    # A person has at most one row per calendar day here.
     in_order = Window.partitionBy(*PERSON).orderBy("death_date")
-    sequenced = weighed.withColumns(
+    sequenced = deaths.withColumns(
         {"is_first": F.row_number().over(in_order) == 1, "next_death": F.lead("death_date").over(in_order)}
     )
     death, is_first, never = F.col("death_date"), F.col("is_first"), F.lit(None).cast("date")
-    counts = {
-        "n_accounts": (is_first, death, never),
-        "n_recent": (F.lit(True), death, F.least(anniversary(death, rules.recent_years), "next_death")),
-        "n_ancien": (is_first, _first_day_beyond(death, rules.old_years), never),
-        "n_tres_ancien": (is_first, _first_day_beyond(death, rules.very_old_years), never),
-    }
-    stacked = F.stack(F.lit(len(counts)), *(part for name, span in counts.items() for part in (F.lit(name), *span)))
-    birth, this_month = F.col("birth_date"), rules.as_of.replace(day=1)
-    spans = (
-        sequenced.select("birth_date", "count", stacked.alias("measure", "applies", "start", "end"))
-        .withColumn("start", F.greatest("start", anniversary(birth, rules.min_age), F.lit(since)))
-        .withColumn("end", F.least("end", anniversary(birth, rules.max_age + 1), F.lit(this_month)))
-        .where("applies AND start < end")
+    periods = (
+        ("n_accounts", is_first, death, never),
+        ("n_recent", True, death, F.least(anniversary(death, rules.recent_years), "next_death")),
+        ("n_ancien", is_first, _first_day_beyond(death, rules.old_years), never),
+        ("n_tres_ancien", is_first, _first_day_beyond(death, rules.very_old_years), never),
     )
-    steps = spans.selectExpr("measure", "stack(2, last_day(start), count, last_day(end), -count) AS (as_of, step)")
-
-    n_months = max(0, (this_month.year - since.year) * 12 + this_month.month - since.month)
-    months = spark.range(n_months).select(
-        F.last_day(F.add_months(F.lit(since), F.col("id").cast("int"))).alias("as_of")
+    return (
+        sequenced.select("*", _one_row_each(periods).alias("measure", "applies", "start", "end"))
+        .where("applies")
+        .withColumn("start", F.greatest("start", anniversary(F.col("birth_date"), rules.min_age)))
+        .withColumn("end", F.least("end", anniversary(F.col("birth_date"), rules.max_age + 1)))
     )
-    monthly = (
-        months.unionByName(steps.where(F.col("as_of") < this_month), allowMissingColumns=True)
-        .groupBy("as_of")
-        .agg(*(F.expr(f"sum(if(measure = '{name}', step, 0)) AS {name}") for name in counts))
+
+
+def backlog_by_month_end(
+    spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, since: date = date(2015, 1, 1)
+) -> DataFrame:
+    """The matched accounts and their flags as they stood at each month's end, from ``since`` to the last full month.
+
+    Accounts are added in the month in which they begin to count and taken off in the one in which
+    they stop, so the work doesn't grow with the number of months.
+    """
+    owners, this_month = sole_owners(scan_owners(spark, data)), rules.as_of.replace(day=1)
+    deaths = match_persons(owners, leads.register(spark, data)).select(*PERSON, "death_date").dropna().distinct()
+    steps = (
+        _counted_periods(for_each_holder(deaths, owners.groupBy(*PERSON).count()), rules)
+        .withColumns({"start": F.greatest("start", F.lit(since)), "end": F.least("end", F.lit(this_month))})
+        .where("start < end")
+        .selectExpr("measure", "stack(2, last_day(start), count, last_day(end), -count) AS (as_of, step)")
+        .where(F.col("as_of") < this_month)
     )
+    n_months = (this_month.year - since.year) * 12 + this_month.month - since.month
+    month_ends = spark.range(max(n_months, 0)).selectExpr(f"last_day(add_months('{since}', int(id))) AS as_of")
+    measures = ("n_accounts", "n_recent", "n_ancien", "n_tres_ancien")
+    net_steps = [F.expr(f"sum(if(measure = '{name}', step, 0)) AS {name}") for name in measures]
+    monthly = union_all([month_ends, steps]).groupBy("as_of").agg(*net_steps)
     # One row per month is left, so a single window can accumulate them.
-    return monthly.select("as_of", *(F.sum(name).over(Window.orderBy("as_of")).alias(name) for name in counts))
+    return monthly.select("as_of", *(F.sum(name).over(Window.orderBy("as_of")).alias(name) for name in measures))
 
 
 def lead_turnover(spark: SparkSession, data: Data) -> DataFrame:
