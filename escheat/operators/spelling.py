@@ -48,8 +48,13 @@ def substring_join(
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Add ``grams``: a name's trigrams, ordered by how few names have them."""
-    grams = materialize(_spread(names).select("*", F.explode(trigrams("name")).alias("gram")))
+    """Add ``grams``: a name's distinct trigrams, ordered by how few names have them."""
+    grams = (
+        materialize(_spread(names))
+        .selectExpr("*", "' ' || name || ' ' AS padded", "explode(sequence(1, length(name))) AS start")
+        .selectExpr("*", "substr(padded, start, 3) AS gram")
+        .where("instr(padded, gram) = start")
+    )
     weighed = skew_join(grams, grams.groupBy("gram").count().hint("shuffle_hash"), ["gram"])
     # Nothing is gained by collecting a name's few trigrams in parts before the shuffle.
     by_name = weighed.repartition(shuffle_partitions(names.sparkSession), "name").groupBy(*names.columns)

@@ -2,6 +2,7 @@ import pytest
 
 from escheat import cli
 from escheat.jobs import JOBS
+from escheat.schemas import LAND_TABLES
 from escheat.sources.store import StoredTable
 from tests.tables import one_estate, write_tables
 
@@ -33,6 +34,17 @@ def test_the_result_of_a_job_without_outputs_is_stored(spark, awkward, tmp_path)
     assert [row.nom_norm for row in StoredTable(spark, tmp_path).read().collect()] == ["MARTIN"]
 
 
+def test_loaded_extracts_serve_as_sources_and_a_result_can_be_kept(spark, tmp_path):
+    for table in LAND_TABLES:
+        (tmp_path / f"{table.name}.csv").write_text(";".join(table.required) + "\n")
+    with (tmp_path / "parcelle.csv").open("a") as extract:
+        extract.write("P1;01001;0001;0A;000;\n")
+    cli.main(f"load --extracts {tmp_path} --out {tmp_path}/land".split())
+    run = f"run validate_parcel_outlines --sources {tmp_path}/land --out {tmp_path}/bad --result {tmp_path}/all"
+    cli.main(run.split())
+    assert StoredTable(spark, tmp_path / "all").read().collect() == [("P1", "missing", None)]
+
+
 def test_an_unknown_parameter_is_a_usage_error(awkward, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(f"run dwelling_lots --sources {awkward} --out {tmp_path} --set length=3".split())

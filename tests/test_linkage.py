@@ -7,7 +7,9 @@ from datetime import date
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from escheat.functions.names import deletion_keys
 from escheat.operators.linkage import match_persons
 from escheat.plans.missed_matches import misspelt_surname_matches
 from escheat.plans.missed_matches_sql import MISSPELT_SURNAME_MATCHES
@@ -63,3 +65,23 @@ def test_arbitrary_names(spark, persons, records, crowd):
 
 def test_deletion_keys_lose_no_misspelling(spark, tables):
     assert_matches_sql(misspelt_surname_matches(spark, tables, heap_size=0), tables, MISSPELT_SURNAME_MATCHES)
+
+
+def test_names_two_edits_apart_share_a_deletion_key(spark):
+    rng = random.Random(6)
+
+    def mistyped(name):
+        at = rng.randint(0, len(name))
+        return name[:at] + rng.choice(["", "Z", " "]) + name[at + rng.randint(0, 1) :]
+
+    names = ["".join(rng.sample("ABCDEFGHIJKÉ𝒜", rng.randint(0, 12))) for _ in range(3000)]
+    pairs = spark.createDataFrame([(name, mistyped(mistyped(name))) for name in names], "a string, b string")
+    assert pairs.where(~F.arrays_overlap(deletion_keys("a", 2), deletion_keys("b", 2))).isEmpty()
+
+
+@pytest.mark.parametrize("surname", ["sha1(string(id))", "'MARTIN'"])
+def test_one_birth_date_for_everybody_is_not_quadratic(spark, surname):
+    """Comparing all pairs would take 10^10 comparisons here."""
+    made_up = spark.range(100_000).selectExpr(surname, "left(md5(string(id)), 12)", "DATE '1900-01-01'")
+    records = made_up.selectExpr("*", "''").toDF("nom_norm", "prenom_norm", "birth_date", "date_deces")
+    assert match_persons(made_up.toDF("surname", "given_names", "birth_date"), records).count() == 100_000
