@@ -82,5 +82,8 @@ def project_report(rows: DataFrame, schema: StructType, computed: Mapping[str, C
 
 
 def oldest_death_first(report: DataFrame) -> DataFrame:
-    """Sort premises by the text of their death date, undated last. The ids spread a common date over tasks."""
-    return report.orderBy(F.col("date_deces").asc_nulls_last(), "id_local", "klot")
+    """Sort premises by the text of their death date, undated last.
+
+    Rows with equal sort keys go to one task, so ties are broken by id, and copies by where they come from.
+    """
+    return report.orderBy(F.col("date_deces").asc_nulls_last(), "id_local", "klot", F.spark_partition_id())

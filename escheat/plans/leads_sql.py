@@ -37,26 +37,32 @@ def _read_date(column: str, shape: str, year: int, month: int, day: int) -> str:
 
 
 def owner_date(column: str) -> str:
+    """A ``DD/MM/YYYY`` text as read."""
     return _read_date(column, r"(\d\d?)/(\d\d?)/(\d{4})", 3, 2, 1)
 
 
 def register_date(column: str) -> str:
+    """A ``YYYY-MM-DD`` text as read."""
     return _read_date(column, r"(\d{4})-(\d\d?)-(\d\d?)", 1, 2, 3)
 
 
 def normalised(column: str) -> str:
+    """A name in upper case without outer spaces. DuckDB alone wouldn't spell out the sharp s."""
     return f"upper(replace(trim({column}, ' '), 'ß', 'SS'))"
 
 
 def years_between(start: str, end: str) -> str:
+    """Completed years."""
     return f"date_part('year', age({end}, {start}))::INT"
 
 
 def count_where(condition: str) -> str:
+    """The rows that meet a condition, as a BIGINT."""
     return f"count(*) FILTER (WHERE {condition})"
 
 
 def total(value: str) -> str:
+    """A sum as a BIGINT that is 0 without values."""
     return f"coalesce(sum({value}), 0)::BIGINT"
 
 

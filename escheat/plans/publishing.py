@@ -27,13 +27,13 @@ def run_both_reports(
     """Store both reports, as ``<out_dir>/parcels`` and ``<out_dir>/premises``, and count their rows per municipality.
 
     All sources are checked before anything is written, and owners are matched once for both reports.
-    A run with the same rules and ``run_name`` as the last one keeps the tables that it finished and
-    makes the others. Give a new name to redo everything on the same date from changed sources.
+    A run with the same arguments as the last one keeps the tables that it finished and makes the
+    others. Give a new ``run_name`` to redo everything after sources have changed in place.
     """
     sources = Sources.of(data)
     require_srid(sources.srid)
+    out_dir, run = output_folder(spark, out_dir), f"{run_name}: {rules} on {sources}"
     sources = sources.opened(spark, REPORT_SOURCES)
-    out_dir, run = output_folder(spark, out_dir), f"{run_name}: {rules}"
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
         table = StoredTable(spark, f"{out_dir}/{name}")

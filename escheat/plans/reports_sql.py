@@ -4,6 +4,7 @@ from escheat.plans.leads_sql import ADDRESS, MULTIPOLYGON, PLAUSIBLE, SEARCH_TEX
 
 
 def parcel_rows(leads: str) -> str:
+    """The columns of the parcel report over a table of leads."""
     return f"""
     SELECT age, id_com, ltrim(parcelle, '0') AS parcelle, ltrim(section, '0') AS section, id_par,
            id_com || pre || section AS id_sec, commune, {SEARCH_TEXT} AS recherche, dcntpa AS contenance,
@@ -12,6 +13,7 @@ def parcel_rows(leads: str) -> str:
 
 
 def dwelling_rows(ids: str, leads: str) -> str:
+    """The columns of the premises report, starting with ``ids``, over a table of leads."""
     return f"""
     SELECT {ids}, id_com, commune, ccodep AS dep, {ADDRESS} AS adresse, {TYPE_LABEL} AS type_local,
            cconlc AS nature_local, age AS age_proprietaire, date_deces, deces_recent, deces_ancien,

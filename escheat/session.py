@@ -30,6 +30,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

@@ -92,9 +92,10 @@ class MapLayer(VersionedFolder):
     def _commit_areas(self, rows: DataFrame, last: Manifest, kept: list[str]) -> None:
         area, version = self.layout.area, last.version + 1
         order = (area, *self.layout.order)
-        # Ranges give a small area one file, and share a large one out among tasks.
-        ranges = rows.select("*", self._area()).repartitionByRange(shuffle_partitions(self.spark), *order)
-        ordered = ranges.sortWithinPartitions(*order)
+        # Ranges give a small area one file, and share out a large one, or a heap of copies, among tasks.
+        placed = rows.select("*", self._area(), F.spark_partition_id().alias("_origin"))
+        ranges = placed.repartitionByRange(shuffle_partitions(self.spark), *order, "_origin")
+        ordered = ranges.drop("_origin").sortWithinPartitions(*order)
         writer = csv_writer(ordered) if self.layout.format == "csv" else ordered.write.format("parquet")
         batch = self._new_folder(version)
         writer.partitionBy(area).save(f"{self.path}/{batch}")

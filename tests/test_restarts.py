@@ -112,6 +112,12 @@ def test_a_finished_report_is_kept_and_an_unfinished_one_is_not_shown(spark, tmp
     assert [row.age for row in parcels.read().collect()] == [100]
 
 
+def test_reports_from_other_sources_are_not_taken_for_finished(spark, empty, tmp_path):
+    assert publishing.run_both_reports(spark, empty, tmp_path / "out").isEmpty()
+    filled = write_tables(tmp_path / "in", **one_estate())
+    assert publishing.run_both_reports(spark, filled, tmp_path / "out").count() == 2
+
+
 def test_all_sources_are_checked_before_any_report_is_written(spark, awkward, tmp_path):
     sources = Sources(awkward, {"lot_local": scan(spark, awkward, schemas.LOTS).drop("dnulot")})
     with pytest.raises(MissingColumnError, match="dnulot"):
