@@ -17,6 +17,13 @@ class Folder:
         """Whether there is a folder here, rather than a file or nothing."""
         return self._fs.isDirectory(self._path)
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def uri(self) -> str:
+        """The full address, with the file system that a bare path stands for."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

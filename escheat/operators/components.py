@@ -19,7 +19,7 @@ from escheat.scratch import materialize
 CHUNK_EDGES = 1_000_000
 
 
-def _least_connected(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(one: np.ndarray, other: np.ndarray, n_nodes: int) -> np.ndarray:
     """For each of the nodes 0 to n - 1, the least node that the edges connect it to."""
     least = np.arange(n_nodes)
     while (apart := least[one] != least[other]).any():
@@ -37,7 +37,7 @@ def _chunk_roots(edges: pa.Table) -> pa.RecordBatch:
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[indices] = np.concatenate([edges["one_rank"].to_numpy(), edges["other_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
-    roots = _least_connected(*np.split(np.argsort(by_rank)[indices], 2), len(by_rank))
+    roots = least_connected(*np.split(np.argsort(by_rank)[indices], 2), len(by_rank))
     nodes = ends.dictionary.take(by_rank)
     return pa.record_batch({"node": nodes, "root": nodes.take(roots), "rank": ranks[by_rank][roots]})
 
