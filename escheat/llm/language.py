@@ -17,6 +17,8 @@ from escheat.scratch import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
+# Zstandard stores a block as it is if little is gained, and a short text would then tie in all languages.
+_PADDING = bytes(64)
 _VERDICT = "struct<best_language: string, margin: double, margin_bytes: long>"
 
 
@@ -51,19 +53,21 @@ def train_dictionaries(
 
 
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
+    """A compressor that also takes matches as short as a small word with its spaces."""
+    settings = zstandard.ZstdCompressionParameters.from_level(level, dict_size=len(content), min_match=4)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=level)
-    return zstandard.ZstdCompressor(level=level, dict_data=dictionary, write_content_size=False)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
 def _classifier(dictionaries: Mapping[str, bytes], level: int) -> Callable[[str], tuple[str, float, int]]:
     compressors = {language: _compressor(content, level) for language, content in dictionaries.items()}
-    unaided = zstandard.ZstdCompressor(level=level, write_content_size=False)
+    unaided = zstandard.ZstdCompressor(level=level)
 
     def classify(text: str) -> tuple[str, float, int]:
         if not compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0
-        content = _normal_form(text)
+        content = _normal_form(text) + _PADDING
         (best, language), *others = sorted((len(coder.compress(content)), name) for name, coder in compressors.items())
         runner_up = others[0][0] if others else max(best, len(unaided.compress(content)))
         return language, (runner_up - best) / runner_up, runner_up - best
@@ -76,7 +80,7 @@ def identify_languages(
     dictionaries: Mapping[str, bytes],
     min_margin: float = 0.02,
     min_margin_bytes: int = 2,
-    level: int = 5,
+    level: int = 6,
 ) -> DataFrame:
     """Classify the whole ``text`` of each document, and nothing else of it.
 

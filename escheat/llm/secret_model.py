@@ -1,5 +1,6 @@
 """Character Markov models that tell random strings from ordinary identifiers."""
 
+import re
 import string
 from dataclasses import dataclass
 
@@ -11,8 +12,8 @@ from escheat.llm.frames import stratified_sample
 from escheat.operators.joins import union_all
 
 # The characters of keys and identifiers, by class. A space stands for the start of a token.
-_CLASSES = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, "_-/", "+=")
-TOKEN_CHARACTER = "[A-Za-z0-9_/+=-]"
+_CLASSES = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, "_-/", "+")
+TOKEN_CHARACTER = "[A-Za-z0-9_/+-]"
 _ALPHABET = "".join(_CLASSES)
 _CODES = bytes(max(0, _ALPHABET.find(chr(byte))) for byte in range(256))
 _CLASS_OF = np.repeat(np.arange(len(_CLASSES)), [len(members) for members in _CLASSES])
@@ -70,7 +71,7 @@ class RandomnessModel:
 
     def evidence(self, token: str) -> float:
         """The greatest log-likelihood ratio of any stretch of a token, so that a wordy prefix can't hide a key."""
-        codes = _codes(f"  {token}")
+        codes = _codes("  " + "".join(re.findall(f"{TOKEN_CHARACTER}+", token)))
         totals = np.cumsum(self.log_ratios[codes[:-2], codes[1:-1], codes[2:]], dtype=np.float64)
         return float(np.max(totals - np.minimum(np.minimum.accumulate(totals), 0), initial=0))
 

@@ -63,7 +63,8 @@ def find_secrets(
     Offsets count code points from 0, end exclusive. Spans are ordered by start, then as the rules are listed, and
     those of different kinds may overlap. A null or empty text has none.
     """
-    tokens = Rule(RANDOM, f"{TOKEN_CHARACTER}{{{min_token_length},}}")
+    # A token takes its base-64 padding with it, but ends at the "=" of an assignment.
+    tokens = Rule(RANDOM, f"{TOKEN_CHARACTER}{{{min_token_length},}}(?:==?\\B)?")
     searches = [*rules, tokens]
 
     def secrets_of(text: str, matching: Sequence[Rule]) -> list[tuple]:

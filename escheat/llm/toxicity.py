@@ -27,6 +27,7 @@ _CALIBRATION_FOLD = 0
 _MAX_USES_PER_TEXT = 3
 _ROWS_PER_TRAINING_TASK = 20_000
 _TIE_BREAK = 0.001
+_TREE_SETTINGS = {"maxDepth": 3, "maxBins": 128, "stepSize": 0.2, "minWeightFractionPerNode": 0.005}
 
 
 @dataclass(frozen=True)
@@ -129,7 +130,7 @@ def train_toxicity_model(
     tasks = math.ceil(sum(row.rows for row in tally) / _ROWS_PER_TRAINING_TASK)
     vectors = materialize(measured.drop("text")).coalesce(tasks).sortWithinPartitions("example", "label")
     vectors = materialize(vectors).withColumn("features", array_to_vector("features"))
-    booster = GBTClassifier(maxIter=n_trees, maxDepth=3, maxBins=128, stepSize=0.2, minInstancesPerNode=3, seed=seed)
+    booster = GBTClassifier(maxIter=n_trees, seed=seed, **_TREE_SETTINGS)
     trees = booster.fit(vectors.where(F.col("fold") != _CALIBRATION_FOLD))
     return ToxicityModel(lexicon, prior, trees, _calibrate(vectors.where(F.col("fold") == _CALIBRATION_FOLD), trees))
 
