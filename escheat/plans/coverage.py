@@ -10,7 +10,7 @@ from escheat.operators.joins import skew_join
 from escheat.operators.linkage import death_summary, latest_death_date, mark_deceased, unmatched
 from escheat.operators.owners import accounts, distinct_holders, eligible_owners, is_plausible_age, joint_holders
 from escheat.plans import leads
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.sources.catalog import (
     Data,
     Sources,
@@ -46,7 +46,8 @@ def _location_outcome() -> Column:
     return F.when(F.isnull("has_parcel"), "no_parcel").when(F.isnull("has_commune"), "no_commune")
 
 
-def premises_report_exclusions(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def premises_report_exclusions(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """For every lot row, the first reason why it isn't in the premises report, or ``reported``."""
     premises = _with_account_outcome(spark, data, scan_premises(spark, data), rules)
     premises = _look_up(premises, scan_parcels(spark, data).select("id_par"), "has_parcel")
@@ -61,7 +62,8 @@ def premises_report_exclusions(spark: SparkSession, data: Data, rules: Rules = S
     return skew_join(lots, judged, ["id_local"], "left").fillna({"outcome": "no_premises"})
 
 
-def parcel_report_funnel(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def parcel_report_funnel(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Per municipality, the links and the land that each rule keeps out of the parcel report, or that are reported."""
     parcels = scan_parcels(spark, data).select("id_par", "id_com")
     parcels = _look_up(parcels, scan_communes(spark, data).select("id_com"), "has_commune")
@@ -90,7 +92,8 @@ def repeated_account_diagnosis(spark: SparkSession, data: Data) -> DataFrame:
     return attach_holding_counts(repeated, scan_parcel_links(spark, data), scan_premises(spark, data))
 
 
-def unmatched_centenarians(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def unmatched_centenarians(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Sole owners of 100 or more who hold property and match no death: they may have died before the register began."""
     aged = eligible_owners(scan_owners(spark, data), rules.as_of).where(F.col("age").between(100, rules.max_age))
     missing = unmatched(aged, leads.register(spark, data))
@@ -109,13 +112,15 @@ def _joint_accounts(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
     )
 
 
-def joint_account_deaths(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def joint_account_deaths(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """For each account with several rows, whether none, some or all of its holders have died."""
     status = "CASE n_deceased WHEN 0 THEN 'none' WHEN n_holders THEN 'all' ELSE 'some' END AS status"
     return _joint_accounts(spark, data, rules).selectExpr("id_dnupro", "n_holders", "n_deceased", status, "date_deces")
 
 
-def joint_estate_parcels(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def joint_estate_parcels(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The parcels of accounts with several rows whose holders have all died, ready for a map."""
     extinct = _joint_accounts(spark, data, rules).where("n_deceased = n_holders").drop("n_deceased")
     geom = require_multipolygon("geom", Sources.of(data).srid).alias("geom")

@@ -9,7 +9,7 @@ from escheat.operators import deeds
 from escheat.operators.holdings import keep_deceased
 from escheat.plans import leads
 from escheat.plans.reports import deceased_owner_premises
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import DEATHS, NOTICES, PREMISES, TRANSFERS
 from escheat.sources.catalog import Data, Sources, scan, scan_deaths, scan_premises
 
@@ -20,7 +20,8 @@ def _with_notices(spark: SparkSession, data: Data) -> Sources:
     return replace(Sources.of(data).with_tables({DEATHS.name: deaths}), prepared_register=None)
 
 
-def current_deceased_owner_premises(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def current_deceased_owner_premises(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The premises report with newly notified deaths in it, and without what has since changed hands or been razed."""
     premises = scan_premises(spark, data)
     holders = deeds.winning_entries(deeds.all_entries(premises, scan(spark, data, TRANSFERS)), "id_local")
@@ -28,7 +29,8 @@ def current_deceased_owner_premises(spark: SparkSession, data: Data, rules: Rule
     return deceased_owner_premises(spark, _with_notices(spark, data).with_tables({PREMISES.name: standing}), rules)
 
 
-def premises_held_at_death(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def premises_held_at_death(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The premises that each deceased owner held on the day of their last matched death, and so left to the estate.
 
     ``left_estate`` is the date of the next deed, and ``days_in_estate`` runs to it or else to the as-of date.

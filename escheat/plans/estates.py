@@ -11,7 +11,7 @@ from escheat.operators.linkage import for_each_holder, latest_death_date, mark_d
 from escheat.operators.owners import PERSON, distinct_holders, fully_named, single_holder_accounts
 from escheat.operators.register import with_death_date
 from escheat.plans import leads
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.scratch import materialize
 from escheat.sources.catalog import Data, scan_lots, scan_owners, scan_parcel_links, scan_premises
 
@@ -25,7 +25,8 @@ def _reported_properties(spark: SparkSession, data: Data, owners: DataFrame, rul
     return parcels.union(premises.selectExpr("'premises'", "id_local", *details))
 
 
-def ownerless_property_candidates(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def ownerless_property_candidates(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Parcels and dwellings whose owner matches a death beyond the legal threshold for ownerless property.
 
     A case is ``contested`` if the owner also matches a death that is not that old.
@@ -38,7 +39,8 @@ def ownerless_property_candidates(spark: SparkSession, data: Data, rules: Rules
     return properties.select("kind", "id_bien", "id_dnupro", "id_com", "commune", *facts)
 
 
-def commune_worklists(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, length: int = 10) -> DataFrame:
+@dated
+def commune_worklists(spark: SparkSession, data: Data, rules: Rules = TODAY, length: int = 10) -> DataFrame:
     """For each municipality the ``length`` estates to handle first: those with the oldest deaths."""
     deceased = with_death_date(leads.deceased_owners(spark, data, rules))
     dated = deceased.where("death_date IS NOT NULL").select("id_dnupro", "death_date")
@@ -52,7 +54,8 @@ def commune_worklists(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT,
     return cases.select("id_com", priority.alias("priorite"), *cases.columns[1:]).where(F.col("priorite") <= length)
 
 
-def estate_portfolios(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def estate_portfolios(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Each deceased person's accounts gathered into one estate, with its land, premises and municipalities."""
     in_commune = "'commune', id_com, NULL"
     items = union_all(
@@ -98,7 +101,8 @@ def surviving_co_holders(spark: SparkSession, data: Data) -> DataFrame:
     return for_each_holder(estates, contacts).select("id_dnupro", "survivor.*", "n_shared", "first_shared")
 
 
-def condominium_deceased_shares(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def condominium_deceased_shares(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Condominiums with lots of deceased owners, and the part of the shares that those lots hold."""
     reported = leads.reported_premises(spark, data, rules).select("id_local", "id_dnupro")
     rows = condominium_lots(scan_lots(spark, data), scan_premises(spark, data))

@@ -20,7 +20,7 @@ from escheat.operators.linkage import (
 from escheat.operators.owners import PERSON, sole_owners, with_person
 from escheat.operators.register import with_birth_date, with_names
 from escheat.plans import leads
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import VERIFICATIONS
 from escheat.scratch import materialize
 from escheat.sources.catalog import Data, scan, scan_deaths, scan_owners, scan_premises
@@ -42,7 +42,8 @@ def match_grades(spark: SparkSession, data: Data) -> DataFrame:
     return for_each_holder(owners, pairs.withColumns(grades)).selectExpr("id_dnupro", *record, *grades, strong)
 
 
-def implausible_matches(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def implausible_matches(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Matched deaths that are impossible, or that a later purchase on the same account contradicts."""
     owners = sole_owners(scan_owners(spark, data))
     deaths = match_persons(owners, leads.register(spark, data)).select(*PERSON, "death_date").distinct()
@@ -61,7 +62,8 @@ def implausible_matches(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT
     return flagged.where(" OR ".join(doubts))
 
 
-def namesake_conflicts(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def namesake_conflicts(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Accounts matched to deaths on different dates, where a namesake may have set the reported date or flags."""
     owners = sole_owners(scan_owners(spark, data))
     persons = match_persons(owners, leads.register(spark, data)).groupBy(*PERSON)
@@ -109,7 +111,8 @@ def one_to_one_matches(spark: SparkSession, data: Data) -> DataFrame:
     return greedy_assignment(pairs, "birth_date", person, record, order=("gap", *person, *record))
 
 
-def estate_code_agreement(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def estate_code_agreement(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Matches per legal status: deaths that the tax office doesn't know of, and estates that matching misses."""
     owners = death_summary(sole_owners(scan_owners(spark, data)), leads.register(spark, data), rules, how="left")
     coded = owners.withColumn("ccodem", F.expr("nullif(trim(ccodem), '')"))
@@ -150,8 +153,9 @@ def match_rule_accuracy(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@dated
 def review_sample(
-    spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, per_band: int = 50, draw: str | None = None
+    spark: SparkSession, data: Data, rules: Rules = TODAY, per_band: int = 50, draw: str | None = None
 ) -> DataFrame:
     """A weighted sample of matched accounts for clerks to verify, ``per_band`` from each band of time since death.
 

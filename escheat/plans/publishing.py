@@ -10,7 +10,7 @@ from escheat.operators.owners import PERSON
 from escheat.operators.ranking import with_rank
 from escheat.operators.register import death_records
 from escheat.plans import leads, reports
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import NOTICES, REPORT_SOURCES
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, Sources, scan
@@ -21,8 +21,9 @@ PARCEL_LAYOUT = Layout(by="id_com", area="municipality", order=("id_par",))
 PREMISES_LAYOUT = Layout(by="dep", area="department", order=("priorite", "id_local", "klot"), format="csv")
 
 
+@dated
 def run_both_reports(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT, run_name: str = "default"
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY, run_name: str = "default"
 ) -> DataFrame:
     """Store both reports, as ``<out_dir>/parcels`` and ``<out_dir>/premises``, and count their rows per municipality.
 
@@ -62,16 +63,18 @@ def run_both_reports(
     )
 
 
+@dated
 def publish_parcel_layer(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY
 ) -> DataFrame:
     """Publish the parcel report as Parquet with one folder per municipality, in place of any earlier layer."""
     report = reports.deceased_owner_parcels(spark, data, rules)
     return publish_map_layer(report, output_folder(spark, out_dir), PARCEL_LAYOUT)
 
 
+@dated
 def publish_premises_layer(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY
 ) -> DataFrame:
     """Publish the premises report as CSV with one folder per department, oldest death first in each file.
 
@@ -82,8 +85,9 @@ def publish_premises_layer(
     return publish_map_layer(ranked, output_folder(spark, out_dir), PREMISES_LAYOUT)
 
 
+@dated
 def refresh_parcel_layer(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY
 ) -> DataFrame:
     """Bring the parcel layer up to date with the death notices, rewriting only the municipalities that change.
 

@@ -11,7 +11,7 @@ from escheat.operators.holdings import condominium_lots
 from escheat.operators.joins import skew_join, union_all
 from escheat.operators.owners import sole_owners
 from escheat.operators.register import death_records, with_death_date
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import (
     Data,
@@ -72,7 +72,8 @@ def broken_references(spark: SparkSession, data: Data, out_dir: str | None = Non
     return union_all(totals).join(found, key, "left").fillna(0)
 
 
-def date_quality_profile(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def date_quality_profile(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """How many stored text dates are missing, marked unknown, unreadable, in the future, partial or complete."""
     deaths = scan_deaths(spark, data)
     columns = (

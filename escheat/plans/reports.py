@@ -10,7 +10,7 @@ from escheat.operators import holdings
 from escheat.operators.linkage import FLAGS, death_summary, link_deaths
 from escheat.operators.owners import eligible_owners, is_plausible_age, sole_owners
 from escheat.plans import leads
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import DWELLING_REPORT, OWNERS, PARCEL_REPORT, PREMISES_REPORT
 from escheat.sources.catalog import Data, Sources, scan_lots, scan_owners, scan_parcel_links, scan_premises
 
@@ -51,7 +51,8 @@ def premises_report(spark: SparkSession, data: Data, deceased: DataFrame, rules:
     return holdings.oldest_death_first(premises_rows(spark, data, deceased, rules))
 
 
-def deceased_owner_parcels(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def deceased_owner_parcels(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Land parcels whose sole owner is in the death register, ready for a map.
 
     One row per link between a parcel and such an owner. Fails if a reported outline is neither
@@ -60,7 +61,8 @@ def deceased_owner_parcels(spark: SparkSession, data: Data, rules: Rules = SNAPS
     return parcel_report(spark, data, leads.deceased_owners(spark, data, rules))
 
 
-def deceased_owner_premises(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def deceased_owner_premises(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Condominium houses and flats whose sole owner is in the death register, oldest death first.
 
     One row per lot, drawn with the outline of the parcel underneath. Fails if that outline is
@@ -69,13 +71,15 @@ def deceased_owner_premises(spark: SparkSession, data: Data, rules: Rules = SNAP
     return premises_report(spark, data, leads.deceased_owners(spark, data, rules), rules)
 
 
-def deceased_owner_dwellings_without_lot(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def deceased_owner_dwellings_without_lot(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Deceased owners' houses and flats outside any condominium, which the premises report leaves out."""
     rows = leads.premises_leads(spark, data, leads.deceased_owners(spark, data, rules), rules, lots="none")
     return describe_dwellings(rows, DWELLING_REPORT, Sources.of(data).srid)
 
 
-def sole_owners_with_age(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def sole_owners_with_age(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The holder of each account that has a single row, with their age and whether it is believable."""
     owners = eligible_owners(scan_owners(spark, data), rules.as_of)
     plausible = is_plausible_age(F.col("age"), rules).alias("age_plausible")
@@ -88,13 +92,15 @@ def owner_death_matches(spark: SparkSession, data: Data) -> DataFrame:
     return pairs.select("id_dnupro", "dnomlp", "dprnlp", "birth_date", "nom", "prenom", "date_deces")
 
 
-def owner_death_summary(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def owner_death_summary(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Which sole owners have died and when, whatever their age, with the three flags."""
     summary = death_summary(sole_owners(scan_owners(spark, data)), leads.register(spark, data), rules)
     return summary.select("id_dnupro", "n_matches", "date_deces", *FLAGS)
 
 
-def dwelling_lots(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def dwelling_lots(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Every condominium lot that is a house or flat, with all the columns of the lot and of its premises."""
     dwellings = holdings.keep_dwellings(scan_premises(spark, data), rules)
     return holdings.lots_with_premises(scan_lots(spark, data), dwellings)

@@ -10,7 +10,7 @@ from escheat.operators.owners import PERSON
 from escheat.operators.ranking import exact_median, rollup_with_total
 from escheat.operators.register import with_death_date
 from escheat.plans import leads
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.scratch import materialize
 from escheat.sources.catalog import Data, scan_parcel_links
 
@@ -20,7 +20,8 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 10_000
 
 
-def deceased_land_rollup(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def deceased_land_rollup(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Deceased owners' land against all taxed land, by municipality, by department and in all.
 
     A parcel counts once, with the greatest taxed area of its links.
@@ -40,7 +41,8 @@ def deceased_land_rollup(spark: SparkSession, data: Data, rules: Rules = SNAPSHO
     return totals.selectExpr(level, "*", "try_divide(deceased_m2, area_m2) AS area_share")
 
 
-def rental_value_at_stake(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def rental_value_at_stake(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The total and median rental value of reported dwellings, by department, type and band of time since death."""
     group = {"dep": F.col("ccodep"), "type_local": dwelling_label("dteloc"), "band": death_band()}
     by_value = leads.reported_premises(spark, data, rules).withColumns(group).groupBy(*group, "dvltrt")
@@ -55,7 +57,8 @@ def rental_value_at_stake(spark: SparkSession, data: Data, rules: Rules = SNAPSH
     return skew_join(totals, medians, list(group), "left", nulls_equal=True)
 
 
-def approx_deceased_owner_counts(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def approx_deceased_owner_counts(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Estimated numbers of different persons and parcels behind the parcel report, per department and in all."""
     rows = leads.parcel_leads(spark, data, leads.deceased_owners(spark, data, rules))
     return rollup_with_total(
@@ -67,7 +70,8 @@ def approx_deceased_owner_counts(spark: SparkSession, data: Data, rules: Rules =
     )
 
 
-def approx_days_since_death(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def approx_days_since_death(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Estimated first decile, median and last decile of the days since death in the parcel report, by department."""
     owners = with_death_date(leads.deceased_owners(spark, data, rules)).where(F.col("death_date") <= rules.as_of)
     days = F.datediff(F.lit(rules.as_of), "death_date").alias("days")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from escheat.functions import dates, labels, names, outlines
 from escheat.operators import holdings, linkage, owners, register
 from escheat.plans import leads, reports
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import DWELLING_REPORT, EARLIER_OWNERS, OWNERS, VERIFICATIONS
 from escheat.sources.catalog import (
     Data,
@@ -65,19 +65,22 @@ def as_text(spark: SparkSession, data: Data) -> DataFrame:
     return scan(spark, data, EARLIER_OWNERS).select("compte", *texts)
 
 
-def age_years(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def age_years(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Each holder's age on the as-of date."""
     return parse_owner_date(spark, data).withColumn("age", dates.age_years("birth_date", rules.as_of))
 
 
-def years_before(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def years_before(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """By how many days each death precedes the cutoff for ownerless property; negative if it follows it."""
     cutoff = dates.years_before(rules.as_of, rules.very_old_years)
     days = F.datediff(cutoff, dates.parse_register_date("date_deces"))
     return scan_deaths(spark, data).select("date_deces", cutoff.alias("cutoff"), days.alias("days_before_cutoff"))
 
 
-def death_recency(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def death_recency(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """On which side of the cutoff for recent deaths each death lies; on the cutoff itself, neither."""
     within, beyond = dates.death_recency(dates.parse_register_date("date_deces"), rules.as_of, rules.recent_years)
     return scan_deaths(spark, data).select("date_deces", within.alias("is_within"), beyond.alias("is_beyond"))
@@ -98,7 +101,8 @@ def sole_owners(spark: SparkSession, data: Data) -> DataFrame:
     return owners.sole_owners(scan_owners(spark, data)).select(*OWNERS.schema.names)
 
 
-def keep_plausible_ages(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def keep_plausible_ages(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The sole owners whose age is believable."""
     return leads.reportable_owners(spark, data, rules).select("id_dnupro", "jdatnss", "age")
 
@@ -108,22 +112,26 @@ def latest_death_date(spark: SparkSession, data: Data) -> DataFrame:
     return reports.owner_death_summary(spark, data).select("id_dnupro", "date_deces")
 
 
-def flag_recent_death(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def flag_recent_death(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Whether each matched account has a recent death."""
     return reports.owner_death_summary(spark, data, rules).select("id_dnupro", "deces_recent")
 
 
-def flag_old_death(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def flag_old_death(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Whether each matched account has an old death."""
     return reports.owner_death_summary(spark, data, rules).select("id_dnupro", "deces_ancien")
 
 
-def flag_very_old_death(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def flag_very_old_death(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Whether each matched account has a death beyond the legal threshold."""
     return reports.owner_death_summary(spark, data, rules).select("id_dnupro", "deces_tres_ancien")
 
 
-def keep_dwellings(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def keep_dwellings(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The premises that are houses or flats."""
     return holdings.keep_dwellings(scan_premises(spark, data), rules)
 
@@ -133,7 +141,8 @@ def lots_with_premises(spark: SparkSession, data: Data) -> DataFrame:
     return holdings.lots_with_premises(scan_lots(spark, data), scan_premises(spark, data))
 
 
-def premises_with_owner(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def premises_with_owner(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The dwellings that have a sole owner."""
     owned = holdings.premises_with_owner(keep_dwellings(spark, data, rules), sole_owners(spark, data))
     return owned.select("id_local", *OWNERS.schema.names)
@@ -146,7 +155,8 @@ def parcels_with_owner(spark: SparkSession, data: Data) -> DataFrame:
     return owned.select("id_par", "id_com", "dcntpa", *OWNERS.schema.names)
 
 
-def keep_deceased(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def keep_deceased(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The premises of every type, in a condominium or not, whose sole owner is in the register."""
     premises = scan_premises(spark, data).select("id_dnupro", "id_local", "dteloc")
     return holdings.keep_deceased(premises, reports.owner_death_summary(spark, data, rules))
@@ -195,7 +205,8 @@ def built_flag(spark: SparkSession, data: Data) -> DataFrame:
     return scan_parcel_links(spark, data).select("id_par", "gparbat", labels.built_flag("gparbat").alias("built"))
 
 
-def flag_or_false(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def flag_or_false(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Whether each death would be shown as recent; an undated one isn't."""
     shown = labels.flag_or_false("is_within").alias("deces_recent")
     return death_recency(spark, data, rules).select("date_deces", shown)
@@ -212,14 +223,16 @@ def require_multipolygon(spark: SparkSession, data: Data) -> DataFrame:
     return taxed.select("id_par", outlines.require_multipolygon("geom", Sources.of(data).srid).alias("geom"))
 
 
-def project_report(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def project_report(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The columns of the premises report for each of its dwellings, before lots multiply them."""
     return reports.describe_dwellings(
         leads.reported_premises(spark, data, rules), DWELLING_REPORT, Sources.of(data).srid
     )
 
 
-def oldest_death_first(spark: SparkSession, data: Data, rules: Rules = SNAPSHOT) -> DataFrame:
+@dated
+def oldest_death_first(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """The lots of deceased owners' premises of every type, in the order of the premises report."""
     lots = holdings.lots_with_premises(scan_lots(spark, data), keep_deceased(spark, data, rules))
     return holdings.oldest_death_first(lots.select("date_deces", "id_local", "klot"))

@@ -13,7 +13,7 @@ from escheat.operators.owners import PERSON, accounts, sole_owners
 from escheat.operators.register import with_death_date
 from escheat.plans import leads
 from escheat.plans.loading import bind_owner_model
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import TRANSFERS
 from escheat.sources.catalog import Data, scan, scan_owners
 
@@ -28,8 +28,9 @@ def _first_day_beyond(death: Column, years: int) -> Column:
     return anniversary(F.date_add(death, 1), years)
 
 
+@dated
 def upcoming_threshold_crossings(
-    spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, months: int = 12
+    spark: SparkSession, data: Data, rules: Rules = TODAY, months: int = 12
 ) -> DataFrame:
     """The day within the coming ``months`` on which an estate stops being recent, or becomes old or very old."""
     changes = (
@@ -69,8 +70,9 @@ def _counted_periods(deaths: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+@dated
 def backlog_by_month_end(
-    spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, since: date = date(2015, 1, 1)
+    spark: SparkSession, data: Data, rules: Rules = TODAY, since: date = date(2015, 1, 1)
 ) -> DataFrame:
     """The matched accounts and their flags as they stood at each month's end, from ``since`` to the last full month.
 
@@ -122,8 +124,9 @@ def lead_turnover(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+@dated
 def estate_settlement_curve(
-    spark: SparkSession, data: Data, rules: Rules = SNAPSHOT, year: int | None = None
+    spark: SparkSession, data: Data, rules: Rules = TODAY, year: int | None = None
 ) -> DataFrame:
     """The chance that a reported dwelling changes hands within a year, by the years since its owner's death.
 

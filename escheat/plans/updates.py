@@ -15,7 +15,7 @@ from escheat.operators.owners import PERSON, distinct_holders, sole_owners
 from escheat.operators.register import death_records
 from escheat.plans import leads
 from escheat.plans.loading import bind_owner_model
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import DEATHS, NOTICES, TRANSFERS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, scan, scan_deaths, scan_owners, scan_premises
@@ -56,8 +56,9 @@ def apply_notices(summary: StoredTable, notified: DataFrame) -> None:
     summary.upsert(merged.where(~F.col("stored").eqNullSafe(F.struct(*SPAN))).select("id_dnupro", *SPAN, "registered"))
 
 
+@dated
 def refresh_death_summary(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY
 ) -> DataFrame:
     """Update the stored death summary from the notices alone; the register is matched only to create it.
 

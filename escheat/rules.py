@@ -1,7 +1,15 @@
 """The date and thresholds that decide what the reports show."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from functools import wraps
+from inspect import signature
+
+
+def today() -> date:
+    """The one place where the library reads the clock."""
+    return date.today()
 
 
 @dataclass(frozen=True)
@@ -17,7 +25,7 @@ class Rules:
         dwelling_types: the ``dteloc`` codes that count as a dwelling (house, flat).
     """
 
-    as_of: date = field(default_factory=date.today)
+    as_of: date = field(default_factory=lambda: today())
     recent_years: int = 3
     old_years: int = 10
     very_old_years: int = 30
@@ -26,5 +34,29 @@ class Rules:
     dwelling_types: tuple[str, ...] = ("1", "2")
 
 
-# Jobs called without rules use a fixed day, so that their results can be reproduced.
+# Stands for the rules of the day on which a job is called.
+TODAY = Rules()
+# The day on which the sample tables were drawn up.
 SNAPSHOT = Rules(as_of=date(2025, 6, 15))
+
+
+def dated[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a job read the clock once, when it is called, unless it is given ``rules``.
+
+    ``job.on_snapshot`` is the same job with ``SNAPSHOT`` as its default, for results that can be reproduced.
+    """
+
+    def with_default(rules: Callable[[], Rules]) -> Callable[Arguments, Result]:
+        @wraps(job)
+        def run(*args, **kwargs):
+            call = signature(job).bind(*args, **kwargs)
+            if call.arguments.get("rules", TODAY) is TODAY:
+                call.arguments["rules"] = rules()
+            return job(*call.args, **call.kwargs)
+
+        return run
+
+    current = with_default(Rules)
+    current.on_snapshot = with_default(lambda: SNAPSHOT)
+    current.on_snapshot.__qualname__ += ".on_snapshot"
+    return current

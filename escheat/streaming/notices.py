@@ -20,7 +20,7 @@ from escheat.operators.linkage import (
 from escheat.operators.owners import PERSON, sole_owners
 from escheat.operators.register import PREPARED_COLUMNS, death_records, with_birth_date, with_death_date, with_names
 from escheat.plans import leads
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import COMMUNES, NOTICES, PARCEL_LINKS, PARCELS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, Sources, scan_owners
@@ -54,8 +54,9 @@ def stream_register_ingest(spark: SparkSession, data: Data, out_dir: str | None
     return register.read().select(*shown).union(quarantine.read().select(*shown))
 
 
+@dated
 def stream_parcel_alerts(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY
 ) -> DataFrame:
     """Append to ``<out_dir>/alerts`` one row for each parcel of each sole owner that a notice matches."""
     out_dir = output_folder(spark, out_dir)
@@ -74,8 +75,9 @@ def stream_parcel_alerts(
     return alerts.read()
 
 
+@dated
 def stream_death_summary(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY
 ) -> DataFrame:
     """Keep in ``<out_dir>/summary`` the notices and death dates of each sole owner that a notice matches.
 

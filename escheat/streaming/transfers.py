@@ -10,7 +10,7 @@ from escheat.operators.linkage import match_persons
 from escheat.operators.owners import PERSON, sole_owners
 from escheat.operators.register import death_records, with_death_date
 from escheat.plans import leads
-from escheat.rules import SNAPSHOT, Rules
+from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import TRANSFERS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, scan_owners, scan_premises
@@ -22,8 +22,9 @@ from escheat.streaming.notices import new_notices
 _SALTS = 16
 
 
+@dated
 def stream_close_leads(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = SNAPSHOT
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY
 ) -> DataFrame:
     """Keep the reported dwellings in ``<out_dir>/leads``, and close each once a deed dated after the death arrives.
 

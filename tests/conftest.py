@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from escheat import build_session
+from escheat import SNAPSHOT, build_session, rules
 from tests.tables import awkward_tables, write_tables
 
 
@@ -24,9 +24,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def stopped_clock():
+    """Make it the day for which the tables and the SQL are written."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(rules, "today", lambda: SNAPSHOT.as_of)
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
