@@ -1,4 +1,4 @@
-"""Cutting parcels into a pyramid of vector tiles whose size doesn't grow with the data."""
+"""Cutting parcels into a pyramid of vector tiles, one for each address that has something to show."""
 
 from collections.abc import Sequence
 
@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from escheat.geometry import tiles
 from escheat.geometry.columns import on_outlines, web_mercator_box
-from escheat.operators.joins import skew_join
 from escheat.scratch import materialize
 
-MAX_FEATURES = 20_000
 _TILE = ("zoom", "tile_x", "tile_y")
 # An overview tile has 2^6 cells along each side.
 _CELL_BITS = 6
@@ -21,12 +19,11 @@ def _encode(features: DataFrame, layer: str, kind: int, properties: Sequence[str
     def encode_tiles(listed: pa.Array) -> pa.Array:
         return tiles.encode_tiles(layer, kind, listed)
 
-    gathered = features.groupBy(*_TILE, "part").agg(
+    gathered = features.groupBy(*_TILE).agg(
         n_parcels.alias("n_parcels"), F.sort_array(F.collect_list(F.struct(*properties, "commands"))).alias("features")
     )
     return gathered.select(
         *_TILE,
-        "part",
         F.lit(layer).alias("layer"),
         F.size("features").alias("n_features"),
         "n_parcels",
@@ -51,13 +48,12 @@ def _overview_tiles(parcels: DataFrame, zooms: range) -> DataFrame:
     features = cells.selectExpr(
         "*",
         *(f"int(shiftright({axis}, {_CELL_BITS})) AS tile_{axis}" for axis in "xy"),
-        "0 AS part",
         f"array({tiles.MOVE_TO_ONCE}, {centre}) AS commands",
     )
     return _encode(features, "overview", tiles.POINT, list(totals), F.sum("n_parcels"))
 
 
-def _detail_tiles(parcels: DataFrame, zooms: range, properties: Sequence[str], max_features: int) -> DataFrame:
+def _detail_tiles(parcels: DataFrame, zooms: range, properties: Sequence[str]) -> DataFrame:
     """Each parcel's outline, clipped to every tile that it reaches."""
     placed = parcels.withColumn("zoom", F.explode(F.lit(list(zooms))))
     margin = tiles.MARGIN / tiles.EXTENT
@@ -65,29 +61,22 @@ def _detail_tiles(parcels: DataFrame, zooms: range, properties: Sequence[str], m
         first = f"int(greatest(box.{axis}_min * pow(2, zoom) - {margin}D, 0))"
         last = f"int(least(box.{axis}_max * pow(2, zoom) + {margin}D, pow(2, zoom) - 1))"
         placed = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
-    crowded = placed.groupBy(*_TILE).agg(F.expr(f"ceil(count(*) / {max_features}) AS n_parts")).where("n_parts > 1")
-    features = skew_join(placed, materialize(crowded), _TILE, "left").select(
-        *_TILE,
-        *properties,
-        F.expr("int(pmod(xxhash64(id_par), coalesce(n_parts, 1))) AS part"),
-        on_outlines(tiles.polygon_commands, "array<int>", "geom", *_TILE).alias("commands"),
-    )
+    commands = on_outlines(tiles.polygon_commands, "array<int>", "geom", *_TILE)
+    features = placed.select(*_TILE, *properties, commands.alias("commands"))
     return _encode(features.where("size(commands) > 0"), "parcels", tiles.POLYGON, properties, F.count("*"))
 
 
-def tile_pyramid(
-    parcels: DataFrame, properties: Sequence[str], detail_zoom: int, max_zoom: int, max_features: int = MAX_FEATURES
-) -> DataFrame:
+def tile_pyramid(parcels: DataFrame, properties: Sequence[str], detail_zoom: int, max_zoom: int) -> DataFrame:
     """The non-empty tiles of zooms 0 to ``max_zoom`` for the parcels that have a usable outline on the map.
 
     Below ``detail_zoom`` a parcel is smaller than a pixel, so tiles hold totals per cell; from there
-    on they hold outlines with ``properties``. A tile with more than ``max_features`` outlines
-    comes as several parts of about that size, each a tile in its own right. The properties must
-    include ``id_par``, ``contenance`` and ``deces_ancien``, which the parts and totals are made from.
+    on they hold outlines with ``properties``. Outlines are clipped and reduced to drawing commands where
+    they lie, so only what a tile shows is brought together. The properties must include ``id_par``,
+    ``contenance`` and ``deces_ancien``, which the totals are made from.
     """
     if not 0 < detail_zoom <= max_zoom <= 24:
         raise ValueError("zooms must satisfy 0 < detail_zoom <= max_zoom <= 24")
     boxed = parcels.select(*properties, "geom", web_mercator_box("geom").alias("box"))
     on_map = materialize(boxed.where("least(box.x_min, box.y_min) >= 0 AND greatest(box.x_max, box.y_max) < 1"))
-    detail = _detail_tiles(on_map, range(detail_zoom, max_zoom + 1), properties, max_features)
+    detail = _detail_tiles(on_map, range(detail_zoom, max_zoom + 1), properties)
     return _overview_tiles(on_map, range(detail_zoom)).union(detail)

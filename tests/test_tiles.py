@@ -81,6 +81,7 @@ def test_every_zoom_shows_every_parcel_where_it_lies(spark, tables):
     parcels = {row["id_par"]: row for row in rows if shapes.points(row["geom"])}
     by_zoom = grouped(parcel_vector_tiles(spark, tables).collect(), lambda row: row.zoom)
     assert sorted(by_zoom) == list(range(17))
+    assert all(len({(row.tile_x, row.tile_y) for row in own}) == len(own) for own in by_zoom.values())
 
     for zoom in range(13):
         counted = Counter()
@@ -117,10 +118,8 @@ def test_pieces_of_a_large_parcel_with_a_hole_add_up(spark):
     assert shown == pytest.approx(whole - cut_out, rel=1e-3)
 
 
-def test_a_crowded_tile_comes_in_parts_that_hold_every_parcel(spark):
-    piled = [(f"P{i}", -i, False, polygon(square(0, 0, 0.2))) for i in range(100)]
+def test_a_crowded_address_has_one_tile_with_every_parcel(spark):
+    piled = [(f"P{i}", -i, False, polygon(square(0, 0, 0.2))) for i in range(25_000)]
     parcels = spark.createDataFrame(piled, "id_par string, contenance long, deces_ancien boolean, geom binary")
-    parts = tile_pyramid(parcels, parcels.columns[:3], 13, 13, max_features=20).where("zoom = 13").collect()
-    assert sorted(row.part for row in parts) == [0, 1, 2, 3, 4]
-    shown = [tuple(properties.values()) for row in parts for properties, _ in features(row)]
-    assert sorted(shown) == sorted(row[:3] for row in piled)
+    [tile] = tile_pyramid(parcels, parcels.columns[:3], 13, 13).where("zoom = 13").collect()
+    assert sorted(tuple(properties.values()) for properties, _ in features(tile)) == sorted(row[:3] for row in piled)
