@@ -1,26 +1,56 @@
-"""Greedy one-to-one assignment: take the pairs in order, and keep each whose two sides are still free."""
+"""Greedy one-to-one assignment: take the pairs in order, and keep each whose two sides are still free.
+
+Most of the walk can be foreseen. Where some left sides and some right sides have exactly each other as their cheapest
+partners, the walk pairs them off by rank, and nothing else can come between. That covers a pair without rivals as well
+as a tied block of any size, and joins settle it. Only what is left is walked, one tangle of rivals at a time.
+"""
 
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from escheat.operators.joins import skew_join, union_all
+from escheat.operators.components import linked_groups, with_group
+from escheat.operators.joins import skew_join
 from escheat.scratch import materialize
 
-MAX_SCAN_PAIRS = 500_000
-_SIDES = ("_left", "_right")
+_SIDES = ("left", "right")
+_OPPOSITE = dict(zip(_SIDES, reversed(_SIDES)))
+# A tied block is named by its first member on each side.
+_BLOCK = ["first_left", "first_right"]
+
+
+def _paired_by_rank(pairs: DataFrame) -> DataFrame:
+    """What the walk accepts in the blocks whose two sides have all of each other, and nobody else, as their cheapest."""
+    mutual = pairs
+    for side, other in _OPPOSITE.items():
+        offers = pairs.groupBy(side, "cost").agg(F.min(other).alias(f"first_{other}"), F.count("*").alias(f"n_{other}"))
+        cheapest = offers.groupBy(side).agg(F.min(F.struct("cost", f"first_{other}", f"n_{other}")).alias("best"))
+        mutual = skew_join(mutual, cheapest.select(side, "best.*"), [side, "cost"])
+    mutual = materialize(mutual)
+
+    complete = "count(*) = max(n_left) * max(n_right)"
+    closed = " AND ".join(f"count(DISTINCT `{side}`) = max(n_{side})" for side in _SIDES)
+    tied = mutual.groupBy(_BLOCK).agg(F.expr(f"{complete} AND {closed} AS is_tied")).where("is_tied")
+
+    def ranked(side: str) -> DataFrame:
+        members = mutual.where(F.col(_OPPOSITE[side]) == F.col(f"first_{_OPPOSITE[side]}"))
+        rank = F.row_number().over(Window.partitionBy(_BLOCK).orderBy(side))
+        return members.select(*_BLOCK, side, "cost", rank.alias("rank"))
+
+    paired = ranked("left").join(ranked("right"), [*_BLOCK, "cost", "rank"])
+    return skew_join(paired, tied, _BLOCK, "semi").select(*_SIDES, "cost")
 
 
 def _keep_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk through pairs that are sorted by block, then by preference."""
+    """Walk through pairs that are sorted by tangle, then by preference, remembering only a tangle's accepted sides."""
     current, taken_left, taken_right = None, set(), set()
     for batch in batches:
         keep = []
-        for block, left, right in zip(*(batch[name].to_pylist() for name in ("_block", *_SIDES))):
-            if block != current:
-                current, taken_left, taken_right = block, set(), set()
+        for tangle, left, right in zip(*(batch[name].to_pylist() for name in ("tangle", "left_key", "right_key"))):
+            if tangle != current:
+                current, taken_left, taken_right = tangle, set(), set()
             keep.append(left not in taken_left and right not in taken_right)
             if keep[-1]:
                 taken_left.add(left)
@@ -28,47 +58,27 @@ def _keep_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch.filter(pa.array(keep, pa.bool_()))
 
 
-def _mutual_favourites(pairs: DataFrame) -> DataFrame:
-    """The pairs that come first for both of their sides, which the greedy order is sure to keep."""
-    firsts = [pairs.groupBy("_block", side).agg(F.min("_order").alias("_order")) for side in _SIDES]
-    for side, first in zip(_SIDES, firsts):
-        pairs = skew_join(pairs, first, ["_block", side, "_order"], "semi")
-    return pairs
+def _walked(pairs: DataFrame) -> DataFrame:
+    keyed = pairs.withColumns({f"{side}_key": F.to_json(side) for side in _SIDES})
+    tangled = with_group(keyed, linked_groups(keyed, "left_key", ["right_key"], "tangle"))
+    ordered = tangled.repartition("tangle").sortWithinPartitions("tangle", "cost", *_SIDES)
+    return ordered.mapInArrow(_keep_free_pairs, ordered.schema).select(*_SIDES, "cost")
 
 
-def greedy_assignment(
-    pairs: DataFrame,
-    block: str,
-    left: Sequence[str],
-    right: Sequence[str],
-    order: Sequence[str],
-    max_scan_pairs: int = MAX_SCAN_PAIRS,
-) -> DataFrame:
-    """The pairs that a walk in ascending ``order``, nulls last, accepts within each ``block``.
+def greedy_assignment(pairs: DataFrame, left: Sequence[str], right: Sequence[str], cost: str) -> DataFrame:
+    """The distinct pairs that a walk accepts in the order of never-null ``cost``, ``left`` and ``right``, nulls last.
 
-    ``left`` and ``right`` identify the two sides within a block, and ``order`` must tell its pairs
-    apart. A block of up to ``max_scan_pairs`` pairs is walked by one task. A larger one is first
-    worn down by joins, which accept the mutual favourites and drop their rivals, to the same result.
+    The columns ``left`` and ``right`` identify the two sides, and may have some in common.
     """
-    columns = pairs.columns
-    identities = {"_block": [block], "_left": left, "_right": right}
-    sort_key = F.struct(*(part for name in order for part in (F.isnull(name).alias(f"no_{name}"), name)))
-    pairs = pairs.withColumns({name: F.to_json(F.struct(*parts)) for name, parts in identities.items()})
-    pairs = pairs.withColumn("_order", sort_key)
-
-    accepted = []
-    while True:
-        pairs = materialize(pairs)
-        oversized = pairs.groupBy("_block").count().where(F.col("count") > max_scan_pairs)
-        finished = oversized.isEmpty()
-        small = pairs if finished else skew_join(pairs, oversized, ["_block"], "anti")
-        ordered = small.repartition("_block").sortWithinPartitions("_block", "_order").drop("_order")
-        accepted.append(ordered.mapInArrow(_keep_free_pairs, ordered.schema).select(*columns))
-        if finished:
-            return union_all(accepted)
-
-        pairs = skew_join(pairs, oversized, ["_block"], "semi")
-        favourites = materialize(_mutual_favourites(pairs))
-        accepted.append(favourites.select(*columns))
-        for side in _SIDES:
-            pairs = skew_join(pairs, favourites.select("_block", side), ["_block", side], "anti")
+    sides = [
+        F.struct(*(part for name in names for part in (F.isnull(name).alias(f"no_{name}"), name))).alias(side)
+        for side, names in zip(_SIDES, (left, right))
+    ]
+    open_pairs = materialize(pairs.select(*sides, F.col(cost).alias("cost")))
+    accepted = materialize(_paired_by_rank(open_pairs))
+    for side in _SIDES:
+        open_pairs = skew_join(open_pairs, accepted.select(side), [side], "anti")
+    if not (contested := materialize(open_pairs)).isEmpty():
+        accepted = accepted.unionByName(_walked(contested))
+    columns = [f"left.{name}" for name in left] + [f"right.{name}" for name in right if name not in left]
+    return accepted.select(*columns, F.col("cost").alias(cost))

@@ -108,7 +108,7 @@ def one_to_one_matches(spark: SparkSession, data: Data) -> DataFrame:
     matches = match_persons(sole_owners(scan_owners(spark, data)), leads.register(spark, data))
     gap = F.expr("abs(length(surname) - length(nom_norm)) + abs(length(given_names) - length(prenom_norm))")
     pairs = matches.select("birth_date", *person, *record).distinct().withColumn("gap", gap)
-    return greedy_assignment(pairs, "birth_date", person, record, order=("gap", *person, *record))
+    return greedy_assignment(pairs, ("birth_date", *person), ("birth_date", *record), "gap")
 
 
 @dated

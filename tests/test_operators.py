@@ -43,16 +43,26 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark, many_tasks):
     assert_same_rows([(row.node, min(group).node) for group in groups for row in group], least.items())
 
 
-@pytest.mark.parametrize("max_scan_pairs", [12, 1000])
-def test_assignment_is_greedy_however_large_the_block(spark, max_scan_pairs):
+def test_assignment_equals_the_sequential_walk(spark):
     rng = random.Random(2)
-    sides = {(rng.choice("aaab"), rng.randrange(8), rng.choice([None, *range(7)])) for _ in range(60)}
-    pairs = [(*pair, rng.randrange(3)) for pair in sorted(sides, key=repr)]
+    blocks = [("large", 8, 60, 3), *((f"small {n}", 3, 7, 1 + n % 2) for n in range(300))]
+    costs = {
+        (block, rng.randrange(size), rng.choice([None, *range(size - 1)])): rng.randrange(n_costs)
+        for block, size, n_pairs, n_costs in blocks
+        for _ in range(n_pairs)
+    }
+    pairs = [(*sides, cost) for sides, cost in costs.items()]
     rows = spark.createDataFrame(pairs, "block string, l int, r int, gap int")
-    found = greedy_assignment(rows, "block", ["l"], ["r"], ["gap", "l", "r"], max_scan_pairs)
+    found = greedy_assignment(rows, ["block", "l"], ["block", "r"], "gap")
     assert_same_rows(found.collect(), greedy(pairs, lambda p: (p[3], p[1], p[2]), lambda p: p[:2], lambda p: p[::2]))
 
 
+def test_a_tied_block_of_a_million_pairs_is_settled_without_a_walk(spark, monkeypatch):
+    monkeypatch.delattr("escheat.operators.assignment._walked")
+    pairs = spark.range(1_000_000).selectExpr("id div 1000 AS l", "id % 1000 AS r", "7 AS gap")
+    assert_same_rows(greedy_assignment(pairs, ["l"], ["r"], "gap").collect(), [(n, n, 7) for n in range(1000)])
+
+
 def test_one_to_one_matches(spark, tables):
     ordered = sql_rows(
         tables,
