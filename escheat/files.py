@@ -1,10 +1,25 @@
 """Small-file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_in_task(uri: str) -> fs.FileSystem:
+    """The folder at a ``Folder.uri()``, for a task that writes or reads a format that Spark doesn't have."""
+    store, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    return fs.SubTreeFileSystem(path, store)
+
+
+def file_version(spark: SparkSession, uri: str) -> str:
+    """A file's address, size and time of last change."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return f"{uri} {status.getLen()} {status.getModificationTime()}"
+
+
 class Folder:
     """A location on the Hadoop file system that its path names."""
 
@@ -51,6 +66,13 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, and fail rather than replace another."""
+        source, target = self._child(name), self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise FileExistsError(f"{source.toString()} can't be moved to {target.toString()}")
+
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder under a new name, to be removed when the application ends."""
         child = self._child(f"{prefix}-{uuid.uuid4().hex}")

@@ -1,5 +1,6 @@
 """Where the source tables are, and reading them under their declared schemas."""
 
+import hashlib
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from os import PathLike
@@ -7,7 +8,8 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from escheat import schemas
-from escheat.files import Folder
+from escheat.files import Folder, file_version
+from escheat.functions.outlines import require_srid
 from escheat.schemas import LAMBERT_93, Table
 from escheat.sources.binding import bind_source
 from escheat.sources.csv_files import csv_reader
@@ -72,6 +74,25 @@ class Sources:
 Data = Sources | str | PathLike
 
 
+def in_lambert_93(data: Data) -> Sources:
+    """The sources of a job that reads coordinates. Fails unless their outlines are declared as Lambert-93."""
+    require_srid(Sources.of(data).srid)
+    return Sources.of(data)
+
+
+def source_versions(spark: SparkSession, sources: Sources, opened: Sources, tables: Iterable[Table]) -> str:
+    """A digest that changes with the place, mapping or files of any of the tables, or with a DataFrame's plan."""
+    parts, files = [sources.mappings], []
+    for table in tables:
+        location = sources.locate(spark, table)
+        parts.append(location.semanticHash() if isinstance(location, DataFrame) else location)
+        files += opened.tables[table.name].inputFiles()
+    if sources.prepared_register:
+        parts.append(StoredTable(spark, sources.prepared_register).manifest().folders)
+    parts += sorted(file_version(spark, uri) for uri in files)
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
+
+
 def _open(spark: SparkSession, location: str | DataFrame) -> DataFrame:
     if isinstance(location, DataFrame):
         return location

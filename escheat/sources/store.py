@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from escheat.files import Folder
 from escheat.operators.joins import absent_from, skew_join, union_all
 
+# The tier of the rows that a table was replaced with. They may be many, so appended batches never merge with them.
+_BASE_TIER = -1
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -33,6 +36,8 @@ class Manifest:
 class VersionedFolder:
     """A folder whose content is whatever its last manifest lists."""
 
+    _BATCH = "batch"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -48,8 +53,9 @@ class VersionedFolder:
 
     def unused_folders(self) -> list[str]:
         """The subfolders that were superseded or never committed, for housekeeping while no job runs."""
-        used = {folder.partition("/")[0] for folder in self.manifest().folders}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names("batch-*") if name not in used]
+        batches = Folder(self.spark, self.path).names(f"{self._BATCH}-*")
+        used = set(self.manifest().folders)
+        return [f"{self.path}/{name}" for name in batches if name not in used]
 
     def _committed(self) -> Manifest:
         manifest = self.manifest()
@@ -60,9 +66,8 @@ class VersionedFolder:
     def _commit(self, manifest: Manifest) -> None:
         self._manifests.create_text(f"{manifest.version:08d}.json", json.dumps(asdict(manifest), indent=1))
 
-    @staticmethod
-    def _new_folder(version: int) -> str:
-        return f"batch-{version:08d}-{uuid.uuid4().hex[:12]}"
+    def _new_folder(self, version: int) -> str:
+        return f"{self._BATCH}-{version:08d}-{uuid.uuid4().hex[:12]}"
 
 
 class StoredFiles(VersionedFolder):
@@ -85,6 +90,7 @@ class StoredTable(VersionedFolder):
 
     Give a never-null ``key`` column to upsert. An upsert writes only the changed rows, and reading
     hides the rows they supersede. Once ``max_folders`` batches have piled up they are folded into one.
+    Appended batches are folded in tiers, so that a row is rewritten only a logarithmic number of times.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str | None = None, max_folders: int = 24):
@@ -115,7 +121,9 @@ class StoredTable(VersionedFolder):
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` to the table, creating it if need be."""
-        self._add(rows, batch, self.manifest(), {})
+        last = self.manifest()
+        self._add(rows, batch, last, {"tiers": [*last.properties.get("tiers", [_BASE_TIER] * len(last.folders)), 0]})
+        self._fold_newest()
 
     def insert_missing(self, rows: DataFrame, identity: list[str]) -> None:
         """Add the rows whose ``identity`` the table doesn't hold yet."""
@@ -142,6 +150,17 @@ class StoredTable(VersionedFolder):
         batches = [*last.batches, batch] if batch else last.batches
         self._commit(Manifest(version, [*last.folders, folder], batches, rows.schema.jsonValue(), properties))
 
+    def _fold_newest(self) -> None:
+        """While the last ``max_folders`` folders are of one tier, merge them into one of the next."""
+        last, n = self.manifest(), self.max_folders
+        tiers = last.properties.get("tiers", [])
+        if len(tiers) >= n > 1 and tiers[-n] == tiers[-1]:
+            merged = self._load(last.folders[-n:], StructType.fromJson(last.schema))
+            folders = [*last.folders[:-n], self._write(merged.hint("rebalance"), last.version + 1)]
+            properties = {"tiers": [*tiers[:-n], tiers[-1] + 1]}
+            self._commit(Manifest(last.version + 1, folders, last.batches, last.schema, properties))
+            self._fold_newest()
+
     def _write(self, rows: DataFrame, version: int) -> str:
         folder = self._new_folder(version)
         rows.write.parquet(f"{self.path}/{folder}")

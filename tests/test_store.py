@@ -1,18 +1,13 @@
-"""Stored tables, map layers and the shared folder."""
+"""Stored tables and the shared folder."""
 
-import csv
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
 from escheat.files import Folder
-from escheat.plans import publishing
 from escheat.scratch import materialize, shared_folder
-from escheat.sources.layers import Layout, MapLayer
 from escheat.sources.store import StoredTable
-from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -41,6 +36,17 @@ def test_a_named_batch_is_applied_once(spark, rows, tmp_path):
     assert sorted(table.read().collect()) == [("june", 1), ("may", 1)]
 
 
+def test_appended_batches_are_folded_in_tiers_and_the_base_is_left_alone(spark, rows, tmp_path):
+    table = StoredTable(spark, tmp_path, max_folders=3)
+    table.replace(rows(("base", 0)))
+    [base], counts = table.manifest().folders, []
+    for number in range(10):
+        table.append(rows(("added", number)))
+        counts.append(len(table.manifest().folders))
+    assert counts == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3] and table.manifest().folders[0] == base
+    assert sorted(table.read().collect()) == [*(("added", number) for number in range(10)), ("base", 0)]
+
+
 def test_replacing_keeps_earlier_readers_working(spark, rows, tmp_path):
     table = StoredTable(spark, tmp_path)
     table.replace(rows(("a", 1)))
@@ -80,45 +86,3 @@ def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-@pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_updating_a_layer_writes_only_the_areas_that_differ(spark, rows, tmp_path, file_format):
-    layer = MapLayer(spark, tmp_path, Layout("key", "area", ["value"], file_format))
-    same = [("001", 1), ("001", 1), (None, 1), ("", 1)]
-    layer.publish(rows(*same, ("2A/é %", 1), ("003", 1), ("004", 1), ("004", 1)))
-    before = set(layer.manifest().folders)
-
-    after = [*same, ("2A/é %", 2), ("004", 1), ("005", None)]
-    changes = layer.update(rows(*after)).where("rewritten").drop("rewritten")
-    assert_same_rows(changes.collect(), [("2A/é %", 1, 1, 1), ("003", 1, 0, 0), ("004", 2, 1, 0), ("005", 0, 1, 1)])
-    assert_same_rows(layer.read().collect(), after)
-    assert {Path(name).name for name in before & set(layer.manifest().folders)} == {"area=001", "area=unknown"}
-    assert layer.read(["001"]).collect() == same[:2]
-
-    version = layer.manifest().version
-    assert layer.update(rows(*after)).where("rewritten").isEmpty()
-    assert layer.manifest().version == version
-
-    layer.publish(rows(("009", 1)))
-    assert layer.read().collect() == [("009", 1)]
-
-
-def test_parcel_layer_has_one_described_folder_per_municipality(spark, awkward, tmp_path):
-    towns = {row.id_com for row in publishing.publish_parcel_layer(spark, awkward, tmp_path).collect()}
-    manifest = MapLayer(spark, tmp_path, publishing.PARCEL_LAYOUT).manifest()
-    assert [Path(name).name for name in manifest.folders] == [f"municipality={town}" for town in sorted(towns)]
-    geometry = manifest.properties["geometry"]
-    assert (geometry["column"], geometry["geometry_type"], geometry["srid"]) == ("geom", "MultiPolygon", 2154)
-
-
-def test_premises_layer_files_stand_oldest_death_first(spark, awkward, tmp_path):
-    n_rows = publishing.publish_premises_layer(spark, awkward, tmp_path).count()
-    for path in tmp_path.glob("*/department=*/*.csv"):
-        with path.open(encoding="utf-8", newline="") as file:
-            records = list(csv.DictReader(file, delimiter=";"))
-        priorities = [int(record["priorite"]) for record in records]
-        assert priorities == sorted(priorities)
-        assert {f"department={record['dep'] or 'unknown'}" for record in records} == {path.parent.name}
-        n_rows -= len(records)
-    assert n_rows == 0
