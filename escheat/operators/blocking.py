@@ -13,6 +13,8 @@ A probe is a distinct pair of names to look for on a date. It sits in exactly on
 at most once in each, so no pair is lost or doubled.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ _WIDTHS = (6, 4, 2, 1)
 _SLOT = "int(xxhash64(_surname_piece) & 63)"
 _GIVEN_WIDTHS = f"if(getbit(_crowded_slots, {_SLOT}) = 1, _given_widths, 0)"
 _BLOCK = "xxhash64(birth_date, _surname_piece, _given_piece)"
+_FILING = ("_surname", "_given", "_probe_block")
 
 
 def _width(needle: str) -> Column:
@@ -77,6 +80,49 @@ def _every_piece(records: DataFrame, text: str, widths: str, piece: str) -> Data
     )
 
 
+class FiledProbes(NamedTuple):
+    """Probes in their blocks, and how the crowded dates are split. Both can be stored and joined many times."""
+
+    rows: DataFrame
+    crowds: DataFrame
+
+    @staticmethod
+    def of(probes: DataFrame, needles: tuple[Column, Column], crowd: int = CROWD) -> "FiledProbes":
+        sought = probes.withColumns({"_surname": needles[0], "_given": needles[1]})
+        sought = sought.select("*", _width("_surname"), _width("_given"))
+        crowds = _crowded_dates(sought, crowd)
+        filed = (
+            _with_splits(sought, crowds)
+            .withColumn("_surname_piece", _last_piece("_surname", "_surname_widths"))
+            .withColumn("_given_piece", _last_piece("_given", _GIVEN_WIDTHS))
+            .selectExpr(*probes.columns, "_surname", "_given", f"{_BLOCK} AS _probe_block")
+        )
+        return FiledProbes(filed, crowds)
+
+    def join(self, records: DataFrame, texts: tuple[str, str], condition: Column | None) -> DataFrame:
+        payload = [name for name in records.columns if name != "birth_date"]
+        dated = _with_splits(records.where("birth_date IS NOT NULL"), self.crowds)
+        by_surname = _every_piece(dated, texts[0], "_surname_widths", "_surname_piece")
+        filed_records = _every_piece(by_surname, texts[1], _GIVEN_WIDTHS, "_given_piece").selectExpr(
+            *payload, "birth_date AS _record_birth", f"{_BLOCK} AS _record_block"
+        )
+
+        # Comparing dates with datediff leaves the block as the only join key, which sorts fastest.
+        # IS TRUE keeps Spark from computing the texts a second time for a null check.
+        found = F.expr(
+            "_probe_block = _record_block"
+            f" AND (contains({texts[0]}, _surname) AND contains({texts[1]}, _given)) IS TRUE"
+            " AND datediff(birth_date, _record_birth) = 0"
+        )
+        pairs = filed_records.join(self.rows, found if condition is None else found & condition)
+        return pairs.selectExpr(*(name for name in self.rows.columns if name not in _FILING), *payload)
+
+
+def _with_splits(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    # Bounded by the calendar: at most one row of four numbers per day, whatever the size of the input.
+    return rows.join(F.broadcast(crowds), "birth_date", "left")
+
+
 def containment_join(
     probes: DataFrame,
     records: DataFrame,
@@ -89,7 +135,7 @@ def containment_join(
 
     Args:
         probes: distinct rows with a ``birth_date`` in the years 1 to 9999.
-        records: rows with a ``birth_date``, and no other column name of ``probes``. May be a stream.
+        records: rows with a ``birth_date``, and no other column name of ``probes``.
         needles: the surname and given names to look for, from the columns of ``probes``.
         texts: the surname and given-names columns of ``records``.
         condition: a further test, made only on the pairs that pass the others.
@@ -98,30 +144,4 @@ def containment_join(
     Returns:
         The columns of both sides, with one ``birth_date``.
     """
-    sought = probes.withColumns({"_surname": needles[0], "_given": needles[1]})
-    sought = sought.select("*", _width("_surname"), _width("_given"))
-    # Bounded by the calendar: at most one row of four numbers per day, whatever the size of the input.
-    crowds = F.broadcast(_crowded_dates(sought, crowd))
-
-    filed_probes = (
-        sought.join(crowds, "birth_date", "left")
-        .withColumn("_surname_piece", _last_piece("_surname", "_surname_widths"))
-        .withColumn("_given_piece", _last_piece("_given", _GIVEN_WIDTHS))
-        .selectExpr(*sought.columns, f"{_BLOCK} AS _probe_block")
-    )
-    payload = [name for name in records.columns if name != "birth_date"]
-    dated = records.where("birth_date IS NOT NULL").join(crowds, "birth_date", "left")
-    by_surname = _every_piece(dated, texts[0], "_surname_widths", "_surname_piece")
-    filed_records = _every_piece(by_surname, texts[1], _GIVEN_WIDTHS, "_given_piece").selectExpr(
-        *payload, "birth_date AS _record_birth", f"{_BLOCK} AS _record_block"
-    )
-
-    # Comparing dates with datediff leaves the block as the only join key, which sorts fastest.
-    # IS TRUE keeps Spark from computing the texts a second time for a null check.
-    found = F.expr(
-        "_probe_block = _record_block"
-        f" AND (contains({texts[0]}, _surname) AND contains({texts[1]}, _given)) IS TRUE"
-        " AND datediff(birth_date, _record_birth) = 0"
-    )
-    pairs = filed_records.join(filed_probes, found if condition is None else found & condition)
-    return pairs.selectExpr(*probes.columns, *payload)
+    return FiledProbes.of(probes, needles, crowd).join(records, texts, condition)

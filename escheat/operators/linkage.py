@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from escheat.functions.dates import death_recency, parse_owner_date, parse_register_date
 from escheat.functions.labels import flag_or_false
 from escheat.functions.names import literal_part, name_contains
-from escheat.operators.blocking import CROWD, containment_join
+from escheat.operators.blocking import CROWD, FiledProbes
 from escheat.operators.joins import skew_join
 from escheat.operators.owners import PERSON
-from escheat.operators.register import with_death_date
+from escheat.operators.register import born_like, cluster_by_birth, with_death_date
 from escheat.rules import Rules
+from escheat.scratch import materialize
 
 # All there is to know about an owner's matched deaths. Unlike the flags, it doesn't depend on the day.
 SPAN = ("date_deces", "first_death", "last_death")
@@ -38,14 +39,33 @@ def matchable_persons(people: DataFrame) -> DataFrame:
     return people.where(known).select(*PERSON).distinct()
 
 
-def match_persons(people: DataFrame, records: DataFrame, crowd: int = CROWD) -> DataFrame:
-    """One row per distinct person in ``people`` and matching record: ``PERSON`` and the record's columns."""
+def _file_persons(people: DataFrame, crowd: int) -> FiledProbes:
     needles = literal_part(F.col("surname")), literal_part(F.col("given_names"))
-    in_full = names_match(F.col("nom_norm"), F.col("prenom_norm"))
-    pairs = containment_join(matchable_persons(people), records, needles, condition=in_full, crowd=crowd)
+    return FiledProbes.of(matchable_persons(people), needles, crowd)
+
+
+def _match_filed(persons: FiledProbes, records: DataFrame) -> DataFrame:
+    pairs = persons.join(records, ("nom_norm", "prenom_norm"), names_match(F.col("nom_norm"), F.col("prenom_norm")))
     return pairs if "death_date" in records.columns else with_death_date(pairs)
 
 
+def match_persons(people: DataFrame, records: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """One row per distinct person in ``people`` and matching record: ``PERSON`` and the record's columns."""
+    return _match_filed(_file_persons(people, crowd), records)
+
+
+class PersonIndex:
+    """People who are deduplicated, filed in their blocks and stored once, to be matched with many small batches."""
+
+    def __init__(self, people: DataFrame):
+        filed = _file_persons(people, CROWD)
+        self._persons, self._crowds = materialize(cluster_by_birth(filed.rows)), materialize(filed.crowds)
+
+    def match(self, records: DataFrame) -> DataFrame:
+        """``match_persons`` for a stored batch, reading only the persons who were born on one of its dates."""
+        return _match_filed(FiledProbes(born_like(self._persons, records), self._crowds), records)
+
+
 def for_each_holder(people: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Join what was found about persons back to the rows that list them."""
     return skew_join(people, findings, PERSON, how)

@@ -1,14 +1,17 @@
 """Getting death records ready for matching."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escheat.functions import evaluated_once
 from escheat.functions.dates import UNKNOWN_BIRTH, parse_register_date
 from escheat.functions.names import normalize_name
+from escheat.scratch import materialize
 
 # The columns of a stored register that can be matched as it is.
 PREPARED_COLUMNS = ("nom_norm", "prenom_norm", "birth_date", "death_date", "date_deces")
+_MAX_RANGES = 32
 
 
 def drop_unknown_births(deaths: DataFrame) -> DataFrame:
@@ -36,12 +39,28 @@ def death_records(deaths: DataFrame) -> DataFrame:
     return with_names(with_birth_date(drop_unknown_births(deaths)))
 
 
-def cluster_by_birth(records: DataFrame) -> DataFrame:
-    """Order records by birth date and name, so that Parquet statistics let a reader skip other dates.
+def cluster_by_birth(rows: DataFrame, *then: str) -> DataFrame:
+    """Gather rows by month of birth and sort them by date, so that Parquet statistics let a reader skip other dates.
 
-    The names and the input partition are part of the ranges, so a placeholder date or a heap of copies
-    spreads over as many files as it needs, which buckets on the date would not allow.
+    Unlike ranges, this needs no sampling pass over the input. Unlike buckets, it lets a placeholder date spread over
+    as many files as it needs.
     """
-    order = ("birth_date", "nom_norm", "prenom_norm")
-    numbered = records.withColumn("_origin", F.spark_partition_id())
-    return numbered.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+    months = rows.withColumn("_month", F.trunc("birth_date", "month")).hint("rebalance", "_month")
+    return months.drop("_month").sortWithinPartitions("birth_date", *then)
+
+
+def born_like(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that have the ``birth_date`` of one of ``others``. There is at most one such date per calendar day.
+
+    The dates are also covered by a few ranges, a filter that reaches the scan of a table clustered by birth.
+    """
+    dates = materialize(others.select("birth_date").dropna().distinct())
+    days = np.sort(dates.select(F.unix_date("birth_date")).toArrow()[0].to_numpy())
+    widest_gaps = np.sort(np.argsort(-np.diff(days))[: _MAX_RANGES - 1])
+    ranges = [
+        f"birth_date BETWEEN date_from_unix_date({run[0]}) AND date_from_unix_date({run[-1]})"
+        for run in np.split(days, widest_gaps + 1)
+        if len(run)
+    ]
+    in_ranges = rows.where(" OR ".join(ranges) or "false")
+    return in_ranges.join(F.broadcast(dates), "birth_date", "semi").select(*rows.columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escheat.functions.dates import age_years
+from escheat.functions.dates import age_years, years_before
 from escheat.functions.outlines import GEOMETRY_METADATA, require_multipolygon
 from escheat.operators.holdings import attach_holding_counts, is_dwelling
 from escheat.operators.joins import skew_join
@@ -96,7 +96,8 @@ def repeated_account_diagnosis(spark: SparkSession, data: Data) -> DataFrame:
 def unmatched_centenarians(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Sole owners of 100 or more who hold property and match no death: they may have died before the register began."""
     aged = eligible_owners(scan_owners(spark, data), rules.as_of).where(F.col("age").between(100, rules.max_age))
-    missing = unmatched(aged, leads.register(spark, data))
+    births = F.col("birth_date").between(years_before(rules.as_of, rules.max_age + 1), years_before(rules.as_of, 100))
+    missing = unmatched(aged, leads.register(spark, data).where(births))
     named = missing.select("id_dnupro", "dnomlp", "dprnlp", "ccodem", "birth_date", "age")
     counted = attach_holding_counts(named, scan_parcel_links(spark, data), scan_premises(spark, data))
     return counted.where("n_parcels + n_premises > 0")

@@ -12,7 +12,7 @@ from escheat.operators import holdings
 from escheat.operators.joins import skew_join
 from escheat.operators.linkage import death_flags, death_summary, merged_death_span
 from escheat.operators.owners import eligible_owners, keep_plausible_ages
-from escheat.operators.register import death_records
+from escheat.operators.register import born_like, death_records
 from escheat.rules import Rules
 from escheat.sources.catalog import (
     Data,
@@ -28,10 +28,15 @@ from escheat.sources.catalog import (
 from escheat.sources.store import StoredTable
 
 
-def register(spark: SparkSession, data: Data) -> DataFrame:
-    """The death records to match: the prepared register if the sources name one, else the raw one."""
-    prepared = Sources.of(data).prepared_register
-    return StoredTable(spark, prepared).read() if prepared else raw_register(spark, data)
+def register(spark: SparkSession, data: Data, people: DataFrame | None = None) -> DataFrame:
+    """The death records to match: the prepared register if the sources name one, else the raw one.
+
+    Given the ``people`` to be matched, only their birth dates are read from a prepared register.
+    """
+    if not (prepared := Sources.of(data).prepared_register):
+        return raw_register(spark, data)
+    records = StoredTable(spark, prepared).read()
+    return records if people is None else born_like(records, people)
 
 
 def raw_register(spark: SparkSession, data: Data) -> DataFrame:
@@ -46,7 +51,8 @@ def reportable_owners(spark: SparkSession, data: Data, rules: Rules) -> DataFram
 
 def deceased_owners(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
     """One row per reportable owner who is in the register, with age, death dates and flags."""
-    return death_summary(reportable_owners(spark, data, rules), register(spark, data), rules)
+    owners = reportable_owners(spark, data, rules)
+    return death_summary(owners, register(spark, data, owners), rules)
 
 
 def parcel_leads(spark: SparkSession, data: Data, owners: DataFrame) -> DataFrame:

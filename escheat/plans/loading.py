@@ -31,7 +31,7 @@ def prepare_death_register(spark: SparkSession, data: Data, out_dir: str | None
     """
     records = with_death_date(death_records(scan_deaths(spark, data))).select(*PREPARED_COLUMNS)
     prepared = StoredTable(spark, output_folder(spark, out_dir))
-    prepared.replace(cluster_by_birth(records))
+    prepared.replace(cluster_by_birth(records, "nom_norm", "prenom_norm"))
     return prepared.read()
 
 

@@ -15,18 +15,23 @@ from escheat.schemas import DWELLING_REPORT, OWNERS, PARCEL_REPORT, PREMISES_REP
 from escheat.sources.catalog import Data, Sources, scan_lots, scan_owners, scan_parcel_links, scan_premises
 
 
-def parcel_report(spark: SparkSession, data: Data, deceased: DataFrame) -> DataFrame:
-    """The parcel report for owners that have already been matched."""
+def describe_parcels(rows: DataFrame, srid: int) -> DataFrame:
+    """Format leads on parcels as the parcel report."""
     computed = {
         "parcelle": labels.strip_leading_zeros("parcelle"),
         "section": labels.strip_leading_zeros("section"),
         "id_sec": labels.section_id("id_com", "pre", "section"),
         "recherche": labels.search_label("section", "parcelle", "commune"),
         "contenance": F.col("dcntpa"),
-        "geom": require_multipolygon("geom", Sources.of(data).srid),
+        "geom": require_multipolygon("geom", srid),
         "gparbat": labels.built_flag("gparbat"),
     }
-    return holdings.project_report(leads.parcel_leads(spark, data, deceased), PARCEL_REPORT, computed)
+    return holdings.project_report(rows, PARCEL_REPORT, computed)
+
+
+def parcel_report(spark: SparkSession, data: Data, deceased: DataFrame) -> DataFrame:
+    """The parcel report for owners that have already been matched."""
+    return describe_parcels(leads.parcel_leads(spark, data, deceased), Sources.of(data).srid)
 
 
 def describe_dwellings(rows: DataFrame, schema: StructType, srid: int) -> DataFrame:
@@ -95,7 +100,8 @@ def owner_death_matches(spark: SparkSession, data: Data) -> DataFrame:
 @dated
 def owner_death_summary(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
     """Which sole owners have died and when, whatever their age, with the three flags."""
-    summary = death_summary(sole_owners(scan_owners(spark, data)), leads.register(spark, data), rules)
+    owners = sole_owners(scan_owners(spark, data))
+    summary = death_summary(owners, leads.register(spark, data, owners), rules)
     return summary.select("id_dnupro", "n_matches", "date_deces", *FLAGS)
 
 
