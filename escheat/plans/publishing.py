@@ -1,19 +1,22 @@
 """Storing the reports and publishing them as map layers."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from escheat.functions.outlines import require_srid
-from escheat.operators.joins import union_all
-from escheat.operators.linkage import FLAGS, death_flags, death_span, for_each_holder, match_persons, merged_death_span
-from escheat.operators.owners import PERSON
+from escheat.functions.dates import age_years
+from escheat.operators.joins import skew_join, union_all
+from escheat.operators.linkage import FLAGS, SPAN, death_flags, matched_deaths, merged_death_span
+from escheat.operators.owners import PERSON, is_plausible_age, sole_owners
 from escheat.operators.ranking import with_rank
 from escheat.operators.register import death_records
 from escheat.plans import leads, reports
 from escheat.rules import TODAY, Rules, dated
-from escheat.schemas import NOTICES, REPORT_SOURCES
+from escheat.schemas import NOTICES, PARCEL_LINKS, PARCELS, REPORT_SOURCES
 from escheat.scratch import materialize, output_folder
-from escheat.sources.catalog import Data, Sources, scan
+from escheat.sources.catalog import Data, in_lambert_93, scan, scan_owners, source_versions
+from escheat.sources.geoparquet import GeoParquetLayer
 from escheat.sources.layers import Layout, MapLayer, publish_map_layer
 from escheat.sources.store import StoredTable
 
@@ -22,19 +25,17 @@ PREMISES_LAYOUT = Layout(by="dep", area="department", order=("priorite", "id_loc
 
 
 @dated
-def run_both_reports(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY, run_name: str = "default"
-) -> DataFrame:
+def run_both_reports(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY) -> DataFrame:
     """Store both reports, as ``<out_dir>/parcels`` and ``<out_dir>/premises``, and count their rows per municipality.
 
     All sources are checked before anything is written, and owners are matched once for both reports.
-    A run with the same arguments as the last one keeps the tables that it finished and makes the
-    others. Give a new ``run_name`` to redo everything after sources have changed in place.
+    Every run makes both reports anew, unless the last one was stopped part of the way: then the tables
+    that it finished are kept, provided that the rules and the sources' files are still the same.
     """
-    sources = Sources.of(data)
-    require_srid(sources.srid)
-    out_dir, run = output_folder(spark, out_dir), f"{run_name}: {rules} on {sources}"
-    sources = sources.opened(spark, REPORT_SOURCES)
+    given, out_dir = in_lambert_93(data), output_folder(spark, out_dir)
+    sources = given.opened(spark, REPORT_SOURCES)
+    finished_runs = StoredTable(spark, f"{out_dir}/premises").manifest().version
+    run = f"run {finished_runs + 1}: {rules} on {source_versions(spark, given, sources, REPORT_SOURCES)}"
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
         table = StoredTable(spark, f"{out_dir}/{name}")
@@ -63,13 +64,44 @@ def run_both_reports(
     )
 
 
+def _death_spans(spark: SparkSession, data: Data, records: DataFrame) -> DataFrame:
+    owners = sole_owners(scan_owners(spark, data)).select("id_dnupro", *PERSON)
+    return matched_deaths(owners, records).select("id_dnupro", "birth_date", *SPAN)
+
+
+def _as_shown(spans: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``shown``, what the parcel report says of each account; null if the owner's age keeps it out."""
+    age, flags = age_years("birth_date", rules.as_of), death_flags(rules)
+    shown = F.struct(age.alias("age"), "date_deces", *(flags[name].alias(name) for name in FLAGS[:2]))
+    return spans.withColumn("shown", F.when(is_plausible_age(age, rules), shown))
+
+
+def _layer_rows(spark: SparkSession, data: Data, deceased: DataFrame) -> DataFrame:
+    return reports.parcel_report(spark, data, deceased.where("shown IS NOT NULL").select("id_dnupro", "shown.*"))
+
+
+def _owners_behind(layer: MapLayer) -> StoredTable:
+    """The matched accounts that a parcel layer was made from. Both hold the name of the publication that they are of."""
+    return StoredTable(layer.spark, f"{layer.path}/_deceased_owners", key="id_dnupro")
+
+
+def _publish_parcels(layer: MapLayer, data: Data, rules: Rules) -> None:
+    spark, deceased, publication = layer.spark, _owners_behind(layer), uuid.uuid4().hex
+    deceased.replace(_as_shown(_death_spans(spark, data, leads.register(spark, data)), rules), publication)
+    layer.publish(_layer_rows(spark, data, deceased.read()), publication)
+
+
 @dated
 def publish_parcel_layer(
     spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY
 ) -> DataFrame:
-    """Publish the parcel report as Parquet with one folder per municipality, in place of any earlier layer."""
-    report = reports.deceased_owner_parcels(spark, data, rules)
-    return publish_map_layer(report, output_folder(spark, out_dir), PARCEL_LAYOUT)
+    """Publish the parcel report as Parquet with one folder per municipality, in place of any earlier layer.
+
+    Any Parquet reader finds exactly the current rows in ``<out_dir>/current``.
+    """
+    layer = MapLayer(spark, output_folder(spark, out_dir), PARCEL_LAYOUT)
+    _publish_parcels(layer, in_lambert_93(data), rules)
+    return layer.read()
 
 
 @dated
@@ -91,20 +123,66 @@ def refresh_parcel_layer(
 ) -> DataFrame:
     """Bring the parcel layer up to date with the death notices, rewriting only the municipalities that change.
 
-    The layer is first published from the register alone if there is none. Returns, for each
-    municipality of the updated layer, its rows before and after and whether it was rewritten.
+    The layer is first published from the register alone if there is none. After that the register is
+    not read: only the notices are matched, and only the municipalities of accounts whose date, flags or
+    age have changed are rebuilt and compared. Publish again when the land records or the register change.
+
+    Returns, for each municipality of the updated layer, its rows before and after and whether it was rewritten.
     """
-    layer = MapLayer(spark, output_folder(spark, out_dir), PARCEL_LAYOUT)
-    notices = death_records(scan(spark, data, NOTICES))
-    owners = leads.reportable_owners(spark, data, rules).select("id_dnupro", "age", *PERSON)
-    matches = match_persons(owners, union_all([leads.raw_register(spark, data), notices]))
-    by_source = matches.groupBy(*PERSON, F.isnull("id_avis").alias("in_register")).agg(*death_span())
-    deceased = materialize(for_each_holder(owners, by_source))
-
-    def report(spans: DataFrame) -> DataFrame:
-        return reports.parcel_report(spark, data, spans.withColumns(death_flags(rules)))
-
-    if not layer.exists():
-        layer.publish(report(deceased.where("in_register")))
-    changes = layer.update(report(deceased.groupBy("id_dnupro", "age").agg(*merged_death_span())))
-    return changes.where("rows_after > 0")
+    sources, layer = in_lambert_93(data), MapLayer(spark, output_folder(spark, out_dir), PARCEL_LAYOUT)
+    stored = _owners_behind(layer)
+    if not layer.exists() or layer.manifest().batches != stored.manifest().batches:
+        _publish_parcels(layer, sources, rules)
+
+    known = stored.read().withColumn("before", F.struct(*SPAN, "shown"))
+    notified = _death_spans(spark, sources, death_records(scan(spark, sources, NOTICES)))
+    merged = union_all([known, notified]).groupBy("id_dnupro")
+    merged = merged.agg(F.max("birth_date").alias("birth_date"), *merged_death_span(), F.max("before").alias("before"))
+    deceased = materialize(_as_shown(merged, rules))
+
+    parcels, links = scan(spark, sources, PARCELS), scan(spark, sources, PARCEL_LINKS)
+    altered = skew_join(links, deceased.where("NOT shown <=> before.shown").select("id_dnupro"), ["id_dnupro"], "semi")
+    towns = materialize(parcels.join(altered.select("id_par").distinct(), "id_par", "semi").select("id_com").distinct())
+    in_towns = sources.with_tables({PARCELS.name: skew_join(parcels, towns, ["id_com"], "semi")})
+    changes = layer.update(_layer_rows(spark, in_towns, deceased), layer.areas_of(towns))
+    # Stored last, so that a run that stops before this looks at the same municipalities again.
+    stored.upsert(deceased.where(~F.col("before").eqNullSafe(F.struct(*SPAN, "shown"))).drop("before"))
+
+    return layer.read().groupBy("id_com").count().join(changes, "id_com", "left").selectExpr(
+        "id_com",
+        "coalesce(rows_before, count) AS rows_before",
+        "count AS rows_after",
+        "coalesce(rows_changed, 0) AS rows_changed",
+        "rewritten IS true AS rewritten",
+    )
+
+
+@dated
+def export_geoparquet_layers(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY
+) -> DataFrame:
+    """Deliver both reports as GeoParquet, which map tools open directly, in place of any earlier export.
+
+    The layers are ``<out_dir>/parcels/current`` and ``<out_dir>/premises/current``. Returns each stored row's
+    property, outline and bounding box, with the geometry type and SRID that the files declare.
+    """
+    sources, out_dir = in_lambert_93(data).opened(spark, REPORT_SOURCES), output_folder(spark, out_dir)
+    deceased = materialize(leads.deceased_owners(spark, sources, rules).select("id_dnupro", "age", "date_deces", *FLAGS))
+
+    def exported(name: str, key: str, report: DataFrame) -> DataFrame:
+        layer = GeoParquetLayer(spark, f"{out_dir}/{name}")
+        layer.publish(report)
+        geometry_type, srid = layer.declared_geometry()
+        return layer.read().select(
+            F.lit(name).alias("layer"),
+            F.col(key).alias("id_bien"),
+            "id_com",
+            "date_deces",
+            "geom",
+            *(F.col(f"bbox.{axis}{end}").alias(f"{axis}_{end}") for end in ("min", "max") for axis in "xy"),
+            F.lit(geometry_type).alias("geometry_type"),
+            F.lit(srid).alias("srid"),
+        )
+
+    parcels = exported("parcels", "id_par", reports.parcel_report(spark, sources, deceased))
+    return parcels.union(exported("premises", "id_local", reports.premises_rows(spark, sources, deceased, rules)))

@@ -1,6 +1,7 @@
 """Reports published for map tools, with one folder per area."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -14,7 +15,10 @@ from escheat.operators.joins import skew_join
 from escheat.scratch import materialize
 from escheat.session import shuffle_partitions, temporary_settings
 from escheat.sources.csv_files import csv_writer, read_csv
-from escheat.sources.store import Manifest, VersionedFolder
+from escheat.sources.published import PublishedFolder
+from escheat.sources.store import Manifest
+
+DESCRIPTION = "_layer.json"
 
 
 @dataclass(frozen=True)
@@ -34,18 +38,18 @@ class Layout:
     format: str = "parquet"
 
 
-class MapLayer(VersionedFolder):
-    """A layer whose manifest lists the current folder of each area, and describes the geometry column."""
+class MapLayer(PublishedFolder):
+    """A layer with one folder per area in ``current``, beside a ``_layer.json`` that describes its geometry column."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         super().__init__(spark, path)
         self.layout = layout
 
-    def read(self, areas: Sequence[str] | None = None) -> DataFrame:
-        """The layer, or only the given areas of it, under the schema that it was published with."""
+    def read(self, areas: Collection[str] | None = None) -> DataFrame:
+        """The layer, or only the given areas of it, under its declared schema. Read it anew after it has changed."""
         manifest = self._committed()
         schema = StructType.fromJson(manifest.schema)
-        paths = [f"{self.path}/{name}" for name in manifest.folders if areas is None or _area_of(name) in areas]
+        paths = [f"{self.current}/{name}" for name in manifest.folders if areas is None or _area_of(name) in areas]
         if not paths:
             return self.spark.createDataFrame([], schema)
         # Spark would otherwise start one task per folder just to list it.
@@ -55,20 +59,29 @@ class MapLayer(VersionedFolder):
                 return read_csv(self.spark, paths, schema)
             return self.spark.read.schema(schema).parquet(*paths)
 
-    def publish(self, report: DataFrame) -> None:
-        """Make ``report`` the whole layer, in place of any earlier one."""
-        self._commit_areas(report, self.manifest(), kept=[])
+    def areas_of(self, rows: DataFrame) -> set[str]:
+        """The areas that rows fall in: at most one name per folder, as many as a manifest holds."""
+        return {row[0] for row in rows.select(self._area()).distinct().collect()}
+
+    def publish(self, report: DataFrame, *names: str) -> None:
+        """Make ``report`` the whole layer, in place of any earlier one. The manifest keeps ``names`` until the next."""
+        self._write_areas(report, [], names)
 
-    def update(self, report: DataFrame) -> DataFrame:
-        """Make ``report`` the whole layer, writing only the areas whose rows differ, in one commit.
+    def update(self, report: DataFrame, areas: Collection[str] | None = None) -> DataFrame:
+        """Make ``report`` the rows of the given areas, or of all. Only those that differ are written, in one commit.
 
         Returns:
-            Per area ``rows_before``, ``rows_after``, ``rows_changed`` (the new rows that no equal old
+            Per compared area ``rows_before``, ``rows_after``, ``rows_changed`` (the new rows that no equal old
             row accounts for) and whether it was ``rewritten``.
         """
-        last, report = self.manifest(), materialize(report)
-        both = self.read().withColumn("is_new", F.lit(False)).unionByName(report.withColumn("is_new", F.lit(True)))
-        copies = both.groupBy(*report.columns).agg(
+        report = materialize(report)
+
+        def digests(rows: DataFrame, is_new: bool) -> DataFrame:
+            digest = F.sha2(F.to_json(F.struct(*report.columns)), 256)
+            return rows.select(self.layout.by, digest.alias("digest"), F.lit(is_new).alias("is_new"))
+
+        both = digests(self.read(areas), False).union(digests(report, True))
+        copies = both.groupBy(self.layout.by, "digest").agg(
             F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new")
         )
         changes = materialize(
@@ -79,30 +92,32 @@ class MapLayer(VersionedFolder):
                 F.expr("bool_or(new != old) AS rewritten"),
             )
         )
-        stale = changes.where("rewritten").select(self._area()).distinct()
-        # One name per folder, as many as the manifest itself holds.
-        if names := {row[0] for row in stale.collect()}:
-            rows = skew_join(report.select("*", self._area()), stale, stale.columns, "semi").select(*report.columns)
-            self._commit_areas(rows, last, kept=[name for name in last.folders if _area_of(name) not in names])
+        if stale := self.areas_of(changes.where("rewritten")):
+            last, wanted = self.manifest(), changes.where("rewritten").select(self._area()).distinct()
+            rows = skew_join(report.select("*", self._area()), wanted, wanted.columns, "semi").select(*report.columns)
+            self._write_areas(rows, [name for name in last.folders if _area_of(name) not in stale], last.batches)
         return changes
 
     def _area(self) -> Column:
         return F.coalesce(F.nullif(self.layout.by, F.lit("")), F.lit("unknown")).alias(self.layout.area)
 
-    def _commit_areas(self, rows: DataFrame, last: Manifest, kept: list[str]) -> None:
-        area, version = self.layout.area, last.version + 1
-        order = (area, *self.layout.order)
-        # Ranges give a small area one file, and share out a large one, or a heap of copies, among tasks.
-        placed = rows.select("*", self._area(), F.spark_partition_id().alias("_origin"))
-        ranges = placed.repartitionByRange(shuffle_partitions(self.spark), *order, "_origin")
-        ordered = ranges.drop("_origin").sortWithinPartitions(*order)
+    def _write_areas(self, rows: DataFrame, kept: Sequence[str], names: Sequence[str]) -> None:
+        area, batch = self.layout.area, self._new_folder(self.manifest().version + 1)
+        # Rebalancing gives a small area one file, and shares out a large one among tasks.
+        ordered = rows.select("*", self._area()).hint("rebalance", area).sortWithinPartitions(area, *self.layout.order)
         writer = csv_writer(ordered) if self.layout.format == "csv" else ordered.write.format("parquet")
-        batch = self._new_folder(version)
-        writer.partitionBy(area).save(f"{self.path}/{batch}")
-
-        written = [f"{batch}/{name}" for name in Folder(self.spark, f"{self.path}/{batch}").names(f"{area}=*")]
-        properties = {"format": self.layout.format, "geometry": {"column": "geom", **GEOMETRY_METADATA}}
-        self._commit(Manifest(version, sorted(kept + written, key=_area_of), [], rows.schema.jsonValue(), properties))
+        # Opening files costs more than filling them, so even little data is worth several tasks.
+        with temporary_settings(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}):
+            writer.partitionBy(area).save(f"{self.path}/{batch}")
+
+        written = Folder(self.spark, f"{self.path}/{batch}").names(f"{area}=*")
+        self._publish(batch, written, kept, rows.schema.jsonValue(), names)
+
+    def _move_into_place(self, manifest: Manifest) -> None:
+        super()._move_into_place(manifest)
+        if not (current := Folder(self.spark, self.current)).holds(DESCRIPTION):
+            description = {"format": self.layout.format, "geometry": {"column": "geom", **GEOMETRY_METADATA}}
+            current.create_text(DESCRIPTION, json.dumps(description, indent=1))
 
 
 def _area_of(folder: str) -> str:
