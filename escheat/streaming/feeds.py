@@ -1,7 +1,9 @@
 """Opening a feed as a stream, and running a stream until it has caught up.
 
 Rows may arrive months late and more than once, and all of them count, so the streams use no
-watermark. What they have seen is kept in RocksDB state, which need not fit in memory.
+watermark. Each micro-batch is handled by batch joins, which Spark can split on hot keys, and is merged
+into stored tables in a way that can be repeated. So the checkpoint only saves work: with a new one,
+the feed is read again and no row is lost or doubled.
 """
 
 import math
@@ -14,7 +16,9 @@ from escheat.files import Folder
 from escheat.schemas import Table
 from escheat.scratch import materialize
 from escheat.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
+from escheat.sources.binding import bind_source
 from escheat.sources.catalog import CATALOG, Data, Sources, scan
+from escheat.sources.store import StoredTable
 
 # A backlog is taken in so many batches, or in more if they would have too many files.
 BATCHES, MAX_FILES_PER_BATCH = 3, 1000
@@ -25,14 +29,12 @@ _STATE_DEFAULTS = {
 }
 
 
-def _watchable_folder(spark: SparkSession, sources: Sources, table: Table) -> str | None:
-    """The feed's location if it is a folder of Parquet files that have the declared schema."""
+def _parquet_folder(spark: SparkSession, sources: Sources, table: Table) -> str | None:
+    """The feed's location if it is a folder of Parquet files, flat or partitioned."""
     location = sources.locate(spark, table)
-    if not isinstance(location, str) or location.startswith(CATALOG) or table.name in sources.mappings:
+    if not isinstance(location, str) or location.startswith(CATALOG) or location.rstrip("/").endswith(".csv"):
         return None
-    if not Folder(spark, location).count("*.parquet"):
-        return None
-    return location if spark.read.parquet(location).schema.simpleString() == table.schema.simpleString() else None
+    return location if Folder(spark, location).exists() and not StoredTable(spark, location).exists() else None
 
 
 def open_feed(spark: SparkSession, data: Data, table: Table, out_dir: str) -> DataFrame:
@@ -41,9 +43,10 @@ def open_feed(spark: SparkSession, data: Data, table: Table, out_dir: str) -> Da
     A folder of Parquet files is watched in place, so a later run reads only the files added since.
     Any other source is copied to files in ``out_dir``, and again whenever its rows have changed.
     """
-    watched = _watchable_folder(spark, Sources.of(data), table)
-    if watched:
-        n_files = Folder(spark, watched).count("*.parquet")
+    sources = Sources.of(data)
+    if watched := _parquet_folder(spark, sources, table):
+        arrived = spark.read.parquet(watched)
+        schema, mapping, n_files = arrived.schema, sources.mappings.get(table.name), len(arrived.inputFiles())
     else:
         rows = scan(spark, data, table)
         n_rows, checksum = rows.agg(F.count("*"), F.sum(F.hash(*rows.columns))).first()
@@ -51,24 +54,22 @@ def open_feed(spark: SparkSession, data: Data, table: Table, out_dir: str) -> Da
         copy, watched = f"{copies}/{n_rows}-rows-{checksum}", f"{copies}/*"
         if not Folder(spark, copy).holds("_SUCCESS"):
             rows.write.mode("append").option("maxRecordsPerFile", math.ceil(n_rows / BATCHES)).parquet(copy)
-        n_files = Folder(spark, copy).count("*.parquet")
+        schema, mapping, n_files = table.schema, None, Folder(spark, copy).count("*.parquet")
     files_per_batch = min(math.ceil(n_files / BATCHES), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(watched)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(watched)
+    return bind_source(stream, table, mapping)
 
 
-def catch_up(
-    stream: DataFrame, out_dir: str, store: Callable[[DataFrame, str], None], output_mode: str = "append"
-) -> None:
+def catch_up(stream: DataFrame, out_dir: str, store: Callable[[DataFrame], None], output_mode: str = "append") -> None:
     """Process all that has arrived since the checkpoint in ``out_dir``, then stop.
 
-    ``store`` gets the rows and the name of each micro-batch. After a stop it gets the last one
-    again under the same name, which stored tables then skip, so every row takes effect once.
+    ``store`` gets the rows of each micro-batch. It may get the same rows again, and must then change nothing.
     """
     spark = stream.sparkSession
 
-    def store_batch(rows: DataFrame, number: int) -> None:
-        # Writing the batch down runs its stateful steps exactly once, however often ``store`` reads it.
-        store(materialize(rows, spark), f"micro-batch {number}")
+    def store_batch(rows: DataFrame, _number: int) -> None:
+        # Writing the batch down computes it once, and tells the planner whether it is small enough to broadcast.
+        store(materialize(rows, spark))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(availableNow=True)
     defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}

@@ -9,14 +9,7 @@ from pyspark.sql import functions as F
 
 from escheat.functions.dates import UNKNOWN_BIRTH, utc_date
 from escheat.operators.joins import skew_join
-from escheat.operators.linkage import (
-    death_flags,
-    death_span,
-    for_each_holder,
-    link_deaths,
-    match_persons,
-    merged_death_span,
-)
+from escheat.operators.linkage import PersonIndex, death_flags, death_span, for_each_holder
 from escheat.operators.owners import PERSON, sole_owners
 from escheat.operators.register import PREPARED_COLUMNS, death_records, with_birth_date, with_death_date, with_names
 from escheat.plans import leads
@@ -28,9 +21,10 @@ from escheat.sources.store import StoredTable
 from escheat.streaming.feeds import catch_up, open_feed
 
 
-def new_notices(spark: SparkSession, data: Data, out_dir: str) -> DataFrame:
-    """The stream of notices, each on its first arrival only."""
-    return open_feed(spark, data, NOTICES, out_dir).dropDuplicates(["id_avis"])
+def matched_notices(index: PersonIndex, notices: DataFrame) -> DataFrame:
+    """Each distinct notice of a batch with each person that it matches, as a stored table."""
+    matches = index.match(death_records(notices)).select("id_avis", "emis_le", *PERSON, "date_deces", "death_date")
+    return materialize(matches.distinct())
 
 
 def stream_register_ingest(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
@@ -43,11 +37,12 @@ def stream_register_ingest(spark: SparkSession, data: Data, out_dir: str | None
         .when(F.isnull("nom") | F.isnull("prenom"), "no_name")
         .otherwise("stored")
     )
-    cleaned = with_death_date(with_birth_date(with_names(new_notices(spark, data, out_dir))))
+    cleaned = with_death_date(with_birth_date(with_names(open_feed(spark, data, NOTICES, out_dir))))
 
-    def store(notices: DataFrame, batch: str) -> None:
-        register.append(notices.where("status = 'stored'").select("id_avis", "status", *PREPARED_COLUMNS), batch)
-        quarantine.append(notices.where("status != 'stored'"), batch)
+    def store(notices: DataFrame) -> None:
+        usable = notices.where("status = 'stored'").select("id_avis", "status", *PREPARED_COLUMNS)
+        register.insert_missing(usable.distinct(), ["id_avis"])
+        quarantine.insert_missing(notices.where("status != 'stored'").distinct(), ["id_avis"])
 
     catch_up(cleaned.withColumn("status", status), out_dir, store)
     shown = ("id_avis", "status", "nom_norm", "prenom_norm", "birth_date", "death_date")
@@ -62,16 +57,15 @@ def stream_parcel_alerts(
     out_dir = output_folder(spark, out_dir)
     alerts = StoredTable(spark, f"{out_dir}/alerts")
     owners = materialize(leads.reportable_owners(spark, data, rules).select("id_dnupro", *PERSON))
-    land = Sources.of(data).opened(spark, (PARCEL_LINKS, PARCELS, COMMUNES))
+    index, land = PersonIndex(owners), Sources.of(data).opened(spark, (PARCEL_LINKS, PARCELS, COMMUNES))
 
-    def store(notices: DataFrame, batch: str) -> None:
-        matches = link_deaths(owners, notices).select("id_avis", "id_dnupro", "date_deces")
+    def store(notices: DataFrame) -> None:
+        matches = for_each_holder(owners, matched_notices(index, notices)).select("id_avis", "id_dnupro", "date_deces")
         parcels = leads.held_parcels(spark, land, materialize(matches))
-        alerts.append(
-            parcels.select("id_avis", "id_dnupro", "id_par", "id_com", "commune", "contenance", "date_deces"), batch
-        )
+        raised = parcels.select("id_avis", "id_dnupro", "id_par", "id_com", "commune", "contenance", "date_deces")
+        alerts.insert_missing(materialize(raised), ["id_avis"])
 
-    catch_up(death_records(new_notices(spark, data, out_dir)), out_dir, store)
+    catch_up(open_feed(spark, data, NOTICES, out_dir), out_dir, store)
     return alerts.read()
 
 
@@ -82,38 +76,36 @@ def stream_death_summary(
     """Keep in ``<out_dir>/summary`` the notices and death dates of each sole owner that a notice matches.
 
     The flags are derived from those dates on reading, so they are current on whichever day the job runs.
+    The notices behind the summary are kept in ``<out_dir>/matches``.
     """
     out_dir = output_folder(spark, out_dir)
     summary = StoredTable(spark, f"{out_dir}/summary", key="id_dnupro")
     owners = materialize(sole_owners(scan_owners(spark, data)).select("id_dnupro", *PERSON))
+    index, ledger = PersonIndex(owners), StoredTable(spark, f"{out_dir}/matches")
 
-    def store(notices: DataFrame, batch: str) -> None:
+    def store(notices: DataFrame) -> None:
+        matches = matched_notices(index, notices)
+        ledger.insert_missing(matches, ["id_avis", *PERSON])
+        concerned = skew_join(ledger.read(), matches.select(*PERSON).distinct(), PERSON, "semi").groupBy(*PERSON)
         first_notified = utc_date(F.min("emis_le")).alias("first_notified")
-        by_person = match_persons(owners, notices).groupBy(*PERSON)
-        found = by_person.agg(F.count("*").alias("n_notices"), first_notified, *death_span())
-        accounts = for_each_holder(owners, found).drop(*PERSON)
-        if summary.exists():
-            accounts = materialize(accounts)
-            both = accounts.unionByName(skew_join(summary.read(), accounts, ["id_dnupro"], "semi"))
-            accounts = both.groupBy("id_dnupro").agg(
-                F.sum("n_notices").alias("n_notices"),
-                F.min("first_notified").alias("first_notified"),
-                *merged_death_span(),
-            )
-        summary.upsert(accounts, batch)
-
-    catch_up(death_records(new_notices(spark, data, out_dir)), out_dir, store)
+        found = concerned.agg(F.count("*").alias("n_notices"), first_notified, *death_span())
+        summary.upsert(for_each_holder(owners, materialize(found)).drop(*PERSON))
+
+    catch_up(open_feed(spark, data, NOTICES, out_dir), out_dir, store)
     return summary.read().withColumns(death_flags(rules)).drop("first_death", "last_death")
 
 
 def stream_notice_delays(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Keep in ``<out_dir>/weeks``, for each UTC week of issue, how many days deaths took to be notified."""
+    """Keep in ``<out_dir>/weeks``, for each UTC week of issue, how many days deaths took to be notified.
+
+    The notices seen and the weekly totals are RocksDB state, so a new checkpoint counts the weeks again from the feed.
+    """
     out_dir = output_folder(spark, out_dir)
     weeks = StoredTable(spark, f"{out_dir}/weeks", key="week_start")
     issued = utc_date("emis_le")
     days = F.datediff(issued, "death_date")
     weekly = (
-        with_death_date(new_notices(spark, data, out_dir))
+        with_death_date(open_feed(spark, data, NOTICES, out_dir).dropDuplicates(["id_avis"]))
         .withColumn("delay", F.when(days >= 0, days))
         .groupBy(F.trunc(issued, "week").alias("week_start"))
         .agg(

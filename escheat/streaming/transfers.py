@@ -5,21 +5,18 @@ from pyspark.sql import functions as F
 
 from escheat.operators.deeds import with_deed_date
 from escheat.operators.holdings import premises_with_owner
-from escheat.operators.joins import skew_join
-from escheat.operators.linkage import match_persons
+from escheat.operators.joins import skew_join, union_all
+from escheat.operators.linkage import PersonIndex
 from escheat.operators.owners import PERSON, sole_owners
-from escheat.operators.register import death_records, with_death_date
+from escheat.operators.register import with_death_date
 from escheat.plans import leads
 from escheat.rules import TODAY, Rules, dated
-from escheat.schemas import TRANSFERS
+from escheat.schemas import NOTICES, TRANSFERS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import Data, scan_owners, scan_premises
 from escheat.sources.store import StoredTable
 from escheat.streaming.feeds import catch_up, open_feed
-from escheat.streaming.notices import new_notices
-
-# Spark can't split the state of a join between streams, so one person's transfers are salted over so many keys.
-_SALTS = 16
+from escheat.streaming.notices import matched_notices
 
 
 @dated
@@ -37,7 +34,7 @@ def stream_close_leads(
         no_deed = ("bigint(NULL) AS id_mutation", "string(NULL) AS nature", "date(NULL) AS date_acte")
         stored.replace(leads.reported_premises(spark, data, rules).selectExpr(*lead, "'open' AS status", *no_deed))
 
-    def close(deeds: DataFrame, batch: str) -> None:
+    def close(deeds: DataFrame) -> None:
         deed = F.struct("date_acte", "id_mutation", "nature")
         current = with_death_date(stored.read()).select(*lead, "death_date", "status", deed.alias("shown"))
         closing = (
@@ -47,36 +44,44 @@ def stream_close_leads(
             .agg(F.min(deed).alias("deed"))
         )
         closed = closing.selectExpr(*lead, "'closed' AS status", "deed.id_mutation", "deed.nature", "deed.date_acte")
-        stored.upsert(closed, batch)
+        stored.upsert(closed)
 
     catch_up(with_deed_date(open_feed(spark, data, TRANSFERS, out_dir)), out_dir, close)
     return stored.read()
 
 
+def transfers_after(notices: DataFrame, transfers: DataFrame, within_days: int) -> DataFrame:
+    """Each matched notice with the transfers from the same person that are issued up to so many days after it."""
+    notified = notices.selectExpr(*PERSON, "id_avis", "unix_micros(emis_le) AS notified")
+    soon_after = (F.unix_micros("emis_le") - F.col("notified")).between(0, within_days * 86_400_000_000)
+    paired = skew_join(transfers, notified, PERSON).where(soon_after)
+    return paired.select("id_avis", "id_mutation", "id_dnupro", "id_local", "nature", "new_account")
+
+
 def stream_transfers_after_notice(
     spark: SparkSession, data: Data, out_dir: str | None = None, within_days: int = 180
 ) -> DataFrame:
     """Append to ``<out_dir>/pairs`` each notice with the transfers of its owner's premises that are issued soon after.
 
-    These are the estates that are already being settled. Either side may arrive first.
+    These are the estates that are already being settled. Either side may arrive first and however
+    late, so what concerns a sole owner is kept in ``<out_dir>/notices`` and ``<out_dir>/transfers``,
+    and the new rows of each side are joined with all of the other.
     """
     out_dir = output_folder(spark, out_dir)
     owned = premises_with_owner(scan_premises(spark, data), sole_owners(scan_owners(spark, data)))
     owned = materialize(owned.select("id_local", "id_dnupro", *PERSON).dropna())
+    index = PersonIndex(owned)
+    notices, transfers, pairs = (StoredTable(spark, f"{out_dir}/{name}") for name in ("notices", "transfers", "pairs"))
 
-    notices = match_persons(owned, death_records(new_notices(spark, data, out_dir))).selectExpr(
-        *PERSON, f"explode(sequence(0, {_SALTS - 1})) AS salt", "id_avis", "unix_micros(emis_le) AS notified"
-    )
-    transfers = (
-        open_feed(spark, data, TRANSFERS, out_dir)
-        .dropDuplicates(["id_mutation"])
-        .withColumnRenamed("id_dnupro", "new_account")
-        .join(owned, "id_local")
-        .withColumn("salt", F.pmod(F.hash("id_mutation"), F.lit(_SALTS)))
-    )
-    soon_after = (F.unix_micros("emis_le") - F.col("notified")).between(0, within_days * 86_400_000_000)
-    paired = notices.join(transfers, [*PERSON, "salt"]).where(soon_after)
-    pairs = StoredTable(spark, f"{out_dir}/pairs")
-    shown = ("id_avis", "id_mutation", "id_dnupro", "id_local", "nature", "new_account")
-    catch_up(paired.select(*shown), out_dir, pairs.append)
+    def store(arrived: DataFrame) -> None:
+        new_notices = matched_notices(index, arrived.where("id_avis IS NOT NULL").select(*NOTICES.schema.names))
+        deeds = arrived.selectExpr("id_mutation", "emis_le", "id_local", "nature", "id_dnupro AS new_account")
+        new_transfers = materialize(skew_join(deeds, owned, ["id_local"]).distinct())
+        notices.insert_missing(new_notices, ["id_avis", *PERSON])
+        transfers.insert_missing(new_transfers, ["id_mutation"])
+        found = transfers_after(new_notices, transfers.read(), within_days)
+        found = found.union(transfers_after(notices.read(), new_transfers, within_days))
+        pairs.insert_missing(materialize(found.distinct()), ["id_avis", "id_mutation"])
+
+    catch_up(union_all(open_feed(spark, data, feed, out_dir) for feed in (NOTICES, TRANSFERS)), out_dir, store)
     return pairs.read()

@@ -4,11 +4,22 @@ import re
 
 import pytest
 
+from escheat import Sources
 from escheat.jobs import JOBS
 from escheat.operators.joins import skew_join
+from escheat.operators.linkage import PersonIndex
+from escheat.scratch import materialize
 from escheat.session import temporary_settings
+from escheat.streaming.transfers import transfers_after
+from tests.compare import assert_same_rows
+from tests.tables import one_estate
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
+SMALL_TASKS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
 
 
 @pytest.fixture
@@ -44,17 +55,36 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward, plan_of, name):
 
 
 def test_a_hot_key_is_split_even_beside_an_aggregation_on_it(spark, plan_of):
-    small_tasks = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) AS key", "sha1(string(id)) AS value"
     )
-    with temporary_settings(spark, small_tasks):
+    with temporary_settings(spark, SMALL_TASKS):
         joined = skew_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(
             {"value": "max", "count": "sum"}
         )
         assert len(joined.collect()) == 40_001
         assert "skew=true" in plan_of(joined)
+
+
+def test_both_joins_of_a_batch_of_notices_split_a_third_born_on_one_date(spark, plan_of):
+    born = "date_add(DATE '1900-01-01', int(if(id % 3 = 0, 0, id))) AS birth_date"
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", born, "timestamp_seconds(id) AS emis_le")
+    people = rows.selectExpr("*", "'GALL' AS surname", "'ANNE' AS given_names")
+    records = rows.selectExpr("birth_date", "'GALL' || sha1(string(id)) AS nom_norm", "'ANNE' prenom_norm", "'' date_deces")
+    deed = ("id AS id_mutation", "'A' AS id_dnupro", "'L' AS id_local", "'V' AS nature", "'B' AS new_account")
+    with temporary_settings(spark, SMALL_TASKS):
+        matches = PersonIndex(people).match(materialize(records))
+        pairs = transfers_after(people.selectExpr("*", "id AS id_avis"), people.where("id = 29997").selectExpr("*", *deed), 1)
+        assert (len(matches.collect()), len(pairs.collect())) == (30_000, 10_000)
+        assert "skew=true" in plan_of(matches) and "skew=true" in plan_of(pairs)
+
+
+def test_birth_dates_reach_the_scan_of_the_prepared_register(spark, awkward, tmp_path, plan_of):
+    JOBS["prepare_death_register"](spark, awkward, tmp_path)
+    centenarians = JOBS["unmatched_centenarians"](spark, Sources(awkward, prepared_register=tmp_path))
+    assert "GreaterThanOrEqual(birth_date,1825-06-15), LessThanOrEqual(birth_date,1925-06-15)" in plan_of(centenarians)
+
+    few = {"proprietaire": spark.createDataFrame([one_estate()["proprietaire"][0] | {"dnomlp": "", "dprnlp": ""}])}
+    summary = JOBS["owner_death_summary"](spark, Sources(awkward, few, prepared_register=tmp_path))
+    assert "GreaterThanOrEqual(birth_date,1930-03-04), LessThanOrEqual(birth_date,1930-03-04)" in plan_of(summary)
+    assert_same_rows(summary.collect(), [JOBS["owner_death_summary"](spark, Sources(awkward, few)).first()])
