@@ -6,7 +6,11 @@ from collections.abc import Sequence
 from datetime import date
 from inspect import signature
 from itertools import groupby
+from urllib.parse import urlsplit
 
+from pyspark.sql import DataFrame
+
+from escheat.files import Folder
 from escheat.jobs import JOBS
 from escheat.plans.loading import load_extracts
 from escheat.rules import Rules
@@ -32,7 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list, such as run_both_reports")
     run.add_argument("--sources", help="folder of the source tables, or catalog:DATABASE")
     run.add_argument("--out", required=True, help="output folder")
-    run.add_argument("--result", help="where to store the returned rows of a job that has outputs of its own")
+    run.add_argument("--result", help="where to store the returned rows (default: in the output folder)")
     run.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD (default: today)")
     run.add_argument("--srid", type=int, default=LAMBERT_93, help="coordinate system of the outlines")
     run.add_argument("--prepared-register", help="output folder of prepare_death_register")
@@ -77,8 +81,17 @@ def _job_arguments(options: argparse.Namespace) -> dict:
     return arguments
 
 
+def _result_folder(result: DataFrame, options: argparse.Namespace, has_outputs: bool) -> str | None:
+    """Where the returned rows go; nowhere if they are only read from what the job has stored."""
+    if options.result or not has_outputs:
+        return options.result or options.out
+    outputs = urlsplit(Folder(result.sparkSession, options.out).uri()).path.rstrip("/") + "/"
+    files = result.inputFiles()
+    return None if files and all(urlsplit(uri).path.startswith(outputs) for uri in files) else f"{options.out}/_result"
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command. A job without outputs of its own has its result stored in the output folder."""
+    """Run a command. A job's result is stored in the output folder, under ``_result`` if it has other outputs there."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":
@@ -92,8 +105,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
         spark = build_session()
         result = JOBS[options.job](spark, sources, **arguments)
-        if options.result or "out_dir" not in arguments:
-            stored = StoredTable(spark, options.result or options.out)
+        if folder := _result_folder(result, options, has_outputs="out_dir" in arguments):
+            stored = StoredTable(spark, folder)
             stored.replace(result)
             result = stored.read()
         result.show()

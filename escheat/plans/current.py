@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from escheat.operators import deeds
 from escheat.operators.holdings import keep_deceased
+from escheat.operators.register import with_death_date
 from escheat.plans import leads
-from escheat.plans.reports import deceased_owner_premises
+from escheat.plans.reports import premises_report
 from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import DEATHS, NOTICES, PREMISES, TRANSFERS
+from escheat.scratch import materialize
 from escheat.sources.catalog import Data, Sources, scan, scan_deaths, scan_premises
 
 
@@ -22,11 +24,18 @@ def _with_notices(spark: SparkSession, data: Data) -> Sources:
 
 @dated
 def current_deceased_owner_premises(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
-    """The premises report with newly notified deaths in it, and without what has since changed hands or been razed."""
+    """The premises report with newly notified deaths in it, and without what has since changed hands or been razed.
+
+    Each dwelling goes with the account of its latest deed. If a transfer brought it there after the death
+    that the row would show, it is not part of an estate, and is left out.
+    """
     premises = scan_premises(spark, data)
     holders = deeds.winning_entries(deeds.all_entries(premises, scan(spark, data, TRANSFERS)), "id_local")
-    standing = premises.drop("id_dnupro").join(holders.where("NOT demolished"), "id_local")
-    return deceased_owner_premises(spark, _with_notices(spark, data).with_tables({PREMISES.name: standing}), rules)
+    deceased = materialize(with_death_date(leads.deceased_owners(spark, _with_notices(spark, data), rules)))
+    acquired_later = F.expr("(id_mutation IS NOT NULL AND date_acte > coalesce(death_date, last_death)) IS TRUE")
+    in_estates = keep_deceased(holders.where("NOT demolished"), deceased).where(~acquired_later)
+    standing = premises.drop("id_dnupro").join(in_estates.select("id_local", "id_dnupro"), "id_local")
+    return premises_report(spark, Sources.of(data).with_tables({PREMISES.name: standing}), deceased, rules)
 
 
 @dated

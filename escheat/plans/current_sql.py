@@ -1,6 +1,6 @@
 """The picture with the feeds added, restated in DuckDB SQL."""
 
-from escheat.plans.leads_sql import AS_OF, PLAUSIBLE, TYPE_LABEL, query
+from escheat.plans.leads_sql import AS_OF, PLAUSIBLE, TYPE_LABEL, query, register_date
 from escheat.plans.reports_sql import dwelling_rows
 from escheat.plans.updates_sql import MERGE_PREMISES_TRANSFERS, PREMISES_OWNERSHIP_HISTORY, SUMMARY_WITH_NOTICES
 
@@ -8,7 +8,8 @@ _CURRENT_LEADS = f"""
     lot_local JOIN (SELECT * EXCLUDE (id_dnupro) FROM bati_0010_local) USING (id_local)
     JOIN ({MERGE_PREMISES_TRANSFERS}) USING (id_local) JOIN {SUMMARY_WITH_NOTICES} USING (id_dnupro)
     JOIN town USING (id_com) JOIN (SELECT id_par, geom FROM parcelle) USING (id_par)
-    WHERE age {PLAUSIBLE} AND {TYPE_LABEL} IS NOT NULL"""
+    WHERE age {PLAUSIBLE} AND {TYPE_LABEL} IS NOT NULL
+      AND (id_mutation IS NULL OR date_acte <= coalesce({register_date("date_deces")}, last_death, 'infinity'))"""
 
 CURRENT_DECEASED_OWNER_PREMISES = query(dwelling_rows("id_local, klot, dnulot AS num_lot", _CURRENT_LEADS))
 

@@ -121,8 +121,11 @@ def premises_ownership_history(spark: SparkSession, data: Data, out_dir: str | N
     return history.read()
 
 
-def apply_release(stored: StoredTable, owners: DataFrame) -> DataFrame:
-    """Make the stored holders those of a new release, touching and returning only the accounts that differ."""
+def apply_release(stored: StoredTable, owners: DataFrame, listed: StoredTable) -> None:
+    """Make the stored holders those of a new release, touching only the accounts that differ.
+
+    Those are ``listed`` first, because once the holders are changed the differences can't be found again.
+    """
     released = materialize(distinct_holders(owners))
     both = union_all([stored.read().withColumnRenamed("n_rows", "old"), released.withColumnRenamed("n_rows", "new")])
     holders = both.fillna(0).groupBy("id_dnupro", *PERSON).agg(F.expr("sum(old) AS old"), F.expr("sum(new) AS new"))
@@ -134,13 +137,20 @@ def apply_release(stored: StoredTable, owners: DataFrame) -> DataFrame:
         F.expr("sum(greatest(old - new, 0)) AS n_removed"),
     )
     changes = materialize(accounts.where("n_added + n_removed > 0"))
-    stored.upsert(skew_join(released, changes, ["id_dnupro"], "semi"), delete=changes.where("change = 'closed'"))
-    return changes
+    if not listed.exists() or not changes.isEmpty():
+        listed.replace(changes)
+        stored.upsert(skew_join(released, changes, ["id_dnupro"], "semi"), delete=changes.where("change = 'closed'"))
 
 
 def owner_release_changes(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Apply the current release of owners to the stored earlier one, and list the accounts to match again."""
-    stored = StoredTable(spark, output_folder(spark, out_dir), key="id_dnupro")
+    """Apply the current release of owners to the stored earlier one, and list the accounts to match again.
+
+    The holders are kept in ``<out_dir>/holders``. The list stays in ``<out_dir>/changes`` until a release
+    differs again, so applying the same one twice changes nothing and returns the same list.
+    """
+    out_dir = output_folder(spark, out_dir)
+    stored, listed = StoredTable(spark, f"{out_dir}/holders", key="id_dnupro"), StoredTable(spark, f"{out_dir}/changes")
     if not stored.exists():
         stored.replace(distinct_holders(bind_owner_model(spark, data)))
-    return apply_release(stored, scan_owners(spark, data))
+    apply_release(stored, scan_owners(spark, data), listed)
+    return listed.read()

@@ -45,6 +45,12 @@ def test_loaded_extracts_serve_as_sources_and_a_result_can_be_kept(spark, tmp_pa
     assert StoredTable(spark, tmp_path / "all").read().collect() == [("P1", "missing", None)]
 
 
+@pytest.mark.parametrize(("job", "is_kept"), [("validate_parcel_outlines", True), ("prepare_death_register", False)])
+def test_returned_rows_are_kept_unless_the_job_has_stored_them_itself(spark, awkward, tmp_path, job, is_kept):
+    cli.main(f"run {job} --sources {awkward} --out {tmp_path}".split())
+    assert StoredTable(spark, tmp_path / "_result").exists() == is_kept
+
+
 def test_an_unknown_parameter_is_a_usage_error(awkward, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(f"run dwelling_lots --sources {awkward} --out {tmp_path} --set length=3".split())

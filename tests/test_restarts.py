@@ -42,13 +42,13 @@ def manifests(folder):
 @pytest.mark.parametrize(
     ("name", "commit"),
     [
-        ("run_both_reports", 3),
         ("load_death_files", 2),
         ("merge_death_notices", 3),
         ("merge_premises_transfers", 4),
         ("refresh_death_summary", 2),
         ("refresh_parcel_layer", 2),
-        ("owner_release_changes", 2),
+        ("refresh_parcel_layer", 3),
+        ("owner_release_changes", 3),
     ],
 )
 def test_batch_job_resumes_and_then_has_nothing_left_to_do(spark, awkward, tmp_path, monkeypatch, name, commit):
@@ -88,11 +88,23 @@ def test_stream_resumes_and_takes_in_files_that_came_meanwhile(
     assert_matches_sql(job(spark, sources, tmp_path / "out"), awkward, sql_of(job))
 
 
+@pytest.mark.parametrize("name", ["stream_register_ingest", "stream_death_summary", "stream_notice_delays"])
+def test_a_partitioned_feed_is_read_in_place_and_a_new_checkpoint_loses_nothing(spark, awkward, tmp_path, name):
+    job, notices, out = JOBS[name], awkward_tables()["deces_avis"], tmp_path / "out"
+    sources = Sources(awkward, {"deces_avis": tmp_path / "feed"})
+    write_table(tmp_path / "feed/month=1/0.parquet", schemas.NOTICES, notices[::2])
+    job(spark, sources, out)
+    (out / "checkpoint").rename(out / "lost")
+    write_table(tmp_path / "feed/month=2/0.parquet", schemas.NOTICES, notices[1::2])
+    assert_matches_sql(job(spark, sources, out), awkward, sql_of(job))
+    assert not (out / "feeds").exists()
+
+
 def test_a_feed_in_one_file_is_streamed_in_batches_and_may_be_replaced(spark, awkward, tmp_path):
     job, notices = JOBS["stream_notice_delays"], awkward_tables()["deces_avis"]
     half = len(notices) // 2 + 1
     job(spark, write_tables(tmp_path / "in", deces_avis=notices[:half]), tmp_path / "out")
-    assert len(StoredTable(spark, tmp_path / "out/weeks").manifest().batches) == 3
+    assert StoredTable(spark, tmp_path / "out/weeks").manifest().version == 3
     result = job(spark, write_tables(tmp_path / "in", deces_avis=notices[-half:]), tmp_path / "out")
     assert_matches_sql(result, awkward, sql_of(job))
 
@@ -118,6 +130,30 @@ def test_reports_from_other_sources_are_not_taken_for_finished(spark, empty, tmp
     assert publishing.run_both_reports(spark, filled, tmp_path / "out").count() == 2
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+@pytest.mark.parametrize("change", ["file", "frame"])
+def test_reports_follow_sources_that_change_under_the_same_name(spark, tmp_path, monkeypatch, change, stopped):
+    folder, out = write_tables(tmp_path / "in", **one_estate()), tmp_path / "out"
+
+    def run(date_deces):
+        if change == "file":
+            write_table(tmp_path / "in/personnes_deces.parquet", schemas.DEATHS, [death(date_deces)])
+        frames = {"personnes_deces": spark.createDataFrame([death(date_deces)])} if change == "frame" else {}
+        publishing.run_both_reports(spark, Sources(folder, frames), out)
+
+    if stopped:
+        stop_at_commit(monkeypatch, lambda: run("1990-01-01"), 3, after=False)
+    else:
+        run("1990-01-01")
+    run("2001-01-01")
+    assert {StoredTable(spark, out / name).read().first().date_deces for name in ("parcels", "premises")} == {"2001-01-01"}
+
+
+def test_the_accounts_to_match_again_outlive_a_stop_after_the_last_commit(spark, awkward, tmp_path, monkeypatch):
+    stop_at_commit(monkeypatch, lambda: updates.owner_release_changes(spark, awkward, tmp_path), 3, after=True)
+    assert_matches_sql(updates.owner_release_changes(spark, awkward, tmp_path), awkward, updates_sql.OWNER_RELEASE_CHANGES)
+
+
 def test_all_sources_are_checked_before_any_report_is_written(spark, awkward, tmp_path):
     sources = Sources(awkward, {"lot_local": scan(spark, awkward, schemas.LOTS).drop("dnulot")})
     with pytest.raises(MissingColumnError, match="dnulot"):
@@ -137,7 +173,8 @@ def test_stored_holders_become_those_of_the_new_release(spark, awkward, tmp_path
     updates.owner_release_changes(spark, awkward, tmp_path)
     select = """SELECT id_dnupro, surname, given_names, birth_date, count(*)
                 FROM holder WHERE id_dnupro IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(StoredTable(spark, tmp_path).read().collect(), [row.values() for row in sql_rows(awkward, select)])
+    stored = StoredTable(spark, tmp_path / "holders").read()
+    assert_same_rows(stored.collect(), [row.values() for row in sql_rows(awkward, select)])
 
 
 def test_a_stored_summary_gives_the_flags_of_a_later_day(spark, tmp_path):
