@@ -4,10 +4,12 @@ import math
 import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+
+import numpy as np
 
 Point = tuple[float, float]
-Ring = list[Point]
+# Points in order, one to a row. A ring is a path that ends where it starts.
+Path = np.ndarray
 
 
 def _left_turn(before: Point, here: Point, after: Point) -> float:
@@ -17,47 +19,64 @@ def _left_turn(before: Point, here: Point, after: Point) -> float:
     return -math.pi if angle > math.pi - 1e-6 else angle
 
 
-def _trace(edges: Iterable[tuple[Point, Point]]) -> Iterator[Ring]:
-    """Follow the edges into rings that don't touch themselves, keeping to the land on the left at a fork."""
-    exits = defaultdict(list)
+def chain_edges(edges: Iterable[tuple[Point, Point]]) -> Iterator[Path]:
+    """Join the edges that start in one cell into paths, which end at a fork, outside the cell or where they began."""
+    exits, entered = defaultdict(list), set()
     for start, end in edges:
         exits[start].append(end)
+        entered.add(end)
+    onward = {point: ends[0] for point, ends in exits.items() if len(ends) == 1 and point in entered}
+    openings = [(start, end) for start, ends in exits.items() if start not in onward for end in ends]
+    while openings or onward:
+        path = list(openings.pop() if openings else onward.popitem())
+        while path[-1] in onward:
+            path.append(onward.pop(path[-1]))
+        yield np.array(path)
+
+
+def _stitch(paths: Iterable[Path]) -> Iterator[Path]:
+    """Follow paths into rings that don't touch themselves, keeping to the land on the left at a fork."""
+    exits = defaultdict(list)
+    for path in paths:
+        exits[tuple(path[0])].append(path)
+
+    def closed(pieces: list[Path]) -> Path:
+        return np.concatenate([*(piece[:-1] for piece in pieces), pieces[0][:1]])
+
     for origin in list(exits):
-        path, places, before = [origin], {origin: 0}, origin
-        while choices := exits[path[-1]]:
-            here = path[-1]
-            after = choices[0] if len(choices) == 1 else max(choices, key=lambda end: _left_turn(before, here, end))
-            choices.remove(after)
-            before = here
-            if after in places:
-                yield [*path[places[after] :], after]
-                while path[-1] != after:
-                    del places[path.pop()]
+        walked, places, before, here = [], {origin: 0}, origin, origin
+        while choices := exits[here]:
+            path = choices.pop(max(range(len(choices)), key=lambda n: _left_turn(before, here, choices[n][1])))
+            walked.append(path)
+            before, here = path[-2], tuple(path[-1])
+            if here in places:
+                walked, loop = walked[: places[here]], walked[places[here] :]
+                yield closed(loop)
+                for piece in loop[1:]:
+                    del places[tuple(piece[0])]
             else:
-                places[after] = len(path)
-                path.append(after)
+                places[here] = len(walked)
         # Only a ring that was left open in the source ends away from its start.
-        if len(path) > 2:
-            yield [*path, origin]
+        if sum(len(piece) - 1 for piece in walked) > 1:
+            yield closed([*walked, np.array([here, origin])])
 
 
-def _signed_area(ring: Ring) -> float:
-    x0, y0 = ring[0]
-    return sum((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0) for (x1, y1), (x2, y2) in pairwise(ring)) / 2
+def _signed_area(ring: Path) -> float:
+    x, y = (ring - ring[0]).T
+    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
 
 
-def _encloses(shell: Ring, hole: Ring) -> bool:
+def _encloses(shell: Path, hole: Path) -> bool:
     """Tested in the middle of an edge, because a hole may touch its shell at a corner."""
-    x, y = (hole[0][0] + hole[1][0]) / 2, (hole[0][1] + hole[1][1]) / 2
-    crossings = sum(
-        (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1) for (x1, y1), (x2, y2) in pairwise(shell)
-    )
-    return crossings % 2 == 1
+    x, y = (hole[0] + hole[1]) / 2
+    crossing = np.flatnonzero((shell[:-1, 1] > y) != (shell[1:, 1] > y))
+    (x1, y1), (x2, y2) = shell[crossing].T, shell[crossing + 1].T
+    return np.count_nonzero(x < x1 + (y - y1) * (x2 - x1) / (y2 - y1)) % 2 == 1
 
 
-def polygons_from_edges(edges: Iterable[tuple[Point, Point]]) -> list[list[Ring]]:
-    """The polygons, each a shell and its holes, bounded by directed edges that have the land to their left."""
-    rings = sorted((_signed_area(ring), ring) for ring in _trace(edges))
+def polygons_from_paths(paths: Iterable[Path]) -> list[list[Path]]:
+    """The polygons, each a shell and its holes, bounded by directed paths that have the land to their left."""
+    rings = sorted(((_signed_area(ring), ring) for ring in _stitch(paths)), key=lambda measured: measured[0])
     n_holes = min(sum(area <= 0 for area, _ in rings), len(rings) - 1)
     polygons = [[ring] for _, ring in rings[n_holes:]]
     for _, hole in rings[:n_holes]:
@@ -66,9 +85,7 @@ def polygons_from_edges(edges: Iterable[tuple[Point, Point]]) -> list[list[Ring]
     return polygons
 
 
-def polygon_wkb(rings: list[Ring]) -> bytes:
+def polygon_wkb(rings: list[Path]) -> bytes:
     """One Polygon as big-endian WKB."""
-    packed = (
-        struct.pack(f">I{2 * len(ring)}d", len(ring), *(value for point in ring for value in point)) for ring in rings
-    )
+    packed = (struct.pack(">I", len(ring)) + ring.astype(">f8").tobytes() for ring in rings)
     return struct.pack(">BII", 0, 3, len(rings)) + b"".join(packed)

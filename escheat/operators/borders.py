@@ -1,16 +1,22 @@
 """Parcels that touch. Neighbours have the same points along their border, so finding them is an equi-join."""
 
+from itertools import islice
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escheat.functions.outlines import EMPTY_MULTIPOLYGON, GEOMETRY_METADATA
 from escheat.geometry.columns import SEGMENT, outline_measures, outline_segments
-from escheat.geometry.rings import polygon_wkb, polygons_from_edges
+from escheat.geometry.rings import chain_edges, polygon_wkb, polygons_from_paths
 from escheat.operators.components import linked_groups, with_group
 from escheat.operators.joins import skew_join, union_all
 from escheat.scratch import materialize
 
+CELL_M = 1_000.0
+# The sieve has at most 2^21 rows of 64 bits, whatever the size of the map. A fuller one only lets more through.
+_SIEVE_BITS = 27
 _LENGTH = "hypot(x2 - x1, y2 - y1)"
 
 
@@ -20,40 +26,40 @@ def parcel_segments(parcels: DataFrame, *columns: str) -> DataFrame:
     return listed.select(*columns, F.inline("segments"))
 
 
-def shared_borders(parcels: DataFrame) -> DataFrame:
-    """For each parcel that is ``reported``, its neighbours among ``parcels`` and the length of each border.
+def _possibly_among(segments: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The segments that are ``wanted``, and a few more, found in place by a bit set of hashes."""
+    slot = F.shiftrightunsigned(F.xxhash64(*SEGMENT), 64 - _SIEVE_BITS)
+    word, bit = F.shiftright(slot, 6).alias("_word"), (slot % 64).cast("int")
+    sieve = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    sifted = segments.select("*", word).join(F.broadcast(sieve), "_word").where(F.getbit("_bits", bit) == 1)
+    return sifted.select(*segments.columns)
+
 
-    Nearly every segment lies on one or two parcels, which one aggregation settles. Only the segments
-    of parcels that overlap are looked up again.
+def shared_borders(reported: DataFrame, parcels: DataFrame) -> DataFrame:
+    """For each of the stored ``reported`` parcels, its neighbours among ``parcels`` and the length of each border.
+
+    The whole map is decoded once, and only the segments that reported parcels are likely to have are shuffled.
     """
-    segments = parcel_segments(parcels, "id_par", "reported").withColumn("side", F.struct("id_par", "reported"))
-    sides = segments.groupBy(*SEGMENT).agg(
-        F.expr("count(*) AS n_sides"),
-        F.expr("min(side) AS first"),
-        F.expr("max(side) AS last"),
-        F.expr("bool_or(reported) AS wanted"),
-    )
-    shared = materialize(sides.where("wanted AND n_sides > 1"))
-    contacts = shared.where("n_sides = 2").selectExpr(*SEGMENT, "stack(2, first, last, last, first) AS (side, beyond)")
-    piled = shared.where("n_sides > 2")
-    if not piled.isEmpty():
-        on_piles = materialize(skew_join(segments, piled, SEGMENT, "semi").select(*SEGMENT, "side"))
-        pairs = skew_join(on_piles.where("side.reported"), on_piles.withColumnRenamed("side", "beyond"), SEGMENT)
-        contacts = contacts.unionByName(pairs.where("side != beyond"))
-    return (
-        contacts.where("side.reported")
-        .groupBy("side.id_par", F.expr("beyond.id_par AS id_voisin"), F.expr("beyond.reported AS voisin_reported"))
-        .agg(F.expr(f"sum({_LENGTH}) AS border_m"))
-        .select("id_par", "id_voisin", "border_m", "voisin_reported")
-    )
+    wanted = materialize(parcel_segments(reported, "id_par").select("id_par", *SEGMENT))
+    around = _possibly_among(parcel_segments(parcels, "id_par").selectExpr("id_par AS id_voisin", *SEGMENT), wanted)
+    contacts = skew_join(wanted, around, SEGMENT).where("id_par != id_voisin")
+    borders = contacts.groupBy("id_par", "id_voisin").agg(F.expr(f"sum({_LENGTH}) AS border_m"))
+    marked = skew_join(borders, reported.selectExpr("id_par AS id_voisin", "true AS reported"), ["id_voisin"], "left")
+    return marked.selectExpr("id_par", "id_voisin", "border_m", "reported IS true AS voisin_reported")
 
 
-def _draw_blocks(borders: pa.Array) -> pa.Array:
-    """For each list of directed edges, the WKB of the polygons that they bound."""
+def _chain_cells(borders: pa.Array) -> pa.Array:
+    """For each list of directed edges, the packed paths that they chain into."""
     x1, y1, x2, y2 = (values.to_pylist() for values in borders.flatten().flatten())
     edges = zip(zip(x1, y1), zip(x2, y2))
-    blocks = ([next(edges) for _ in range(size)] for size in borders.value_lengths().to_pylist())
-    return pa.array([[*map(polygon_wkb, polygons_from_edges(block))] for block in blocks], pa.list_(pa.binary()))
+    cells = (islice(edges, size) for size in borders.value_lengths().to_pylist())
+    return pa.array([[path.tobytes() for path in chain_edges(cell)] for cell in cells], pa.list_(pa.binary()))
+
+
+def _draw_blocks(blocks: pa.Array) -> pa.Array:
+    """For each list of packed paths, the WKB of the polygons that they bound."""
+    unpacked = ([np.frombuffer(path).reshape(-1, 2) for path in block.as_py()] for block in blocks)
+    return pa.array([[*map(polygon_wkb, polygons_from_paths(paths))] for paths in unpacked], pa.list_(pa.binary()))
 
 
 def _outer_segments(parcels: DataFrame, owner: str) -> DataFrame:
@@ -78,13 +84,16 @@ def _outer_segments(parcels: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def _multipolygons(outer: DataFrame, owner: str) -> DataFrame:
+def _multipolygons(outer: DataFrame, owner: str, cell_m: float) -> DataFrame:
     """Each owner's ``geom``: the polygons of all their blocks behind one big-endian WKB header."""
     forward = "array_repeat(struct(x1, y1, x2, y2), forward)"
     backward = "array_repeat(struct(x2 AS x1, y2 AS y1, x1 AS x2, y1 AS y2), backward)"
-    edges = F.expr(f"sort_array(flatten(collect_list({forward} || {backward}))) AS edges")
-    blocks = outer.repartition(owner, "block").groupBy(owner, "block").agg(edges)
-    drawn = blocks.withColumn("polygons", F.arrow_udf(_draw_blocks, "array<binary>").asNondeterministic()("edges"))
+    directed = outer.selectExpr(owner, "block", f"inline({forward} || {backward})")
+    cell = owner, "block", F.floor(F.col("x1") / cell_m), F.floor(F.col("y1") / cell_m)
+    cells = directed.groupBy(*cell).agg(F.sort_array(F.collect_list(F.struct(*SEGMENT))).alias("edges"))
+    chained = cells.withColumn("paths", F.arrow_udf(_chain_cells, "array<binary>").asNondeterministic()("edges"))
+    blocks = chained.groupBy(owner, "block").agg(F.expr("sort_array(flatten(collect_list(paths))) AS paths"))
+    drawn = blocks.withColumn("polygons", F.arrow_udf(_draw_blocks, "array<binary>").asNondeterministic()("paths"))
     header = "X'0000000006', unhex(lpad(hex(count(*)), 8, '0'))"
     return (
         drawn.select(owner, F.explode("polygons").alias("polygon"))
@@ -93,11 +102,12 @@ def _multipolygons(outer: DataFrame, owner: str) -> DataFrame:
     )
 
 
-def dissolve(parcels: DataFrame, owner: str) -> DataFrame:
+def dissolve(parcels: DataFrame, owner: str, cell_m: float = CELL_M) -> DataFrame:
     """Merge the usable outlines of each ``owner`` along the segments that they share.
 
-    Inner borders cancel out in an aggregation. What remains is joined into rings one unbroken
-    block at a time, so only the finished shape of an owner is ever held in one place.
+    Inner borders cancel out in an aggregation. What remains is chained into paths in square cells of
+    ``cell_m`` metres, by as many tasks as there are cells. A block's paths are then stitched by their
+    ends alone, so one place never holds more than the points of the finished shape.
 
     Returns:
         ``owner``, ``n_parcels``, ``perimeter_m``, ``area_m2`` and the MultiPolygon ``geom``.
@@ -115,4 +125,4 @@ def dissolve(parcels: DataFrame, owner: str) -> DataFrame:
         )
     )
     geom = F.coalesce("geom", F.expr(EMPTY_MULTIPOLYGON)).alias("geom", metadata=GEOMETRY_METADATA)
-    return totals.join(_multipolygons(outer, owner), owner, "left").select(*totals.columns, geom)
+    return totals.join(_multipolygons(outer, owner, cell_m), owner, "left").select(*totals.columns, geom)

@@ -15,7 +15,7 @@ from escheat.rules import TODAY, Rules, dated
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import (
     Data,
-    Sources,
+    in_lambert_93,
     scan,
     scan_deaths,
     scan_lots,
@@ -165,7 +165,8 @@ def lot_share_balance(spark: SparkSession, data: Data) -> DataFrame:
 def parcel_area_mismatches(spark: SparkSession, data: Data, tolerance: float = 0.1) -> DataFrame:
     """Parcels whose outline's area differs from a taxed area by more than ``tolerance`` times the latter."""
     taxed = scan_parcel_links(spark, data).where("dcntpa > 0").selectExpr("id_par", "dcntpa AS contenance")
-    drawn = scan_parcels(spark, data).select("id_par", outline_measures("geom")["area"].alias("outline_m2"))
+    parcels = scan_parcels(spark, in_lambert_93(data))
+    drawn = parcels.select("id_par", outline_measures("geom")["area"].alias("outline_m2"))
     gap = F.abs(F.col("outline_m2") - F.col("contenance"))
     mismatches = skew_join(taxed, drawn, ["id_par"]).where(gap > tolerance * F.col("contenance")).distinct()
     return mismatches.withColumn("ratio", F.col("outline_m2") / F.col("contenance"))
@@ -176,14 +177,13 @@ def validate_parcel_outlines(spark: SparkSession, data: Data, out_dir: str | Non
 
     A rejected outline would make a report fail. It is returned as null, and its bytes are stored in ``out_dir``.
     """
-    outlines.require_srid(Sources.of(data).srid)
     status = (
         F.when(F.isnull("geom"), "missing")
         .when(~outlines.is_complete_outline("geom"), "rejected")
         .when(outlines.is_polygon("geom"), "wrapped")
         .otherwise("kept")
     )
-    checked = scan_parcels(spark, data).select("id_par", status.alias("status"), "geom")
+    checked = scan_parcels(spark, in_lambert_93(data)).select("id_par", status.alias("status"), "geom")
     StoredTable(spark, output_folder(spark, out_dir)).replace(checked.where("status = 'rejected'").drop("status"))
     valid = F.when(F.col("status") != "rejected", outlines.to_multipolygon("geom"))
     return checked.select("id_par", "status", valid.alias("geom", metadata=outlines.GEOMETRY_METADATA))

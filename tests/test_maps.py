@@ -6,12 +6,18 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
+from escheat import Sources
 from escheat.geometry.projection import to_degrees
+from escheat.jobs import JOBS
+from escheat.operators import borders
 from escheat.operators.borders import dissolve
 from escheat.plans import maps
 from escheat.plans.reports_sql import parcel_rows
+from escheat.session import temporary_settings
 from escheat.sources.store import StoredFiles
 from tests import shapes
 from tests.compare import assert_same_rows, grouped, least_reachable, sql_rows
@@ -66,8 +72,8 @@ def test_grid(spark, tables, reported):
 
 def test_neighbours(spark, tables, reported):
     keys = {parcel["id_par"] for parcel in reported}
-    borders = border_lengths(sql_rows(tables, "FROM parcelle"))
-    expected = [(one, other, metres, other in keys) for (one, other), metres in borders.items() if one in keys]
+    lengths = border_lengths(sql_rows(tables, "FROM parcelle"))
+    expected = [(one, other, metres, other in keys) for (one, other), metres in lengths.items() if one in keys]
     assert_same_rows(maps.deceased_parcel_neighbours(spark, tables).collect(), expected)
 
 
@@ -113,6 +119,38 @@ def test_dissolving_makes_holes_and_leaves_other_contact_alone(spark):
     }
 
 
+def test_a_very_large_block_is_traced_by_several_tasks(spark, tmp_path, monkeypatch):
+    chain_cells = borders._chain_cells
+
+    def watched(cells: pa.Array) -> pa.Array:
+        (tmp_path / str(TaskContext.get().partitionId())).touch()
+        return chain_cells(cells)
+
+    monkeypatch.setattr(borders, "_chain_cells", watched)
+    land = [("A", f"{x} {y}", polygon(square(x, y))) for x in range(61) for y in range(61) if (x % 4, y % 4) != (1, 1)]
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        [estate] = dissolve(spark.createDataFrame(land, "owner string, id_par string, geom binary"), "owner").collect()
+    assert [len(rings) for rings in shapes.parse(estate.geom)] == [1 + 15 * 15]
+    assert shapes.area(estate.geom) == len(land) * 10_000
+    assert len(list(tmp_path.iterdir())) > 1
+
+
+def test_only_wanted_segments_pass_the_sieve_before_the_shuffle(spark):
+    segments = spark.range(200_000).selectExpr("double(id) AS x1", "0d AS y1", "id + 1d AS x2", "0d AS y2")
+    passed = borders._possibly_among(segments, segments.where("x1 % 100 = 0"))
+    assert passed.where("x1 % 100 = 0").count() == 2_000 and passed.count() < 2_020
+
+
+@pytest.mark.parametrize(
+    "name",
+    [name for name, job in JOBS.items() if job.__module__ == maps.__name__ or "layer" in name]
+    + ["parcel_area_mismatches", "validate_parcel_outlines", "apply_clerk_reviews", "run_both_reports"],
+)
+def test_outlines_in_degrees_are_refused(spark, awkward, name):
+    with pytest.raises(ValueError, match="SRID 4326"):
+        JOBS[name](spark, Sources(awkward, srid=4326))
+
+
 def test_geojson(spark, tables, tmp_path):
     report = sql_rows(tables, parcel_rows("parcel_lead"))
     outlines = {row["id_par"]: row.pop("geom") for row in report}

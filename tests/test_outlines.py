@@ -12,12 +12,12 @@ from hypothesis import strategies as st
 from escheat import Sources
 from escheat.functions.outlines import is_complete_outline
 from escheat.geometry.projection import to_degrees
-from escheat.geometry.rings import polygon_wkb, polygons_from_edges
+from escheat.geometry.rings import chain_edges, polygon_wkb, polygons_from_paths
 from escheat.geometry.wkb import decode
 from escheat.plans.quality import parcel_area_mismatches, validate_parcel_outlines
 from escheat.sources.store import StoredTable
 from tests import shapes
-from tests.compare import assert_same_rows, least_reachable, sql_rows
+from tests.compare import assert_same_rows, grouped, least_reachable, sql_rows
 from tests.shapes import multipolygon, polygon, square
 
 
@@ -68,8 +68,9 @@ def test_border_edges_join_into_one_simple_polygon_per_unbroken_piece(filled):
     border = sorted(edge for edge in sides if edge[::-1] not in sides)
     pieces = least_reachable(cells, [(cell, sides[edge[::-1]]) for edge, cell in sides.items() if edge[::-1] in sides])
 
-    polygons = polygons_from_edges(border)
-    rings = [ring for piece in polygons for ring in piece]
+    in_cells = grouped(border, lambda edge: (edge[0][0] // 250, edge[0][1] // 250)).values()
+    polygons = polygons_from_paths(path for edges in in_cells for path in chain_edges(edges))
+    rings = [[*map(tuple, ring.tolist())] for piece in polygons for ring in piece]
     assert sorted(edge for ring in rings for edge in zip(ring, ring[1:])) == border
     assert all(len(set(ring)) == len(ring) - 1 for ring in rings)
     sizes = [list(pieces.values()).count(piece) * 10_000 for piece in set(pieces.values())]
