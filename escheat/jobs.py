@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from escheat.plans import (
     coverage,
     current,
+    decisions,
     estates,
     learning,
     loading,
@@ -39,6 +40,7 @@ _MODULES = (
     coverage,
     match_review,
     missed_matches,
+    decisions,
     surnames,
     learning,
     estates,

@@ -1,6 +1,7 @@
 """Deaths that the standard rule misses. These looser searches are separate jobs and never change the reports."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +27,17 @@ def _missed_by_standard_rule() -> Column:
     return ~names_match(normalize_name("nom"), normalize_name("prenom"))
 
 
-def _for_each_account(owners: DataFrame, pairs: DataFrame, *details: str) -> DataFrame:
-    """The distinct pairs of person and record, for each account of the person."""
+def _for_each_account(
+    spark: SparkSession, data: Data, search: Callable[[DataFrame, DataFrame], DataFrame], *details: str
+) -> DataFrame:
+    """The distinct pairs of person and record that a search of sole owners finds, for each account of the person."""
+    owners = sole_owners(scan_owners(spark, data))
+    pairs = search(owners, leads.raw_register(spark, data))
     return for_each_holder(owners, pairs.select(*PERSON, *_RECORD, *details).distinct())
 
 
-def accent_folded_matches(spark: SparkSession, data: Data) -> DataFrame:
-    """Deaths missed only because of accents, hyphens, punctuation or odd spacing."""
-    owners = sole_owners(scan_owners(spark, data))
+def accent_folded_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
+    """The pairs of person and record whose names match once they are folded, and only then."""
     persons = (
         matchable_persons(owners)
         .withColumn("plain_surname", evaluated_once(fold_name("surname")))
@@ -41,19 +45,21 @@ def accent_folded_matches(spark: SparkSession, data: Data) -> DataFrame:
         .where("plain_surname != '' AND plain_given != ''")
     )
     texts = {"plain_nom": fold_name("nom"), "plain_prenom": fold_name("prenom")}
-    records = leads.raw_register(spark, data).withColumns(texts)
     needles = F.col("plain_surname"), F.col("plain_given")
-    pairs = containment_join(persons, records, needles, tuple(texts), _missed_by_standard_rule())
-    return _for_each_account(owners, pairs).select("id_dnupro", *_RECORD, "dnomlp", "dprnlp")
+    return containment_join(persons, records.withColumns(texts), needles, tuple(texts), _missed_by_standard_rule())
 
 
-def particle_and_initial_matches(spark: SparkSession, data: Data) -> DataFrame:
-    """Deaths missed because a particle was dropped or moved, or because given names were shortened.
+def accent_folded_matches(spark: SparkSession, data: Data) -> DataFrame:
+    """Deaths missed only because of accents, hyphens, punctuation or odd spacing."""
+    return _for_each_account(spark, data, accent_folded_pairs).select("id_dnupro", *_RECORD, "dnomlp", "dprnlp")
+
+
+def particle_and_initial_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
+    """The pairs of person and record that differ in particles or shortened given names, and that the rule misses.
 
     The folded surnames must be equal without their particles, and each of the owner's given names
     must begin the record's given name in the same position.
     """
-    owners = sole_owners(scan_owners(spark, data))
     persons = (
         matchable_persons(owners)
         .withColumn("core", evaluated_once(surname_core(fold_name("surname"))))
@@ -61,31 +67,33 @@ def particle_and_initial_matches(spark: SparkSession, data: Data) -> DataFrame:
         .where("core != '' AND shortened != ''")
     )
     records = (
-        leads.raw_register(spark, data)
-        .withColumn("record_core", evaluated_once(surname_core(fold_name("nom"))))
+        records.withColumn("record_core", evaluated_once(surname_core(fold_name("nom"))))
         .withColumn("in_full", fold_name("prenom"))
         .withColumn("first_in_full", first_given_name("in_full"))
     )
     each_word_begins = "rlike(in_full, '^' || replace(shortened, ' ', '[A-Z]* '))"
-    pairs = containment_join(
+    return containment_join(
         persons,
         records,
         needles=(F.col("core"), first_given_name("shortened")),
         texts=("record_core", "first_in_full"),
         condition=F.expr(f"(core = record_core AND {each_word_begins}) IS TRUE") & _missed_by_standard_rule(),
     )
-    return _for_each_account(owners, pairs).select("id_dnupro", *_RECORD)
 
 
-def misspelt_surname_matches(
-    spark: SparkSession, data: Data, max_edits: int = 2, min_length: int = 5, heap_size: int = 4096
+def particle_and_initial_matches(spark: SparkSession, data: Data) -> DataFrame:
+    """Deaths missed because a particle was dropped or moved, or because given names were shortened."""
+    return _for_each_account(spark, data, particle_and_initial_pairs).select("id_dnupro", *_RECORD)
+
+
+def misspelt_surname_pairs(
+    owners: DataFrame, records: DataFrame, max_edits: int = 2, min_length: int = 5, heap_size: int = 4096
 ) -> DataFrame:
-    """Deaths missed because the surnames, of at least ``min_length`` characters, are up to ``max_edits`` edits apart.
+    """The pairs of person and record that the rule misses for a few edits in the surname, with their ``distance``.
 
     The birth date and given names usually leave few surnames to measure. On a date with more than
     ``heap_size`` persons, a pair must also share a deletion key, which no close pair fails to do.
     """
-    owners = sole_owners(scan_owners(spark, data))
     persons = matchable_persons(owners).where((F.length("surname") >= min_length) & (F.col("given_names") != ""))
     persons = materialize(persons)
     # Bounded by the calendar: at most one row per day.
@@ -98,29 +106,31 @@ def misspelt_surname_matches(
     distance = F.levenshtein("surname", "nom_norm", max_edits)
     pairs = containment_join(
         keyed(persons, "surname", "owner_key"),
-        keyed(leads.raw_register(spark, data), "nom_norm", "record_key"),
+        keyed(records, "nom_norm", "record_key"),
         needles=(F.col("owner_key"), F.col("given_names")),
         texts=("record_key", "prenom_norm"),
         condition=(F.when(F.length("nom_norm") >= min_length, distance) > 0) & _missed_by_standard_rule(),
     )
-    missed = _for_each_account(owners, pairs.withColumn("distance", distance), "distance")
-    return missed.select("id_dnupro", *_RECORD, "dnomlp", "distance")
+    return pairs.withColumn("distance", distance)
+
+
+def misspelt_surname_matches(
+    spark: SparkSession, data: Data, max_edits: int = 2, min_length: int = 5, heap_size: int = 4096
+) -> DataFrame:
+    """Deaths missed because surnames of at least ``min_length`` characters are up to ``max_edits`` edits apart."""
+    search = partial(misspelt_surname_pairs, max_edits=max_edits, min_length=min_length, heap_size=heap_size)
+    return _for_each_account(spark, data, search, "distance").select("id_dnupro", *_RECORD, "dnomlp", "distance")
 
 
-def _namesakes_born_nearby(spark: SparkSession, data: Data, years: int, finding: Column, name: str) -> DataFrame:
-    """Unmatched owners with each distinct record of their surname and first given name that gives a ``finding``.
+def namesakes_born_nearby(owners: DataFrame, records: DataFrame, years: int, finding: Column, name: str) -> DataFrame:
+    """Stored owners with each distinct record of their surname and first given name that gives a ``finding``.
 
     The finding, returned as ``name``, compares two birth dates at most so many calendar ``years`` apart.
     Owners are reduced to those two names and their date first, so a record meets a bounded number of them.
     """
-    records = leads.raw_register(spark, data)
-    owners = (
-        unmatched(sole_owners(scan_owners(spark, data)).dropna(subset=PERSON), records)
-        .withColumn("first_name", first_given_name("given_names"))
-        .where("surname != '' AND first_name != ''")
-    )
+    owners = owners.withColumns({"first_name": first_given_name("given_names"), "known_parts": known_parts("jdatnss")})
+    owners = owners.where("surname != '' AND first_name != ''")
     probe = ("surname", "first_name", "birth_date", "known_parts")
-    owners = materialize(owners.withColumn("known_parts", known_parts("jdatnss")).select("id_dnupro", *probe))
     birth_years = F.explode(F.sequence(F.year("birth_date") - years, F.year("birth_date") + years))
     namesakes = records.select(
         *DEATHS.schema.names,
@@ -132,12 +142,36 @@ def _namesakes_born_nearby(spark: SparkSession, data: Data, years: int, finding:
     probes = owners.select(*probe).distinct().withColumn("birth_year", birth_years)
     pairs = skew_join(probes, namesakes, ["surname", "first_name", "birth_year"])
     found = pairs.select(*probe, *DEATHS.schema.names, finding.alias(name)).where(F.isnotnull(name)).distinct()
-    return skew_join(owners, found, probe).select("id_dnupro", *DEATHS.schema.names, name)
+    return skew_join(owners, found, probe)
+
+
+def birth_slip() -> Column:
+    """A finding: the typing slip between the two birth dates."""
+    return date_slip("birth_date", "recorded_birth")
+
+
+def agreeing_parts() -> Column:
+    """A finding: the parts that both sources know of two different birth dates, if they agree on all of them."""
+
+    def compare(part: str, number: Callable[[str], Column]) -> tuple[Column, Column]:
+        both_know = F.col("known_parts")[part] & known_parts("date_naissance")[part]
+        return F.when(both_know, part), both_know & (number("birth_date") != number("recorded_birth"))
+
+    (month, months_differ), (day, days_differ) = compare("month", F.month), compare("day", F.day)
+    same_year = F.expr("birth_date != recorded_birth AND year(birth_date) = year(recorded_birth)")
+    return F.when(same_year & ~months_differ & ~days_differ, F.concat_ws(" ", F.lit("year"), month, day))
+
+
+def _for_unmatched_owners(spark: SparkSession, data: Data, years: int, finding: Column, name: str) -> DataFrame:
+    records = leads.raw_register(spark, data)
+    owners = unmatched(sole_owners(scan_owners(spark, data)).dropna(subset=PERSON), records)
+    owners = materialize(owners.select("id_dnupro", "jdatnss", *PERSON))
+    return namesakes_born_nearby(owners, records, years, finding, name).select("id_dnupro", *DEATHS.schema.names, name)
 
 
 def near_birth_date_matches(spark: SparkSession, data: Data) -> DataFrame:
     """Deaths of unmatched owners with the same surname and first given name, and a birth date one slip away."""
-    return _namesakes_born_nearby(spark, data, 1, date_slip("birth_date", "recorded_birth"), "slip")
+    return _for_unmatched_owners(spark, data, 1, birth_slip(), "slip")
 
 
 def partial_birth_date_matches(spark: SparkSession, data: Data) -> DataFrame:
@@ -146,14 +180,7 @@ def partial_birth_date_matches(spark: SparkSession, data: Data) -> DataFrame:
     An unknown day or month reads as 1, so the standard rule misses the record that has the full
     date. ``agree_on`` lists the parts that both sources know.
     """
-
-    def compare(part: str, number: Callable[[str], Column]) -> tuple[Column, Column]:
-        both_know = F.col("known_parts")[part] & known_parts("date_naissance")[part]
-        return F.when(both_know, part), both_know & (number("birth_date") != number("recorded_birth"))
-
-    (month, months_differ), (day, days_differ) = compare("month", F.month), compare("day", F.day)
-    agreement = F.when(~months_differ & ~days_differ, F.concat_ws(" ", F.lit("year"), month, day))
-    return _namesakes_born_nearby(spark, data, 0, F.when(F.expr("birth_date != recorded_birth"), agreement), "agree_on")
+    return _for_unmatched_owners(spark, data, 0, agreeing_parts(), "agree_on")
 
 
 def unknown_birth_candidates(spark: SparkSession, data: Data) -> DataFrame:

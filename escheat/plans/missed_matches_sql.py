@@ -14,32 +14,37 @@ def _surname_words(column: str) -> str:
         IF word NOT IN ('DE', 'DU', 'DES', 'D', 'LA', 'LE', 'LES', 'L')]"""
 
 
-ACCENT_FOLDED_MATCHES = query(f"""
-    SELECT DISTINCT id_dnupro, nom, prenom, date_deces, dnomlp, dprnlp
+_FOUND = "SELECT DISTINCT id_dnupro, nom, prenom, date_deces"
+
+ACCENT_FOLDED_PAIRS = f"""
     FROM (SELECT *, {_folded("surname")} AS family, {_folded("given_names")} AS given FROM sole) o
     JOIN (SELECT *, {_folded("nom_norm")} AS family, {_folded("prenom_norm")} AS given FROM death) d USING (birth_date)
     WHERE o.family != '' AND o.given != '' AND contains(d.family, o.family) AND contains(d.given, o.given)
-      AND NOT {NAMES_MATCH}""")
+      AND NOT {NAMES_MATCH}"""
+
+ACCENT_FOLDED_MATCHES = query(f"{_FOUND}, dnomlp, dprnlp FROM ({ACCENT_FOLDED_PAIRS})")
 
-PARTICLE_AND_INITIAL_MATCHES = query(f"""
-    SELECT DISTINCT id_dnupro, nom, prenom, date_deces
+PARTICLE_AND_INITIAL_PAIRS = f"""
     FROM (SELECT *, {_surname_words("surname")} AS words,
                  regexp_extract_all({_folded("given_names")}, '[A-Z]+') AS shortened FROM sole)
     JOIN (SELECT *, {_surname_words("nom_norm")} AS words,
                  regexp_extract_all({_folded("prenom_norm")}, '[A-Z]+') AS in_full FROM death) USING (birth_date, words)
     WHERE len(words) > 0 AND NOT {NAMES_MATCH}
-      AND list_bool_and([starts_with(in_full[i], word) IS TRUE FOR word, i IN shortened])""")
+      AND list_bool_and([starts_with(in_full[i], word) IS TRUE FOR word, i IN shortened])"""
+
+PARTICLE_AND_INITIAL_MATCHES = query(f"{_FOUND} FROM ({PARTICLE_AND_INITIAL_PAIRS})")
 
 # DuckDB counts edits in bytes, so each character is first replaced by one ASCII byte.
-MISSPELT_SURNAME_MATCHES = query(f"""
-    SELECT DISTINCT id_dnupro, nom, prenom, date_deces, dnomlp,
-           levenshtein(translate(surname, letters, bytes), translate(nom_norm, letters, bytes))::INT AS distance
+MISSPELT_SURNAME_PAIRS = f"""
+    SELECT *, levenshtein(translate(surname, letters, bytes), translate(nom_norm, letters, bytes))::INT AS distance
     FROM (SELECT *, array_to_string(list_distinct(string_split(surname || nom_norm, '')), '') AS letters,
                  array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS bytes
           FROM same_day
           WHERE given_names != '' AND contains(prenom_norm, given_names) AND NOT {NAMES_MATCH}
             AND length(surname) >= 5 AND length(nom_norm) >= 5)
-    WHERE distance IN (1, 2)""")
+    WHERE distance IN (1, 2)"""
+
+MISSPELT_SURNAME_MATCHES = query(f"{_FOUND}, dnomlp, distance FROM ({MISSPELT_SURNAME_PAIRS})")
 
 NEAR_BIRTH_DATE_MATCHES = query("""
     SELECT DISTINCT id_dnupro, nom, prenom, date_naissance, date_deces,
