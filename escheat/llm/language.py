@@ -17,6 +17,8 @@ from escheat.scratch import materialize
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for byte in range(256))
+# A long text would soon be its own best dictionary, so all of it is compressed in pieces that start afresh.
+_PIECE_BYTES = 1_024
 # Zstandard stores a block as it is if little is gained, and a short text would then tie in all languages.
 _PADDING = bytes(64)
 _VERDICT = "struct<best_language: string, margin: double, margin_bytes: long>"
@@ -67,9 +69,14 @@ def _classifier(dictionaries: Mapping[str, bytes], level: int) -> Callable[[str]
     def classify(text: str) -> tuple[str, float, int]:
         if not compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, 0
-        content = _normal_form(text) + _PADDING
-        (best, language), *others = sorted((len(coder.compress(content)), name) for name, coder in compressors.items())
-        runner_up = others[0][0] if others else max(best, len(unaided.compress(content)))
+        content = _normal_form(text)
+        pieces = [content[start : start + _PIECE_BYTES] + _PADDING for start in range(0, len(content), _PIECE_BYTES)]
+
+        def size(coder: zstandard.ZstdCompressor) -> int:
+            return sum(map(len, map(coder.compress, pieces)))
+
+        (best, language), *others = sorted((size(coder), name) for name, coder in compressors.items())
+        runner_up = others[0][0] if others else max(best, size(unaided))
         return language, (runner_up - best) / runner_up, runner_up - best
 
     return classify

@@ -6,8 +6,9 @@ and estimates again. Each step here is one pass over all points of all groups: t
 distance, and the half is put together from the innermost rings, the last one in part. So a group of any size reaches
 a single task only as a few hundred sums.
 
-The identity is added to each covariance (Boudt and others, 2020), so constant coordinates and heaps of equal points
-do no harm. Scale each coordinate so that 1 is a difference too small to matter.
+The identity is added to each covariance (Boudt and others, 2020), so constant coordinates do no harm. Scale each
+coordinate so that 1 is about the spread of ordinary points: a tight heap of outliers then has no smaller determinant
+to offer, as it would without the identity.
 """
 
 import math

@@ -59,8 +59,9 @@ def _evidence(toxic: Column, clean: Column, toxic_texts: Column, share: float) -
 
 def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, int]]:
     """For each fold the lexicon learned without it, and last the one learned from all folds."""
-    lengths = dict(examples.groupBy("label").agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1)).collect())
-    share = lengths[1] / sum(lengths.values())
+    length = F.coalesce(F.length("text"), F.lit(0)) + 1
+    # By chance, a common term follows the toxic share of the texts and a rare one that of their length.
+    share = max(examples.agg(F.avg("label"), F.sum(F.col("label") * length) / F.sum(length)).first())
 
     def total(column: str, label: int, without: int) -> Column:
         return F.sum(F.when((F.col("label") == label) & (F.col("fold") != without), F.col(column)).otherwise(0))

@@ -6,7 +6,6 @@ Spark commits the names from the attempts that succeeded to the table ``_archive
 file left by a lost executor is never read.
 """
 
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from escheat.files import Folder
+from escheat.files import Folder, open_in_task
 from escheat.llm.texts import as_bytes, as_valid_text
 from escheat.llm.warc_records import decode_record, encode_record, gzip_members
 from escheat.operators.joins import skew_join
@@ -44,11 +43,6 @@ _RECORDS = pa.schema(
 _PAYLOADS = pa.schema({"payload_record": pa.string(), "payload": pa.binary()})
 
 
-def _open_folder(uri: str) -> fs.FileSystem:
-    store, path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-    return fs.SubTreeFileSystem(path, store)
-
-
 def _fill_archives(records: Iterator[bytes], folder: fs.FileSystem, archive_bytes: int) -> Iterator[dict]:
     for first in records:
         archive = {"archive": f"{uuid.uuid4().hex}.warc.gz", "n_records": 0, "n_bytes": 0}
@@ -97,7 +91,7 @@ def write_archives(
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (encode_record(**page) for batch in batches for page in batch.to_pylist())
-        for archive in _fill_archives(records, _open_folder(uri), archive_bytes):
+        for archive in _fill_archives(records, open_in_task(uri), archive_bytes):
             yield pa.RecordBatch.from_pylist([archive], _ARCHIVES)
 
     archives = _with_originals(pages, min_revisit_bytes).mapInArrow(write, from_arrow_schema(_ARCHIVES))
@@ -126,7 +120,7 @@ def _read(spark: SparkSession, folder: str, schema: pa.Schema) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch["archive"].to_pylist():
-                yield from read_file(_open_folder(uri), archive)
+                yield from read_file(open_in_task(uri), archive)
 
     archives = list_archives(spark, folder).select("archive")
     return archives.repartitionByRange(max(1, archives.count()), "archive").mapInArrow(read, from_arrow_schema(schema))
