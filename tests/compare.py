@@ -8,7 +8,6 @@ from pathlib import Path
 import duckdb
 
 from escheat.plans.leads_sql import query
-from escheat.schemas import ALL_TABLES
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BLOB": "binary"}
 
@@ -34,10 +33,8 @@ def assert_same_rows(actual, expected):
 
 def run_sql(folder, sql):
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        path = Path(folder, f"{table.name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.execute(sql)
 
 

@@ -14,7 +14,7 @@ WITHOUT_INPUT = """
     broken_references name_rarity_weights one_to_one_matches match_rule_accuracy approx_frequent_surnames
     surname_containment_exposure learned_lead_scores unsupervised_match_model backlog_by_month_end
     deceased_land_rollup approx_deceased_owner_counts approx_days_since_death dissolve_estate_outlines
-    stream_notice_delays
+    stream_notice_delays stream_transfers_after_notice export_geoparquet_layers apply_clerk_reviews run_linkage_cascade
 """.split()
 
 CASES = [
