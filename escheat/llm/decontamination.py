@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escheat.llm.frames import Carried
-from escheat.llm.texts import as_valid_text, map_values, replace_spans
+from escheat.llm.python_columns import map_values, replace_spans
+from escheat.llm.texts import as_valid_text
 from escheat.operators.ranking import running_total
 from escheat.scratch import materialize
 

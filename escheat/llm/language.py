@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from escheat.llm.frames import Carried, stratified_sample, unit_draw
-from escheat.llm.texts import as_valid_text, map_values
+from escheat.llm.python_columns import map_values
+from escheat.llm.texts import as_valid_text
 from escheat.scratch import materialize
 
 UNDETERMINED = "und"

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from escheat.llm.frames import Carried
+from escheat.llm.python_columns import replace_spans
 from escheat.llm.secret_model import TOKEN_CHARACTER, RandomnessModel
-from escheat.llm.texts import as_valid_text, replace_spans
+from escheat.llm.texts import as_valid_text
 
 RANDOM = "random"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "evidence": pa.float64()}))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from escheat.llm.frames import Carried
 from escheat.llm.gray_index import spanning_links
-from escheat.llm.texts import as_bytes, map_values
+from escheat.llm.python_columns import map_values
+from escheat.llm.texts import as_bytes
 from escheat.operators.components import connected_components
 from escheat.operators.joins import skew_join
 from escheat.scratch import materialize

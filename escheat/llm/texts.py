@@ -1,13 +1,7 @@
-"""Column helpers for whole texts."""
+"""Built-in column expressions for whole texts."""
 
-from collections.abc import Callable, Iterator
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,37 +20,3 @@ def as_bytes(text: Column) -> Column:
 def as_valid_text(text: Column) -> Column:
     """A text that Python can decode: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
-def map_values(values: Column, make_function: Callable[[], Callable[[Any], Any]], result_type: str) -> Column:
-    """Apply a function to each value, in Arrow batches. It is made once per task, so it may be costly to set up."""
-    spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
-
-    @F.arrow_udf(spark_type)
-    def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = make_function()
-        for batch in batches:
-            yield pa.array([function(value.as_py()) for value in batch], arrow_type)
-
-    return mapped(values)
-
-
-def replace_spans(text: Column, spans: Column, marker: str) -> Column:
-    """Put ``marker`` in place of each stretch of overlapping spans (``start`` and ``end``, in code points).
-
-    A text without spans is returned as it is, and never leaves the JVM.
-    """
-
-    def replace(row: dict | None) -> str | None:
-        if row is None:
-            return None
-        pieces, position = [], 0
-        for start, end in sorted((span["start"], span["end"]) for span in row["spans"]):
-            if start >= position:
-                pieces.append(row["text"][position:start])
-            position = max(position, end)
-        return marker.join([*pieces, row["text"][position:]])
-
-    marked = F.when(F.size(spans) > 0, F.struct(as_valid_text(text).alias("text"), spans.alias("spans")))
-    return F.coalesce(map_values(marked, lambda: replace, "string"), text)
