@@ -107,12 +107,12 @@ def render_messages(messages: DataFrame, template: Template = Template()) -> Dat
     """Write the messages of ``fold_events`` in the order of their turns; a null turn is a part of its own.
 
     Returns:
-        Per ``conv_id`` and ``part``: ``n_turns``, the ``formatted`` text, and ``loss_spans``: the ``start`` and ``end``,
-        in code points from 0, of the escaped text of each turn by a trained role.
+        Per ``conv_id`` and ``part``: ``n_turns``, the ``formatted`` text, and ``loss_spans``: the ``start`` and
+        ``end``, in code points from 0, of the escaped text of each turn by a trained role.
     """
     head = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
-    is_trained = F.col("role").isin(*template.trained_roles)
-    turn = F.struct("turn", head.alias("head"), template.escape(F.col("text")).alias("body"), is_trained.alias("trained"))
+    body, is_trained = template.escape(F.col("text")), F.col("role").isin(*template.trained_roles)
+    turn = F.struct("turn", head.alias("head"), body.alias("body"), is_trained.alias("trained"))
     parts = messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def written(turn: Column) -> Column:

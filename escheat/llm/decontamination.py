@@ -27,9 +27,8 @@ _FOLD = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).l
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 22
 _ROW_BYTES = 16
-_FINDINGS = """struct<
-    n_words: long, item_ids: array<string>, spans: array<struct<first_word: long, n_words: long, start: long, end: long>>
->"""
+_SPAN = "struct<first_word: long, n_words: long, start: long, end: long>"
+_FINDINGS = f"struct<n_words: long, item_ids: array<string>, spans: array<{_SPAN}>>"
 
 
 def _words(text: str) -> list[bytes]:
@@ -76,6 +75,9 @@ class _WindowSet(NamedTuple):
         sieve[hashes >> (64 - _SIEVE_BITS)] = True
         return _WindowSet(sorted(lengths), sieve, hashes[order], np.concatenate(places)[order], item_ids, texts)
 
+    def _items_with(self, window: bytes, places: Iterable[Sequence[int]]) -> set[str | None]:
+        return {self.item_ids[item] for item, start, end in places if self.texts[item][start:end] == window}
+
     def hits(self, words: Sequence[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
         """The first word and length of each verified window in a text, and the items that those windows are from."""
         windows, verified = [], {}
@@ -87,8 +89,7 @@ class _WindowSet(NamedTuple):
             for first, low, high in np.column_stack([firsts, lows, highs])[lows < highs].tolist():
                 window = b" ".join(words[first : first + length])
                 if window not in verified:
-                    places = self.places[low:high].tolist()
-                    verified[window] = {self.item_ids[n] for n, start, end in places if self.texts[n][start:end] == window}
+                    verified[window] = self._items_with(window, self.places[low:high].tolist())
                 if verified[window]:
                     windows.append((first, length))
         return windows, set().union(*verified.values())

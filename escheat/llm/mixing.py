@@ -39,8 +39,8 @@ def _bounded(totals: DataFrame, most: int, what: str) -> list:
 
 def source_sizes(docs: DataFrame, max_sources: int = MAX_PATTERNS) -> dict[Source, int]:
     """The total ``size`` of each of the ``sources``, by code point with null last. Fails beyond ``max_sources``."""
-    members = docs.select(F.explode(F.array_distinct("sources")).alias("source"), F.greatest("size", F.lit(0)).alias("n"))
-    totals = dict(_bounded(members.groupBy("source").agg(F.sum("n")), max_sources, "sources"))
+    members = docs.selectExpr("explode(array_distinct(sources)) AS source", "greatest(size, 0) AS size")
+    totals = dict(_bounded(members.groupBy("source").agg(F.sum("size")), max_sources, "sources"))
     return {source: totals[source] for source in sorted(totals, key=lambda source: (source is None, source))}
 
 

@@ -29,7 +29,9 @@ def _sorted_windows(own: Column) -> Column:
     """The three-word windows with their places, sorted so that equal ones are neighbours."""
 
     def window(place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", own[place], own[place + 1], own[place + 2]).alias("text"), place.alias("place"))
+        return F.struct(
+            F.concat_ws(" ", own[place], own[place + 1], own[place + 2]).alias("text"), place.alias("place")
+        )
 
     places = F.when(F.size(own) >= 3, F.sequence(F.lit(0), F.size(own) - 3)).otherwise(F.array())
     return F.sort_array(F.transform(places, window))

@@ -106,8 +106,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from four fifths of the labels, and score every document."""
     docs, held_out = read_table(spark, sf_dir, "documents").select("doc_id", "text"), _in_fold(5, 0)
     scored = score_toxicity(docs, train_toxicity_model(docs, read_table(spark, sf_dir, "labels").where(~held_out)))
-    predicted = (F.col("toxicity") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted.alias("predicted"))
+    marked = scored.withColumn("held_out", held_out)
+    return marked.selectExpr("doc_id", "held_out", "toxicity AS score", "int(toxicity >= 0.5) AS predicted")
 
 
 def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -119,5 +119,5 @@ def assign_shards(
     # One row per shard and bucket, however many rows there are.
     offsets = F.broadcast(bucket_offsets(placed, "shard", F.lit(1)))
     in_bucket = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("draw", given.row_hash()))
-    slotted = placed.join(offsets, ["shard", "bucket"], "left").withColumn("slot", F.col("bucket_start") + in_bucket - 1)
-    return given.restore(slotted, "shard", "slot")
+    slot = F.col("bucket_start") + in_bucket - 1
+    return given.restore(placed.join(offsets, ["shard", "bucket"], "left").withColumn("slot", slot), "shard", "slot")

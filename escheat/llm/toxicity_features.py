@@ -107,6 +107,7 @@ def _features(texts: pa.Array, lexicon: Mapping[str, int]) -> np.ndarray:
     raw, bare = tokens.distinct, _bare(tokens.distinct)
     grades = _grades(_plain(bare), lexicon)
     is_pronoun = pc.is_in(bare, pa.array(SECOND_PERSON, bare.type))
+    is_shouted = pc.and_(pc.utf8_is_upper(raw), pc.greater(pc.utf8_length(bare), 1))
     is_obfuscated = np.asarray(pc.match_substring_regex(bare, _OBFUSCATED))
     n_words = np.maximum(np.bincount(tokens.text, minlength=len(texts)), 1)
     n_chars = np.maximum(tokens.total(pc.utf8_length(raw)), 1)
@@ -115,7 +116,7 @@ def _features(texts: pa.Array, lexicon: Mapping[str, int]) -> np.ndarray:
         "second_person_rate": tokens.total(is_pronoun) / n_words,
         "second_person_proximity": _proximity(tokens, grades > 0, is_pronoun),
         "capitals_rate": tokens.total(pc.count_substring_regex(raw, r"\p{Lu}")) / n_chars,
-        "shouted_word_rate": tokens.total(pc.and_(pc.utf8_is_upper(raw), pc.greater(pc.utf8_length(bare), 1))) / n_words,
+        "shouted_word_rate": tokens.total(is_shouted) / n_words,
         "punctuation_rate": tokens.total(pc.count_substring_regex(raw, r"[\pP\pS]")) / n_chars,
         "exclamation_rate": tokens.total(pc.count_substring(raw, "!")) / n_words,
         "obfuscation_rate": tokens.total(is_obfuscated) / n_words,

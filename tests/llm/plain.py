@@ -58,7 +58,9 @@ def contamination(text, items, window_words=10):
 
 def known_secrets(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    shapes = [("assign", assignment, re.I | re.A, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 0, 16), ("hex", "[0-9a-f]+", 0, 0, 32)]
+    shapes = [
+        ("assign", assignment, re.I | re.A, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 0, 16), ("hex", "[0-9a-f]+", 0, 0, 32)
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, flags, group, least in shapes

@@ -83,7 +83,9 @@ def test_any_text_survives_the_round_trip_and_marks_no_turn(spark, template):
 
 
 def test_a_huge_conversation_is_cut_into_parts_that_join_up(spark, many_tasks):
-    log = spark.range(3000).selectExpr("0 conv_id", "id turn", "id seq", "'message' kind", "'user' role", "string(id) text")
+    log = spark.range(3000).selectExpr(
+        "0 conv_id", "id turn", "id seq", "'message' kind", "'user' role", "string(id) text"
+    )
     parts = sorted(format_chats(log, turns_per_part=100).withColumn("task", F.spark_partition_id()).collect())
     assert "".join(row.formatted for row in parts) == "".join(f"[INST]user[/INST]{n}</s>" for n in range(3000))
     assert len({row.task for row in parts}) > 4
@@ -97,7 +99,9 @@ def test_an_empty_log_gives_nothing_and_the_plan_has_one_shuffle(spark, capsys):
     assert formatted.collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<", "[b]", "[c]"), ("[a]", "[a]", "[c]"), ("##", "[b]", "[c]"), ("\\a", "[b]", "[c]")])
+@pytest.mark.parametrize(
+    "markers", [("<", "[b]", "[c]"), ("[a]", "[a]", "[c]"), ("##", "[b]", "[c]"), ("\\a", "[b]", "[c]")]
+)
 def test_ambiguous_templates_are_refused(markers):
     with pytest.raises(ValueError):
         Template(*markers)

@@ -19,7 +19,15 @@ def test_findings_equal_a_plain_search_in_one_pass_or_several(spark, window_word
         return "".join(rng.choice(["a", "B", "é"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(n_words))
 
     items = [(n, noise(rng.randrange(5, 16))) for n in range(14)]
-    items += [items[0], (100, items[1][1]), (None, "ONE"), (30, None), (31, "?!"), (32, "É"), (33, prose("long", 80_000)[-90:])]
+    items += [
+        items[0],
+        (100, items[1][1]),
+        (None, "ONE"),
+        (30, None),
+        (31, "?!"),
+        (32, "É"),
+        (33, prose("long", 80_000)[-90:]),
+    ]
     docs = table(spark, odd_documents() + [(n, noise(n), None, None) for n in range(0, 400, 4)])
     found = find_contamination(docs, table(spark, items, ITEMS), window_words, max_bytes).collect()
     for row in found:

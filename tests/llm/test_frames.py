@@ -48,7 +48,9 @@ def test_other_columns_are_carried_and_a_namesake_of_an_added_one_is_replaced(od
     width = len(odd.columns) + len(CLASHING)
     assert result.columns[:width] == [*odd.columns, *CLASHING] and added.upper() not in result.columns
     rows = result.collect()
-    assert_same_rows([row[:width] for row in rows], [(*row, *({"name": name} for name in CLASHING)) for row in odd_documents()])
+    assert_same_rows(
+        [row[:width] for row in rows], [(*row, *({"name": name} for name in CLASHING)) for row in odd_documents()]
+    )
     assert "stale" not in [row[added] for row in rows]
 
 

@@ -53,7 +53,9 @@ def verdicts(spark):
     rows = [(100 + n, prose(n, 60 + 3 * n), "aa", "web") for n in range(70)]
     rows += [(200 + n, cells(n), "aa", "tables") for n in range(30)]
     # Junk that is made up for the test. Its copies and near copies are most of their source's rows.
-    junk = [cells("x"), prose("y", 90).upper(), " ".join(map(str, range(90))), *[prose("z", 90).replace(" ", "$$ ")] * 99]
+    junk = [
+        cells("x"), prose("y", 90).upper(), " ".join(map(str, range(90))), *[prose("z", 90).replace(" ", "$$ ")] * 99
+    ]
     junk += [prose("near copies", 300 + n).replace(" ", "!! ").upper() for n in range(35)]
     rows += [(300 + n, text, "aa", "web") for n, text in enumerate(junk)]
     rows += [(500, "again and " * 40, "aa", "web"), (501, prose(1, 49), "aa", "web"), (502, prose(1, 50), "aa", "web")]

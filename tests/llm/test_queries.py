@@ -87,7 +87,9 @@ def test_quality_verdicts(rows_of, docs, labels):
 def test_toxicity_scores(rows_of, labels):
     rows = rows_of(queries.toxicity_scores)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
-    held_out = grouped([row for row in rows if row.held_out and row.doc_id in labels], lambda row: labels[row.doc_id].toxic)
+    held_out = grouped(
+        [row for row in rows if row.held_out and row.doc_id in labels], lambda row: labels[row.doc_id].toxic
+    )
     assert share(toxic.score > clean.score for toxic in held_out[1] for clean in held_out[0]) > 0.95
     assert share(row.predicted == label for label, own in held_out.items() for row in own) > 0.95
 

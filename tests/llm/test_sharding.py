@@ -12,7 +12,9 @@ N_KEYS = 60_000
 
 def moves(spark, before, after):
     """How many keys go from each shard to each shard."""
-    placed = spark.range(N_KEYS).select(shard_of(F.col("id"), before).alias("old"), shard_of(F.col("id"), after).alias("new"))
+    placed = spark.range(N_KEYS).select(
+        shard_of(F.col("id"), before).alias("old"), shard_of(F.col("id"), after).alias("new")
+    )
     return Counter({(old, new): count for old, new, count in placed.groupBy("old", "new").count().collect()})
 
 
@@ -27,7 +29,11 @@ def test_shares_follow_the_weights(spark):
 def test_each_new_shard_takes_its_share_and_moves_nothing_else(spark, place):
     for topology in (TREE, TREE.with_shard(*place)):
         n = len(topology.shards)
-        moved = {pair: count for pair, count in moves(spark, topology, topology.with_shard(*place)).items() if len({*pair}) > 1}
+        moved = {
+            pair: count
+            for pair, count in moves(spark, topology, topology.with_shard(*place)).items()
+            if len({*pair}) > 1
+        }
         assert {new for _, new in moved} == {n}
         assert sum(moved.values()) == pytest.approx(N_KEYS / (n + 1), rel=0.07)
 

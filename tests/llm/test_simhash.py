@@ -43,7 +43,10 @@ def test_the_index_connects_what_all_pairs_connect(spark, many_tasks, max_distan
     values = {*values, *(flipped(values[5], 6, among=22) for _ in range(450))}
 
     stored = materialize(table(spark, [(signed(value),) for value in values], "fingerprint long"))
-    links = [(one % UNSIGNED, other % UNSIGNED) for one, other in spanning_links(stored, max_distance, page_size, fanout).collect()]
+    links = [
+        (one % UNSIGNED, other % UNSIGNED)
+        for one, other in spanning_links(stored, max_distance, page_size, fanout).collect()
+    ]
     assert least_reachable(values, links) == plain.fingerprint_components(values, max_distance)
 
 

@@ -42,7 +42,9 @@ def archived(spark, tmp_path_factory):
 def test_pages_come_back_whole(spark, archived):
     found = read_pages(spark, str(archived)).selectExpr("page_id", "url", "unix_seconds(captured_at)", "html")
     encoded = {0: "http://example.org/%C3%A9%20f%0D%0AWARC-Type:%20revisit"}
-    expected = [(n, encoded.get(n, url), int(at.timestamp()) if at else 0, html or "") for n, url, at, html in ODD_PAGES]
+    expected = [
+        (n, encoded.get(n, url), int(at.timestamp()) if at else 0, html or "") for n, url, at, html in ODD_PAGES
+    ]
     assert_same_rows(found.collect(), expected)
 
 
