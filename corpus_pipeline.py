@@ -1,9 +1,11 @@
 """From raw documents to sharded training data: filter, deduplicate, decontaminate, mix and place.
 
 Each stage takes what the one before it kept. All but the last return exactly the columns that they are given, whatever
-those are called, and an empty table stays empty.
+those are called, and an empty table stays empty. To run it: ``spark-submit corpus_pipeline.py TABLES OUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from escheat.llm.sharding import assign_shards
 from escheat.llm.simhash import drop_near_duplicates
 from escheat.llm.texts import words
 from escheat.scratch import materialize
+from escheat.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into sharded training data.")
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder, which gets one subfolder per shard")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.partitionBy("shard").parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
