@@ -22,7 +22,7 @@ _BLOCK = ["first_left", "first_right"]
 
 
 def _paired_by_rank(pairs: DataFrame) -> DataFrame:
-    """What the walk accepts in the blocks whose two sides have all of each other, and nobody else, as their cheapest."""
+    """What the walk accepts in the blocks whose two sides have exactly each other as their cheapest partners."""
     mutual = pairs
     for side, other in _OPPOSITE.items():
         offers = pairs.groupBy(side, "cost").agg(F.min(other).alias(f"first_{other}"), F.count("*").alias(f"n_{other}"))

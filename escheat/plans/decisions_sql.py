@@ -30,7 +30,8 @@ APPLY_CLERK_REVIEWS = query(f"""
         SELECT id_dnupro, [{_RECORD}] AS texts, nullif(sign(avg(meme_personne::INT) - 0.5), 0) > 0 AS verdict
         FROM verifications
         WHERE [{_RECORD}]::JSON IN (SELECT [{_RECORD}]::JSON FROM personnes_deces)
-          AND [id_dnupro, dnomlp, dprnlp, jdatnss]::JSON IN (SELECT [id_dnupro, dnomlp, dprnlp, jdatnss]::JSON FROM sole)
+          AND [id_dnupro, dnomlp, dprnlp, jdatnss]::JSON
+              IN (SELECT [id_dnupro, dnomlp, dprnlp, jdatnss]::JSON FROM sole)
         GROUP BY ALL
     ), weighed AS (
         SELECT id_dnupro, linked IS TRUE AS linked, verdict, coalesce(verdict, linked, false) AS stands,

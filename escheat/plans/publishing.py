@@ -22,6 +22,8 @@ from escheat.sources.store import StoredTable
 
 PARCEL_LAYOUT = Layout(by="id_com", area="municipality", order=("id_par",))
 PREMISES_LAYOUT = Layout(by="dep", area="department", order=("priorite", "id_local", "klot"), format="csv")
+# All that the reports show of a deceased owner.
+_REPORTED = ("id_dnupro", "age", "date_deces", *FLAGS)
 
 
 @dated
@@ -43,8 +45,7 @@ def run_both_reports(spark: SparkSession, data: Data, out_dir: str | None = None
             table.replace(rows, run)
         return table.read()
 
-    matched = leads.deceased_owners(spark, sources, rules).select("id_dnupro", "age", "date_deces", *FLAGS)
-    deceased = stored("deceased_owners", matched)
+    deceased = stored("deceased_owners", leads.deceased_owners(spark, sources, rules).select(*_REPORTED))
     parcels = stored("parcels", reports.parcel_report(spark, sources, deceased))
     premises = stored("premises", reports.premises_report(spark, sources, deceased, rules))
 
@@ -81,7 +82,7 @@ def _layer_rows(spark: SparkSession, data: Data, deceased: DataFrame) -> DataFra
 
 
 def _owners_behind(layer: MapLayer) -> StoredTable:
-    """The matched accounts that a parcel layer was made from. Both hold the name of the publication that they are of."""
+    """The matched accounts that a parcel layer was made from. Table and layer both name their publication."""
     return StoredTable(layer.spark, f"{layer.path}/_deceased_owners", key="id_dnupro")
 
 
@@ -167,7 +168,7 @@ def export_geoparquet_layers(
     property, outline and bounding box, with the geometry type and SRID that the files declare.
     """
     sources, out_dir = in_lambert_93(data).opened(spark, REPORT_SOURCES), output_folder(spark, out_dir)
-    deceased = materialize(leads.deceased_owners(spark, sources, rules).select("id_dnupro", "age", "date_deces", *FLAGS))
+    deceased = materialize(leads.deceased_owners(spark, sources, rules).select(*_REPORTED))
 
     def exported(name: str, key: str, report: DataFrame) -> DataFrame:
         layer = GeoParquetLayer(spark, f"{out_dir}/{name}")

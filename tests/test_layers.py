@@ -100,7 +100,9 @@ def test_a_refresh_never_opens_the_register_and_equals_a_new_publication(spark,
     changes = publishing.refresh_parcel_layer(spark, without_register, tmp_path, rules).collect()
 
     deaths = scan(spark, sample, schemas.DEATHS)
-    with_notices = Sources(sample, {"personnes_deces": deaths.union(scan(spark, sample, schemas.NOTICES)[deaths.columns])})
+    with_notices = Sources(
+        sample, {"personnes_deces": deaths.union(scan(spark, sample, schemas.NOTICES)[deaths.columns])}
+    )
     assert_same_rows(plain_read(tmp_path), reports.deceased_owner_parcels(spark, with_notices, rules).collect())
     rewritten = {area for area, files in files_by_area(tmp_path).items() if files != before.get(area)}
     assert rewritten == {f"municipality={row.id_com}" for row in changes if row.rows_changed}
@@ -136,8 +138,12 @@ def test_geoparquet_holds_both_reports_and_every_file_declares_its_geometry(spar
     for path in tmp_path.glob("*/current/*.parquet"):
         footer = json.loads(pq.read_metadata(path).metadata[b"geo"])
         geom = footer["columns"][footer["primary_column"]]
-        assert (footer["version"], geom["encoding"], geom["crs"]["id"]) == ("1.1.0", "WKB", {"authority": "EPSG", "code": 2154})
-        assert geom["covering"] == {"bbox": {field.name: ["bbox", field.name] for field in pq.read_schema(path).field("bbox").type}}
+        assert (
+            footer["version"], geom["encoding"], geom["crs"]["id"]
+        ) == ("1.1.0", "WKB", {"authority": "EPSG", "code": 2154})
+        assert geom["covering"] == {
+            "bbox": {field.name: ["bbox", field.name] for field in pq.read_schema(path).field("bbox").type}
+        }
 
 
 def test_exporting_again_leaves_only_the_new_rows_even_if_there_are_none(spark, empty, tmp_path):

@@ -70,11 +70,15 @@ def test_both_joins_of_a_batch_of_notices_split_a_third_born_on_one_date(spark,
     born = "date_add(DATE '1900-01-01', int(if(id % 3 = 0, 0, id))) AS birth_date"
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr("id", born, "timestamp_seconds(id) AS emis_le")
     people = rows.selectExpr("*", "'GALL' AS surname", "'ANNE' AS given_names")
-    records = rows.selectExpr("birth_date", "'GALL' || sha1(string(id)) AS nom_norm", "'ANNE' prenom_norm", "'' date_deces")
+    records = rows.selectExpr(
+        "birth_date", "'GALL' || sha1(string(id)) AS nom_norm", "'ANNE' prenom_norm", "'' date_deces"
+    )
     deed = ("id AS id_mutation", "'A' AS id_dnupro", "'L' AS id_local", "'V' AS nature", "'B' AS new_account")
     with temporary_settings(spark, SMALL_TASKS):
         matches = PersonIndex(people).match(materialize(records))
-        pairs = transfers_after(people.selectExpr("*", "id AS id_avis"), people.where("id = 29997").selectExpr("*", *deed), 1)
+        pairs = transfers_after(
+            people.selectExpr("*", "id AS id_avis"), people.where("id = 29997").selectExpr("*", *deed), 1
+        )
         assert (len(matches.collect()), len(pairs.collect())) == (30_000, 10_000)
         assert "skew=true" in plan_of(matches) and "skew=true" in plan_of(pairs)
 

@@ -146,12 +146,16 @@ def test_reports_follow_sources_that_change_under_the_same_name(spark, tmp_path,
     else:
         run("1990-01-01")
     run("2001-01-01")
-    assert {StoredTable(spark, out / name).read().first().date_deces for name in ("parcels", "premises")} == {"2001-01-01"}
+    assert {
+        StoredTable(spark, out / name).read().first().date_deces for name in ("parcels", "premises")
+    } == {"2001-01-01"}
 
 
 def test_the_accounts_to_match_again_outlive_a_stop_after_the_last_commit(spark, awkward, tmp_path, monkeypatch):
     stop_at_commit(monkeypatch, lambda: updates.owner_release_changes(spark, awkward, tmp_path), 3, after=True)
-    assert_matches_sql(updates.owner_release_changes(spark, awkward, tmp_path), awkward, updates_sql.OWNER_RELEASE_CHANGES)
+    assert_matches_sql(
+        updates.owner_release_changes(spark, awkward, tmp_path), awkward, updates_sql.OWNER_RELEASE_CHANGES
+    )
 
 
 def test_all_sources_are_checked_before_any_report_is_written(spark, awkward, tmp_path):

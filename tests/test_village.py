@@ -227,16 +227,26 @@ def test_whole_result(result_of, name):
 
 def test_backlog_around_its_turning_points(result_of):
     counts = {str(row.as_of): row[1:] for row in result_of("backlog_by_month_end")}
-    assert len(counts) == 125
-    assert [counts[end] for end in ("2016-01-31", "2016-02-29", "2019-02-28", "2019-03-31", "2020-01-31", "2025-05-31")] == [
-        *((1, 0, 1, 0), (2, 1, 1, 0), (2, 1, 1, 0), (2, 0, 1, 0), (2, 0, 1, 1), (2, 1, 1, 1))
-    ]
+    turning_points = {
+        "2016-01-31": (1, 0, 1, 0),
+        "2016-02-29": (2, 1, 1, 0),
+        "2019-02-28": (2, 1, 1, 0),
+        "2019-03-31": (2, 0, 1, 0),
+        "2020-01-31": (2, 0, 1, 1),
+        "2025-05-31": (2, 1, 1, 1),
+    }
+    assert len(counts) == 125 and turning_points.items() <= counts.items()
 
 
 def test_a_dwelling_acquired_after_the_death_is_not_in_the_current_report(result_of):
     assert_same_rows(
         [(row.id_local, row.klot, row.date_deces) for row in result_of("current_deceased_owner_premises")],
-        [("L1", "K1", "2023-02-28"), ("L1", "K2", "2023-02-28"), ("L2", "K3", "2025-01-10"), ("L3", "K4", "2025-01-10")],
+        [
+            ("L1", "K1", "2023-02-28"),
+            ("L1", "K2", "2023-02-28"),
+            ("L2", "K3", "2025-01-10"),
+            ("L3", "K4", "2025-01-10"),
+        ],
     )
 
 
@@ -244,13 +254,18 @@ def test_dangling_values_are_stored(stored):
     assert_same_rows(
         stored("broken_references", "table_name", "column_name", "value", "n_rows"),
         [("parcelle", "id_com", "09999", 1), ("lot_local", "id_local", "L9", 1)]
-        + [("nb_10_parcelle", *dangling, 1) for dangling in (("id_com", "09999"), ("id_par", "P9"), ("id_dnupro", "A9"))],
+        + [
+            ("nb_10_parcelle", *dangling, 1)
+            for dangling in (("id_com", "09999"), ("id_par", "P9"), ("id_dnupro", "A9"))
+        ],
     )
 
 
 def test_quarantines_hold_each_row_once_in_its_original_text(stored):
     assert stored("merge_premises_transfers/quarantine", "id_mutation", "jdatat") == [(3, "31/02/2024")]
-    assert stored("stream_register_ingest/quarantine", "id_avis", *RECORD.split()) == [(2, " Roy ", "ève", "0--", "last week")]
+    assert stored(
+        "stream_register_ingest/quarantine", "id_avis", *RECORD.split()
+    ) == [(2, " Roy ", "ève", "0--", "last week")]
 
 
 def test_the_cascade_stores_its_evidence(stored):
@@ -266,10 +281,15 @@ def test_corrected_reports_are_replaced_when_the_reviews_change(spark, out, stor
         stored("apply_clerk_reviews/premises", "klot", "date_deces"),
         [("K1", "1990-01-01"), ("K2", "1990-01-01"), ("K3", "2016-02-29"), ("K6", "2005-05-05")],
     )
-    later = reviews(("A1", *ANNE, *ANNES_DEATH, True), ("A2", *PAUL, *PAULS_DEATH, False), ("A6", *ROSE, *ROSES_DEATH, False))
+    later = reviews(
+        ("A1", *ANNE, *ANNES_DEATH, True), ("A2", *PAUL, *PAULS_DEATH, False), ("A6", *ROSE, *ROSES_DEATH, False)
+    )
     village = write_tables(out / "later", **VILLAGE | {"verifications": later})
     assert_same_rows(
         JOBS["apply_clerk_reviews"](spark, village, out / "apply_clerk_reviews").collect(),
-        [("A1", "confirmed", "2023-02-28", True, True, True, 2, 2), ("A2", "withdrawn", None, False, False, False, 0, 0)],
+        [
+            ("A1", "confirmed", "2023-02-28", True, True, True, 2, 2),
+            ("A2", "withdrawn", None, False, False, False, 0, 0),
+        ],
     )
     assert [row.id_par for row in stored("apply_clerk_reviews/parcels", *schemas.PARCEL_REPORT.names)] == ["P1", "P1"]
