@@ -12,7 +12,7 @@ from escheat.files import Folder, file_version
 from escheat.functions.outlines import require_srid
 from escheat.schemas import LAMBERT_93, Table
 from escheat.sources.binding import bind_source
-from escheat.sources.csv_files import csv_reader
+from escheat.sources.csv_files import splitting_csv_reader
 from escheat.sources.store import StoredTable
 
 CATALOG = "catalog:"
@@ -99,7 +99,7 @@ def _open(spark: SparkSession, location: str | DataFrame) -> DataFrame:
     if location.startswith(CATALOG):
         return spark.table(location.removeprefix(CATALOG))
     if location.rstrip("/").endswith(".csv"):
-        return csv_reader(spark).option("mode", "FAILFAST").load(location)
+        return splitting_csv_reader(spark, location).option("mode", "FAILFAST").load(location)
     stored = StoredTable(spark, location)
     return stored.read() if stored.exists() else spark.read.parquet(location)
 

@@ -20,6 +20,7 @@ _DIALECT = {
 }
 # Spark reads a quoted empty field as null unless null has some other spelling, which no file may hold.
 _UNUSED_TEXT = uuid.uuid4().hex
+_FIELD = '(?:(?:"[^"]*+")++|[^";]*+)'
 
 
 def _binary_columns(schema: StructType) -> list[str]:
@@ -37,6 +38,12 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(**_DIALECT, multiLine=True, nullValue=_UNUSED_TEXT, enforceSchema=False)
 
 
+def splitting_csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader for ``path`` that shares a large file among tasks, unless a scan finds that a field may span lines."""
+    is_whole_record = F.col("value").rlike(f"^{_FIELD}(?:;{_FIELD})*+$")
+    return csv_reader(spark).option("multiLine", not spark.read.text(path).where(~is_whole_record).isEmpty())
+
+
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Read files that hold exactly the columns of ``schema``, failing on a record that doesn't fit."""
     binary = _binary_columns(schema)

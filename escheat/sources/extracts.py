@@ -10,7 +10,7 @@ from escheat.operators.joins import union_all
 from escheat.schemas import Table
 from escheat.scratch import materialize
 from escheat.sources.binding import bind_source, quoted
-from escheat.sources.csv_files import csv_reader
+from escheat.sources.csv_files import splitting_csv_reader
 
 _MALFORMED = "_malformed"
 
@@ -27,9 +27,10 @@ def _is_unreadable(field: StructField) -> Column:
 
 def open_extract(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """An extract's records as text. Its columns may come in any order, and a missing required one fails here."""
-    header = csv_reader(spark).load(path)
+    reader = splitting_csv_reader(spark, path)
+    header = reader.load(path)
     bind_source(header, table)
-    reader = csv_reader(spark).schema(header.schema.add(_MALFORMED, StringType()))
+    reader = reader.schema(header.schema.add(_MALFORMED, StringType()))
     return reader.option("columnNameOfCorruptRecord", _MALFORMED).load(path)
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from escheat import Sources, schemas
 from escheat.plans import loading, reports, reports_sql
+from escheat.session import temporary_settings
 from escheat.sources.binding import MissingColumnError, bind_source
 from escheat.sources.catalog import scan
 from escheat.sources.csv_files import csv_writer, read_csv
@@ -161,3 +162,14 @@ def test_prepared_register_replaces_the_last_and_gives_the_same_matches(spark, a
         assert births == sorted(births)
     sources = Sources(tables={"proprietaire": f"{awkward}/proprietaire.parquet"}, prepared_register=prepared)
     assert_matches_sql(reports.owner_death_summary(spark, sources), awkward, reports_sql.OWNER_DEATH_SUMMARY)
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('a "b"; c', True), ("two\nlines", False)])
+def test_one_csv_file_is_shared_among_tasks_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+    towns = [(f"{code:05d}", [None, "", "Bourg", name][code % 4]) for code in range(2000)]
+    fields = {None: "", "": '""', "Bourg": "Bourg", name: '"' + name.replace('"', '""') + '"'}
+    (tmp_path / "commune.csv").write_text("id_com;texte\n" + "".join(f"{code};{fields[n]}\n" for code, n in towns))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = scan(spark, tmp_path, schemas.COMMUNES).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == towns
+    assert (len({row.task for row in rows}) > 1) == is_split
