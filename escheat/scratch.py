@@ -27,9 +27,17 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    """A new path in the part of the shared folder that is this application's own, and is removed when it ends."""
+    shared = shared_folder(spark)
+    if shared not in _run_folders:
+        _run_folders[shared] = Folder(spark, shared).create_temporary("scratch")
+    return f"{_run_folders[shared]}/{uuid.uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The caller's output folder, or else a new one in the shared folder."""
-    return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    """The caller's output folder, or else a temporary one."""
+    return str(out_dir).rstrip("/") if out_dir else _scratch_folder(spark)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -39,9 +47,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     the loss of executors. Unlike a checkpoint, the table tells the planner its true size.
     """
     spark = spark or rows.sparkSession
-    shared = shared_folder(spark)
-    if shared not in _run_folders:
-        _run_folders[shared] = Folder(spark, shared).create_temporary("scratch")
-    path = f"{_run_folders[shared]}/{uuid.uuid4().hex}"
+    path = _scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
