@@ -108,11 +108,13 @@ class GeoParquetLayer(PublishedFolder):
 
     def read(self) -> DataFrame:
         """The rows as they are stored. Read them anew after the layer has changed."""
-        return self.spark.read.schema(StructType.fromJson(self._committed().schema)).parquet(self.current)
+        manifest = self._committed()
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(*self.locations(manifest).values())
 
     def declared_geometry(self) -> tuple[str, int]:
         """The geometry type and the SRID in the footer of a stored file."""
-        first, folder = self._committed().folders[0], open_in_task(Folder(self.spark, self.current).uri())
-        footer = json.loads(pq.read_metadata(first, filesystem=folder).metadata[b"geo"])
+        folder, _, name = min(self.locations(self._committed()).values()).rpartition("/")
+        stored = pq.read_metadata(name, filesystem=open_in_task(Folder(self.spark, folder).uri()))
+        footer = json.loads(stored.metadata[b"geo"])
         column = footer["columns"][footer["primary_column"]]
         return column["geometry_types"][0], column["crs"]["id"]["code"]

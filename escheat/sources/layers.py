@@ -49,7 +49,7 @@ class MapLayer(PublishedFolder):
         """The layer, or only the given areas of it, under its declared schema. Read it anew after it has changed."""
         manifest = self._committed()
         schema = StructType.fromJson(manifest.schema)
-        paths = [f"{self.current}/{name}" for name in manifest.folders if areas is None or _area_of(name) in areas]
+        paths = [path for name, path in self.locations(manifest).items() if areas is None or _area_of(name) in areas]
         if not paths:
             return self.spark.createDataFrame([], schema)
         # Spark would otherwise start one task per folder just to list it.
@@ -74,7 +74,7 @@ class MapLayer(PublishedFolder):
             Per compared area ``rows_before``, ``rows_after``, ``rows_changed`` (the new rows that no equal old
             row accounts for) and whether it was ``rewritten``.
         """
-        report = materialize(report)
+        last, report = self._finish_moves(), materialize(report)
 
         def digests(rows: DataFrame, is_new: bool) -> DataFrame:
             digest = F.sha2(F.to_json(F.struct(*report.columns)), 256)
@@ -93,7 +93,7 @@ class MapLayer(PublishedFolder):
             )
         )
         if stale := self.areas_of(changes.where("rewritten")):
-            last, wanted = self.manifest(), changes.where("rewritten").select(self._area()).distinct()
+            wanted = changes.where("rewritten").select(self._area()).distinct()
             rows = skew_join(report.select("*", self._area()), wanted, wanted.columns, "semi").select(*report.columns)
             self._write_areas(rows, [name for name in last.folders if _area_of(name) not in stale], last.batches)
         return changes

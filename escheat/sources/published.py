@@ -6,6 +6,7 @@ from escheat.files import Folder
 from escheat.sources.store import Manifest, VersionedFolder
 
 _CURRENT = "current"
+_MARKER = "{:08d}.in-place"
 
 
 class PublishedFolder(VersionedFolder):
@@ -13,7 +14,8 @@ class PublishedFolder(VersionedFolder):
 
     New entries are written to a hidden batch folder and committed in a manifest. Only then are they moved into place,
     one by one, and the entries that they supersede are moved into that batch folder. If a job stops half way, the next
-    one finishes the moves. Only entries that a manifest lists are ever moved, and nothing is deleted.
+    writer finishes the moves, and until then ``locations`` knows where each entry is. Only entries that a manifest
+    lists are ever moved, and nothing is deleted.
     """
 
     _BATCH = "_batch"
@@ -23,22 +25,36 @@ class PublishedFolder(VersionedFolder):
         """The path to give to other tools."""
         return f"{self.path}/{_CURRENT}"
 
-    def manifest(self) -> Manifest:
-        """The last committed state, once its entries are in place."""
-        manifest = super().manifest()
-        if manifest.version and not self._manifests.holds(marker := f"{manifest.version:08d}.in-place"):
+    def locations(self, manifest: Manifest) -> dict[str, str]:
+        """The path of each entry of a committed state."""
+        staged = set()
+        if batch := self._unfinished_batch(manifest):
+            staged.update(Folder(self.spark, batch).names("*"))
+        return {name: f"{batch if name in staged else self.current}/{name}" for name in manifest.folders}
+
+    def unused_folders(self) -> list[str]:
+        unfinished = self._unfinished_batch(self.manifest())
+        return [folder for folder in super().unused_folders() if folder != unfinished]
+
+    def _unfinished_batch(self, manifest: Manifest) -> str | None:
+        is_finished = not manifest.version or self._manifests.holds(_MARKER.format(manifest.version))
+        return None if is_finished else f"{self.path}/{manifest.properties['batch']}"
+
+    def _finish_moves(self) -> Manifest:
+        """The last committed state, once all its entries are in place."""
+        if self._unfinished_batch(manifest := self.manifest()):
             self._move_into_place(manifest)
-            self._manifests.create_text(marker, "")
+            self._manifests.create_text(_MARKER.format(manifest.version), "")
         return manifest
 
     def _publish(
         self, batch: str, written: Sequence[str], kept: Sequence[str], schema: dict, names: Sequence[str] = ()
     ) -> None:
         """Make the current entries those ``written`` to a batch folder, and those ``kept`` from before."""
-        last = self.manifest()
+        last = self._finish_moves()
         moves = {"batch": batch, "written": list(written), "superseded": sorted(set(last.folders) - set(kept))}
         self._commit(Manifest(last.version + 1, sorted([*kept, *written]), list(names), schema, moves))
-        self.manifest()
+        self._finish_moves()
 
     def _move_into_place(self, manifest: Manifest) -> None:
         root, batch = Folder(self.spark, self.path), manifest.properties["batch"]

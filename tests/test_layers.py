@@ -81,7 +81,9 @@ def test_moves_that_were_stopped_half_way_are_finished(spark, rows, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "move", stopping)
         layer.publish(rows(("002", 2), ("003", 2)))
-    assert sorted(layer.read().collect()) == sorted(plain_read(tmp_path)) == [("002", 2), ("003", 2)]
+    assert sorted(layer.read().collect()) == [("002", 2), ("003", 2)] and not layer.unused_folders()
+    assert layer.update(rows(("002", 2), ("003", 2))).where("rewritten").isEmpty()
+    assert sorted(plain_read(tmp_path)) == [("002", 2), ("003", 2)]
 
 
 def test_parcel_layer_has_one_described_folder_per_municipality(spark, awkward, tmp_path):
