@@ -5,6 +5,7 @@ was learned from too well, so the trees see each training row through a lexicon
 fold is kept from the trees, to calibrate their output.
 """
 
+import json
 import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -12,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escheat.files import Folder
 from escheat.llm.frames import Carried, stratified_sample
 from escheat.llm.toxicity_features import GRADES, STEM_LENGTHS, plain_words, toxicity_features
 from escheat.operators.joins import union_all
@@ -24,6 +26,7 @@ FOLDS = 5
 # The log-likelihood ratio that a term needs for each grade.
 GRADE_EVIDENCE = dict(zip(GRADES, (8, 16, 32)))
 _CALIBRATION_FOLD = 0
+_LEXICON_FILE = "lexicon.json"
 _MAX_USES_PER_TEXT = 3
 _ROWS_PER_TRAINING_TASK = 20_000
 _TIE_BREAK = 0.001
@@ -39,6 +42,21 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder. Its lexicon comes last, so a folder without one is unfinished."""
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+        Folder(spark, path).create_text(_LEXICON_FILE, json.dumps({"lexicon": self.lexicon, "prior": self.prior}))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "ToxicityModel":
+        parts = json.loads(Folder(spark, path).read_text(_LEXICON_FILE))
+        if Folder(spark, path).holds("trees"):
+            parts["trees"] = GBTClassificationModel.load(f"{path}/trees")
+            parts["calibration"] = IsotonicRegressionModel.load(f"{path}/calibration")
+        return ToxicityModel(**parts)
+
 
 def _term_uses(examples: DataFrame) -> DataFrame:
     """Per ``term``, fold and label: the ``texts`` that have it and its ``uses``, of which one text gives only a few."""
