@@ -4,6 +4,8 @@ What is normal differs by language and source, and junk would distort a plain me
 is compared with a minimum-covariance-determinant estimate of its own language and source.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,23 +27,35 @@ FEATURES = {
 }
 
 
-def _sorted_windows(own: Column) -> Column:
-    """The three-word windows with their places, sorted so that equal ones are neighbours."""
+def _window_keys(own: Column) -> Column:
+    """A number for each three-word window, sorted: its hash in the upper half and its place in the lower."""
+    places = F.when(F.size(own) >= 3, F.sequence(F.lit(0), F.size(own) - 3)).otherwise(F.array())
+    return F.sort_array(F.transform(places, lambda i: F.shiftleft(F.xxhash64(own[i], own[i + 1], own[i + 2]), 32) + i))
 
-    def window(place: Column) -> Column:
-        return F.struct(
-            F.concat_ws(" ", own[place], own[place + 1], own[place + 2]).alias("text"), place.alias("place")
-        )
 
-    places = F.when(F.size(own) >= 3, F.sequence(F.lit(0), F.size(own) - 3)).otherwise(F.array())
-    return F.sort_array(F.transform(places, window))
+def _with_twins(ordered: Column, identity: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that have the same identity as a neighbour."""
 
+    def has_twin(element: Column, i: Column) -> Column:
+        return identity(element).isin(identity(F.get(ordered, i - 1)), identity(F.get(ordered, i + 1)))
+
+    return F.filter(ordered, has_twin)
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, i: Column) -> Column:
-        return (window["text"] == F.get(windows, i - 1)["text"]) | (window["text"] == F.get(windows, i + 1)["text"])
 
-    covered = F.transform(F.filter(windows, has_twin), lambda window: F.sequence(window["place"], window["place"] + 2))
+def _suspect_windows(own: Column, keys: Column) -> Column:
+    """The windows whose hash is repeated, spelt out and sorted. Only these need their words compared."""
+
+    def spelt_out(key: Column) -> Column:
+        place = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", own[place], own[place + 1], own[place + 2])
+        return F.struct(text.alias("text"), place.alias("place"))
+
+    return F.sort_array(F.transform(_with_twins(keys, lambda key: F.shiftright(key, 32)), spelt_out))
+
+
+def _repeated_words(windows: Column) -> Column:
+    repeated = _with_twins(windows, lambda window: window["text"])["place"]
+    covered = F.transform(repeated, lambda place: F.array(place, place + 1, place + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
@@ -55,9 +69,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     given = Carried(docs)
     text = F.coalesce(given["text"], F.lit(""))
-    split = given.rows.withColumns(
-        {"words": words(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
-    ).withColumn("windows", _sorted_windows(F.col("words")))
+    split = (
+        given.rows.withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
+        .withColumn("words", words(text))
+        .withColumn("keys", _window_keys(F.col("words")))
+        .withColumn("windows", _suspect_windows(F.col("words"), F.col("keys")))
+    )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -65,7 +82,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("windows")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
+        "n_non_letters": F.regexp_count(text, F.lit(r"\P{L}(?<![\s\p{M}])")),
     }
     return given.restore(split.withColumns({name: count.cast("long") for name, count in counts.items()}), *STATISTICS)
 
