@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escheat.operators.joins import skew_join
+from escheat.operators.ranking import running_total
 from escheat.scratch import materialize
 
 # Enough buckets for each shuffle partition that hashing them to partitions gives even tasks.
@@ -70,6 +71,5 @@ def bucket_offsets(rows: DataFrame, group: str, amount: Column) -> DataFrame:
 
     With ``bucket_start``, a running total over a whole group needs a window over one bucket only.
     """
-    totals = rows.groupBy(group, "bucket").agg(F.sum(amount).alias("bucket_total"))
-    running = F.sum("bucket_total").over(Window.partitionBy(group).orderBy("bucket"))
-    return totals.withColumn("bucket_start", running - F.col("bucket_total"))
+    totals = running_total(rows.groupBy(group, "bucket").agg(F.sum(amount).alias("count")), ["bucket"], [group])
+    return totals.selectExpr(group, "bucket", "count AS bucket_total", "before AS bucket_start")
