@@ -77,9 +77,9 @@ def drop_near_duplicates(
     given = Carried(docs)
     doc_id, text = given["doc_id"], given["text"]
     member = F.struct(doc_id.isNull().alias("unnumbered"), doc_id.alias("id"), F.xxhash64(text).alias("content"))
-    rows = given.rows.withColumn("member", member)
-    members = materialize(rows.select("member", simhash(text, shingle_words).alias("fingerprint")))
-    leaders = _leaders(members, max_distance).selectExpr("leader AS member").distinct()
-    repeat_number = F.row_number().over(Window.partitionBy("member").orderBy(given.row_hash()))
-    firsts = rows.withColumn("repeat_number", repeat_number).where("repeat_number = 1")
-    return given.restore(firsts.join(leaders, "member", "semi"))
+    members = materialize(given.rows.select(member.alias("member"), simhash(text, shingle_words).alias("fingerprint")))
+    # With a key of plain text, the window and the join share one partitioning.
+    leaders = _leaders(members, max_distance).select(F.to_json("leader").alias("key")).distinct()
+    repeat_number = F.row_number().over(Window.partitionBy("key").orderBy(given.row_hash()))
+    numbered = given.rows.withColumn("key", F.to_json(member)).withColumn("repeat_number", repeat_number)
+    return given.restore(numbered.where("repeat_number = 1").join(leaders, "key", "semi"))
