@@ -81,7 +81,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         # Close ids tend to be linked, so sorted ranges let most groups be settled within one chunk.
         # Sorting on both ends also makes a task that is run again cut the very same chunks.
         ranges = edges.repartitionByRange("one", "other").sortWithinPartitions("one", "other")
-        passes.append(materialize(_representatives(ranges, len(passes), chunk_edges)))
+        # Ranges far smaller than a chunk would split groups for nothing, and each split costs another pass.
+        chunks = ranges.coalesce(edges.count() // chunk_edges + 1)
+        passes.append(materialize(_representatives(chunks, len(passes), chunk_edges)))
         if passes[-1].where("split").isEmpty():
             break
         edges = _between_roots(edges, passes[-1])
