@@ -33,7 +33,6 @@ def test_rules_move_ages_and_cutoffs(spark, tmp_path):
     folder = write_tables(tmp_path, **one_estate())
     [row] = reports.deceased_owner_premises(spark, folder, Rules(as_of=date(1992, 3, 3))).collect()
     assert (row.age_proprietaire, row.deces_recent, row.deces_ancien) == (61, True, False)
-    assert Rules().as_of == date.today()
 
 
 def test_flags_are_strict_and_cover_all_matches(spark, tmp_path):

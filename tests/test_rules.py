@@ -4,9 +4,15 @@ from inspect import signature
 from escheat import Rules, rules
 from escheat.jobs import JOBS
 from escheat.plans.reports import sole_owners_with_age
+from escheat.rules import today as real_today
 from tests.tables import one_estate, write_tables
 
 
+def test_rules_default_to_the_real_date(monkeypatch):
+    monkeypatch.setattr(rules, "today", real_today)
+    assert Rules().as_of == date.today()
+
+
 def test_a_job_reads_the_clock_when_it_is_called(spark, tmp_path, monkeypatch):
     folder = write_tables(tmp_path, **one_estate())
     monkeypatch.setattr(rules, "today", lambda: date(2040, 3, 4))
