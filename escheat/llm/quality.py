@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escheat.llm.frames import Carried
-from escheat.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
+from escheat.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance, store_per_scope
 from escheat.llm.texts import WORD, words
 from escheat.operators.joins import skew_join
 from escheat.scratch import materialize
@@ -97,11 +97,13 @@ def _peer_estimates(judged: DataFrame, min_peers: int) -> DataFrame:
     distinct = judged.where("NOT base_failed").select("scopes", *FEATURES).distinct()
     points = materialize(distinct).select(F.explode("scopes").alias("scope"), *FEATURES)
     large = points.groupBy("scope").count().where((F.col("count") >= min_peers) | (F.col("scope") == "[]"))
-    options = judged.select("scopes").distinct().select("scopes", F.posexplode("scopes").alias("width", "scope"))
-    chosen = skew_join(options, large, ["scope"]).groupBy("scopes").agg(F.min_by("scope", "width").alias("scope"))
-    chosen = materialize(chosen)
+    groups = judged.select("scopes").distinct()
+    n_groups = judged.agg(F.approx_count_distinct("scopes")).first()[0]
+    options = skew_join(groups.select("scopes", F.posexplode("scopes").alias("width", "scope")), large, ["scope"])
+    chosen = store_per_scope(options.groupBy("scopes").agg(F.min_by("scope", "width").alias("scope")), n_groups)
     needed = materialize(skew_join(points, chosen.select("scope").distinct(), ["scope"], "semi"))
-    return materialize(skew_join(chosen, fit_mcd(needed, list(FEATURES)), ["scope"]))
+    estimates = store_per_scope(fit_mcd(needed, list(FEATURES), n_groups), n_groups)
+    return store_per_scope(skew_join(chosen, estimates, ["scope"]), n_groups)
 
 
 def judge_quality(

@@ -23,6 +23,7 @@ from escheat.scratch import materialize
 
 _RINGS_PER_E_FOLD = 32
 _REWEIGHTED_SHARE = 0.975
+_SCOPES_PER_FILE = 1_000
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -105,14 +106,22 @@ def _refit(points: DataFrame, estimates: DataFrame, features: Sequence[str], tak
     rings = rings.agg(*(F.expr(f"{total} AS {name}") for name, total in moments.items())).withColumn("taken", taken)
     totals = [F.expr(f"sum(taken * {name}) AS {name}") for name in moments]
     chosen = rings.groupBy("scope", "start", "last_log_det").agg(*totals)
-    return materialize(_estimates(chosen, features, factor=f"{_consistency(share, len(features))}d"))
+    return _estimates(chosen, features, factor=f"{_consistency(share, len(features))}d")
 
 
-def fit_mcd(points: DataFrame, features: Sequence[str], max_steps: int = 20, tolerance: float = 0.01) -> DataFrame:
+def store_per_scope(rows: DataFrame, n_scopes: int) -> DataFrame:
+    """Store a row or two per scope in few files. Many tiny ones would look too large for Spark to broadcast."""
+    return materialize(rows.coalesce(n_scopes // _SCOPES_PER_FILE + 1))
+
+
+def fit_mcd(
+    points: DataFrame, features: Sequence[str], n_scopes: int, max_steps: int = 20, tolerance: float = 0.01
+) -> DataFrame:
     """One estimate per ``scope`` of a stored table of points, whose ``features`` are finite and not null.
 
     Concentration runs from two starts until no log determinant falls by ``tolerance``, or for ``max_steps``. The start
-    with the lesser determinant is then refitted on all the points that it finds ordinary.
+    with the lesser determinant is then refitted on all the points that it finds ordinary. ``n_scopes`` only sizes
+    the tasks, so an upper bound will do.
 
     Returns:
         ``scope``, ``log_det``, and the ``mean_i`` and ``precision_i_j`` that ``squared_distance`` reads.
@@ -122,14 +131,14 @@ def fit_mcd(points: DataFrame, features: Sequence[str], max_steps: int = 20, tol
     inside = F.sum("n").over(fit.orderBy("ring")) - F.col("n")
     nearest_half = F.least(F.greatest((half - inside) / F.col("n"), F.lit(0.0)), F.lit(1.0))
 
-    estimates = materialize(_starts(points, features))
+    estimates = store_per_scope(_starts(points, features), n_scopes)
     for _ in range(max_steps):
-        estimates = _refit(points, estimates, features, nearest_half, share=0.5)
+        estimates = store_per_scope(_refit(points, estimates, features, nearest_half, share=0.5), n_scopes)
         if estimates.where(F.col("last_log_det") - F.col("log_det") >= tolerance).isEmpty():
             break
 
     place = F.row_number().over(Window.partitionBy("scope").orderBy("log_det", "start"))
-    best = estimates.withColumn("place", place).where("place = 1")
+    best = store_per_scope(estimates.withColumn("place", place).where("place = 1"), n_scopes)
     last_ring = _RINGS_PER_E_FOLD * math.log1p(chi_square_quantile(_REWEIGHTED_SHARE, len(features)))
     ordinary = F.when(F.col("ring") <= last_ring, 1.0).otherwise(nearest_half)
     return _refit(points, best, features, ordinary, _REWEIGHTED_SHARE).drop("start", "last_log_det")

@@ -36,7 +36,8 @@ def test_estimates_ignore_a_third_of_outliers_in_each_scope(spark):
         for point in points.tolist()
     ]
     points = materialize(table(spark, rows, "scope string, is_outlier boolean, x double, y double, z double"))
-    found = points.join(fit_mcd(points, features), "scope").withColumn("d", squared_distance(features)).toPandas()
+    estimates = fit_mcd(points, features, n_scopes=2)
+    found = points.join(estimates, "scope").withColumn("d", squared_distance(features)).toPandas()
     for scope, own in clean.items():
         inliers = found[(found.scope == scope) & ~found.is_outlier]
         offsets = inliers[features].to_numpy() - own.mean(axis=0)
