@@ -21,6 +21,7 @@ REPLACING_KINDS = ("message", "edit", "regenerate")
 TURNS_PER_PART = 256
 # Control strings of widespread chat models, which a text must not be able to smuggle in.
 RESERVED = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
+_MESSAGE = ("conv_id", "part", "turn", "message")
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,9 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         openings = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self._controls)
-        return F.regexp_replace(text, "|".join([r"\\", *openings]), r"$0\\")
+        # Most characters open nothing, and one look at a class spares trying every alternative on them.
+        first = re.escape("".join(sorted({"\\", *(control[0] for control in self._controls)})))
+        return F.regexp_replace(text, rf"(?=[{first}])(?:\\|{'|'.join(openings)})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
@@ -74,28 +77,42 @@ class Template:
         )
 
 
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def _part(turns_per_part: int) -> Column:
+    return F.expr(f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part} AS part")
+
+
+def cut_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The ``conv_id`` of each conversation that has events in several parts. Any other is formatted as one row."""
+    part = F.struct(_part(turns_per_part))
+    return events.groupBy("conv_id").agg((F.min(part) != F.max(part)).alias("is_cut")).where("is_cut").drop("is_cut")
+
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, message_key: str | None = None) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 
     Events may come in any order, and one that is delivered twice counts once. Those with a null ``seq`` come first; at
     equal ``seq``, deltas come last, and otherwise kind and then text decide. Deltas alone make a message too. Events of
     a null or unknown kind are ignored, as are other columns. The role is the last one named. Null texts and roles are
     empty, and a null ``conv_id`` or ``turn`` is a value like any other. Only events that survive are held in memory.
+
+    Where messages can share a turn, as the results of parallel tool calls do, the column ``message_key`` tells them
+    apart. Null is a key like any other.
     """
     known = events.where(F.col("kind").isin(*REPLACING_KINDS, "delta", "delete"))
-    log = known.selectExpr(
+    log = known.select(
         "conv_id",
-        f"(turn - pmod(turn, {turns_per_part})) div {turns_per_part} AS part",
+        _part(turns_per_part),
         "turn",
+        (F.col(message_key) if message_key else F.lit(0)).alias("message"),
         "role",
-        "struct(seq, kind = 'delta' AS is_delta, kind, coalesce(text, '') AS text) AS event",
+        F.expr("struct(seq, kind = 'delta' AS is_delta, kind, coalesce(text, '') AS text) AS event"),
     )
-    newest_first = Window.partitionBy("conv_id", "part", "turn").orderBy(F.desc("event"), F.desc("role"))
+    newest_first = Window.partitionBy(*_MESSAGE).orderBy(F.desc("event"), F.desc("role"))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     replayed = log.repartition("conv_id", "part").withColumns(
         {"is_void": F.count_if(~F.col("event.is_delta")).over(later) > 0, "age": F.row_number().over(newest_first)}
     )
-    messages = replayed.groupBy("conv_id", "part", "turn").agg(
+    messages = replayed.groupBy(*_MESSAGE).agg(
         F.expr("coalesce(min_by(role, age) FILTER (WHERE role IS NOT NULL), '') AS role"),
         F.expr("sort_array(collect_set(event) FILTER (WHERE NOT is_void)) AS events"),
     )
@@ -104,16 +121,20 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
 
 
 def render_messages(messages: DataFrame, template: Template = Template()) -> DataFrame:
-    """Write the messages of ``fold_events`` in the order of their turns; a null turn is a part of its own.
+    """Write the messages of ``fold_events`` in the order of turn, then role, then text. Null turns are one part.
 
     Returns:
         Per ``conv_id`` and ``part``: ``n_turns``, the ``formatted`` text, and ``loss_spans``: the ``start`` and
         ``end``, in code points from 0, of the escaped text of each turn by a trained role.
     """
-    head = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
-    body, is_trained = template.escape(F.col("text")), F.col("role").isin(*template.trained_roles)
-    turn = F.struct("turn", head.alias("head"), body.alias("body"), is_trained.alias("trained"))
-    parts = messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+
+    def escaped(message: Column) -> Column:
+        head = F.concat(F.lit(template.turn_start), template.escape(message["role"]), F.lit(template.role_end))
+        body, is_trained = template.escape(message["text"]), message["role"].isin(*template.trained_roles)
+        return F.struct(head.alias("head"), body.alias("body"), is_trained.alias("trained"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    parts = messages.groupBy("conv_id", "part").agg(F.transform(in_order, escaped).alias("turns"))
 
     def written(turn: Column) -> Column:
         return F.concat(turn["head"], turn["body"], F.lit(template.turn_end))
@@ -135,6 +156,11 @@ def render_messages(messages: DataFrame, template: Template = Template()) -> Dat
     )
 
 
-def format_chats(events: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_chats(
+    events: DataFrame,
+    template: Template = Template(),
+    turns_per_part: int = TURNS_PER_PART,
+    message_key: str | None = None,
+) -> DataFrame:
     """Fold a log and render it. An empty log, or a conversation whose messages are all deleted, gives no row."""
-    return render_messages(fold_events(events, turns_per_part), template)
+    return render_messages(fold_events(events, turns_per_part, message_key), template)

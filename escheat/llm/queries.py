@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from escheat.llm.capture_index import capture_histories, merged_index
+from escheat.llm.chat import Template, cut_conversations, format_chats
 from escheat.llm.decontamination import find_contamination
 from escheat.llm.language import identify_languages, train_dictionaries
 from escheat.llm.mixing import mix_sources, source_sizes
@@ -25,6 +26,7 @@ from escheat.llm.simhash import simhash, with_components
 from escheat.llm.texts import as_bytes, words
 from escheat.llm.toxicity import score_toxicity, train_toxicity_model
 from escheat.llm.warc import write_archives
+from escheat.operators.joins import skew_join
 from escheat.scratch import materialize, output_folder
 
 CRAWL_TIME = datetime(2025, 6, 15, tzinfo=UTC)
@@ -143,3 +145,40 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     sources = F.broadcast(spark.createDataFrame(pa.table(columns, schema=schema)))
     described = mixed.join(sources, F.expr("sources[0] <=> source"))
     return described.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def conversation_digests(events: DataFrame, message_key: str | None = None) -> DataFrame:
+    """Format a chat log, and digest each conversation's turns and trained text as read back from the output.
+
+    A conversation of one part is digested where it was formatted. A SHA-256 can't be put together from pieces, so the
+    parts of a longer one are brought into one row for it, that of its null turns last.
+    """
+    template, formatted = Template(), F.col("formatted")
+    read_back = format_chats(events, template, message_key=message_key).select(
+        "conv_id",
+        "part",
+        F.length(formatted).alias("chars"),
+        template.turns(formatted).alias("turns"),
+        F.array_join(template.trained_texts(formatted, F.col("loss_spans")), "").alias("trained"),
+    )
+    cut = materialize(cut_conversations(events)).withColumn("is_cut", F.lit(True))
+
+    def digest(text: Column) -> Column:
+        piece = F.when(F.col("is_cut"), text).otherwise(F.sha2(text, 256))
+        pieces = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", piece.alias("piece"))))
+        joined = F.array_join(pieces["piece"], "")
+        return F.when(F.col("is_cut"), F.sha2(joined, 256)).otherwise(joined)
+
+    spelt_out = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
+    return (
+        skew_join(read_back, cut, ["conv_id"], "left", nulls_equal=True)
+        .groupBy("conv_id", "is_cut")
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            digest(spelt_out).alias("turns_sha256"),
+            F.sum(F.length("trained")).alias("loss_chars"),
+            digest(F.col("trained")).alias("loss_sha256"),
+            F.sum("chars").alias("formatted_chars"),
+        )
+        .drop("is_cut")
+    )

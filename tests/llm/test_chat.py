@@ -1,11 +1,13 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
-from escheat.llm.chat import RESERVED, Template, fold_events, format_chats
+from escheat.llm.chat import RESERVED, Template, cut_conversations, fold_events, format_chats
+from escheat.llm.queries import conversation_digests
 from escheat.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, table
@@ -59,6 +61,38 @@ def test_ties_and_missing_sequence_numbers_have_a_fixed_order(spark):
     assert fold_events(table(spark, events, EVENTS)).select("role", "text").collect() == [("user", "abc")]
 
 
+def test_messages_that_share_a_turn_are_folded_apart(spark):
+    events = [
+        (1, 0, 1, "delta", "tool", "ra", "weather"),
+        (1, 0, 2, "delta", "tool", "no", None),
+        (1, 0, 3, "delta", None, "in", "weather"),
+        (1, 0, 4, "delta", None, "on", None),
+        (1, 0, 5, "message", "tool", "rain", "weather again"),
+    ]
+    [chat] = format_chats(table(spark, events, f"{EVENTS}, call string"), message_key="call").collect()
+    assert chat.formatted == "".join(f"[INST]tool[/INST]{text}</s>" for text in ("noon", "rain", "rain"))
+
+
+def test_digests_are_those_of_whole_conversations_however_they_are_cut(spark):
+    turns = {1: [0, 1], 2: range(-3, 600), 3: [5, None], 4: [None], None: [255, 256]}
+    chats = {
+        conv_id: [(turn, ("user", "assistant")[n % 2], f"é{n} </s>") for n, turn in enumerate(own)]
+        for conv_id, own in turns.items()
+    }
+    events = [(conv_id, turn, 0, "message", role, text) for conv_id, own in chats.items() for turn, role, text in own]
+    expected = []
+    for conv_id, own in chats.items():
+        said = "".join(f"{role}\n{text}\n" for _, role, text in own)
+        trained = "".join(text for _, role, text in own if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (said, trained)]
+        expected.append((conv_id, len(own), digests[0], len(trained), digests[1]))
+
+    log = table(spark, events, EVENTS)
+    assert {row.conv_id for row in cut_conversations(log).collect()} == {2, 3, None}
+    assert_same_rows(conversation_digests(log).drop("formatted_chars").collect(), expected)
+    assert conversation_digests(table(spark, [], EVENTS)).collect() == []
+
+
 @pytest.mark.parametrize("template", [Template(), BARS])
 def test_any_text_survives_the_round_trip_and_marks_no_turn(spark, template):
     rng = random.Random(2)
