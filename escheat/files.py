@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -80,6 +82,16 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder under a new name, and remove it when the block ends."""
+        child = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._fs.delete(child, True)
+
     def _child(self, name: str):
         return self._as_path(self._path, name)
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,7 @@ from escheat.files import Folder
 from escheat.session import is_single_machine
 
 _run_folders: dict[str, str] = {}
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
 @cache
@@ -27,12 +31,32 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    """A new path in the part of the shared folder that is this application's own, and is removed when it ends."""
+def _run_folder(spark: SparkSession) -> str:
+    """The part of the shared folder that is this application's own, and is removed when it ends."""
     shared = shared_folder(spark)
     if shared not in _run_folders:
         _run_folders[shared] = Folder(spark, shared).create_temporary("scratch")
-    return f"{_run_folders[shared]}/{uuid.uuid4().hex}"
+    return _run_folders[shared]
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return f"{_working_folder.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the temporary tables that a block makes as soon as it ends. Nothing may read them after that."""
+    with Folder(spark, _run_folder(spark)).temporary("working") as folder:
+        outer = _working_folder.set(folder)
+        try:
+            yield
+        finally:
+            _working_folder.reset(outer)
+
+
+def _store(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
@@ -47,6 +71,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     the loss of executors. Unlike a checkpoint, the table tells the planner its true size.
     """
     spark = spark or rows.sparkSession
+    return _store(spark, rows, _scratch_folder(spark))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``step``, and then remove the temporary tables that it made on the way."""
     path = _scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with working_tables(spark):
+        return _store(spark, step(), path)

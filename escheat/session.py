@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -44,9 +45,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_by_side[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
-    """Run independent Spark actions for a few items at once, in the caller's job group."""
+    """Run independent Spark actions for a few items at once, in the caller's job group and context."""
     with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in running]
 
 

@@ -116,8 +116,13 @@ class StoredTable(VersionedFolder):
 
     def replace(self, rows: DataFrame, *batches: str) -> None:
         """Make ``rows`` the whole table, counting the named batches as applied."""
+        self.stage(rows, *batches)()
+
+    def stage(self, rows: DataFrame, *batches: str) -> Callable[[], None]:
+        """Write the rows for a ``replace`` out of sight, and return the function that commits them."""
         version = self.manifest().version + 1
-        self._commit(Manifest(version, [self._write(rows, version)], list(batches), rows.schema.jsonValue()))
+        staged = Manifest(version, [self._write(rows, version)], list(batches), rows.schema.jsonValue())
+        return lambda: self._commit(staged)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add ``rows`` to the table, creating it if need be."""

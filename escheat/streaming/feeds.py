@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from escheat.files import Folder
 from escheat.schemas import Table
-from escheat.scratch import materialize
+from escheat.scratch import materialize, working_tables
 from escheat.session import SHUFFLE_PARTITIONS, shuffle_partitions, temporary_settings
 from escheat.sources.binding import bind_source
 from escheat.sources.catalog import CATALOG, Data, Sources, scan
@@ -64,12 +64,14 @@ def catch_up(stream: DataFrame, out_dir: str, store: Callable[[DataFrame], None]
     """Process all that has arrived since the checkpoint in ``out_dir``, then stop.
 
     ``store`` gets the rows of each micro-batch. It may get the same rows again, and must then change nothing.
+    The temporary tables that it makes last for that micro-batch only, so a long backlog doesn't fill the shared folder.
     """
     spark = stream.sparkSession
 
     def store_batch(rows: DataFrame, _number: int) -> None:
         # Writing the batch down computes it once, and tells the planner whether it is small enough to broadcast.
-        store(materialize(rows, spark))
+        with working_tables(spark):
+            store(materialize(rows, spark))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store_batch).trigger(availableNow=True)
     defaults = {**_STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_partitions(spark))}

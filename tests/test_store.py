@@ -6,8 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from escheat.files import Folder
-from escheat.scratch import materialize, shared_folder
+from escheat.scratch import materialize, materialize_step, shared_folder, working_tables
+from escheat.session import side_by_side
 from escheat.sources.store import StoredTable
+from escheat.streaming.feeds import catch_up
 
 
 @pytest.fixture
@@ -81,6 +83,51 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def is_stored(table):
+    return Folder(table.sparkSession, table.inputFiles()[0].rpartition("/")[0]).exists()
+
+
+def test_a_step_leaves_its_result_and_earlier_tables_only(spark):
+    earlier, made = materialize(spark.range(2)), []
+
+    def step():
+        made.append(materialize_step(spark, lambda: materialize(earlier)))
+        made.extend(side_by_side(spark, materialize, [earlier]))
+        return made[0].union(made[1])
+
+    assert sorted(row.id for row in materialize_step(spark, step).collect()) == [0, 0, 1, 1]
+    assert [is_stored(table) for table in (earlier, *made)] == [True, False, False]
+
+
+def test_a_failed_block_leaves_no_working_tables(spark):
+    with pytest.raises(KeyError), working_tables(spark):
+        made = materialize(spark.range(1))
+        raise KeyError
+    assert not is_stored(made) and is_stored(materialize(spark.range(1)))
+
+
+def test_the_tables_of_a_micro_batch_are_gone_before_the_next(spark, tmp_path):
+    spark.range(3, numPartitions=3).write.parquet(str(tmp_path / "feed"))
+    feed = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "feed"))
+    batches, held = [], []
+
+    def store(batch):
+        batches.append(batch)
+        held.append(sum(map(is_stored, batches)))
+
+    catch_up(feed, str(tmp_path / "out"), store)
+    assert held == [1, 1, 1]
+
+
+def test_staged_rows_are_hidden_until_they_are_committed(spark, rows, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.replace(rows(("a", 1)))
+    commit = table.stage(rows(("b", 2)), "second")
+    assert table.read().collect() == [("a", 1)] and not table.has_batch("second")
+    commit()
+    assert table.read().collect() == [("b", 2)] and table.has_batch("second")
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
