@@ -13,6 +13,7 @@ from escheat.plans import leads
 from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import NOTICES, TRANSFERS
 from escheat.scratch import materialize, output_folder
+from escheat.session import side_by_side
 from escheat.sources.catalog import Data, scan_owners, scan_premises
 from escheat.sources.store import StoredTable
 from escheat.streaming.feeds import catch_up, open_feed
@@ -73,12 +74,19 @@ def stream_transfers_after_notice(
     index = PersonIndex(owned)
     notices, transfers, pairs = (StoredTable(spark, f"{out_dir}/{name}") for name in ("notices", "transfers", "pairs"))
 
-    def store(arrived: DataFrame) -> None:
-        new_notices = matched_notices(index, arrived.where("id_avis IS NOT NULL").select(*NOTICES.schema.names))
+    def keep_notices(arrived: DataFrame) -> DataFrame:
+        matched = matched_notices(index, arrived.where("id_avis IS NOT NULL").select(*NOTICES.schema.names))
+        notices.insert_missing(matched, ["id_avis", *PERSON])
+        return matched
+
+    def keep_transfers(arrived: DataFrame) -> DataFrame:
         deeds = arrived.selectExpr("id_mutation", "emis_le", "id_local", "nature", "id_dnupro AS new_account")
-        new_transfers = materialize(skew_join(deeds, owned, ["id_local"]).distinct())
-        notices.insert_missing(new_notices, ["id_avis", *PERSON])
-        transfers.insert_missing(new_transfers, ["id_mutation"])
+        from_owners = materialize(skew_join(deeds, owned, ["id_local"]).distinct())
+        transfers.insert_missing(from_owners, ["id_mutation"])
+        return from_owners
+
+    def store(arrived: DataFrame) -> None:
+        new_notices, new_transfers = side_by_side(spark, lambda keep: keep(arrived), [keep_notices, keep_transfers])
         found = transfers_after(new_notices, transfers.read(), within_days)
         found = found.union(transfers_after(notices.read(), new_transfers, within_days))
         pairs.insert_missing(materialize(found.distinct()), ["id_avis", "id_mutation"])
