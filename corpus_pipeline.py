@@ -17,7 +17,7 @@ from escheat.llm.queries import EIGHT_SHARDS, MIX_EPOCHS, mix_targets, read_tabl
 from escheat.llm.sharding import assign_shards
 from escheat.llm.simhash import drop_near_duplicates
 from escheat.llm.texts import words
-from escheat.scratch import materialize
+from escheat.scratch import materialize, materialize_step
 from escheat.session import build_session
 
 
@@ -61,12 +61,19 @@ STAGES = [
 ]
 
 
+def _after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not n_stages:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[n_stages - 1]
+    return materialize_step(spark, lambda: stage(spark, _after(n_stages - 1, spark, sf_dir), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back.
+
+    Once a stage is written, its working tables and the result of the stage before it are removed.
+    """
+    return _after(len(STAGES), spark, sf_dir)
 
 
 def main() -> None:
