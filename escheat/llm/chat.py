@@ -7,6 +7,9 @@ time), ``kind``, ``role`` and ``text``. The kinds are:
 - ``delta``: this text is streamed onto the end of the message;
 - ``delete``: the message is gone, until one of the first three kinds brings it back.
 
+Many chat products start a new branch at an edit or a regeneration, and abandon the turns that followed the old text.
+Pass such a log through ``current_branch`` first, so that no reply is paired with a message that it never saw.
+
 The log is shuffled once, by conversation. A very long conversation is cut into parts of consecutive turns, so that it
 spreads over tasks and no row has to hold it all. The parts' texts, joined in order, are the whole conversation.
 """
@@ -17,7 +20,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-REPLACING_KINDS = ("message", "edit", "regenerate")
+from escheat.llm.frames import Carried
+from escheat.operators.joins import skew_join
+from escheat.scratch import materialize
+
+BRANCHING_KINDS = ("edit", "regenerate")
+REPLACING_KINDS = ("message", *BRANCHING_KINDS)
 TURNS_PER_PART = 256
 # Control strings of widespread chat models, which a text must not be able to smuggle in.
 RESERVED = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
@@ -87,6 +95,28 @@ def cut_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -
     return events.groupBy("conv_id").agg((F.min(part) != F.max(part)).alias("is_cut")).where("is_cut").drop("is_cut")
 
 
+def current_branch(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The events, with all their columns, that no later edit or regeneration of an earlier turn has abandoned.
+
+    ``seq`` must count through a whole conversation. A null one is earlier than any other, and an equal one is not.
+    Events of a null turn neither abandon nor are abandoned. The branch points are worked out without the texts: those
+    of each part in one row, and those of a conversation's earlier parts as one number.
+    """
+    given = Carried(events)
+    log = given.showing("conv_id", "turn", "seq", "kind").withColumn("part", _part(turns_per_part))
+    branched = F.max(F.when(F.col("kind").isin(*BRANCHING_KINDS), F.col("seq")))
+    turns = log.where("turn IS NOT NULL").groupBy("conv_id", "part", "turn").agg(branched.alias("seq"))
+    parts = turns.groupBy("conv_id", "part").agg(
+        F.expr("collect_list(struct(turn, seq)) FILTER (WHERE seq IS NOT NULL) AS own"), F.expr("max(seq) AS latest")
+    )
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    points = parts.withColumn("inherited", F.max("latest").over(earlier))
+    points = materialize(points.where("latest IS NOT NULL OR inherited IS NOT NULL"))
+    last_point = F.expr("greatest(inherited, array_max(filter(own, point -> point.turn < turn).seq))")
+    placed = skew_join(log, points, ["conv_id", "part"], "left", nulls_equal=True)
+    return given.restore(placed.where(last_point.isNull() | (F.col("seq") >= last_point)))
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, message_key: str | None = None) -> DataFrame:
     """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from escheat.llm.chat import RESERVED, Template, cut_conversations, fold_events, format_chats
+from escheat.llm.chat import RESERVED, Template, current_branch, cut_conversations, fold_events, format_chats
 from escheat.llm.queries import conversation_digests
 from escheat.scratch import materialize
 from tests.compare import assert_same_rows
@@ -61,6 +61,38 @@ def test_ties_and_missing_sequence_numbers_have_a_fixed_order(spark):
     assert fold_events(table(spark, events, EVENTS)).select("role", "text").collect() == [("user", "abc")]
 
 
+def test_an_edit_abandons_the_replies_to_the_old_text(spark):
+    events = [
+        (1, 0, 1, "message", "user", "2 + 2?"),
+        (1, 1, 2, "delta", "assistant", "4"),
+        (1, 2, 3, "message", "user", "Thanks"),
+        (1, 0, 4, "edit", None, "2 + 3?"),
+        (1, 1, 5, "delta", "assistant", "5"),
+    ]
+    [chat] = format_chats(current_branch(table(spark, events, EVENTS))).collect()
+    assert chat.formatted == "[INST]user[/INST]2 + 3?</s>[INST]assistant[/INST]5</s>"
+    assert current_branch(table(spark, [], EVENTS)).collect() == []
+
+
+def test_the_current_branch_equals_comparing_all_events(spark):
+    rng = random.Random(3)
+    kinds = ["delta"] * 12 + ["message", "edit", "regenerate", "delete", None]
+    events = [
+        (*(rng.choice([None, *range(-2, n)]) for n in (12, 14, 30)), rng.choice(kinds), None, "text", 1, 2)
+        for _ in range(700)
+    ]
+    events += events[::5]
+    points = [event for event in events if event[3] in ("edit", "regenerate") and None not in event[1:3]]
+
+    def is_abandoned(conv_id, turn, seq):
+        earlier_turns = (point for point in points if point[0] == conv_id and turn is not None and point[1] < turn)
+        return any(seq is None or seq < point[2] for point in earlier_turns)
+
+    kept = [event for event in events if not is_abandoned(*event[:3])]
+    assert 0.2 < len(kept) / len(events) < 0.8
+    assert_same_rows(current_branch(table(spark, events, f"{EVENTS}, part int, own int"), 4).collect(), kept)
+
+
 def test_messages_that_share_a_turn_are_folded_apart(spark):
     events = [
         (1, 0, 1, "delta", "tool", "ra", "weather"),
