@@ -75,6 +75,17 @@ def _evidence(toxic: Column, clean: Column, toxic_texts: Column, share: float) -
     return F.when((toxic_texts >= 2) & (toxic * (1 - share) >= 10 * share * clean), ratio).otherwise(0.0)
 
 
+def _without_loose_stems(evidence: Mapping[str, float]) -> dict[str, float]:
+    """Leave out each stem that tells no more than a longer one. It could only add words that the labels never saw."""
+    loose = {
+        shorter
+        for stem, found in evidence.items()
+        for shorter in (f"{stem[:length]}*" for length in STEM_LENGTHS if length < len(stem) - 1)
+        if stem.endswith("*") and evidence.get(shorter, 0.0) <= found
+    }
+    return {term: found for term, found in evidence.items() if term not in loose}
+
+
 def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, int]]:
     """For each fold the lexicon learned without it, and last the one learned from all folds."""
     length = F.coalesce(F.length("text"), F.lit(0)) + 1
@@ -95,7 +106,8 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, int]]
 
     def lexicon(name: str) -> dict[str, int]:
         best = telling.where(F.col(name) >= least).select("term", name).orderBy(F.desc(name), "term").limit(max_terms)
-        return {term: sum(found >= needed for needed in GRADE_EVIDENCE.values()) for term, found in best.collect()}
+        evidence = _without_loose_stems(dict(best.collect()))
+        return {term: sum(found >= needed for needed in GRADE_EVIDENCE.values()) for term, found in evidence.items()}
 
     return [lexicon(name) for name in names.values()]
 
