@@ -1,6 +1,7 @@
 """Storing the reports and publishing them as map layers."""
 
 import uuid
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from escheat.plans import leads, reports
 from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import NOTICES, PARCEL_LINKS, PARCELS, REPORT_SOURCES
 from escheat.scratch import materialize, output_folder
+from escheat.session import side_by_side
 from escheat.sources.catalog import Data, in_lambert_93, scan, scan_owners, source_versions
 from escheat.sources.geoparquet import GeoParquetLayer
 from escheat.sources.layers import Layout, MapLayer, publish_map_layer
@@ -36,7 +38,8 @@ def run_both_reports(spark: SparkSession, data: Data, out_dir: str | None = None
     """
     given, out_dir = in_lambert_93(data), output_folder(spark, out_dir)
     sources = given.opened(spark, REPORT_SOURCES)
-    finished_runs = StoredTable(spark, f"{out_dir}/premises").manifest().version
+    last_table = StoredTable(spark, f"{out_dir}/premises")
+    finished_runs = last_table.manifest().version
     run = f"run {finished_runs + 1}: {rules} on {source_versions(spark, given, sources, REPORT_SOURCES)}"
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
@@ -46,8 +49,13 @@ def run_both_reports(spark: SparkSession, data: Data, out_dir: str | None = None
         return table.read()
 
     deceased = stored("deceased_owners", leads.deceased_owners(spark, sources, rules).select(*_REPORTED))
-    parcels = stored("parcels", reports.parcel_report(spark, sources, deceased))
-    premises = stored("premises", reports.premises_report(spark, sources, deceased, rules))
+    writes = [
+        lambda: stored("parcels", reports.parcel_report(spark, sources, deceased)),
+        lambda: last_table.stage(reports.premises_report(spark, sources, deceased, rules), run),
+    ]
+    parcels, finish_run = side_by_side(spark, call, writes)
+    finish_run()
+    premises = last_table.read()
 
     facts = ("id_com", "date_deces", "deces_recent", "deces_ancien")
     rows = union_all(
@@ -185,5 +193,8 @@ def export_geoparquet_layers(
             F.lit(srid).alias("srid"),
         )
 
-    parcels = exported("parcels", "id_par", reports.parcel_report(spark, sources, deceased))
-    return parcels.union(exported("premises", "id_local", reports.premises_rows(spark, sources, deceased, rules)))
+    exports = [
+        lambda: exported("parcels", "id_par", reports.parcel_report(spark, sources, deceased)),
+        lambda: exported("premises", "id_local", reports.premises_rows(spark, sources, deceased, rules)),
+    ]
+    return union_all(side_by_side(spark, call, exports))
