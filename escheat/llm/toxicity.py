@@ -76,12 +76,12 @@ def _evidence(toxic: Column, clean: Column, toxic_texts: Column, share: float) -
 
 
 def _without_loose_stems(evidence: Mapping[str, float]) -> dict[str, float]:
-    """Leave out each stem that tells no more than a longer one. It could only add words that the labels never saw."""
+    """Leave out each stem with the very evidence of a longer one. It only adds words that the labels never saw."""
     loose = {
         shorter
         for stem, found in evidence.items()
         for shorter in (f"{stem[:length]}*" for length in STEM_LENGTHS if length < len(stem) - 1)
-        if stem.endswith("*") and evidence.get(shorter, 0.0) <= found
+        if stem.endswith("*") and evidence.get(shorter) == found
     }
     return {term: found for term, found in evidence.items() if term not in loose}
 
