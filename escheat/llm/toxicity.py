@@ -26,6 +26,7 @@ FOLDS = 5
 # The log-likelihood ratio that a term needs for each grade.
 GRADE_EVIDENCE = dict(zip(GRADES, (8, 16, 32)))
 _CALIBRATION_FOLD = 0
+_DIAGONAL_STEPS = 100
 _LEXICON_FILE = "lexicon.json"
 _MAX_USES_PER_TEXT = 3
 _ROWS_PER_TRAINING_TASK = 20_000
@@ -116,10 +117,12 @@ def _uncalibrated(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
     return trees.transform(rows).withColumn("uncalibrated", vector_to_array("probability")[1])
 
 
-def _calibrate(held_back: DataFrame, trees: GBTClassificationModel) -> IsotonicRegressionModel:
-    # The two end points keep the curve defined where the fold has few rows, or one label only.
-    ends = held_back.sparkSession.sql("VALUES (0d, 0d, 1d), (1d, 1d, 1d)")
-    points = _uncalibrated(held_back, trees).selectExpr("uncalibrated", "double(label) AS label", "weight").union(ends)
+def _calibrate(held_back: DataFrame, trees: GBTClassificationModel, row_weight: float) -> IsotonicRegressionModel:
+    """The isotonic curve. Points on the diagonal hold it near the trees' own output wherever rows are scarce."""
+    steps = held_back.sparkSession.range(_DIAGONAL_STEPS + 1, numPartitions=1)
+    diagonal = steps.select(F.col("id") / _DIAGONAL_STEPS, F.col("id") / _DIAGONAL_STEPS, F.lit(row_weight))
+    seen = _uncalibrated(held_back, trees).selectExpr("uncalibrated", "double(label) AS label", "weight")
+    points = seen.union(diagonal)
     return IsotonicRegression(featuresCol="uncalibrated", weightCol="weight", predictionCol="calibrated").fit(points)
 
 
@@ -158,12 +161,14 @@ def train_toxicity_model(
         for number, others in enumerate(fold_lexicons)
     )
     # Boosting runs a job for every level of every tree, so the few narrow rows are kept in few tasks.
-    tasks = math.ceil(sum(row.rows for row in tally) / _ROWS_PER_TRAINING_TASK)
+    n_rows = sum(row.rows for row in tally)
+    tasks = math.ceil(n_rows / _ROWS_PER_TRAINING_TASK)
     vectors = materialize(measured.drop("text")).coalesce(tasks).sortWithinPartitions("example", "label")
     vectors = materialize(vectors).withColumn("features", array_to_vector("features"))
     booster = GBTClassifier(maxIter=n_trees, seed=seed, **_TREE_SETTINGS)
     trees = booster.fit(vectors.where(F.col("fold") != _CALIBRATION_FOLD))
-    return ToxicityModel(lexicon, prior, trees, _calibrate(vectors.where(F.col("fold") == _CALIBRATION_FOLD), trees))
+    held_back, row_weight = vectors.where(F.col("fold") == _CALIBRATION_FOLD), sum(row.weight for row in tally) / n_rows
+    return ToxicityModel(lexicon, prior, trees, _calibrate(held_back, trees, row_weight))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
