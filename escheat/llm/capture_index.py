@@ -19,6 +19,7 @@ _ENTRY = {
     "refers_to": "long",
     "payload_bytes": "long",
     "payload_digest": "string",
+    "crawl": "int",
     "archive": "string",
     "offset": "long",
     "length": "long",
@@ -41,7 +42,9 @@ def url_key(url: Column) -> Column:
 
 def index_runs(records: DataFrame) -> DataFrame:
     """A CDXJ ``line`` for each record (URL key, 14-digit time, JSON), sorted within each task without a shuffle."""
-    line = F.concat_ws(" ", url_key(F.col("url")), F.regexp_replace("date", r"\D", ""), F.to_json(F.struct(*_ENTRY)))
+    timestamp = F.rpad(F.regexp_replace("date", r"\D", ""), 14, "0")
+    key = F.replace(url_key(F.col("url")), F.lit(" "), F.lit("%20"))
+    line = F.concat_ws(" ", key, timestamp, F.to_json(F.struct(*_ENTRY)))
     return records.select(line.alias("line")).sortWithinPartitions("line")
 
 
@@ -49,8 +52,10 @@ def merged_index(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The index of the archives of one or more crawls: each ``line`` and its ``position``, in order.
 
     Ranges are cut on whole lines, so a host or even a URL with a large share of the captures spans several tasks.
+    An entry's ``crawl`` is the place of its folder in ``folders``, and its ``archive`` a path within that folder.
     """
-    return merge_runs(materialize(union_all(index_runs(read_records(spark, folder)) for folder in folders)))
+    crawls = (read_records(spark, folder).withColumn("crawl", F.lit(number)) for number, folder in enumerate(folders))
+    return merge_runs(materialize(union_all(map(index_runs, crawls))))
 
 
 def capture_histories(index: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Tasks stream their own files through PyArrow, so the folder must be on a file system that both Spark and PyArrow
 reach: a shared mount, HDFS, S3, Google Cloud Storage or Azure. Every attempt of a task takes new file names, and
 Spark commits the names from the attempts that succeeded to the table ``_archives``. Readers follow that table, so a
-file left by a lost executor is never read.
+file left by a lost executor is never read. A folder without that table is taken to be another tool's crawl, whose
+records can be listed and indexed too.
 """
 
 import uuid
@@ -85,9 +86,9 @@ def write_archives(
     can't hold are percent-encoded, and an empty URL reads back as null. Other columns are ignored. A file is closed
     once it has ``archive_bytes``, so a page of any length stays whole; no pages give no files.
     """
-    target = Folder(pages.sparkSession, folder)
-    target.create()
-    uri = target.uri()
+    # Made first, so that the files of a write that fails are never mistaken for another tool's crawl.
+    Folder(pages.sparkSession, f"{folder}/_archives").create()
+    uri = Folder(pages.sparkSession, folder).uri()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (encode_record(**page) for batch in batches for page in batch.to_pylist())
@@ -103,15 +104,23 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_ARCHIVES)).parquet(f"{folder}/_archives/list")
 
 
-def _read(spark: SparkSession, folder: str, schema: pa.Schema) -> DataFrame:
-    uri = Folder(spark, folder).uri()
+def _found_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``archive`` at any depth below a folder, by its path from there. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    depth = len([step for step in Folder(spark, folder).uri().split("/") if step])
+    return files.select(F.regexp_replace("path", f"^(?:[^/]+/+){{{depth}}}", "").alias("archive"))
+
+
+def _read(archives: DataFrame, folder: str, schema: pa.Schema) -> DataFrame:
+    uri = Folder(archives.sparkSession, folder).uri()
 
     def read_file(store: fs.FileSystem, archive: str) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         with store.open_input_stream(archive, compression=None, buffer_size=_BUFFER_BYTES) as stream:
             for offset, length, record in gzip_members(stream):
-                rows.append(decode_record(record) | {"archive": archive, "offset": offset, "length": length})
-                held += len(record)
+                if capture := decode_record(record):
+                    rows.append(capture | {"archive": archive, "offset": offset, "length": length})
+                    held += len(record)
                 if held >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
@@ -122,23 +131,27 @@ def _read(spark: SparkSession, folder: str, schema: pa.Schema) -> DataFrame:
             for archive in batch["archive"].to_pylist():
                 yield from read_file(open_in_task(uri), archive)
 
-    archives = list_archives(spark, folder).select("archive")
-    return archives.repartitionByRange(max(1, archives.count()), "archive").mapInArrow(read, from_arrow_schema(schema))
+    names = archives.select("archive")
+    return names.repartitionByRange(max(1, names.count()), "archive").mapInArrow(read, from_arrow_schema(schema))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record, without its payload, which is checked against its digest. A damaged file fails the read.
+    """One row per capture, without its payload, which is checked against its digest. A damaged file fails the read.
+
+    Another tool's crawl may be in WARC 1.0 or 1.1, with one gzip member per record, in any subfolders. Its records
+    other than responses and revisits are passed over, and its page ids are null.
 
     Returns:
         ``page_id``, ``url``, ``date``, ``record_type``, ``refers_to`` (the page that a revisit repeats), the full
         payload's ``payload_bytes`` and ``payload_digest``, and the record's ``archive``, ``offset`` and ``length``.
     """
-    return _read(spark, folder, _RECORDS)
+    listing = list_archives if Folder(spark, folder).holds("_archives") else _found_archives
+    return _read(listing(spark, folder), folder, _RECORDS)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages that were archived, with each revisit's ``html`` taken from its response."""
-    records = materialize(_read(spark, folder, pa.unify_schemas([_RECORDS, _PAYLOADS])))
+    """The pages that ``write_archives`` stored, with each revisit's ``html`` taken from its response."""
+    records = materialize(_read(list_archives(spark, folder), folder, pa.unify_schemas([_RECORDS, _PAYLOADS])))
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").drop("payload")
     wanted = skew_join(responses, revisits.select("payload_record").distinct(), ["payload_record"], "semi")

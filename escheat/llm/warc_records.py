@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
@@ -14,6 +15,7 @@ VERSION = "WARC/1.1"
 HTTP_RESPONSE = "application/http; msgtype=response"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLANK_LINE = b"\r\n\r\n"
+CAPTURE_TYPES = ("response", "revisit")
 
 NO_URL = "about:invalid"
 _GZIP = 31
@@ -74,8 +76,23 @@ def encode_record(capture: Mapping, payload: bytes, original: Mapping | None = N
     return zlib.compress(head + block + BLANK_LINE, wbits=_GZIP)
 
 
-def decode_record(record: bytes) -> dict:
-    """The fields of an uncompressed record. A response's length and digest are measured on its payload.
+def _number(text: str | None) -> int | None:
+    return int(text) if text and re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
+
+
+def _stated_digest(fields: Mapping[str, str]) -> str | None:
+    """The SHA-1 that a record gives for its payload, in base 32 even if it is written in hex."""
+    algorithm, _, value = fields.get("warc-payload-digest", "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return base64.b32encode(bytes.fromhex(value)).decode() if len(value) == 40 else value.upper()
+
+
+def decode_record(record: bytes) -> dict | None:
+    """The fields of an uncompressed record, or None if it is no capture but, say, a request or a crawler's note.
+
+    A response's length and digest are measured on its payload as stored. If that has a transfer coding, tools differ
+    on what they digest, so the stated digest is taken on trust. What a revisit doesn't state is None.
 
     Raises:
         ValueError: the record is not as long as it says, or its payload doesn't have the stated digest.
@@ -84,19 +101,26 @@ def decode_record(record: bytes) -> dict:
     length = int(fields["content-length"])
     if rest[length:] != BLANK_LINE:
         raise ValueError(f"record {fields['warc-record-id']} is not as long as it says")
-    http, payload = _split_head(rest[:length])
+    if fields["warc-type"] not in CAPTURE_TYPES:
+        return None
     is_response = fields["warc-type"] == "response"
-    digest = fields["warc-payload-digest"].removeprefix("sha1:")
-    if is_response and payload_digest(payload) != digest:
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    http, payload = _split_head(rest[:length]) if is_http else ({}, rest[:length])
+    digest = _stated_digest(fields)
+    if is_response and digest is None:
+        digest = payload_digest(payload)
+    elif is_response and "transfer-encoding" not in http and payload_digest(payload) != digest:
         raise ValueError(f"the payload of record {fields['warc-record-id']} doesn't have its digest")
-    page_id, refers_to = fields.get("warc-page-id"), fields.get("warc-refers-to-page-id")
+    url = fields["warc-target-uri"]
+    if record.startswith(b"WARC/1.0"):
+        url = url.removeprefix("<").removesuffix(">")
     return {
-        "page_id": page_id and int(page_id),
-        "url": None if fields["warc-target-uri"] == NO_URL else fields["warc-target-uri"],
+        "page_id": _number(fields.get("warc-page-id")),
+        "url": None if url == NO_URL else url,
         "date": fields["warc-date"],
         "record_type": fields["warc-type"],
-        "refers_to": refers_to and int(refers_to),
-        "payload_bytes": len(payload) if is_response else int(http["content-length"]),
+        "refers_to": _number(fields.get("warc-refers-to-page-id")),
+        "payload_bytes": len(payload) if is_response else _number(http.get("content-length")),
         "payload_digest": digest,
         "payload_record": fields.get("warc-refers-to", fields["warc-record-id"]),
         "payload": payload if is_response else None,

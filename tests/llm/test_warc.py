@@ -1,6 +1,7 @@
 """Archives survive a round trip, and the merged index equals a plain sort."""
 
 import gzip
+import hashlib
 import random
 from datetime import UTC, datetime
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from escheat.llm.capture_index import capture_histories, merged_index, url_key
 from escheat.llm.run_merge import loser_tree_merge, merge_runs
 from escheat.llm.warc import list_archives, read_pages, read_records, write_archives
+from escheat.llm.warc_records import decode_record, payload_digest
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, table
 
@@ -102,6 +104,83 @@ def test_crawls_merge_into_histories_in_time_order(spark, tmp_path):
     ]
 
 
+def foreign_record(kind, block=b"", version="1.0", **fields):
+    """A made-up record, as another crawler might write it."""
+    usual = {"Type": kind, "Record_ID": "<urn:x>", "Date": "2025-04-01T00:00:00Z", "Target_URI": "http://example.org/a"}
+    content_type = fields.pop("content_type", "application/http;msgtype=response")
+    lines = [f"WARC-{name.replace('_', '-')}: {value}" for name, value in (usual | fields).items()]
+    head = [f"WARC/{version}", *lines, f"Content-Type: {content_type}", f"Content-Length: {len(block)}"]
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+OK = b"HTTP/1.1 200 OK\r\n\r\n"
+BODY_DIGEST = payload_digest(b"body")
+
+
+@pytest.mark.parametrize(
+    "record, payload_bytes",
+    [
+        (foreign_record("response", OK + b"body"), 4),
+        (foreign_record("response", OK + b"body", Payload_Digest=f"sha1:{hashlib.sha1(b'body').hexdigest()}"), 4),
+        (foreign_record("response", OK + b"body", Payload_Digest=f"sha256:{hashlib.sha256(b'body').hexdigest()}"), 4),
+        (foreign_record("response", b"body", content_type="text/dns"), 4),
+        (foreign_record("revisit", Payload_Digest=f"SHA1:{BODY_DIGEST.lower()}"), None),
+        (
+            foreign_record(
+                "response",
+                b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n4\r\nbody\r\n0\r\n\r\n",
+                Payload_Digest=f"sha1:{BODY_DIGEST}",
+            ),
+            14,
+        ),
+    ],
+    ids=["no digest", "hex digest", "other algorithm", "not http", "bare revisit", "chunked"],
+)
+def test_digests_of_other_tools_come_out_in_one_form(record, payload_bytes):
+    capture = decode_record(record)
+    assert (capture["payload_digest"], capture["payload_bytes"]) == (BODY_DIGEST, payload_bytes)
+
+
+def test_the_crawl_of_another_tool_merges_with_our_own(spark, tmp_path):
+    own, foreign = tmp_path / "own", tmp_path / "their crawl"
+    write_archives(table(spark, [(1, "http://example.org/a", MAY, "new")], PAGES), str(own))
+    later = {"Date": "2025-07-01T00:00:00.123456Z", "Payload_Digest": f"sha1:{BODY_DIGEST}"}
+    files = {
+        "segment 1/é.warc.gz": [
+            foreign_record("warcinfo", b"software: made up"),
+            foreign_record("request", b"GET /a HTTP/1.1\r\n\r\n"),
+            foreign_record("response", OK + b"body", Target_URI="<http://www.example.org/a>"),
+            foreign_record("response", OK, Target_URI="http://example.org/b c"),
+        ],
+        "later.warc.gz": [foreign_record("revisit", version="1.1", **later)],
+        "notes.warc.gz": [foreign_record("metadata")],
+    }
+    (foreign / "segment 1").mkdir(parents=True)
+    (foreign / "crawl.log").write_text("not an archive")
+    for name, records in files.items():
+        (foreign / name).write_bytes(b"".join(map(gzip.compress, records)))
+
+    entries = capture_histories(merged_index(spark, [str(own), str(foreign)])).orderBy("position").collect()
+    assert [(one.url_key, one.timestamp, one.capture_number, one.record_type, one.page_id) for one in entries] == [
+        ("org,example)/a", "20250401000000", 0, "response", None),
+        ("org,example)/a", "20250501120000", 1, "response", 1),
+        ("org,example)/a", "20250701000000", 2, "revisit", None),
+        ("org,example)/b%20c", "20250401000000", 0, "response", None),
+    ]
+    for one in entries:
+        stored = ([own, foreign][one.crawl] / one.archive).read_bytes()[one.offset : one.offset + one.length]
+        assert decode_record(gzip.decompress(stored))["payload_digest"] == one.payload_digest
+
+
+def test_the_files_of_a_failed_write_are_not_taken_for_a_crawl(spark, tmp_path):
+    failing = table(spark, ODD_PAGES[:1], PAGES).withColumn("html", F.raise_error(F.col("url")).cast("string"))
+    with pytest.raises(PySparkException):
+        write_archives(failing, str(tmp_path))
+    (tmp_path / "abandoned.warc.gz").write_bytes(gzip.compress(foreign_record("response", OK)))
+    with pytest.raises(PySparkException, match="_archives"):
+        read_records(spark, str(tmp_path))
+
+
 def test_any_text_has_a_url_key(spark):
     keys = {"": ")/", "no url": "no url)/", "http://u:p@b.a.org:8080//x": "org,a,b:8080)//x", "?b&a": ")/?a&b"}
     urls = table(spark, [(url,) for url in keys], "url string")
