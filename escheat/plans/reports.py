@@ -52,8 +52,12 @@ def premises_rows(spark: SparkSession, data: Data, deceased: DataFrame, rules: R
 
 
 def premises_report(spark: SparkSession, data: Data, deceased: DataFrame, rules: Rules) -> DataFrame:
-    """The premises report for owners that have already been matched."""
-    return holdings.oldest_death_first(premises_rows(spark, data, deceased, rules))
+    """The premises report for owners that have already been matched.
+
+    A sort computes its input twice, once to sample it. So rows are formatted, and their outlines checked, after it.
+    """
+    rows = holdings.oldest_death_first(leads.premises_leads(spark, data, deceased, rules))
+    return describe_dwellings(rows, PREMISES_REPORT, Sources.of(data).srid)
 
 
 @dated

@@ -49,6 +49,11 @@ def test_premises_report_reads_only_what_it_needs(spark, sample, plan_of):
     assert not re.search("dvltrt|dnumql|ccodem", plan)
 
 
+def test_outlines_are_checked_after_the_sort_that_would_sample_them(spark, sample, plan_of):
+    above, _, below = plan_of(JOBS["deceased_owner_premises"](spark, sample)).partition("Exchange rangepartitioning")
+    assert "raise_error" in above and "Scan" in below and "raise_error" not in below
+
+
 @pytest.mark.parametrize("name", ["commune_worklists", "review_sample"])
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward, plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(JOBS[name](spark, awkward)))
