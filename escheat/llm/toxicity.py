@@ -61,7 +61,9 @@ class ToxicityModel:
 
 def _term_uses(examples: DataFrame) -> DataFrame:
     """Per ``term``, fold and label: the ``texts`` that have it and its ``uses``, of which one text gives only a few."""
-    spoken = examples.select("example", "fold", "label", F.explode(plain_words(F.col("text"))).alias("word"))
+    split = examples.select("example", "fold", "label", plain_words(F.col("text")).alias("words"))
+    # Spark forgets a partitioning across a Python step. Set after it, it lets each text's terms be counted in place.
+    spoken = split.repartition("example").withColumn("word", F.explode_outer("words"))
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
     terms = spoken.withColumn("term", F.explode(F.array("word", *stems))).where("term != ''")
     per_text = terms.groupBy("example", "fold", "label", "term").count()
@@ -102,7 +104,7 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, int]]
         for fold, name in names.items()
     ]
     least = min(GRADE_EVIDENCE.values())
-    terms = _term_uses(examples.repartition("example")).groupBy("term").agg(*scores)
+    terms = _term_uses(examples).groupBy("term").agg(*scores)
     telling = materialize(terms.where(F.greatest(*names.values()) >= least))
 
     def lexicon(name: str) -> dict[str, int]:
