@@ -1,9 +1,10 @@
 """Each operator applied to a folder of corpus tables, with the settings of a production run.
 
 The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<table>.parquet``. Every query returns one
-narrow row for each row of its table, so that two runs can be compared.
+narrow row for each row of its table, or for each search result, so that two runs can be compared.
 """
 
+import os
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from itertools import cycle
@@ -12,12 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escheat.llm.alignment import align_tokens, score_links
 from escheat.llm.capture_index import capture_histories, merged_index
 from escheat.llm.chat import Template, cut_conversations, format_chats
 from escheat.llm.decontamination import find_contamination
 from escheat.llm.language import identify_languages, train_dictionaries
+from escheat.llm.lexical_search import build_index, search_index
 from escheat.llm.mixing import mix_sources, source_sizes
 from escheat.llm.quality import judge_quality, text_statistics
+from escheat.llm.quality_classifier import measure_style, score_quality, train_quality_model
 from escheat.llm.quotas import Source, capped_targets
 from escheat.llm.secret_model import bootstrap_samples, train_randomness_model
 from escheat.llm.secret_scan import RANDOM, RULES, find_secrets
@@ -25,6 +29,7 @@ from escheat.llm.sharding import Topology, assign_shards, shard_of
 from escheat.llm.simhash import simhash, with_components
 from escheat.llm.texts import as_bytes, words
 from escheat.llm.toxicity import score_toxicity, train_toxicity_model
+from escheat.llm.vocabularies import TokenizerFile
 from escheat.llm.warc import write_archives
 from escheat.operators.joins import skew_join
 from escheat.scratch import materialize, output_folder
@@ -35,6 +40,7 @@ EIGHT_SHARDS = Topology.uniform(regions=2, racks_per_region=2, shards_per_rack=2
 MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -147,6 +153,38 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return described.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn from two thirds of the labels, and score every document. The texts are read once for both."""
+    docs, held_out = read_table(spark, sf_dir, "documents").select("doc_id", "text"), _in_fold(3, 1)
+    measured = materialize(measure_style(docs).drop("text"))
+    model = train_quality_model(measured, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_quality(measured, model).withColumn("held_out", held_out)
+    return scored.selectExpr("doc_id", "held_out", "quality AS score", "int(quality >= 0.5) AS predicted", "log_odds")
+
+
+def token_alignments(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count and digest how each document's tokens align, and tell how usual its links are in the corpus.
+
+    The two tokenizers lie in ``tokenizer_dir``, or else in the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    a, b = (TokenizerFile.read(f"{folder}/{name}") for name in ALIGNED_TOKENIZERS)
+    aligned = align_tokens(read_table(spark, sf_dir, "documents").select("doc_id", "text"), a, b)
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "groups", "n_links": "links"}
+    digested = aligned.selectExpr(
+        "bigint(doc_id) AS doc_id",
+        *(f"bigint(size({column})) AS {name}" for name, column in counted.items()),
+        "if(grouped_ids = '', '', sha2(grouped_ids, 256)) AS groups_sha256",
+        "id_pairs",
+    )
+    return score_links(digested).select("doc_id", *counted, "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that are most like each benchmark item by BM25, where reworded leaks would show."""
+    return search_index(build_index(read_table(spark, sf_dir, "documents")), read_table(spark, sf_dir, "benchmark"))
+
+
 def conversation_digests(events: DataFrame, message_key: str | None = None) -> DataFrame:
     """Format a chat log, and digest each conversation's turns and trained text as read back from the output.
 
