@@ -2,7 +2,7 @@ import pytest
 
 from escheat.scratch import materialize
 from escheat.session import temporary_settings
-from tests.llm.corpus import odd_documents, table
+from tests.llm.corpus import odd_documents, odd_tables, table
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +10,17 @@ def odd(spark):
     return materialize(table(spark, odd_documents()))
 
 
+@pytest.fixture(scope="session", params=["sample", "odd", "empty"])
+def corpus(request, spark, tmp_path_factory):
+    """Each folder of corpus tables in turn."""
+    if request.param == "sample":
+        return request.getfixturevalue("sample")
+    folder = tmp_path_factory.mktemp(request.param)
+    for name, (rows, schema) in odd_tables().items():
+        table(spark, rows if request.param == "odd" else [], schema).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 @pytest.fixture
 def many_tasks(spark):
     """Keep Spark from merging small partitions into one."""

@@ -3,6 +3,7 @@
 import random
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
+TURNS = "conv_id long, turn int, role string, text string"
 SYLLABLES = {
     "aa": "ka ki ku ma mi mu ta ti tu na".split(),
     "bb": "sch ber ung ein lich keit ver ach".split(),
@@ -34,5 +35,22 @@ def odd_documents():
     ]
 
 
+def odd_tables():
+    """The rows and schema of each table that the queries read, all with nulls, ties and repeats."""
+    docs = odd_documents()
+    labels = [(n, n % 2, n % 3 // 2) for n in range(22)] + [(None, 1, 1), (2, None, None), (3, 1, 0)]
+    items = [(1, docs[2][1][:150]), (1, "two"), (2, None), (3, "ÉÉ"), (3, "ÉÉ")]
+    pages = [(1, "http://a.example/", "<p>é"), (2, None, "<p>é"), (3, "http://a.example/", None), (4, "", "")]
+    turns = [*[(1, 0, "user", "twice")] * 2, (1, 0, "assistant", "same turn \\ <s>"), (1, 1, None, None)]
+    turns += [(n // 300, None if n < 600 else n, "assistant", f"é{n}") for n in range(300, 1200)]
+    return {
+        "documents": (docs, DOCUMENTS),
+        "labels": (labels, "doc_id long, quality int, toxic int"),
+        "benchmark": (items, "item_id long, text string"),
+        "pages": (pages, "page_id long, url string, html string"),
+        "conversations": (turns, TURNS),
+    }
+
+
 def table(spark, rows, schema=DOCUMENTS, partitions=3):
     return spark.createDataFrame(spark.sparkContext.parallelize(rows, partitions), schema)

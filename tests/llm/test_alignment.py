@@ -122,7 +122,7 @@ def test_the_translation_table_counts_documents_and_marks_tied_leaders(spark):
     assert_same_rows(counts.collect(), [(1, 7, 1, True), (1, 8, 1, True), (2, 7, 2, True), (2, 9, 1, False)])
 
 
-def test_the_query_on_the_sample(spark, sample):
-    found = token_alignments(spark, sample)
+def test_the_query_equals_the_plain_version(spark, corpus):
+    found = token_alignments(spark, corpus)
     assert [kind for _, kind in found.dtypes] == ["bigint"] * 7 + ["string"]
-    assert_same_rows(found.collect(), expected_rows(read_table(spark, sample, "documents").collect()))
+    assert_same_rows(found.collect(), expected_rows(read_table(spark, corpus, "documents").collect()))

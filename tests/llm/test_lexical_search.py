@@ -71,7 +71,7 @@ def test_most_balls_are_never_opened_where_vectors_have_topics():
     coordinates, weights, leaders = np.arange(6), np.full(6, 1000), Leaders(10)
     n_scored = tree_of(matrix).search(coordinates, weights, range(len(matrix)), leaders)
     assert [score for score, _ in sorted(leaders.heap)] == sorted(matrix[:, :6] @ weights)[-10:]
-    assert n_scored < len(matrix) / 10
+    assert n_scored < 1.5 * own_topic[:, 0].sum()
 
 
 @pytest.mark.parametrize(("tree_terms", "block_bytes", "top"), [(10**6, 10**6, 10), (900, 2_500, 3)])
@@ -94,8 +94,8 @@ def test_an_empty_side_finds_nothing(spark, docs, items):
     assert search_index(build_index(table(spark, docs)), table(spark, items, ITEMS)).collect() == []
 
 
-def test_the_query_on_the_sample(spark, sample):
-    found = benchmark_search(spark, sample)
+def test_the_query_equals_the_plain_version(spark, corpus):
+    found = benchmark_search(spark, corpus)
     assert found.dtypes == [("item_id", "bigint"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
-    docs, items = (read_table(spark, sample, name).collect() for name in ("documents", "benchmark"))
+    docs, items = (read_table(spark, corpus, name).collect() for name in ("documents", "benchmark"))
     assert_same_rows(found.collect(), score_all(docs, items))
