@@ -1,38 +1,47 @@
 """Finding and removing the passages of evaluation sets in training texts.
 
-The hashes of all word windows of the benchmark are broadcast, and each document's windows are looked up in them
-where the document lies, so the corpus is never shuffled. A hit counts only once the words themselves are found equal.
+The hashes of all word windows of the benchmark are broadcast as a set of bounded size, a blocked Bloom filter. One scan
+looks up each document's windows in it, where the document lies. The few that pass are then verified word for word, by
+a join with the benchmark's own windows. So a benchmark of any size takes one search, and no text is stored.
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from typing import Literal, NamedTuple
+from dataclasses import dataclass
+from hashlib import sha256
+from itertools import batched
+from typing import Literal
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from escheat.llm.arrow_texts import slices, terms_of
 from escheat.llm.frames import Carried
 from escheat.llm.python_columns import map_values, replace_spans
-from escheat.llm.texts import as_valid_text
-from escheat.operators.ranking import running_total
+from escheat.llm.texts import as_valid_text, digest_of
+from escheat.operators.joins import skew_join, union_all
 from escheat.scratch import materialize
 
 WINDOW_WORDS = 10
-MAX_BROADCAST_TEXT_BYTES = 16 << 20
+MAX_SET_BYTES = 128 << 20
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
-_FOLD = bytes(byte if _WORD.match(chr(byte)) else 0x20 for byte in range(256)).lower()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SIEVE_BITS = 22
-_ROW_BYTES = 16
-_SPAN = "struct<first_word: long, n_words: long, start: long, end: long>"
-_FINDINGS = f"struct<n_words: long, item_ids: array<string>, spans: array<{_SPAN}>>"
-
-
-def _words(text: str) -> list[bytes]:
-    return text.encode().translate(_FOLD).split()
+# The low bits of a hash choose a 64-bit slot, and each of these runs of six bits one bit in it.
+_BIT_CHOICES = np.arange(28, 64, 6, dtype=np.uint64)
+_SLOTS_PER_WINDOW = 4
+_SLICE_BYTES = 1 << 20
+_WINDOW = pa.struct(
+    {"item_id": pa.string(), "window": pa.binary(), "length": pa.int32(), "hash": pa.int64(), "bits": pa.int64()}
+)
+_SPANS = pa.list_(pa.struct(dict.fromkeys(("first_word", "n_words", "start", "end"), pa.int64())))
+_CANDIDATES = pa.list_(pa.struct({"window": pa.binary(), "places": _SPANS}))
+_SCAN = pa.struct({"n_words": pa.int64(), "digest": pa.binary(), "candidates": _CANDIDATES})
 
 
 def _window_hashes(words: Sequence[bytes], lengths: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -46,117 +55,118 @@ def _window_hashes(words: Sequence[bytes], lengths: Iterable[int]) -> Iterator[t
         yield length, hashes
 
 
-class _WindowSet(NamedTuple):
-    """The windows of some items: sorted ``hashes``, and for each its item and its ``places`` in that item's text."""
+def _slot_bits(hashes: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduce(1 << (hashes[:, None] >> _BIT_CHOICES & 63), axis=1)
+
+
+def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The stored table of each distinct ``item_id`` and ``window``, with what the hash set needs to know of it."""
+
+    def windows_of(item_id: str | None, text: str) -> Iterator[tuple]:
+        if words := terms_of(text.encode()):
+            length, hashes = next(_window_hashes(words, [min(window_words, len(words))]))
+            for first, numbers in enumerate(np.column_stack([hashes, _slot_bits(hashes)]).view(np.int64).tolist()):
+                yield item_id, b" ".join(words[first : first + length]), length, *numbers
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = (window for batch in batches for item in batch.to_pylist() for window in windows_of(**item))
+        return (pa.RecordBatch.from_struct_array(pa.array(some, _WINDOW)) for some in batched(windows, 10_000))
+
+    given = Carried(benchmark)
+    items = given.rows.select(given["item_id"].cast("string"), as_valid_text(given["text"])).toDF("item_id", "text")
+    return materialize(items.mapInArrow(cut, from_arrow_type(_WINDOW)).distinct())
+
+
+@dataclass(frozen=True)
+class _HashSet:
+    """The hashes of windows of the given ``lengths``. It holds them all, and by chance a few others."""
 
     lengths: list[int]
-    sieve: np.ndarray
-    hashes: np.ndarray
-    places: np.ndarray
-    item_ids: list[str | None]
-    texts: list[bytes]
+    slots: np.ndarray
 
     @staticmethod
-    def of(items: Iterable[tuple[str | None, str]], window_words: int) -> "_WindowSet":
-        lengths, item_ids, texts = set(), [], []
-        hashes, places = [np.empty(0, np.uint64)], [np.empty((0, 3), np.int32)]
-        for item_id, text in items:
-            if words := _words(text):
-                length, own = next(_window_hashes(words, [min(window_words, len(words))]))
-                starts = np.cumsum([0, *(len(word) + 1 for word in words)])
-                spans = np.full(len(own), len(texts)), starts[: len(own)], starts[length:] - 1
-                lengths.add(length)
-                hashes.append(own)
-                places.append(np.column_stack(spans).astype(np.int32))
-                item_ids.append(item_id)
-                texts.append(b" ".join(words))
-        hashes = np.concatenate(hashes)
-        order, sieve = np.argsort(hashes), np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[hashes >> (64 - _SIEVE_BITS)] = True
-        return _WindowSet(sorted(lengths), sieve, hashes[order], np.concatenate(places)[order], item_ids, texts)
-
-    def _items_with(self, window: bytes, places: Iterable[Sequence[int]]) -> set[str | None]:
-        return {self.item_ids[item] for item, start, end in places if self.texts[item][start:end] == window}
-
-    def hits(self, words: Sequence[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
-        """The first word and length of each verified window in a text, and the items that those windows are from."""
-        windows, verified = [], {}
-        for length, hashes in _window_hashes(words, self.lengths):
-            firsts = np.flatnonzero(self.sieve[hashes >> (64 - _SIEVE_BITS)])
-            if not len(firsts):
-                continue
-            lows, highs = (np.searchsorted(self.hashes, hashes[firsts], side) for side in ("left", "right"))
-            for first, low, high in np.column_stack([firsts, lows, highs])[lows < highs].tolist():
-                window = b" ".join(words[first : first + length])
-                if window not in verified:
-                    verified[window] = self._items_with(window, self.places[low:high].tolist())
-                if verified[window]:
-                    windows.append((first, length))
-        return windows, set().union(*verified.values())
-
-    def scan(self, row: dict) -> dict:
-        """The findings for a ``text``, together with the ``earlier`` ones from other parts of the benchmark."""
-        words = _words(row["text"])
-        windows, item_ids = self.hits(words)
-        if earlier := row["earlier"]:
-            windows += [(span["first_word"], span["n_words"]) for span in earlier["spans"]]
-            item_ids.update(earlier["item_ids"])
-        spans = _merged_spans(row["text"], windows) if windows else []
-        return {"n_words": len(words), "item_ids": sorted(item_ids - {None}), "spans": spans}
-
-
-def _merged_spans(text: str, windows: Iterable[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    runs: list[list[int]] = []
-    for first, length in sorted(windows):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], first + length)
-        else:
-            runs.append([first, first + length])
-    places = [word.span() for word in _WORD.finditer(text)]
-    return [(first, end - first, places[first][0], places[end - 1][1]) for first, end in runs]
-
-
-def _broadcast_parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The distinct items in parts of at most ``max_bytes`` and one more item."""
-    items = benchmark.select(F.col("item_id").cast("string"), as_valid_text(F.col("text")).alias("text")).distinct()
-    sized = items.withColumn("count", F.octet_length(F.concat_ws("", "item_id", "text")) + _ROW_BYTES)
-    total = sized.agg(F.sum("count")).first()[0] or 0
-    if total <= max_bytes:
-        return [items]
-    placed = materialize(running_total(sized, ["item_id", "text"]))
-    parts = (F.col("before").between(start, start + max_bytes - 1) for start in range(0, total, max_bytes))
-    return [placed.where(part).select("item_id", "text") for part in parts]
-
-
-def _findings(text: Column, earlier: Column, items: DataFrame, window_words: int) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(tuple(_WindowSet.of(items.collect(), window_words)))
-    row = F.struct(as_valid_text(text).alias("text"), earlier.alias("earlier"))
-    return map_values(row, lambda: _WindowSet(*shared.value).scan, _FINDINGS)
+    def of(windows: DataFrame, max_bytes: int) -> "_HashSet":
+        n_windows, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
+        n_slots = 1 << max(1, min(2 * _SLOTS_PER_WINDOW * n_windows, max_bytes // 8)).bit_length() - 1
+        filled = windows.groupBy(F.col("hash").bitwiseAND(n_slots - 1)).agg(F.bit_or("bits")).toArrow()
+        slots = np.zeros(n_slots, np.int64)
+        for batch in filled.to_batches():
+            slots[batch[0].to_numpy()] = batch[1].to_numpy()
+        return _HashSet(sorted(lengths), slots.view(np.uint64))
+
+    def _passing(self, hashes: np.ndarray) -> list[int]:
+        slots = self.slots[hashes.view(np.int64) & len(self.slots) - 1]
+        # One of its bits is enough to rule out nearly every window.
+        places = np.flatnonzero(slots >> (hashes >> _BIT_CHOICES[-1]) & 1)
+        return places[_slot_bits(hashes[places]) & ~slots[places] == 0].tolist()
+
+    def scan(self, text: bytes) -> tuple:
+        """A text's number of words and, if any of its windows pass, its digest and those windows with their places."""
+        words = terms_of(text)
+        passed = [(first, n) for n, hashes in _window_hashes(words, self.lengths) for first in self._passing(hashes)]
+        if not passed:
+            return len(words), None, None
+        spans, candidates = [word.span() for word in _WORD.finditer(text.decode())], defaultdict(list)
+        for first, n in passed:
+            candidates[b" ".join(words[first : first + n])].append((first, n, spans[first][0], spans[first + n - 1][1]))
+        return len(words), sha256(text).digest(), list(candidates.items())
+
+
+def _scan(text: Column, windows: DataFrame, max_set_bytes: int) -> Column:
+    shared = windows.sparkSession.sparkContext.broadcast(_HashSet.of(windows, max_set_bytes))
+
+    @F.arrow_udf(from_arrow_type(_SCAN))
+    def scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in (texts for batch in batches for texts in slices(batch, _SLICE_BYTES)):
+            yield pa.array([shared.value.scan(text) for text in texts.to_pylist()], _SCAN)
+
+    return scanned(as_valid_text(text).cast("binary"))
+
+
+def _merged_spans(places: Iterable[dict]) -> list[tuple[int, ...]]:
+    spans: list[list[int]] = []
+    for first, length, start, end in sorted(tuple(place.values()) for place in places):
+        if not spans or first > spans[-1][0] + spans[-1][1]:
+            spans.append([first, length, start, end])
+        elif end > spans[-1][3]:
+            spans[-1][1], spans[-1][3] = first + length - spans[-1][0], end
+    return [*map(tuple, spans)]
+
+
+def _verified(scanned: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``item_ids`` and ``spans`` of each distinct text, by ``digest``, that has a window of the benchmark."""
+    hits = skew_join(scanned.select("scan.digest", F.inline("scan.candidates")), windows, ["window"])
+    found = hits.groupBy("digest").agg(
+        F.expr("sort_array(collect_set(item_id)) AS item_ids"), F.expr("flatten(collect_set(places)) AS places")
+    )
+    spans = map_values(F.col("places"), lambda: _merged_spans, from_arrow_type(_SPANS).simpleString())
+    return materialize(found.select("digest", "item_ids", spans.alias("spans")))
 
 
 def find_contamination(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    max_broadcast_text_bytes: int = MAX_BROADCAST_TEXT_BYTES,
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, max_set_bytes: int = MAX_SET_BYTES
 ) -> DataFrame:
     """Search the whole ``text`` of each document for the windows of the ``benchmark`` (``item_id``, ``text``).
 
     An item with fewer than ``window_words`` is one window. Null and empty texts have no words, on either side.
-    Repeated items count once, and an item without an id marks words but is not listed. The benchmark is measured
-    first; if it has more than ``max_broadcast_text_bytes``, it is searched for in several passes with the same result.
+    Repeated items count once, and an item without an id marks words but is not listed. Equal texts get equal findings.
+    The hash set grows with the benchmark up to ``max_set_bytes``. With two bytes per window it still passes fewer than
+    one foreign window in a hundred; a fuller one only leaves more to verify, and the result is the same.
 
     Returns:
-        ``docs`` with ``n_words``, ``n_hit`` (the words inside any found window), the ``item_ids`` as sorted text, and
-        the ``spans`` of consecutive hit words: ``first_word``, ``n_words``, and ``start`` and ``end`` in code points.
+        ``docs`` without ``text`` but with ``n_words``, ``n_hit`` (the words inside any found window), the ``item_ids``
+        as sorted text, and the ``spans`` of consecutive hit words: ``first_word``, ``n_words``, and ``start`` and
+        ``end`` in code points.
     """
-    given = Carried(docs)
-    rows = given.rows.withColumn("found", F.lit(None).cast(_FINDINGS))
-    for number, items in enumerate(_broadcast_parts(benchmark, max_broadcast_text_bytes)):
-        rows = materialize(rows) if number else rows
-        rows = rows.withColumn("found", _findings(given["text"], F.col("found"), items, window_words))
-    rows = rows.selectExpr("*", "found.*", "aggregate(found.spans, 0L, (n, span) -> n + span.n_words) AS n_hit")
-    return given.restore(rows, "n_words", "n_hit", "item_ids", "spans")
+    given, windows = Carried(docs), _benchmark_windows(benchmark, window_words)
+    textless = {"scan": _scan(given["text"], windows, max_set_bytes), given.name_of("text"): F.lit("")}
+    scanned = materialize(given.rows.withColumns(textless))
+    rows = scanned.select(*given.columns, "scan.n_words", "scan.digest")
+    suspects = skew_join(rows.where("digest IS NOT NULL"), _verified(scanned, windows), ["digest"], "left")
+    found = union_all([suspects, rows.where("digest IS NULL")])
+    found = found.withColumns({name: F.coalesce(name, F.array()) for name in ("item_ids", "spans")})
+    found = found.withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, span) -> n + span.n_words)"))
+    return given.restore(found, "n_words", "n_hit", "item_ids", "spans").drop("text")
 
 
 def decontaminate(
@@ -165,16 +175,20 @@ def decontaminate(
     remove: Literal["documents", "spans"] = "documents",
     window_words: int = WINDOW_WORDS,
     marker: str = "[removed]",
+    max_set_bytes: int = MAX_SET_BYTES,
 ) -> DataFrame:
     """``docs`` without the documents that hold a benchmark window, or with ``marker`` in place of those spans.
 
     The marker has a word in it, so that the text on its two sides can't join into a new window. All other rows, those
-    with null texts included, are returned as they are.
+    with null texts included, are returned as they are, and repeated rows share their fate. The search stores only its
+    findings. The result reads ``docs`` again and joins them, by a broadcast wherever Spark finds them few enough.
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"cannot remove {remove!r}")
-    given = Carried(docs)
-    found = find_contamination(given.showing("text"), benchmark, window_words)
+    given, windows = Carried(docs), _benchmark_windows(benchmark, window_words)
+    scanned = materialize(given.rows.select(_scan(given["text"], windows, max_set_bytes).alias("scan")))
+    found, rows = _verified(scanned, windows), given.rows.withColumn("digest", digest_of(as_valid_text(given["text"])))
     if remove == "documents":
-        return given.restore(found.where("n_hit = 0"))
-    return given.restore(found.withColumn(given.name_of("text"), replace_spans(given["text"], F.col("spans"), marker)))
+        return given.restore(skew_join(rows, found.select("digest"), ["digest"], "anti"))
+    cleaned = replace_spans(given["text"], F.col("spans"), marker)
+    return given.restore(skew_join(rows, found, ["digest"], "left").withColumn(given.name_of("text"), cleaned))

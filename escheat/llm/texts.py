@@ -20,3 +20,8 @@ def as_bytes(text: Column) -> Column:
 def as_valid_text(text: Column) -> Column:
     """A text that Python can decode: null is empty, and broken UTF-8 becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
+def digest_of(content: Column) -> Column:
+    """The 32 bytes of a SHA-256: a key under which findings about a text can be stored without the text."""
+    return F.unhex(F.sha2(content, 256))

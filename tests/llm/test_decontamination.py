@@ -1,6 +1,9 @@
 import random
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from escheat.llm.decontamination import decontaminate, find_contamination
 from tests.compare import assert_same_rows
@@ -11,8 +14,8 @@ ITEMS = "item_id long, text string"
 QUESTION = "Which of the ten words in this made-up question is the longest?"
 
 
-@pytest.mark.parametrize(("window_words", "max_bytes"), [(10, 1 << 20), (4, 300)])
-def test_findings_equal_a_plain_search_in_one_pass_or_several(spark, window_words, max_bytes):
+@pytest.mark.parametrize(("window_words", "max_bytes"), [(10, 1 << 20), (4, 64)])
+def test_findings_equal_a_plain_search_however_full_the_hash_set_is(spark, window_words, max_bytes):
     rng = random.Random(window_words)
 
     def noise(n_words):
@@ -29,9 +32,10 @@ def test_findings_equal_a_plain_search_in_one_pass_or_several(spark, window_word
         (33, prose("long", 80_000)[-90:]),
     ]
     docs = table(spark, odd_documents() + [(n, noise(n), None, None) for n in range(0, 400, 4)])
+    docs = docs.withColumn("original", F.col("text"))
     found = find_contamination(docs, table(spark, items, ITEMS), window_words, max_bytes).collect()
     for row in found:
-        assert (row.n_words, row.n_hit, row.item_ids) == plain.contamination(row.text, items, window_words)
+        assert (row.n_words, row.n_hit, row.item_ids) == plain.contamination(row.original, items, window_words)
     assert len(found) == docs.count() and sum(row.n_hit > 0 for row in found) > 10
 
 
@@ -53,7 +57,30 @@ def test_an_empty_benchmark_hits_nothing(spark, odd):
     assert_same_rows(decontaminate(odd, table(spark, [], ITEMS)).collect(), odd_documents())
 
 
-def test_the_corpus_is_scanned_once_and_never_shuffled(spark, odd, capsys):
+def test_a_benchmark_far_beyond_the_bound_takes_one_scan_and_no_copy(spark, monkeypatch):
+    items = [(n, prose(f"item {n}", 34)) for n in range(600)]
+    rows = [(n, f"{prose(n, 900)} {items[n][1] if n % 20 == 0 else ''}") for n in range(400)]
+    assert sum(len(text) for _, text in items) > 10 * 8192
+    n_read, sent, broadcast = spark.sparkContext.accumulator(0), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+
+    @F.arrow_udf("string")
+    def counted(texts: pa.Array) -> pa.Array:
+        n_read.add(len(texts))
+        return texts
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    docs = table(spark, rows, "doc_id long, text string").withColumn("text", counted("text"))
+    found = sorted(find_contamination(docs, table(spark, items, ITEMS), 30, 8192).collect())
+    assert n_read.value == len(rows) and [hashes.slots.nbytes for hashes in sent] == [8192]
+    stored = sum(path.stat().st_size for path in set(shared.rglob("*.parquet")) - before)
+    assert stored < sum(len(text) for _, text in rows) / 2
+    assert [row[1:4] for row in found[:41:10]] == [plain.contamination(text, items, 30) for _, text in rows[:41:10]]
+    assert [row.item_ids for row in found] == [[str(n)] * (n % 20 == 0) for n, _ in rows]
+
+
+def test_few_findings_are_removed_without_a_shuffle_or_a_second_search(spark, odd, capsys):
     decontaminate(odd, table(spark, [(1, QUESTION)], ITEMS)).explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and plan.count("EvalPython") == 1
+    assert "hashpartitioning" not in plan and "EvalPython" not in plan

@@ -3,22 +3,26 @@
 import pytest
 from pyspark.sql import functions as F
 
+from escheat.llm.alignment import align_tokens, score_links
 from escheat.llm.decontamination import decontaminate, find_contamination
+from escheat.llm.discriminant import SHRINKAGES, Discriminant
 from escheat.llm.frames import stratified_sample
 from escheat.llm.language import identify_languages
 from escheat.llm.mixing import mix_sources
 from escheat.llm.quality import judge_quality, text_statistics
+from escheat.llm.quality_classifier import measure_style, score_quality
 from escheat.llm.secret_model import train_randomness_model
 from escheat.llm.secret_scan import find_secrets, redact_secrets
 from escheat.llm.sharding import Topology, assign_shards
 from escheat.llm.simhash import simhash, with_components
 from tests.compare import assert_same_rows
 from tests.llm.corpus import odd_documents, table
+from tests.llm.test_alignment import files
 
 # Names that the operators use while they work, and names that Spark finds hard.
 CLASHING = """
     _given0 _given1 _key_hash bucket count draw first found leader lines member middle pattern root scope scopes symbols
-    verdict windows words a.b TWICE twice
+    copy digest home row scan stretches verdict windows words a.b TWICE twice
 """.split()
 
 
@@ -30,13 +34,22 @@ def untrained(docs):
     return train_randomness_model(docs.sparkSession.sql("SELECT '' AS sample, true AS is_random"))
 
 
+def searched(docs):
+    """The search leaves the text out, so it is carried under another name and put back in its place."""
+    cleaned = decontaminate(docs, benchmark(docs), "spans").withColumnRenamed("text", "original")
+    found = find_contamination(cleaned.select("*", F.col("original").alias("text")), benchmark(docs))
+    return found.withColumnRenamed("original", "text")
+
+
 OPERATORS = {
+    "quality": lambda docs: score_quality(measure_style(docs), Discriminant((), 0.5, SHRINKAGES[0])),
+    "n_best": lambda docs: score_links(align_tokens(docs, *files())),
     "language": lambda docs: identify_languages(docs, {"aa": b" kaki mimu "}),
     "shard": lambda docs: assign_shards(docs, Topology.uniform(1, 2, 2)),
     "secrets": lambda docs: redact_secrets(find_secrets(docs, untrained(docs))),
     "kept": lambda docs: judge_quality(text_statistics(docs)),
     "component_id": lambda docs: with_components(docs.select("*", simhash(F.col("text")).alias("fingerprint"))),
-    "n_hit": lambda docs: find_contamination(decontaminate(docs, benchmark(docs), "spans"), benchmark(docs)),
+    "n_hit": searched,
     "taken": lambda docs: mix_sources(docs.selectExpr("*", "array(source) sources", "length(text) size"), {"s0": 900}),
 }
 
