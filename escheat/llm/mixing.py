@@ -3,31 +3,34 @@
 Documents are summed by the set of sources that they belong to, their membership pattern. A min-cost flow over those
 sums decides how many tokens each pattern gives to each source. A pattern's documents are then laid end to end in
 a seeded order, once per epoch, and the sources take consecutive stretches of that line.
+
+The line is counted in hash buckets of a few hundred documents. A bucket inside a stretch goes to its source as a
+whole. One in which a stretch ends is shared out by subset sums, so that whole documents meet the quota if they can.
 """
 
 import json
 import math
-from collections.abc import Mapping
-from itertools import accumulate
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
-from escheat.llm.frames import BUCKETS_PER_PARTITION, Carried, bucket_offsets, unit_draw
+from escheat.llm.frames import Carried, bucket_offsets, unit_draw
+from escheat.llm.packing import share_out
 from escheat.llm.quotas import Source, route_tokens
-from escheat.session import shuffle_partitions
+from escheat.operators.joins import skew_join
+from escheat.scratch import materialize
 
 MAX_PATTERNS = 200_000
-_PLAN = pa.schema(
-    {
-        "pattern": pa.string(),
-        "pattern_number": pa.int32(),
-        "pattern_size": pa.int64(),
-        "buckets": pa.int64(),
-        "stretches": pa.list_(pa.struct({"source": pa.string(), "end": pa.int64()})),
-    }
-)
+BUCKET_ROWS = 512
+_PLAN = "pattern string, length long, buckets long, takers array<string>, ends array<long>"
+
+type Targets = Mapping[Source, float]
 
 
 def _bounded(totals: DataFrame, most: int, what: str) -> list:
@@ -44,37 +47,72 @@ def source_sizes(docs: DataFrame, max_sources: int = MAX_PATTERNS) -> dict[Sourc
     return {source: totals[source] for source in sorted(totals, key=lambda source: (source is None, source))}
 
 
-def _plan(spark: SparkSession, totals: list, targets: Mapping[Source, float], max_epochs: int) -> DataFrame:
-    """One row per pattern, with the stretch of its line that each source takes."""
-    patterns = {key: tuple(json.loads(key)) for key, _, _ in totals}
+@dataclass(frozen=True)
+class _Line:
+    """A pattern's ``size`` tokens in so many ``buckets``, once per epoch, and where each source's stretch ``ends``."""
+
+    size: int
+    buckets: int
+    takers: list[Source]
+    ends: list[int]
+
+    def quotas(self, epoch: int, bucket_start: int, bucket_total: int) -> list[int]:
+        """How much of a bucket lies in each stretch, and last how much beyond them all."""
+        reached = (min(max(end - epoch * self.size - bucket_start, 0), bucket_total) for end in self.ends)
+        return [end - start for start, end in pairwise([0, *reached, bucket_total])]
+
+    def cuts(self, bucket: int, bucket_start: int, bucket_total: int) -> list[int]:
+        """For each stretch that ends in a bucket, the number of that bucket on the whole line."""
+        places = (divmod(end, self.size) for end in self.ends)
+        return [epoch * self.buckets + bucket for epoch, offset in places if 0 <= offset - bucket_start < bucket_total]
+
+
+def _lines(units: DataFrame, targets: Targets, max_epochs: int, most: int, bucket_rows: int) -> dict[str, _Line]:
+    totals = sorted(_bounded(units.groupBy("pattern").agg(F.sum("size"), F.count("*")), most, "membership patterns"))
     quotas = {source: round(target) for source, target in targets.items()}
-    flows = route_tokens({patterns[key]: size for key, size, _ in totals}, quotas, max_epochs)
-    buckets_per_row = BUCKETS_PER_PARTITION * shuffle_partitions(spark) / max(1, sum(rows for _, _, rows in totals))
-    plan = []
-    for number, (key, size, rows) in enumerate(totals):
-        flow = flows[patterns[key]]
-        stretches = list(zip(flow, accumulate(flow.values())))
-        plan.append(dict(zip(_PLAN.names, (key, number, size, math.ceil(rows * buckets_per_row), stretches))))
-    return spark.createDataFrame(pa.Table.from_pylist(plan, _PLAN))
+    flows = route_tokens({tuple(json.loads(pattern)): size for pattern, size, _ in totals}, quotas, max_epochs)
+    return {
+        pattern: _Line(size, math.ceil(rows / bucket_rows), list(flow), list(accumulate(flow.values())))
+        for (pattern, size, rows), flow in zip(totals, flows.values())
+    }
+
+
+def _small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A few rows for each pattern, to be broadcast."""
+    records = pa.array(rows, pa.struct(to_arrow_schema(DataType.fromDDL(columns))))
+    return F.broadcast(spark.createDataFrame(pa.Table.from_struct_array(records)))
+
+
+def _share_cut_buckets(cut_units: DataFrame) -> DataFrame:
+    """The number of the stretch that each unit of a cut bucket goes to in each epoch, stored."""
+
+    def share(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.sort_by("draw")
+        epochs = [share_out(bucket["size"].to_pylist(), quotas) for quotas in bucket["quotas"][0].as_py()]
+        stretches = pa.array([*zip(*epochs)], pa.list_(pa.int32()))
+        return bucket.select(["pattern", "draw"]).append_column("stretches", stretches)
+
+    buckets = cut_units.select("pattern", "bucket", "draw", "size", "quotas").groupBy("pattern", "bucket")
+    return materialize(buckets.applyInArrow(share, "pattern string, draw double, stretches array<int>"))
 
 
 def mix_sources(
     docs: DataFrame,
-    targets: Mapping[Source, float],
+    targets: Targets | Callable[[dict[Source, int]], Targets],
     max_epochs: int = 2,
     seed: int = 0,
-    shuffle_by: str | None = None,
     max_patterns: int = MAX_PATTERNS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
-    """Decide how often each document of a stored table is taken, given its ``sources`` (an array) and its ``size``.
+    """Decide how often each document is taken, given its ``sources`` (an array) and its ``size``.
 
-    Documents are taken whole, at most ``max_epochs`` times. A copy goes to the stretch that holds its middle, so a
-    source misses its target by at most one document per pattern, unless the patterns can't supply it. Only the hash
-    buckets in which a stretch ends are shuffled. The order is a hash of the whole row, or of the nearly unique column
-    ``shuffle_by``, so the result doesn't depend on partitioning.
+    ``targets`` are the tokens to take from each source, or a function that derives them from the ``source_sizes``.
+    Documents are taken whole, at most ``max_epochs`` times. Unless the patterns can't supply it, a source gets as near
+    to its target as the ``bucket_rows`` documents around the end of its stretch allow. The order is a hash of the whole
+    row, so the result doesn't depend on partitioning. ``docs`` is read twice, and only its sizes are stored.
 
     Null is a source like any other inside the array. A row with no sources, or with a size that is null or below 1, is
-    never taken. Repeated rows are separate documents.
+    never taken. Identical rows all count, and are taken or left together.
 
     Returns:
         ``docs`` with ``credited`` (the source that each copy counts for), ``copies`` and ``taken`` (their total size).
@@ -82,34 +120,38 @@ def mix_sources(
     Raises:
         ValueError: there are more than ``max_patterns`` patterns, which bounds the flow network and the broadcasts.
     """
-    given = Carried(docs)
-    sources = F.coalesce(given["sources"].cast("array<string>"), F.array())
-    rows = given.rows.withColumns(
-        {
-            "pattern": F.to_json(F.sort_array(F.array_distinct(sources))),
-            "size": F.greatest(given["size"].cast("long"), F.lit(0)),
-            "draw": unit_draw(seed, given[shuffle_by] if shuffle_by else given.row_hash()),
-        }
-    )
-    totals = _bounded(rows.groupBy("pattern").agg(F.sum("size"), F.count("*")), max_patterns, "membership patterns")
-    plan = _plan(docs.sparkSession, sorted(totals), targets, max_epochs)
-    rows = rows.join(F.broadcast(plan), "pattern").withColumn("bucket", F.expr("floor(draw * buckets)"))
-    rows = rows.join(F.broadcast(bucket_offsets(rows, "pattern_number", F.col("size"))), ["pattern_number", "bucket"])
-
-    is_cut = F.expr(
-        "exists(stretches, one -> one.end % greatest(pattern_size, 1) - bucket_start BETWEEN 1 AND bucket_total - 1)"
-    )
-    in_bucket = Window.partitionBy("pattern_number", "bucket").orderBy("draw", given.row_hash())
-    reached = F.col("bucket_start") + F.sum("size").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    cut = rows.where(is_cut).withColumn("middle", reached - F.expr("(size + 1) div 2"))
-    placed = rows.where(~is_cut).withColumn("middle", F.col("bucket_start")).unionByName(cut)
-
-    credited = F.expr(f"""flatten(transform(
-        sequence(0, {max_epochs - 1}),
-        epoch -> slice(filter(stretches, one -> size > 0 AND one.end > epoch * pattern_size + middle), 1, 1).source
-    ))""")
-    mixed = placed.withColumn("credited", credited).withColumn("copies", F.size("credited"))
-    return given.restore(mixed.withColumn("taken", F.expr("copies * size")), "credited", "copies", "taken")
+    spark, given = docs.sparkSession, Carried(docs)
+    sources = F.sort_array(F.array_distinct(F.coalesce(given["sources"].cast("array<string>"), F.array())))
+    size, draw = F.greatest(given["size"].cast("long"), F.lit(0)), unit_draw(seed, given.row_hash())
+    rows = given.rows.withColumns({"pattern": F.to_json(sources), "size": size, "draw": draw})
+    units = materialize(rows.groupBy("pattern", "draw").agg(F.sum("size").alias("size")))
+    if callable(targets):
+        listed = units.withColumn("sources", F.from_json("pattern", "array<string>"))
+        targets = targets(source_sizes(listed, max_patterns))
+    units = units.where("size > 0")
+    lines = _lines(units, targets, max_epochs, max_patterns, bucket_rows)
+
+    plan = [(pattern, line.size, line.buckets, line.takers, line.ends) for pattern, line in lines.items()]
+    plan, bucket = _small_table(spark, plan, _PLAN), F.expr("floor(draw * buckets)")
+    units = units.join(plan, "pattern").withColumn("bucket", bucket)
+    offsets = bucket_offsets(units, "pattern", F.col("size")).join(plan, "pattern")
+    cut = offsets.where("exists(ends, end -> end % length - bucket_start BETWEEN 0 AND bucket_total - 1)")
+    quotas, cuts = [], {pattern: [] for pattern in lines}
+    # At most one row for each arc of the flow.
+    for pattern, number, *extent in cut.select("pattern", "bucket", "bucket_start", "bucket_total").collect():
+        quotas.append((pattern, number, [lines[pattern].quotas(epoch, *extent) for epoch in range(max_epochs)]))
+        cuts[pattern] += lines[pattern].cuts(number, *extent)
+    quotas = _small_table(spark, quotas, "pattern string, bucket long, quotas array<array<long>>")
+    shared = _share_cut_buckets(units.join(quotas, ["pattern", "bucket"]))
+
+    cuts = _small_table(spark, list(cuts.items()), "pattern string, cuts array<long>")
+    placed = rows.join(plan, "pattern", "left").join(cuts, "pattern", "left").withColumn("bucket", bucket)
+    passed = f"transform(sequence(0, {max_epochs - 1}), n -> size(filter(cuts, cut -> cut < n * buckets + bucket)))"
+    credited = f"transform(filter(coalesce(stretches, {passed}), one -> one < size(takers)), one -> takers[one])"
+    mixed = skew_join(placed, shared, ["pattern", "draw"], "left")
+    mixed = mixed.withColumn("credited", F.expr(f"if(size > 0, {credited}, array())"))
+    mixed = mixed.withColumn("copies", F.size("credited")).withColumn("taken", F.expr("copies * size"))
+    return given.restore(mixed, "credited", "copies", "taken")
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
