@@ -11,10 +11,12 @@ Many chat products start a new branch at an edit or a regeneration, and abandon
 Pass such a log through ``current_branch`` first, so that no reply is paired with a message that it never saw.
 
 The log is shuffled once, by conversation. A very long conversation is cut into parts of consecutive turns, so that it
-spreads over tasks and no row has to hold it all. The parts' texts, joined in order, are the whole conversation.
+spreads over tasks and no row has to hold it all. Where too many messages share a turn, or have none, they are ranked
+over many tasks and their part is cut further, into pieces. The rows' texts, joined in order, are the conversation.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from escheat.llm.frames import Carried
 from escheat.operators.joins import skew_join
+from escheat.operators.ranking import running_total
 from escheat.scratch import materialize
 
 BRANCHING_KINDS = ("edit", "regenerate")
@@ -29,7 +32,9 @@ REPLACING_KINDS = ("message", *BRANCHING_KINDS)
 TURNS_PER_PART = 256
 # Control strings of widespread chat models, which a text must not be able to smuggle in.
 RESERVED = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<|im_start|>", "<|im_end|>", "<|endoftext|>")
-_MESSAGE = ("conv_id", "part", "turn", "message")
+_PART = ("conv_id", "part")
+_MESSAGE = (*_PART, "turn", "message")
+_IN_ORDER = ("turn", "role", "text")
 
 
 @dataclass(frozen=True)
@@ -80,9 +85,15 @@ class Template:
 
     def trained_texts(self, formatted: Column, loss_spans: Column) -> Column:
         """What lies under each span of the loss mask, unescaped."""
-        return F.transform(
-            loss_spans, lambda span: self.unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-        )
+
+        def read(content: Column) -> Column:
+            def under(span: Column) -> Column:
+                return F.substr(content, span["start_byte"] + 1, span["end_byte"] - span["start_byte"]).cast("string")
+
+            return F.transform(loss_spans, lambda span: self.unescape(under(span)))
+
+        # A place in bytes is found without a walk from the start, and the array makes Spark convert the text only once.
+        return F.transform(F.array(formatted.cast("binary")), read)[0]
 
 
 def _part(turns_per_part: int) -> Column:
@@ -90,9 +101,10 @@ def _part(turns_per_part: int) -> Column:
 
 
 def cut_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The ``conv_id`` of each conversation that has events in several parts. Any other is formatted as one row."""
+    """Each ``conv_id`` with events in several parts, or more of them than a part has turns. Any other gives one row."""
     part = F.struct(_part(turns_per_part))
-    return events.groupBy("conv_id").agg((F.min(part) != F.max(part)).alias("is_cut")).where("is_cut").drop("is_cut")
+    is_cut = (F.min(part) != F.max(part)) | (F.count("*") > turns_per_part)
+    return events.groupBy("conv_id").agg(is_cut.alias("is_cut")).where("is_cut").drop("is_cut")
 
 
 def current_branch(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -117,19 +129,8 @@ def current_branch(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     return given.restore(placed.where(last_point.isNull() | (F.col("seq") >= last_point)))
 
 
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, message_key: str | None = None) -> DataFrame:
-    """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
-
-    Events may come in any order, and one that is delivered twice counts once. Those with a null ``seq`` come first; at
-    equal ``seq``, deltas come last, and otherwise kind and then text decide. Deltas alone make a message too. Events of
-    a null or unknown kind are ignored, as are other columns. The role is the last one named. Null texts and roles are
-    empty, and a null ``conv_id`` or ``turn`` is a value like any other. Only events that survive are held in memory.
-
-    Where messages can share a turn, as the results of parallel tool calls do, the column ``message_key`` tells them
-    apart. Null is a key like any other.
-    """
-    known = events.where(F.col("kind").isin(*REPLACING_KINDS, "delta", "delete"))
-    log = known.select(
+def _known_events(events: DataFrame, turns_per_part: int, message_key: str | None) -> DataFrame:
+    return events.where(F.col("kind").isin(*REPLACING_KINDS, "delta", "delete")).select(
         "conv_id",
         _part(turns_per_part),
         "turn",
@@ -137,9 +138,12 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, message
         "role",
         F.expr("struct(seq, kind = 'delta' AS is_delta, kind, coalesce(text, '') AS text) AS event"),
     )
+
+
+def _fold(log: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy(*_MESSAGE).orderBy(F.desc("event"), F.desc("role"))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
-    replayed = log.repartition("conv_id", "part").withColumns(
+    replayed = log.withColumns(
         {"is_void": F.count_if(~F.col("event.is_delta")).over(later) > 0, "age": F.row_number().over(newest_first)}
     )
     messages = replayed.groupBy(*_MESSAGE).agg(
@@ -147,43 +151,77 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, message
         F.expr("sort_array(collect_set(event) FILTER (WHERE NOT is_void)) AS events"),
     )
     alive = messages.where("events[0].kind != 'delete'")
-    return alive.selectExpr("conv_id", "part", "turn", "role", "array_join(events.text, '') AS text")
+    return alive.selectExpr(*_PART, "turn", "role", "array_join(events.text, '') AS text")
 
 
-def render_messages(messages: DataFrame, template: Template = Template()) -> DataFrame:
-    """Write the messages of ``fold_events`` in the order of turn, then role, then text. Null turns are one part.
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART, message_key: str | None = None) -> DataFrame:
+    """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``.
 
-    Returns:
-        Per ``conv_id`` and ``part``: ``n_turns``, the ``formatted`` text, and ``loss_spans``: the ``start`` and
-        ``end``, in code points from 0, of the escaped text of each turn by a trained role.
+    Events may come in any order, and one that is delivered twice counts once. Those with a null ``seq`` come first; at
+    equal ``seq``, deltas come last, and otherwise kind and then text decide. Deltas alone make a message too. Events of
+    a null or unknown kind are ignored, as are other columns. The role is the last one named. Null texts and roles are
+    empty, and a null ``conv_id`` or ``turn`` is a value like any other. Only events that survive are held in memory.
+
+    Where messages can share a turn, as the results of parallel tool calls do, the column ``message_key`` tells them
+    apart. Null is a key like any other.
     """
+    return _fold(_known_events(events, turns_per_part, message_key))
+
+
+def _render(messages: DataFrame, template: Template) -> DataFrame:
+    """One row for the messages of each ``piece``. Running totals place the spans, so each message is measured once."""
+    head = F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
+    written = messages.withColumns({"head": head, "body": template.escape(F.col("text"))})
+    so_far = Window.partitionBy(*_PART, "piece").orderBy(*_IN_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = {}
+    for unit, measure in (("", F.length), ("_byte", F.octet_length)):
+        closing = measure(F.lit(template.turn_end))
+        end = F.sum(measure("head") + measure("body") + closing).over(so_far) - closing
+        offsets |= {f"start{unit}": (end - measure("body")).cast("int"), f"end{unit}": end.cast("int")}
+
+    turn = F.struct("start", F.concat("head", "body", F.lit(template.turn_end)).alias("written"))
+    span = F.when(F.col("role").isin(*template.trained_roles), F.struct(*offsets))
+    pieces = written.withColumns(offsets).groupBy(*_PART, "piece")
+    return pieces.agg(
+        F.count("*").cast("int").alias("n_turns"),
+        F.array_join(F.sort_array(F.collect_list(turn))["written"], "").alias("formatted"),
+        F.sort_array(F.collect_list(span)).alias("loss_spans"),
+    )
+
 
-    def escaped(message: Column) -> Column:
-        head = F.concat(F.lit(template.turn_start), template.escape(message["role"]), F.lit(template.role_end))
-        body, is_trained = template.escape(message["text"]), message["role"].isin(*template.trained_roles)
-        return F.struct(head.alias("head"), body.alias("body"), is_trained.alias("trained"))
+def _render_parts(rows: DataFrame, messages_of: Callable[[DataFrame], DataFrame], template: Template) -> DataFrame:
+    return _render(messages_of(rows.repartition(*_PART)).withColumn("piece", F.lit(0).cast("long")), template)
 
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    parts = messages.groupBy("conv_id", "part").agg(F.transform(in_order, escaped).alias("turns"))
 
-    def written(turn: Column) -> Column:
-        return F.concat(turn["head"], turn["body"], F.lit(template.turn_end))
+def _render_with_ties(
+    rows: DataFrame, n_messages: Column, messages_of: Callable[[DataFrame], DataFrame], template: Template, most: int
+) -> DataFrame:
+    """Set apart the parts with more than ``most`` messages. Those are never gathered, but ranked and cut by rank."""
+    sizes = rows.groupBy(*_PART).agg(n_messages.alias("n"))
+    crowds = materialize(sizes.where(F.col("n") > most).drop("n"))
+    if crowds.isEmpty():
+        return _render_parts(rows, messages_of, template)
+    ordinary, crowded = (skew_join(rows, crowds, _PART, how, nulls_equal=True) for how in ("anti", "semi"))
+    numbered = materialize(messages_of(crowded).withColumn("copy", F.monotonically_increasing_id()))
+    ranked = running_total(numbered.withColumn("count", F.lit(1)), [*_IN_ORDER, "copy"], _PART)
+    pieces = _render(ranked.withColumn("piece", F.expr(f"before div {most}")), template)
+    return _render_parts(ordinary, messages_of, template).unionByName(pieces)
 
-    def advance(state: Column, turn: Column) -> Column:
-        start = state["position"] + F.length(turn["head"])
-        end = start + F.length(turn["body"])
-        with_turn = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["trained"], with_turn).otherwise(state["spans"])
-        return F.struct((end + len(template.turn_end)).alias("position"), spans.alias("spans"))
 
-    at_start = F.expr("struct(0 AS position, CAST(array() AS array<struct<start: int, end: int>>) AS spans)")
-    return parts.select(
-        "conv_id",
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(F.transform("turns", written), "").alias("formatted"),
-        F.aggregate("turns", at_start, advance)["spans"].alias("loss_spans"),
-    )
+def format_turns(turns: DataFrame, template: Template = Template(), turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Render a table of finished messages (``conv_id``, ``turn``, ``role``, ``text``), by turn, then role, then text.
+
+    Every row is a message, repeats included. Null texts and roles are empty, null turns make a part of their own, and
+    other columns are ignored. No row of the result holds more than ``turns_per_part`` messages.
+
+    Returns:
+        Per ``conv_id``, ``part`` and ``piece``: ``n_turns``, the ``formatted`` text, and the ``loss_spans`` over the
+        escaped text of each turn by a trained role: ``start`` and ``end`` in code points from 0, and ``start_byte``
+        and ``end_byte`` in UTF-8.
+    """
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    messages = turns.select("conv_id", _part(turns_per_part), "turn", *said)
+    return _render_with_ties(messages, F.count("*"), lambda rows: rows, template, turns_per_part)
 
 
 def format_chats(
@@ -192,5 +230,11 @@ def format_chats(
     turns_per_part: int = TURNS_PER_PART,
     message_key: str | None = None,
 ) -> DataFrame:
-    """Fold a log and render it. An empty log, or a conversation whose messages are all deleted, gives no row."""
-    return render_messages(fold_events(events, turns_per_part, message_key), template)
+    """What ``format_turns`` makes of ``fold_events``, with one shuffle of the texts for both.
+
+    An empty log, or a conversation whose messages are all deleted, gives no row.
+    """
+    log = _known_events(events, turns_per_part, message_key)
+    if message_key is None:
+        return _render_parts(log, _fold, template)
+    return _render_with_ties(log, F.count_distinct(F.xxhash64("turn", "message")), _fold, template, turns_per_part)

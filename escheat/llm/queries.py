@@ -1,7 +1,7 @@
 """Each operator applied to a folder of corpus tables, with the settings of a production run.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<table>.parquet``. Every query returns one
-narrow row for each row of its table, or for each search result, so that two runs can be compared.
+The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations`` as ``<table>.parquet``. Every
+query returns one narrow row for each document, page, conversation or search result, so that two runs can be compared.
 """
 
 import os
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from escheat.llm.alignment import align_tokens, score_links
 from escheat.llm.capture_index import capture_histories, merged_index
-from escheat.llm.chat import Template, cut_conversations, format_chats
+from escheat.llm.chat import Template, cut_conversations, format_chats, format_turns
 from escheat.llm.decontamination import find_contamination
 from escheat.llm.language import identify_languages, train_dictionaries
 from escheat.llm.lexical_search import build_index, search_index
@@ -144,13 +144,13 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     sized = materialize(docs.select("doc_id", size.alias("size"), F.array("source").alias("sources")))
     sizes = source_sizes(sized)
     targets = mix_targets(sizes)
-    mixed = mix_sources(sized, targets, MIX_EPOCHS, shuffle_by="doc_id")
+    mixed = mix_sources(sized, targets, MIX_EPOCHS)
 
     columns = [list(sizes), list(sizes.values()), [targets[source] for source in sizes]]
     schema = pa.schema({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64()})
     sources = F.broadcast(spark.createDataFrame(pa.table(columns, schema=schema)))
     described = mixed.join(sources, F.expr("sources[0] <=> source"))
-    return described.select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return described.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -185,25 +185,25 @@ def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search_index(build_index(read_table(spark, sf_dir, "documents")), read_table(spark, sf_dir, "benchmark"))
 
 
-def conversation_digests(events: DataFrame, message_key: str | None = None) -> DataFrame:
-    """Format a chat log, and digest each conversation's turns and trained text as read back from the output.
+def _read_back(chats: DataFrame, cut: DataFrame) -> DataFrame:
+    """Digest each conversation's turns and trained text, as read back from the formatted ``chats``.
 
-    A conversation of one part is digested where it was formatted. A SHA-256 can't be put together from pieces, so the
-    parts of a longer one are brought into one row for it, that of its null turns last.
+    A conversation that isn't ``cut`` is digested where it was formatted. A SHA-256 can't be put together from pieces,
+    so the rows of a longer one are brought into one for it, those of its null turns last.
     """
     template, formatted = Template(), F.col("formatted")
-    read_back = format_chats(events, template, message_key=message_key).select(
+    read_back = chats.select(
         "conv_id",
-        "part",
+        F.struct(F.isnull("part"), "part", "piece").alias("place"),
         F.length(formatted).alias("chars"),
         template.turns(formatted).alias("turns"),
         F.array_join(template.trained_texts(formatted, F.col("loss_spans")), "").alias("trained"),
     )
-    cut = materialize(cut_conversations(events)).withColumn("is_cut", F.lit(True))
+    cut = materialize(cut).withColumn("is_cut", F.lit(True))
 
     def digest(text: Column) -> Column:
         piece = F.when(F.col("is_cut"), text).otherwise(F.sha2(text, 256))
-        pieces = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", piece.alias("piece"))))
+        pieces = F.sort_array(F.collect_list(F.struct("place", piece.alias("piece"))))
         joined = F.array_join(pieces["piece"], "")
         return F.when(F.col("is_cut"), F.sha2(joined, 256)).otherwise(joined)
 
@@ -220,3 +220,14 @@ def conversation_digests(events: DataFrame, message_key: str | None = None) -> D
         )
         .drop("is_cut")
     )
+
+
+def conversation_digests(events: DataFrame, message_key: str | None = None) -> DataFrame:
+    """Fold and format a chat log, and digest each conversation as read back from the output."""
+    return _read_back(format_chats(events, message_key=message_key), cut_conversations(events))
+
+
+def chat_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Format the finished turns of ``conversations``, and digest each conversation as read back from the output."""
+    turns = read_table(spark, sf_dir, "conversations")
+    return _read_back(format_turns(turns), cut_conversations(turns))

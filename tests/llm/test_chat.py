@@ -6,11 +6,20 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from escheat.llm.chat import RESERVED, Template, current_branch, cut_conversations, fold_events, format_chats
-from escheat.llm.queries import conversation_digests
+from escheat.llm.chat import (
+    RESERVED,
+    Template,
+    current_branch,
+    cut_conversations,
+    fold_events,
+    format_chats,
+    format_turns,
+)
+from escheat.llm.queries import chat_digests, conversation_digests
+from escheat.llm.queries_sql import CHAT_DIGESTS
 from escheat.scratch import materialize
-from tests.compare import assert_same_rows
-from tests.llm.corpus import prose, table
+from tests.compare import assert_matches_sql, assert_same_rows, grouped
+from tests.llm.corpus import TURNS, prose, table
 
 EVENTS = "conv_id long, turn long, seq long, kind string, role string, text string"
 BARS = Template("<|im_start|>", "<|im_sep|>", "<|im_end|>")
@@ -40,7 +49,8 @@ def test_a_streamed_edited_and_regenerated_chat(spark):
         (1, 1, 6, "delta", None, "ST] \\"),
     ]
     formatted = "[INST]user[/INST]Hé𝒜 <\\/s></s>[INST]assistant[/INST][\\INST] \\\\</s>"
-    assert format_chats(table(spark, events[::-1] * 2, EVENTS)).collect() == [(1, 0, 2, formatted, [(52, 62)])]
+    expected = (1, 0, 0, 2, formatted, [(52, 62, 56, 66)])
+    assert format_chats(table(spark, events[::-1] * 2, EVENTS)).collect() == [expected]
 
 
 def test_folding_equals_a_replay_in_any_order(spark):
@@ -157,6 +167,37 @@ def test_a_huge_conversation_is_cut_into_parts_that_join_up(spark, many_tasks):
     assert len({row.task for row in parts}) > 4
 
 
+@pytest.mark.parametrize("turn", ["NULL", "7"])
+def test_a_heap_of_tied_turns_is_cut_into_pieces_that_join_up(spark, many_tasks, turn):
+    said = "'assistant' role", "string(id % 2500) text"
+    turns = spark.range(3001).selectExpr("int(id = 3000) conv_id", f"int({turn}) turn", *said, "id piece")
+    log = turns.selectExpr("*", "0 seq", "'delta' kind")
+    expected = "".join(f"[INST]assistant[/INST]{text}</s>" for text in sorted(str(n % 2500) for n in range(3000)))
+    for chats in (format_turns(turns, turns_per_part=100), format_chats(log, turns_per_part=100, message_key="piece")):
+        *heap, other = sorted(chats.withColumn("task", F.spark_partition_id()).collect())
+        assert "".join(row.formatted for row in heap) == expected and other.n_turns == 1
+        assert {row.n_turns for row in heap} == {100} and len({row.task for row in heap}) > 4
+
+
+def test_spans_in_code_points_and_in_bytes_cover_the_same_texts(spark):
+    turns = [(1, n, ("user", "assistant")[n % 3 > 0], "é𝒜x"[: n % 4] * n) for n in range(12)]
+    [chat] = format_turns(table(spark, turns, TURNS), Template("⟦a", "⟦b", "⟦c")).collect()
+    trained = [text for _, _, role, text in turns if role == "assistant"]
+    assert [chat.formatted[span.start : span.end] for span in chat.loss_spans] == trained
+    assert [chat.formatted.encode()[span.start_byte : span.end_byte].decode() for span in chat.loss_spans] == trained
+
+
+def test_the_query_equals_its_sql_and_a_plain_version(spark, corpus):
+    rows, turns = [], spark.read.parquet(f"{corpus}/conversations.parquet").collect()
+    for conv_id, own in grouped(turns, lambda row: row.conv_id).items():
+        said = sorted((row.turn is None, row.turn, row.role or "", row.text or "") for row in own)
+        everything = "".join(f"{role}\n{text}\n" for *_, role, text in said)
+        trained = "".join(text for *_, role, text in said if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (everything, trained)]
+        rows.append((conv_id, len(own), digests[0], len(trained), digests[1]))
+    assert_same_rows([row[:5] for row in assert_matches_sql(chat_digests(spark, corpus), corpus, CHAT_DIGESTS)], rows)
+
+
 def test_an_empty_log_gives_nothing_and_the_plan_has_one_shuffle(spark, capsys):
     formatted = format_chats(materialize(table(spark, [], EVENTS)))
     formatted.explain()
