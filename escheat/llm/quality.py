@@ -10,21 +10,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from escheat.llm.frames import Carried
-from escheat.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance, store_per_scope
-from escheat.llm.texts import WORD, words
+from escheat.llm.robust_covariance import fit_mcd, squared_distance, store_per_scope
+from escheat.llm.texts import WORD, as_bytes, digest_of, words
 from escheat.operators.joins import skew_join
 from escheat.scratch import materialize
 
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_non_letters")
-# Each transformed statistic, and the spread that it is granted even where a source shows none.
+STATISTICS = (
+    *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+    *("n_short_words", "n_capital_words", "n_marked_words", "n_echoed_words"),
+)
+# Logarithms of ratios that don't depend on a text's length. Each varies among ordinary texts: on a count that most of
+# them lack, such as that of symbols, the tightest half would have no spread at all.
 FEATURES = {
-    "word_length": ("ln(word_chars / n_words)", 0.08),
-    "symbols": ("sqrt(n_symbols / n_words)", 0.05),
-    "duplicate_lines": ("sqrt(n_dup_lines / n_words)", 0.05),
-    "repetition": ("n_repeat_words / n_words", 0.12),
-    "capitals": ("sqrt(n_capitals / word_chars)", 0.06),
-    "non_letters": ("sqrt(n_non_letters / word_chars)", 0.08),
+    "word_length": "ln(word_chars / n_words)",
+    "short_words": "ln(0.1 + n_short_words / n_words)",
+    "capital_words": "ln(0.1 + n_capital_words / n_words)",
+    "marked_words": "ln(0.1 + n_marked_words / n_words)",
+    "echoed_words": "ln(0.1 + n_echoed_words / n_words)",
 }
+_SEGMENT_WORDS = 50
 
 
 def _window_keys(own: Column) -> Column:
@@ -59,13 +63,21 @@ def _repeated_words(windows: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
+def _echoed_words(own: Column) -> Column:
+    def add_distinct(total: Column, start: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(own, start + 1, _SEGMENT_WORDS)))
+
+    return F.size(own) - F.aggregate(F.sequence(F.lit(0), F.size(own), F.lit(_SEGMENT_WORDS)), F.lit(0), add_distinct)
+
+
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Add counts over the whole ``text``, all 0 if it is null or empty. The cost is n log n in its words.
 
     Returns:
         ``docs`` with ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of ``#*$%&|<>``),
         ``n_dup_lines`` (lines with a word that equal an earlier line), ``n_repeat_words`` (words in three-word windows
-        that occur more than once), ``n_capitals`` and ``n_non_letters`` (in words).
+        that occur more than once), ``n_short_words`` (of up to 3 characters), ``n_capital_words`` (with a capital),
+        ``n_marked_words`` (with anything but letters) and ``n_echoed_words`` (seen before in their run of 50).
     """
     given = Carried(docs)
     text = F.coalesce(given["text"], F.lit(""))
@@ -81,8 +93,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("windows")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"\P{L}(?<![\s\p{M}])")),
+        "n_short_words": F.size(F.filter("words", lambda word: F.length(word) <= 3)),
+        "n_capital_words": F.regexp_count(text, F.lit(r"\p{Lu}\S*+")),
+        "n_marked_words": F.regexp_count(text, F.lit(r"\P{L}(?<![\s\p{M}])\S*+")),
+        "n_echoed_words": _echoed_words(F.col("words")),
     }
     return given.restore(split.withColumns({name: count.cast("long") for name, count in counts.items()}), *STATISTICS)
 
@@ -110,7 +124,7 @@ def judge_quality(
     measured: DataFrame,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    significance: float = 1e-4,
+    max_distance: float = 10.0,
     min_peers: int = 50,
 ) -> DataFrame:
     """Judge documents by their ``text_statistics``, ``lang`` and ``source``. The rows are stored once on the way.
@@ -122,16 +136,30 @@ def judge_quality(
 
     Returns:
         ``measured`` with ``base_failed`` (too few words, or too many of them repeated), the Mahalanobis ``distance``
-        (null if it failed) and ``kept`` (it passed, and lies no farther out than ``significance`` of normal points).
+        (null if it failed) and ``kept`` (it passed, and lies within ``max_distance``). That default is twice what
+        normal points would need, as short texts scatter more than the typical one.
     """
     given = Carried(measured)
     stored = materialize(given.rows).withColumns({name: given[name] for name in STATISTICS})
     failed = F.expr(f"n_words < {max(1, min_words)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
-    features = {name: F.when(~failed, F.expr(formula) / spread) for name, (formula, spread) in FEATURES.items()}
+    features = {name: F.when(~failed, F.expr(formula)) for name, formula in FEATURES.items()}
     scopes = _scopes(given["lang"].cast("string"), given["source"].cast("string"))
     judged = stored.withColumns({"base_failed": failed, "scopes": scopes, **features})
 
     compared = skew_join(judged, _peer_estimates(judged, min_peers), ["scopes"], "left")
     compared = compared.withColumn("distance", F.sqrt(F.abs(squared_distance(list(FEATURES)))))
-    near = F.col("distance") <= chi_square_quantile(1 - significance, len(FEATURES)) ** 0.5
-    return given.restore(compared.withColumn("kept", ~F.col("base_failed") & near), "base_failed", "distance", "kept")
+    kept = ~F.col("base_failed") & (F.col("distance") <= max_distance)
+    return given.restore(compared.withColumn("kept", kept), "base_failed", "distance", "kept")
+
+
+def drop_poor_documents(docs: DataFrame, **rules: float) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps by their ``text``, ``lang`` and ``source``, as they are.
+
+    Only statistics are stored. The result reads ``docs`` again and joins the digests of the rejected ones.
+    """
+    given = Carried(docs)
+    peers = F.to_json(F.array(given["lang"].cast("string"), given["source"].cast("string")))
+    rows = given.rows.withColumn("digest", digest_of(F.concat(as_bytes(peers), as_bytes(given["text"]))))
+    measured = text_statistics(rows.select("digest", *(given[name].alias(name) for name in ("text", "lang", "source"))))
+    rejected = judge_quality(measured.drop("text"), **rules).where("NOT kept").select("digest").distinct()
+    return given.restore(skew_join(rows, materialize(rejected), ["digest"], "anti"))

@@ -1,4 +1,4 @@
-"""Regularised minimum-covariance-determinant estimates for many groups at once. Built-in functions only.
+"""Minimum-covariance-determinant estimates for many groups at once. Built-in functions only.
 
 The estimate of a group is the mean and covariance of that half of its points whose covariance has the least
 determinant (Rousseeuw and Van Driessen, 1999). A concentration step takes the half nearest to the current estimate
@@ -6,9 +6,8 @@ and estimates again. Each step here is one pass over all points of all groups: t
 distance, and the half is put together from the innermost rings, the last one in part. So a group of any size reaches
 a single task only as a few hundred sums.
 
-The identity is added to each covariance (Boudt and others, 2020), so constant coordinates do no harm. Scale each
-coordinate so that 1 is about the spread of ordinary points: a tight heap of outliers then has no smaller determinant
-to offer, as it would without the identity.
+Half of the points can have a singular covariance, so a small guard is added to its diagonal. The guard is measured
+from each feature's own robust spread in the group, and is too small to matter unless half of the points tie on it.
 """
 
 import math
@@ -18,12 +17,16 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from escheat.operators.joins import skew_join
+from escheat.operators.joins import skew_join, union_all
 from escheat.scratch import materialize
 
 _RINGS_PER_E_FOLD = 32
 _REWEIGHTED_SHARE = 0.975
 _SCOPES_PER_FILE = 1_000
+# The guard of a feature, as a part of its spread. It adds a thousandth to the variance.
+_GUARD = 0.03
+# The shortest stretch that holds 9 twentieths of a normal distribution, in standard deviations.
+_NORMAL_STRETCH = 1.1955
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -64,9 +67,21 @@ def _moments(features: Sequence[str]) -> dict[str, str]:
     return {"n": "double(count(*))", **sums, **products}
 
 
-def _estimates(moments: DataFrame, features: Sequence[str], factor: str) -> DataFrame:
-    """Means, inverse covariance and its ``log_det`` from moments, by sweeping the matrix on each pivot in turn."""
-    pairs, kept = _pairs(features), ["scope", "start", "last_log_det", *(f"mean_{i}" for i in range(len(features)))]
+def _guards(features: Sequence[str]) -> list[str]:
+    return [f"guard_{i}" for i in range(len(features))]
+
+
+def _covariances(moments: DataFrame, features: Sequence[str], factor: float = 1.0) -> DataFrame:
+    """Add the ``mean_i``, and the covariance times ``factor`` as ``cell_i_j``."""
+    centred = moments.selectExpr("*", *(f"sum_{i} / n AS mean_{i}" for i in range(len(features))))
+    cells = (f"{factor}d * (sum_{i}_{j} / n - mean_{i} * mean_{j}) AS cell_{i}_{j}" for i, j in _pairs(features))
+    return centred.selectExpr("*", *cells)
+
+
+def _inverted(covariances: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The inverse and the ``log_det`` of each guarded covariance, by sweeping the matrix on each pivot in turn."""
+    pairs, means = _pairs(features), [f"mean_{i}" for i in range(len(features))]
+    kept = ["scope", "start", "last_log_det", *_guards(features), *means]
 
     def cell(i: int, j: int) -> str:
         return f"cell_{min(i, j)}_{max(i, j)}"
@@ -76,37 +91,50 @@ def _estimates(moments: DataFrame, features: Sequence[str], factor: str) -> Data
             return f"{cell(i, j)} - {cell(i, k)} * {cell(k, j)} / {cell(k, k)}"
         return f"{-1 if i == j else cell(i, j)} / {cell(k, k)}"
 
-    centred = moments.selectExpr("*", *(f"sum_{i} / n AS mean_{i}" for i in range(len(features))))
-    cells = [f"{factor} * (sum_{i}_{j} / n - mean_{i} * mean_{j}) + {int(i == j)} AS {cell(i, j)}" for i, j in pairs]
-    matrix = centred.selectExpr(*kept, "0d AS log_det", *cells)
+    cells = [f"{cell(i, j)} + {int(i == j)} * guard_{i} * guard_{i} AS {cell(i, j)}" for i, j in pairs]
+    matrix = covariances.selectExpr(*kept, "0d AS log_det", *cells)
     for k in range(len(features)):
         cells = [f"{swept(i, j, k)} AS {cell(i, j)}" for i, j in pairs]
         matrix = matrix.selectExpr(*kept, f"log_det + ln({cell(k, k)}) AS log_det", *cells)
     return matrix.selectExpr(*kept, "log_det", *(f"-{cell(i, j)} AS precision_{i}_{j}" for i, j in pairs))
 
 
-def _starts(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Two first estimates per scope: the plain mean and covariance, and a ball around the medians."""
+def _starts(points: DataFrame, features: Sequence[str], least_spread: float, seeded_starts: int) -> DataFrame:
+    """First estimates: -2 is the plain one, -1 has the medians and robust spreads, and the others are seeded."""
     sums = [F.expr(f"{total} AS {name}") for name, total in _moments(features).items()]
-    # Rounding bounds the distinct values that an exact median has to keep.
-    medians = [F.median(F.rint(name)).alias(f"median_{i}") for i, name in enumerate(features)]
-    both = points.groupBy("scope").agg(*sums, *medians)
-    both = both.selectExpr("*", "explode(array('mean', 'median')) AS start", "double(NULL) AS last_log_det")
-    centres = {f"sum_{i}": F.expr(f"IF(start = 'mean', sum_{i}, median_{i} * n)") for i in range(len(features))}
-    starts = _estimates(both.withColumns(centres), features, factor="int(start = 'mean')")
+    # Rounding bounds the distinct values that exact quantiles have to keep.
+    step, twentieths = least_spread / 10, [n / 20 for n in range(21)]
+    quantiles = [F.percentile(F.rint(F.col(name) / step) * step, twentieths).alias(name) for name in features]
+    plain = _covariances(points.groupBy("scope").agg(*sums, *quantiles), features)
+    spreads = [
+        F.array_min(F.zip_with(F.slice(name, 10, 12), name, lambda high, low: high - low)) / _NORMAL_STRETCH
+        for name in features
+    ]
+    robust = {f"mean_{i}": F.col(name)[10] for i, name in enumerate(features)}
+    robust |= {f"cell_{i}_{j}": spreads[i] ** 2 if i == j else F.lit(0.0) for i, j in _pairs(features)}
+    columns = {name: F.when(F.col("start") == -1, value).otherwise(F.col(name)) for name, value in robust.items()}
+    columns |= {name: F.greatest(_GUARD * one, least_spread - one) for name, one in zip(_guards(features), spreads)}
+    starts = plain.withColumn("start", F.explode(F.lit([-2, -1]))).withColumns(columns)
+    if seeded_starts:
+        offered = points.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(seeded_starts - 1))))
+        place = F.row_number().over(Window.partitionBy("scope", "start").orderBy(F.xxhash64("start", *features)))
+        simplices = offered.withColumn("place", place).where(F.col("place") <= len(features) + 1)
+        seeded = _covariances(simplices.groupBy("scope", "start").agg(*sums), features)
+        guards = starts.where("start = -1").select("scope", *_guards(features))
+        starts = union_all([starts, seeded.join(guards, "scope")])
+    starts = _inverted(starts.withColumn("last_log_det", F.lit(math.inf)), features)
     return starts.withColumn("log_det", F.lit(math.inf))
 
 
 def _refit(points: DataFrame, estimates: DataFrame, features: Sequence[str], taken: Column, share: float) -> DataFrame:
     """Estimate again from the ``taken`` part of each ring, which makes up about ``share`` of a normal scope."""
-    moments = _moments(features)
+    moments, fit = _moments(features), ["scope", "start", "log_det", *_guards(features)]
     ring = F.floor(_RINGS_PER_E_FOLD * F.log1p(F.greatest(squared_distance(features), F.lit(0.0))))
-    placed = skew_join(points, estimates, ["scope"])
-    rings = placed.groupBy("scope", "start", F.col("log_det").alias("last_log_det"), ring.alias("ring"))
+    rings = skew_join(points, estimates, ["scope"]).groupBy(*fit, ring.alias("ring"))
     rings = rings.agg(*(F.expr(f"{total} AS {name}") for name, total in moments.items())).withColumn("taken", taken)
-    totals = [F.expr(f"sum(taken * {name}) AS {name}") for name in moments]
-    chosen = rings.groupBy("scope", "start", "last_log_det").agg(*totals)
-    return _estimates(chosen, features, factor=f"{_consistency(share, len(features))}d")
+    chosen = rings.groupBy(*fit).agg(*(F.expr(f"sum(taken * {name}) AS {name}") for name in moments))
+    covariances = _covariances(chosen, features, _consistency(share, len(features)))
+    return _inverted(covariances.withColumnRenamed("log_det", "last_log_det"), features)
 
 
 def store_per_scope(rows: DataFrame, n_scopes: int) -> DataFrame:
@@ -114,31 +142,49 @@ def store_per_scope(rows: DataFrame, n_scopes: int) -> DataFrame:
     return materialize(rows.coalesce(n_scopes // _SCOPES_PER_FILE + 1))
 
 
-def fit_mcd(
-    points: DataFrame, features: Sequence[str], n_scopes: int, max_steps: int = 20, tolerance: float = 0.01
+def _nearest_half(features: Sequence[str]) -> Column:
+    """The part of a ring that belongs to the (n + p + 1) div 2 innermost of n points with p features."""
+    fit = Window.partitionBy("scope", "start")
+    half = F.floor((F.sum("n").over(fit) + len(features) + 1) / 2)
+    inside = F.sum("n").over(fit.orderBy("ring")) - F.col("n")
+    return F.least(F.greatest((half - inside) / F.col("n"), F.lit(0.0)), F.lit(1.0))
+
+
+def concentrate(
+    points: DataFrame,
+    features: Sequence[str],
+    n_scopes: int,
+    least_spread: float = 0.02,
+    seeded_starts: int = 0,
+    tolerance: float = 0.01,
 ) -> DataFrame:
-    """One estimate per ``scope`` of a stored table of points, whose ``features`` are finite and not null.
+    """The estimate from the tightest half of each ``scope`` of stored points, whose ``features`` are finite.
 
-    Concentration runs from two starts until no log determinant falls by ``tolerance``, or for ``max_steps``. The start
-    with the lesser determinant is then refitted on all the points that it finds ordinary. ``n_scopes`` only sizes
-    the tasks, so an upper bound will do.
+    Each start is concentrated until its log determinant falls by less than ``tolerance``, and then takes no further
+    part. The guard bounds the determinant from below, so that always happens. There are two fixed starts, and
+    ``seeded_starts`` from simplices of points, which small groups with many local optima gain from. A feature on
+    which half of the points tie is granted ``least_spread``. ``n_scopes`` only sizes the tasks; a bound will do.
 
     Returns:
         ``scope``, ``log_det``, and the ``mean_i`` and ``precision_i_j`` that ``squared_distance`` reads.
     """
-    fit = Window.partitionBy("scope", "start")
-    half = (F.sum("n").over(fit) + len(features) + 1) / 2
-    inside = F.sum("n").over(fit.orderBy("ring")) - F.col("n")
-    nearest_half = F.least(F.greatest((half - inside) / F.col("n"), F.lit(0.0)), F.lit(1.0))
-
-    estimates = store_per_scope(_starts(points, features), n_scopes)
-    for _ in range(max_steps):
-        estimates = store_per_scope(_refit(points, estimates, features, nearest_half, share=0.5), n_scopes)
-        if estimates.where(F.col("last_log_det") - F.col("log_det") >= tolerance).isEmpty():
-            break
-
-    place = F.row_number().over(Window.partitionBy("scope").orderBy("log_det", "start"))
-    best = store_per_scope(estimates.withColumn("place", place).where("place = 1"), n_scopes)
+    if min(tolerance, least_spread) <= 0:
+        raise ValueError("the tolerance and the least spread must be positive")
+    n_fits, half = n_scopes * (1 + seeded_starts), _nearest_half(features)
+    is_moving = F.nanvl(F.col("last_log_det") - F.col("log_det"), F.lit(0.0)) >= tolerance
+    moving, settled = store_per_scope(_starts(points, features, least_spread, seeded_starts), n_fits), []
+    while not settled or not moving.isEmpty():
+        estimates = store_per_scope(_refit(points, moving, features, half, share=0.5), n_fits)
+        settled.append(estimates.where(~is_moving))
+        moving = estimates.where(is_moving)
+
+    place = F.row_number().over(Window.partitionBy("scope").orderBy(F.round("log_det", 9), "start"))
+    return store_per_scope(union_all(settled).withColumn("place", place).where("place = 1").drop("place"), n_scopes)
+
+
+def fit_mcd(points: DataFrame, features: Sequence[str], n_scopes: int, **settings: float) -> DataFrame:
+    """The estimates of ``concentrate``, each fitted again on all the points that it finds ordinary."""
+    best = concentrate(points, features, n_scopes, **settings)
     last_ring = _RINGS_PER_E_FOLD * math.log1p(chi_square_quantile(_REWEIGHTED_SHARE, len(features)))
-    ordinary = F.when(F.col("ring") <= last_ring, 1.0).otherwise(nearest_half)
-    return _refit(points, best, features, ordinary, _REWEIGHTED_SHARE).drop("start", "last_log_det")
+    ordinary = F.when(F.col("ring") <= last_ring, 1.0).otherwise(_nearest_half(features))
+    return _refit(points, best, features, ordinary, _REWEIGHTED_SHARE).drop("start", "last_log_det", *_guards(features))

@@ -1,10 +1,11 @@
 import random
+from itertools import batched, combinations
 
 import numpy as np
 import pytest
 
 from escheat.llm.quality import STATISTICS, judge_quality, text_statistics
-from escheat.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
+from escheat.llm.robust_covariance import chi_square_quantile, concentrate, fit_mcd, squared_distance
 from escheat.scratch import materialize
 from tests.llm import plain
 from tests.llm.corpus import odd_documents, prose, table
@@ -16,8 +17,11 @@ def test_statistics_equal_plain_counting(spark):
     rows = odd_documents() + [(0, text, None, None) for text in [*noisy, "a a a a", "la " * 50_000]]
     for row in text_statistics(table(spark, rows)).collect():
         assert tuple(row[name] for name in STATISTICS[:5]) == plain.statistics(row.text)
-        assert row.n_capitals == sum(map(str.isupper, row.text or ""))
-        assert row.n_non_letters == sum(not one.isalpha() for word in plain.words(row.text) for one in word)
+        words = plain.words(row.text)
+        assert row.n_short_words == sum(len(word) <= 3 for word in words)
+        assert row.n_capital_words == sum(any(map(str.isupper, word)) for word in words)
+        assert row.n_marked_words == sum(not word.isalpha() for word in words)
+        assert row.n_echoed_words == sum(len(run) - len(set(run)) for run in batched(words, 50))
 
 
 def test_chi_square_quantiles_are_those_of_the_tables():
@@ -46,6 +50,33 @@ def test_estimates_ignore_a_third_of_outliers_in_each_scope(spark):
     assert found[found.is_outlier].d.min() > chi_square_quantile(0.9999, 3)
 
 
+def test_small_fits_agree_with_a_search_of_all_halves(spark):
+    rng = np.random.default_rng(2)
+    groups = [rng.normal(size=(13, 2)) @ rng.normal(size=(2, 2)) * 10.0**scale for scale in range(1, 5)]
+    rows = [(scope, *point) for scope, own in enumerate(groups) for point in own.tolist()]
+    points = materialize(table(spark, rows, "scope int, x double, y double"))
+    for found in concentrate(points, ["x", "y"], n_scopes=4, seeded_starts=150, tolerance=1e-9).collect():
+        best = min(map(np.array, combinations(groups[found.scope], 8)), key=lambda half: np.linalg.det(np.cov(half.T)))
+        assert [found.mean_0, found.mean_1] == pytest.approx(best.mean(0))
+
+
+def test_the_covariance_rejects_a_document_that_is_ordinary_on_each_feature(spark):
+    rng = np.random.default_rng(3)
+    sentences = [*rng.normal(1500, 150, 1000).astype(int).tolist(), 1300, 1700]
+    marks = [n + int(rng.normal(0, 15)) for n in sentences[:-2]] + [1700, 1700]
+    chars, short, echoed = rng.normal([50_000, 3000, 1500], [2000, 150, 150], (len(marks), 3)).astype(int).T.tolist()
+    rows = [("aa", "web", 10_000, n, 0, 0, 0, *counts) for n, *counts in zip(chars, short, sentences, marks, echoed)]
+    schema = ", ".join(["lang string", "source string", *(f"{name} long" for name in STATISTICS)])
+    found = {row[: len(rows[0])]: row for row in judge_quality(table(spark, rows, schema)).collect()}
+    assert [found[row].kept for row in rows] == [True] * 1000 + [False, True]
+
+    points = np.log(np.array([chars, short, sentences, marks, echoed]).T / 10_000 + [0, 0.1, 0.1, 0.1, 0.1])
+    offsets = points - points[:1000].mean(0)
+    assert (abs(offsets[1000]) < 3 * points.std(0)).all()
+    expected = np.einsum("ij,jk,ik->i", offsets, np.linalg.inv(np.cov(points[:1000].T)), offsets) ** 0.5
+    assert [found[row].distance for row in rows] == pytest.approx(expected, rel=0.15, abs=0.1)
+
+
 @pytest.fixture(scope="module")
 def verdicts(spark):
     def cells(seed):
