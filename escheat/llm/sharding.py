@@ -14,8 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escheat.llm.frames import BUCKETS_PER_PARTITION, Carried, bucket_offsets, unit_draw
+from escheat.scratch import materialize
 from escheat.session import shuffle_partitions
 
+# The quarters of a shard that the copies of a row go to in turn, counted from that of the first copy.
+_QUARTERS = [0, 2, 1, 3]
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -106,18 +110,27 @@ def assign_shards(
 
     Slots follow a seeded hash of the whole row, and are counted in many hash buckets per shard, so neither a shard
     nor a frequent key has to pass through one task. Naming a nearly unique column as ``shuffle_by`` spares the
-    counting pass the other columns. Rows with equal keys, null included, share a shard, and identical rows get
-    consecutive slots. ``rows`` is read twice and shuffled once.
+    counting pass the other columns. Rows with equal keys, null included, share a shard. Copies, which are identical
+    rows or those with one value of ``shuffle_by``, are dealt over its quarters: a whole quarter lies between the first
+    two, so that a trainer doesn't read them in a row. ``rows`` is read twice and shuffled once.
     """
     given = Carried(rows)
     weights = [shard.weight for shard in topology.shards]
     buckets = math.ceil(BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession) * max(weights) / sum(weights))
     draw = unit_draw(seed, F.lit("slot"), given[shuffle_by] if shuffle_by else given.row_hash())
     placed = given.rows.withColumns({"shard": shard_of(given[key], topology, seed), "draw": draw})
-    placed = placed.withColumn("bucket", F.floor(F.col("draw") * buckets))
+    # All copies of a row have one home, where they are numbered. A home has a bucket in each quarter.
+    placed = placed.withColumn("home", F.floor(F.col("draw") * buckets))
+    step = F.get(F.lit(_QUARTERS), (F.col("copy") % 4).cast("int"))
+    bucket = F.pmod(F.xxhash64("draw") % 4 + step, F.lit(4)) * buckets + F.col("home")
 
+    dealt = placed.groupBy("shard", "home", "draw").count()
+    dealt = dealt.withColumn("copy", F.expr("explode(sequence(0, least(count, 4) - 1))")).withColumn("bucket", bucket)
     # One row per shard and bucket, however many rows there are.
-    offsets = F.broadcast(bucket_offsets(placed, "shard", F.lit(1)))
-    in_bucket = F.row_number().over(Window.partitionBy("shard", "bucket").orderBy("draw", given.row_hash()))
-    slot = F.col("bucket_start") + in_bucket - 1
-    return given.restore(placed.join(offsets, ["shard", "bucket"], "left").withColumn("slot", slot), "shard", "slot")
+    offsets = F.broadcast(bucket_offsets(materialize(dealt), "shard", F.expr("(count - copy + 3) div 4")))
+
+    copy = F.row_number().over(Window.partitionBy("shard", "home", "draw").orderBy(given.row_hash())) - 1
+    numbered = placed.repartition("shard", "home").withColumn("copy", copy).withColumn("bucket", bucket)
+    in_bucket = Window.partitionBy("shard", "bucket", "home").orderBy("draw", "copy")
+    slot = F.col("bucket_start") + F.row_number().over(in_bucket) - 1
+    return given.restore(numbered.join(offsets, ["shard", "bucket"], "left").withColumn("slot", slot), "shard", "slot")

@@ -1,6 +1,9 @@
 """Slow and obvious versions of what the operators compute."""
 
+import json
+import math
 import re
+import struct
 from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
@@ -16,6 +19,26 @@ def words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def unit_draw(seed, *keys):
+    """Spark's XXH64 of a 32-bit seed and some texts, each seeded by the hash so far, as a fraction."""
+    state = xxhash.xxh64_intdigest(struct.pack("<i", seed), 42)
+    for key in keys:
+        state = state if key is None else xxhash.xxh64_intdigest(str(key).encode(), state)
+    return ((state >> 12) + 0.5) / 2**52
+
+
+def shard(key, topology, seed=0):
+    """Descend the tree by keeping, at each level, the shards under the child with the shortest straw."""
+    shards = [one for one in topology.shards if one.weight]
+    for depth in (1, 2, 3):
+        weights = Counter()
+        for one in shards:
+            weights[one.path[:depth]] += one.weight
+        winner = min(weights, key=lambda path: -math.log(unit_draw(seed, key, json.dumps(path))) / weights[path])
+        shards = [one for one in shards if one.path[:depth] == winner]
+    return shards[0].number
+
+
 def fingerprint(text, shingle_words=3):
     own = words((text or "").translate(LOWER))
     starts = range(max(1, len(own) - shingle_words + 1) if own else 0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from escheat.llm.sharding import Shard, Topology, assign_shards, shard_of
 from tests.compare import assert_same_rows, grouped
+from tests.llm import plain
 
 TREE = Topology.uniform(3, 2, 2)
 N_KEYS = 60_000
@@ -18,6 +19,23 @@ def moves(spark, before, after):
     return Counter({(old, new): count for old, new, count in placed.groupBy("old", "new").count().collect()})
 
 
+def test_shards_equal_a_plain_descent(spark):
+    uneven = TREE.with_weight(0, 5).with_weight(3, 0).with_shard("region-1", "rack-0", 2)
+    keys = spark.range(-500, 500).selectExpr("nullif(id, 0) AS key")
+    for key, found in keys.select("key", shard_of(F.col("key"), uneven, seed=7)).collect():
+        assert found == plain.shard(key, uneven, seed=7)
+
+
+def test_copies_lie_far_apart_and_all_over_their_shard(spark):
+    rows = spark.range(3000).selectExpr("id % 2000 AS doc_id").union(spark.range(9).selectExpr("-1"))
+    placed = assign_shards(rows, Topology.uniform(1, 1, 1)).collect()
+    assert sorted(row.slot for row in placed) == list(range(3009))
+    pairs = [own for own in grouped(placed, lambda row: row.doc_id).values() if len(own) == 2]
+    assert min(abs(one.slot - other.slot) for one, other in pairs) > 3009 / 5
+    tenths = Counter(row.slot * 10 // 3009 for pair in pairs for row in pair)
+    assert all(170 < tenths[tenth] < 230 for tenth in range(10))
+
+
 def test_shares_follow_the_weights(spark):
     uneven = TREE.with_weight(0, 5).with_weight(3, 0).with_weight(11, 0.5)
     counts, total = moves(spark, uneven, uneven), sum(shard.weight for shard in uneven.shards)
