@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from escheat.llm.frames import Carried, stratified_sample, unit_draw
+from escheat.llm.frames import Carried, stratified_sample
 from escheat.llm.python_columns import map_values
 from escheat.llm.texts import as_valid_text
 from escheat.scratch import materialize
@@ -31,22 +31,20 @@ def _normal_form(text: str) -> bytes:
 
 
 def train_dictionaries(
-    docs: DataFrame, docs_per_language: int = 500, passage_chars: int = 1_000, seed: int = 0
+    docs: DataFrame, passages_per_language: int = 500, passage_chars: int = 1_000, seed: int = 0
 ) -> dict[str, bytes]:
     """A dictionary for each ``lang``, made from the ``text`` of labelled documents.
 
-    At most ``docs_per_language`` distinct texts are sampled, and each gives a passage of at most ``passage_chars``
-    from a seeded place, which bounds a dictionary however large or skewed the corpus is. Rows without a language or
-    without a letter teach nothing.
+    Every labelled text is cut, from end to end, into passages of ``passage_chars``. At most ``passages_per_language``
+    distinct ones are sampled, which bounds a dictionary however large or skewed the corpus is. Passages without a
+    language or without a letter teach nothing.
 
     Raises:
         ValueError: there are more than ``MAX_LANGUAGES`` labels. Every task holds all dictionaries.
     """
-    labelled = docs.select("lang", as_valid_text(F.col("text")).alias("text")).dropna()
-    sample = stratified_sample(labelled, "lang", docs_per_language, seed)
-    start = F.floor(unit_draw(seed + 1, "text") * F.greatest(F.length("text") - passage_chars + 1, F.lit(1)))
-    passage = F.substring("text", start.cast("int") + 1, passage_chars)
-    passages = materialize(sample.select("lang", passage.alias("passage"))).where(F.col("passage").rlike(r"\p{L}"))
+    cut = F.explode(F.regexp_extract_all(as_valid_text(F.col("text")), F.lit(f"(?s).{{1,{passage_chars}}}"), 0))
+    labelled = docs.select("lang", cut.alias("passage")).where(F.isnotnull("lang") & F.col("passage").rlike(r"\p{L}"))
+    passages = materialize(stratified_sample(labelled, "lang", passages_per_language, seed).drop("weight"))
     if (found := passages.select("lang").distinct().count()) > MAX_LANGUAGES:
         raise ValueError(f"{found} languages are more than the {MAX_LANGUAGES} that can be compared")
     contents: dict[str, list[bytes]] = {}

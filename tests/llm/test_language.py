@@ -1,4 +1,8 @@
+import re
+from itertools import batched
+
 import pytest
+import zstandard
 
 from escheat.llm import language
 from escheat.llm.language import identify_languages, train_dictionaries
@@ -7,8 +11,8 @@ from tests.llm.corpus import SYLLABLES, odd_documents, prose, table
 
 @pytest.fixture(scope="module")
 def dictionaries(spark):
-    rows = [(n, prose(n, 80, lang), lang, None) for lang in SYLLABLES for n in range(400 if lang == "aa" else 30)]
-    return train_dictionaries(table(spark, rows + odd_documents()), docs_per_language=40, passage_chars=400)
+    rows = [(n, prose(n, 400, lang), lang, None) for lang in SYLLABLES for n in range(400 if lang == "aa" else 30)]
+    return train_dictionaries(table(spark, rows + odd_documents()), passages_per_language=40, passage_chars=400)
 
 
 def identify(spark, dictionaries, *texts):
@@ -27,6 +31,31 @@ def test_held_out_texts_of_any_length(spark, dictionaries, n_words):
     assert all(0 < row.margin < 1 for row in found)
 
 
+def test_every_part_of_a_long_text_can_teach(spark):
+    text = " ".join(f"w{letter * 8}" for letter in "abcdefghijklmnopqrstuvwxyz")
+    [content] = train_dictionaries(table(spark, [(1, text, "aa", None)]), passage_chars=20).values()
+    assert content.split() == text.encode().split()
+
+
+def test_verdicts_equal_plain_compression(spark, dictionaries):
+    def size(text, content):
+        spaced = f" {' '.join(re.findall('[a-z\x80-\U0010ffff]+', text.lower()))} ".encode()
+        settings = zstandard.ZstdCompressionParameters.from_level(6, dict_size=len(content), min_match=4)
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        pieces = (bytes(piece) + bytes(64) for piece in batched(spaced, 1024))
+        return sum(
+            len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(piece))
+            for piece in pieces
+        )
+
+    texts = [f"{prose(n, n, 'bb')}, 12 {prose(n, 300 - n, lang)}" for n in range(0, 300, 25) for lang in ("aa", "cc")]
+    for row in identify(spark, dictionaries, *texts):
+        (best, name), (second, _), _ = sorted((size(row.text, own), name) for name, own in dictionaries.items())
+        assert (row.best_language, row.margin) == (name, (second - best) / second)
+        assert row.rejected == (row.margin < 0.02 or second - best < 2)
+
+
 def test_the_whole_text_decides(spark, dictionaries):
     [row] = identify(spark, dictionaries, f"{prose('x', 100, 'bb')} {prose('y', 500, 'cc')}")
     assert (row.language, row.rejected) == ("cc", False)
