@@ -26,9 +26,9 @@ FOLDS = 5
 # The log-likelihood ratio that a term needs for each grade.
 GRADE_EVIDENCE = dict(zip(GRADES, (8, 16, 32)))
 _CALIBRATION_FOLD = 0
+_CHARS_PER_COUNTING_TASK = 1 << 20
 _DIAGONAL_STEPS = 100
 _LEXICON_FILE = "lexicon.json"
-_MAX_USES_PER_TEXT = 3
 _ROWS_PER_TRAINING_TASK = 20_000
 _TIE_BREAK = 0.001
 _TREE_SETTINGS = {"maxDepth": 3, "maxBins": 128, "stepSize": 0.2, "minWeightFractionPerNode": 0.005}
@@ -59,15 +59,17 @@ class ToxicityModel:
         return ToxicityModel(**parts)
 
 
-def _term_uses(examples: DataFrame) -> DataFrame:
-    """Per ``term``, fold and label: the ``texts`` that have it and its ``uses``, of which one text gives only a few."""
+def _term_uses(examples: DataFrame, n_chars: int) -> DataFrame:
+    """Per ``term``, fold and label: the ``texts`` that have it and its ``uses``; n in one text count as 1 + ln n."""
     split = examples.select("example", "fold", "label", plain_words(F.col("text")).alias("words"))
     # Spark forgets a partitioning across a Python step. Set after it, it lets each text's terms be counted in place.
-    spoken = split.repartition("example").withColumn("word", F.explode_outer("words"))
+    spread = split.repartition(math.ceil(n_chars / _CHARS_PER_COUNTING_TASK), "example")
+    spoken = spread.withColumn("word", F.explode_outer("words"))
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
     terms = spoken.withColumn("term", F.explode(F.array("word", *stems))).where("term != ''")
     per_text = terms.groupBy("example", "fold", "label", "term").count()
-    uses = F.sum(F.least("count", F.lit(_MAX_USES_PER_TEXT)))
+    # Decimal sums don't depend on the order of the rows, so equal evidence stays exactly equal.
+    uses = F.sum((1 + F.log("count")).cast("decimal(8, 4)"))
     return per_text.groupBy("term", "fold", "label").agg(F.count("*").alias("texts"), uses.alias("uses"))
 
 
@@ -89,14 +91,16 @@ def _without_loose_stems(evidence: Mapping[str, float]) -> dict[str, float]:
     return {term: found for term, found in evidence.items() if term not in loose}
 
 
-def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, int]]:
+def _learn_lexicons(examples: DataFrame) -> list[dict[str, int]]:
     """For each fold the lexicon learned without it, and last the one learned from all folds."""
     length = F.coalesce(F.length("text"), F.lit(0)) + 1
     # By chance, a common term follows the toxic share of the texts and a rare one that of their length.
-    share = max(examples.agg(F.avg("label"), F.sum(F.col("label") * length) / F.sum(length)).first())
+    of_texts, toxic_chars, n_chars = examples.agg(F.avg("label"), F.sum(F.col("label") * length), F.sum(length)).first()
+    share = max(of_texts, toxic_chars / n_chars)
 
     def total(column: str, label: int, without: int) -> Column:
-        return F.sum(F.when((F.col("label") == label) & (F.col("fold") != without), F.col(column)).otherwise(0))
+        counted = (F.col("label") == label) & (F.col("fold") != without)
+        return F.sum(F.when(counted, F.col(column)).otherwise(0)).cast("double")
 
     names = {fold: f"without_{fold}" for fold in range(FOLDS + 1)}
     scores = [
@@ -104,12 +108,12 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[dict[str, int]]
         for fold, name in names.items()
     ]
     least = min(GRADE_EVIDENCE.values())
-    terms = _term_uses(examples).groupBy("term").agg(*scores)
-    telling = materialize(terms.where(F.greatest(*names.values()) >= least))
+    terms = _term_uses(examples, n_chars).groupBy("term").agg(*scores)
+    # These are terms of two or more of the sampled toxic texts.
+    telling = terms.where(F.greatest(*names.values()) >= least).collect()
 
     def lexicon(name: str) -> dict[str, int]:
-        best = telling.where(F.col(name) >= least).select("term", name).orderBy(F.desc(name), "term").limit(max_terms)
-        evidence = _without_loose_stems(dict(best.collect()))
+        evidence = _without_loose_stems({row.term: row[name] for row in sorted(telling) if row[name] >= least})
         return {term: sum(found >= needed for needed in GRADE_EVIDENCE.values()) for term, found in evidence.items()}
 
     return [lexicon(name) for name in names.values()]
@@ -133,14 +137,13 @@ def train_toxicity_model(
     labels: DataFrame,
     known_terms: Collection[str] = (),
     rows_per_label: int = 5_000,
-    max_terms: int = 5_000,
     n_trees: int = 20,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     At most ``rows_per_label`` labels of each kind are sampled, and the calibration weighs them back to their true
-    shares. The lexicon holds the ``max_terms`` most telling words and stems, and any ``known_terms`` at the top grade.
+    shares. The lexicon holds every telling word and stem of that sample, and any ``known_terms`` at the top grade.
     Null ids and other labels are ignored, and equal texts with one label count once. Of several texts under one id,
     the least is taken.
     """
@@ -157,7 +160,7 @@ def train_toxicity_model(
     if len({row.label for row in tally if row.fold != _CALIBRATION_FOLD}) < 2:
         return ToxicityModel(known, prior)
 
-    *fold_lexicons, lexicon = [learned | known for learned in _learn_lexicons(examples, max_terms)]
+    *fold_lexicons, lexicon = [learned | known for learned in _learn_lexicons(examples)]
     measured = union_all(
         examples.where(F.col("fold") == number).withColumn("features", toxicity_features(F.col("text"), others))
         for number, others in enumerate(fold_lexicons)

@@ -1,8 +1,7 @@
 """Dense features of abusive writing. Each distinct token of a slice of texts is looked at once, with Arrow kernels."""
 
 import string
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from escheat.llm.arrow_texts import Tokens, slices
 from escheat.llm.texts import as_valid_text
 
 # A lexicon maps terms to a grade, from the weakest evidence to the strongest. A term is a word, or a stem and "*".
@@ -36,37 +36,6 @@ _OBFUSCATED = r"\pL[0-9@$!*]+\pL|^(\pL[._-]){2,}\pL$|" + "|".join(letter * 3 for
 _SLICE_BYTES = 4 << 20
 
 
-@dataclass(frozen=True)
-class _Tokens:
-    """The tokens of some texts: ``distinct`` spellings, and for each occurrence its ``spelling`` and its ``text``."""
-
-    distinct: pa.Array
-    spelling: np.ndarray
-    text: np.ndarray
-    n_texts: int
-
-    @staticmethod
-    def of(texts: pa.Array) -> "_Tokens":
-        split = pc.utf8_split_whitespace(texts)
-        filled = pc.not_equal(split.flatten(), "")
-        encoded = split.flatten().filter(filled).dictionary_encode()
-        owners = pc.list_parent_indices(split).filter(filled)
-        return _Tokens(encoded.dictionary, encoded.indices.to_numpy(), owners.to_numpy(), len(texts))
-
-    def each(self, per_spelling: pa.Array | np.ndarray) -> np.ndarray:
-        return np.asarray(per_spelling)[self.spelling]
-
-    def total(self, per_spelling: pa.Array | np.ndarray) -> np.ndarray:
-        return np.bincount(self.text, self.each(per_spelling), self.n_texts)
-
-
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Runs of whole texts of a few megabytes, which bounds the arrays that are made per token."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1), len(texts)]
-    return (texts[start:end] for start, end in zip(cuts, cuts[1:]))
-
-
 def _bare(tokens: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.utf8_trim(tokens, string.punctuation + "¡¿«»“”‘’…"))
 
@@ -92,7 +61,7 @@ def _grades(words: pa.Array, lexicon: Mapping[str, int]) -> np.ndarray:
     return best
 
 
-def _proximity(tokens: _Tokens, is_hit: np.ndarray, is_pronoun: pa.Array) -> np.ndarray:
+def _proximity(tokens: Tokens, is_hit: np.ndarray, is_pronoun: pa.Array) -> np.ndarray:
     """For each text, 1 over the fewest words from a lexicon hit to a second-person pronoun; 0 if it lacks either."""
     places = np.flatnonzero(tokens.each(is_hit | np.asarray(is_pronoun)))
     texts, hits = tokens.text[places], is_hit[tokens.spelling[places]]
@@ -103,13 +72,13 @@ def _proximity(tokens: _Tokens, is_hit: np.ndarray, is_pronoun: pa.Array) -> np.
 
 
 def _features(texts: pa.Array, lexicon: Mapping[str, int]) -> np.ndarray:
-    tokens = _Tokens.of(texts)
+    tokens = Tokens.of(pc.utf8_split_whitespace(texts))
     raw, bare = tokens.distinct, _bare(tokens.distinct)
     grades = _grades(_plain(bare), lexicon)
     is_pronoun = pc.is_in(bare, pa.array(SECOND_PERSON, bare.type))
     is_shouted = pc.and_(pc.utf8_is_upper(raw), pc.greater(pc.utf8_length(bare), 1))
     is_obfuscated = np.asarray(pc.match_substring_regex(bare, _OBFUSCATED))
-    n_words = np.maximum(np.bincount(tokens.text, minlength=len(texts)), 1)
+    n_words = np.maximum(tokens.lengths(), 1)
     n_chars = np.maximum(tokens.total(pc.utf8_length(raw)), 1)
 
     features = {
@@ -132,13 +101,13 @@ def plain_words(text: Column) -> Column:
     """The words of a text as lexicons list them: in lower case, without outer punctuation or disguises."""
 
     def of_slice(texts: pa.Array) -> pa.Array:
-        tokens = _Tokens.of(texts)
+        tokens = Tokens.of(pc.utf8_split_whitespace(texts))
         starts = np.searchsorted(tokens.text, np.arange(len(texts) + 1))
         return pa.ListArray.from_arrays(starts, _plain(_bare(tokens.distinct)).take(tokens.spelling))
 
     @F.arrow_udf("array<string>")
     def split(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([of_slice(some) for some in _slices(texts)])
+        return pa.concat_arrays([of_slice(some) for some in slices(texts, _SLICE_BYTES)])
 
     return split(as_valid_text(text))
 
@@ -148,7 +117,7 @@ def toxicity_features(text: Column, lexicon: Mapping[str, int]) -> Column:
 
     @F.arrow_udf("array<double>")
     def measure(texts: pa.Array) -> pa.Array:
-        values = np.concatenate([_features(some, lexicon) for some in _slices(texts)])
+        values = np.concatenate([_features(some, lexicon) for some in slices(texts, _SLICE_BYTES)])
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(FEATURES), values.ravel())
 
     return measure(as_valid_text(text))
