@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from escheat.llm.frames import unit_draw
+from escheat.operators.ranking import running_total
 from escheat.scratch import materialize
 from escheat.session import shuffle_partitions
 
@@ -86,11 +87,13 @@ def _merge_blocks(blocks: Iterator[dict]) -> Iterator[str]:
 
 
 def _splitters(runs: DataFrame, range_lines: int) -> list[str]:
+    """The first line of each range but the first. Spark ranks a sample, and only the chosen lines are collected."""
     total = runs.count()
     n_ranges = max(shuffle_partitions(runs.sparkSession), -(-total // range_lines))
-    sampled = runs.where(unit_draw(0, "line") * total < n_ranges * _SAMPLES_PER_RANGE).distinct()
-    sample = sorted(sampled.toArrow()["line"].to_pylist())
-    return sorted({sample[cut * len(sample) // n_ranges] for cut in range(1, n_ranges) if sample})
+    sample = runs.where(unit_draw(0, "line") * total < n_ranges * _SAMPLES_PER_RANGE).distinct()
+    ranked = running_total(sample.withColumn("count", F.lit(1)), ["line"])
+    chosen = ranked.where(f"before > 0 AND before * {n_ranges} div total > (before - 1) * {n_ranges} div total")
+    return sorted(row.line for row in chosen.select("line").collect())
 
 
 def merge_runs(runs: DataFrame, range_lines: int = RANGE_LINES, block_lines: int = BLOCK_LINES) -> DataFrame:
