@@ -1,37 +1,39 @@
-"""The queries on the sample tables, against SQL, brute force or held-out labels."""
+"""The queries on the sample, odd and empty tables, against SQL, brute force or held-out labels."""
 
 import base64
 import hashlib
 import zlib
-from pathlib import Path
+from collections import Counter
+from functools import cache
 
-import duckdb
 import pytest
 
 from escheat.llm import queries
 from escheat.llm.queries_sql import BENCHMARK_OVERLAP
-from tests.compare import assert_same_rows, grouped
+from tests.compare import assert_same_rows, grouped, run_sql
 from tests.llm import plain
 
 
-@pytest.fixture(scope="module")
-def docs(spark, sample):
-    return {row.doc_id: row for row in queries.read_table(spark, sample, "documents").collect()}
+@cache
+def stored(spark, folder, name):
+    return queries.read_table(spark, folder, name).collect()
 
 
-@pytest.fixture(scope="module")
-def labels(spark, sample):
-    return {row.doc_id: row for row in queries.read_table(spark, sample, "labels").collect()}
+@cache
+def rows_of(query, spark, folder):
+    rows = query(spark, folder).collect()
+    assert Counter(row.doc_id for row in rows) == Counter(row.doc_id for row in stored(spark, folder, "documents"))
+    return rows
 
 
 @pytest.fixture
-def rows_of(spark, sample, docs):
-    def run(query):
-        rows = query(spark, sample).collect()
-        assert sorted(row.doc_id for row in rows) == sorted(docs)
-        return rows
+def docs(spark, corpus):
+    return stored(spark, corpus, "documents")
+
 
-    return run
+@pytest.fixture
+def labels(spark, sample):
+    return {row.doc_id: row for row in stored(spark, sample, "labels")}
 
 
 def share(flags):
@@ -39,83 +41,114 @@ def share(flags):
     return sum(flags) / len(flags)
 
 
-def test_warc_captures(spark, sample):
-    payloads = {row.page_id: (row.html or "").encode() for row in queries.read_table(spark, sample, "pages").collect()}
+def digest(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_warc_captures(spark, corpus):
+    payloads = {row.page_id: (row.html or "").encode() for row in stored(spark, corpus, "pages")}
     firsts = {payload: page for page, payload in sorted(payloads.items(), reverse=True)}
     expected = [
         (page, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         + (("response", None) if firsts[payload] == page else ("revisit", firsts[payload]))
         for page, payload in payloads.items()
     ]
-    found = queries.warc_captures(spark, sample).orderBy("position").collect()
+    found = queries.warc_captures(spark, corpus).orderBy("position").collect()
     assert_same_rows([row[:5] for row in found], expected)
     assert [row.url_key for row in found] == sorted(row.url_key for row in found)
 
 
-def test_language_predictions(rows_of, docs):
-    rows = rows_of(queries.language_predictions)
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) and 0 <= row.score <= 1 for row in rows)
-    assert share(row.lang_pred == docs[row.doc_id].lang for row in rows if row.held_out) > 0.98
+@pytest.mark.parametrize(
+    ("query", "folds", "fold"),
+    [(queries.language_predictions, 3, 1), (queries.toxicity_scores, 5, 0), (queries.quality_scores, 3, 1)],
+)
+def test_every_document_gets_a_score_and_its_fold(spark, corpus, query, folds, fold):
+    for row in rows_of(query, spark, corpus):
+        assert 0 <= row.score <= 1
+        assert row.held_out == (None if row.doc_id is None else zlib.crc32(str(row.doc_id).encode()) % folds == fold)
+
+
+def test_language_predictions_are_accurate(spark, sample):
+    languages = {row.doc_id: row.lang for row in stored(spark, sample, "documents")}
+    rows = rows_of(queries.language_predictions, spark, sample)
+    assert share(row.lang_pred == languages[row.doc_id] for row in rows if row.held_out) > 0.98
+
+
+def test_toxicity_scores_are_accurate(spark, sample, labels):
+    rows = [row for row in rows_of(queries.toxicity_scores, spark, sample) if row.held_out and row.doc_id in labels]
+    held_out = grouped(rows, lambda row: labels[row.doc_id].toxic)
+    assert share(toxic.score > clean.score for toxic in held_out[1] for clean in held_out[0]) > 0.95
+    assert share(row.predicted == label for label, own in held_out.items() for row in own) > 0.95
 
 
-def test_shard_placements(rows_of, docs):
-    rows = rows_of(queries.shard_placements)
-    for row in rows:
-        text = docs[row.doc_id].text.encode()
-        assert (row.size, row.text_crc32) == (len(text) + 1, zlib.crc32(text)) and row.grown_shard in (row.shard, 8)
-    shards = grouped(rows, lambda row: row.shard)
-    assert sorted(shards) == list(range(8))
-    assert all(sorted(row.slot for row in own) == list(range(len(own))) for own in shards.values())
+def test_shard_placements(spark, corpus, docs):
+    rows, texts = rows_of(queries.shard_placements, spark, corpus), [(row.text or "").encode() for row in docs]
+    expected = [
+        (row.doc_id, len(text) + 1, zlib.crc32(text), "key", plain.shard(row.doc_id, queries.EIGHT_SHARDS))
+        for row, text in zip(docs, texts)
+    ]
+    assert_same_rows([row[:5] for row in rows], expected)
+    assert all(row.grown_shard in (row.shard, 8) for row in rows)
+    for own in grouped(rows, lambda row: row.shard).values():
+        assert sorted(row.slot for row in own) == list(range(len(own)))
 
 
-def test_secret_findings(rows_of, docs):
-    for row in rows_of(queries.secret_findings):
-        spans = plain.known_secrets(docs[row.doc_id].text)
+def test_secret_findings(spark, corpus, docs):
+    def expected(doc_id, text):
+        spans = plain.known_secrets(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
-        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
-        assert ",".join(span for span in row.spans.split(",") if not span.startswith("random")) == listed
+        counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
+        return doc_id, *counts, digest(listed), listed
 
+    found = [
+        (*row[:5], ",".join(span for span in row.spans.split(",") if not span.startswith("random")))
+        for row in rows_of(queries.secret_findings, spark, corpus)
+    ]
+    assert_same_rows(found, [expected(row.doc_id, row.text) for row in docs])
 
-def test_quality_verdicts(rows_of, docs, labels):
-    rows = rows_of(queries.quality_verdicts)
-    assert all(row[1:6] == plain.statistics(docs[row.doc_id].text) for row in rows)
-    judged = [row for row in rows if row.doc_id in labels and not row.base_failed]
-    assert share(row.kept == labels[row.doc_id].quality for row in judged) > 0.99
 
+def test_quality_statistics(spark, corpus, docs):
+    rows = rows_of(queries.quality_verdicts, spark, corpus)
+    assert_same_rows([row[:6] for row in rows], [(row.doc_id, *plain.statistics(row.text)) for row in docs])
+    assert all(row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words) for row in rows)
 
-def test_toxicity_scores(rows_of, labels):
-    rows = rows_of(queries.toxicity_scores)
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
-    held_out = grouped(
-        [row for row in rows if row.held_out and row.doc_id in labels], lambda row: labels[row.doc_id].toxic
-    )
-    assert share(toxic.score > clean.score for toxic in held_out[1] for clean in held_out[0]) > 0.95
-    assert share(row.predicted == label for label, own in held_out.items() for row in own) > 0.95
 
+def test_quality_verdicts_agree_with_the_labels(spark, sample, labels):
+    judged = [row for row in rows_of(queries.quality_verdicts, spark, sample) if not row.base_failed]
+    assert share(row.kept == labels[row.doc_id].quality for row in judged if row.doc_id in labels) > 0.99
 
-def test_simhash_components(rows_of, docs):
-    fingerprints = {doc_id: plain.fingerprint(row.text) for doc_id, row in docs.items()}
-    component = plain.fingerprint_components(fingerprints.values())
-    members = grouped(docs, lambda doc_id: component[fingerprints[doc_id]])
-    expected = [(doc_id, f"{own:016x}", min(members[component[own]])) for doc_id, own in fingerprints.items()]
-    assert_same_rows(rows_of(queries.simhash_components), expected)
 
+def test_simhash_components(spark, corpus, docs):
+    marked = [(row.doc_id, plain.fingerprint(row.text)) for row in docs]
+    component = plain.fingerprint_components([own for _, own in marked])
+    members = grouped([one for one in marked if one[0] is not None], lambda one: component[one[1]])
+    expected = [(doc_id, f"{own:016x}", min(members[component[own]], default=[None])[0]) for doc_id, own in marked]
+    assert_same_rows(rows_of(queries.simhash_components, spark, corpus), expected)
 
-def test_benchmark_overlap(rows_of, sample):
-    database = duckdb.connect()
-    for name in ("documents", "benchmark"):
-        database.read_parquet(str(Path(sample, f"{name}.parquet"))).create_view(name)
-    rows = rows_of(queries.benchmark_overlap)
-    assert_same_rows(rows, database.execute(BENCHMARK_OVERLAP).fetchall())
+
+def test_benchmark_overlap(spark, corpus, docs):
+    findings = [(row.doc_id, *plain.contamination(row.text, stored(spark, corpus, "benchmark"))) for row in docs]
+    expected = [(*counts, len(items), digest(",".join(items)), counts[2] > 0) for *counts, items in findings]
+    assert_same_rows(rows_of(queries.benchmark_overlap, spark, corpus), expected)
+
+
+def test_benchmark_overlap_equals_its_sql(spark, sample):
+    rows = rows_of(queries.benchmark_overlap, spark, sample)
+    assert_same_rows(rows, run_sql(sample, BENCHMARK_OVERLAP).fetchall())
     assert any(row.contaminated for row in rows)
 
 
-def test_source_mix(rows_of, docs):
-    rows = rows_of(queries.source_mix)
-    assert all(row.size == len(plain.words(docs[row.doc_id].text)) and row.taken <= 2 * row.size for row in rows)
-    sources = grouped(rows, lambda row: docs[row.doc_id].source).values()
+def test_source_mix(spark, corpus, docs):
+    rows = rows_of(queries.source_mix, spark, corpus)
+    assert_same_rows([row[:2] for row in rows], [(row.doc_id, len(plain.words(row.text))) for row in docs])
+    assert all(row.taken <= 2 * row.size for row in rows)
+    sources = grouped(rows, lambda row: row.source).values()
     assert sum(own[0].target for own in sources) == pytest.approx(1.5 * sum(row.size for row in rows))
     for own in sources:
         assert own[0].target <= 2 * own[0].source_size == 2 * sum(row.size for row in own)
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2 + 1
+
+
+def test_each_source_of_the_sample_is_within_a_thousandth_of_its_target(spark, sample):
+    for own in grouped(rows_of(queries.source_mix, spark, sample), lambda row: row.source).values():
+        assert sum(row.taken for row in own) == pytest.approx(own[0].target, rel=0.001)

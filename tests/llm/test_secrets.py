@@ -1,9 +1,13 @@
 """All keys and passwords here are made up for the tests."""
 
+import math
 import random
+import string
+from collections import Counter
 
 import pytest
 
+from escheat.llm.queries import secret_findings
 from escheat.llm.secret_model import KEY_ALPHABETS, bootstrap_samples, train_randomness_model
 from escheat.llm.secret_scan import find_secrets, redact_secrets
 from tests.llm import plain
@@ -42,6 +46,39 @@ def test_the_labels_decide_what_is_random(spark):
     assert train_randomness_model(table(spark, [], schema)).evidence(KEY) == 0
 
 
+def plain_chance(samples, trigram):
+    """The chance of a trigram's last character under a model of the samples, counted out afresh."""
+    classes = (" ", string.ascii_lowercase, string.ascii_uppercase, string.digits, "_-/", "+")
+    class_of = {character: members for members in classes for character in members}
+    seen = [f"  {sample}"[place : place + 3] for sample in samples for place in range(len(sample))]
+    following = Counter(class_of[one[2]] for one in seen if class_of[one[1]] == class_of[trigram[1]])
+    own_class = class_of[trigram[2]]
+    chance = coarse = (following[own_class] + 1) / (following.total() + len(classes)) / len(own_class)
+    for start in (1, 0):
+        following = Counter(one[2] for one in seen if one[start:2] == trigram[start:2])
+        chance = (following[trigram[2]] + 100 * chance) / (following.total() + 100)
+    return 0.75 * chance + 0.25 * coarse
+
+
+def test_evidence_equals_the_best_stretch_of_plain_markov_scores(spark):
+    rng = random.Random(3)
+    keys = ["".join(rng.choices(KEY_ALPHABETS[-1], k=20)) for _ in range(40)]
+    samples = [(key, True) for key in keys] + [(name, False) for name in IDENTIFIERS]
+    model = train_randomness_model(table(spark, samples, "sample string, is_random boolean"))
+    for token in (KEY, f"monthly_{KEY}+payment", "calculate"):
+        trigrams = [f"  {token}"[place : place + 3] for place in range(len(token))]
+        ratios = [math.log2(plain_chance(keys, one) / plain_chance(IDENTIFIERS, one)) for one in trigrams]
+        best = max(sum(ratios[start:end]) for start in range(len(token)) for end in range(len(token) + 1))
+        assert model.evidence(token) == pytest.approx(best, abs=1e-4)
+
+
+def test_the_query_lists_a_key_of_no_known_shape(spark, tmp_path):
+    docs = [(1, f"use {KEY} or token=abcdefgh", None, None), (2, prose(2, 300), None, None)]
+    table(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row.spans for row in secret_findings(spark, str(tmp_path)).collect()}
+    assert found == {1: "random:4:28,assign:38:46", 2: ""}
+
+
 def test_known_shapes_equal_plain_regular_expressions(spark, model):
     rng = random.Random(2)
     pieces = ["token", "PassWord", "api_key", "ſecret", "toKen", "secret", "=", ": ", '"', "'", " ", "\n", "𝒜", "short"]
