@@ -1,7 +1,9 @@
 """From raw documents to sharded training data: filter, deduplicate, decontaminate, mix and place.
 
-Each stage takes what the one before it kept. All but the last return exactly the columns that they are given, whatever
-those are called, and an empty table stays empty. To run it: ``spark-submit corpus_pipeline.py TABLES OUT``.
+Each stage takes what the one before it kept, with texts of any length. All but the last return exactly the columns that
+they are given, whatever those are called, and an empty table stays empty.
+
+To run it: ``spark-submit corpus_pipeline.py TABLES OUT``.
 """
 
 import argparse
@@ -11,44 +13,55 @@ from pyspark.sql import functions as F
 
 from escheat.llm.decontamination import decontaminate
 from escheat.llm.frames import Carried
-from escheat.llm.mixing import mix_sources, repeat_copies, source_sizes
-from escheat.llm.quality import judge_quality, text_statistics
+from escheat.llm.mixing import mix_sources, repeat_copies
+from escheat.llm.quality import drop_poor_documents
 from escheat.llm.queries import EIGHT_SHARDS, MIX_EPOCHS, mix_targets, read_table
 from escheat.llm.sharding import assign_shards
 from escheat.llm.simhash import drop_near_duplicates
 from escheat.llm.texts import words
-from escheat.scratch import materialize, materialize_step
+from escheat.scratch import materialize_step
 from escheat.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, short, repetitive or unlike others of their language and source."""
-    given = Carried(docs)
-    measured = text_statistics(given.showing("text", "lang", "source")).drop("text")
-    return given.restore(judge_quality(measured).where("kept"))
+    """Drop the documents that are null, empty, short, repetitive or unlike others of their language and source.
+
+    Null is a language or source like any other. Repeated rows count once towards the norm, and all stay or all go.
+    """
+    return drop_poor_documents(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates, and one of its repeated rows."""
+    """Keep the document with the least id of each group of near-duplicates, and one of its repeated rows.
+
+    Null ids come last, and a hash of the row breaks ties on the id. Null and wordless texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item. Null and empty texts stay."""
+    """Drop the documents that share ten words in a row with a benchmark item. Null and empty texts stay.
+
+    The text alone decides, so repeated rows all stay or all go, and ids may be null or tied.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it, under its own id. Null is a source; wordless texts go."""
+    """Return each document as often as the mix takes it, under its own id. Null is a source; wordless texts go.
+
+    Rows with a null or tied id are separate documents. Repeated rows all count, and are taken or left together.
+    """
     given = Carried(docs)
-    measures = {"size": F.size(words(given["text"])), "sources": F.array(given["source"])}
-    sized = materialize(given.showing("doc_id").withColumns(measures))
-    mixed = mix_sources(sized, mix_targets(source_sizes(sized)), MIX_EPOCHS, shuffle_by="doc_id")
-    return given.restore(repeat_copies(mixed))
+    sized = given.rows.withColumns({"size": F.size(words(given["text"])), "sources": F.array(given["source"])})
+    return given.restore(repeat_copies(mix_sources(sized, mix_targets, MIX_EPOCHS)))
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. The copies of a document share a shard, each in a slot of its own."""
+    """Add each row's ``shard`` and ``slot``. The copies of a document share a shard, in slots that lie far apart.
+
+    Rows with one id count as copies, and null is an id like any other. No text is looked at.
+    """
     return assign_shards(docs, EIGHT_SHARDS, shuffle_by="doc_id")
 
 
