@@ -3,6 +3,10 @@
 Most of the walk can be foreseen. Where some left sides and some right sides have exactly each other as their cheapest
 partners, the walk pairs them off by rank, and nothing else can come between. That covers a pair without rivals as well
 as a tied block of any size, and joins settle it. Only what is left is walked, one tangle of rivals at a time.
+
+A side with very many partners, such as a blank name, would tie all their tangles into one. So only each side's first
+few choices are walked. If no other pair would have been reached with both its sides free, leaving those out has changed
+nothing. Otherwise the first choices among such pairs are admitted too, and the walk is repeated.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from escheat.operators.components import linked_groups, with_group
-from escheat.operators.joins import skew_join
+from escheat.operators.components import connected_components
+from escheat.operators.joins import skew_join, union_all
 from escheat.scratch import materialize
 
+FIRST_CHOICES = 16
+# Up to this rank, Spark cuts a window's groups short in each task before it shuffles them.
+_MOST_CHOICES = 1_000
 _SIDES = ("left", "right")
 _OPPOSITE = dict(zip(_SIDES, reversed(_SIDES)))
 # A tied block is named by its first member on each side.
@@ -48,7 +55,7 @@ def _keep_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     current, taken_left, taken_right = None, set(), set()
     for batch in batches:
         keep = []
-        for tangle, left, right in zip(*(batch[name].to_pylist() for name in ("tangle", "left_key", "right_key"))):
+        for tangle, left, right in zip(*(batch[name].to_pylist() for name in ("tangle", "left_id", "right_id"))):
             if tangle != current:
                 current, taken_left, taken_right = tangle, set(), set()
             keep.append(left not in taken_left and right not in taken_right)
@@ -59,12 +66,41 @@ def _keep_free_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _walked(pairs: DataFrame) -> DataFrame:
-    keyed = pairs.withColumns({f"{side}_key": F.to_json(side) for side in _SIDES})
-    tangled = with_group(keyed, linked_groups(keyed, "left_key", ["right_key"], "tangle"))
+    """What the walk accepts among pairs that have few per side. A side goes by the least ``number`` of its pairs."""
+    ids = {f"{side}_id": F.min("number").over(Window.partitionBy(side)) for side in _SIDES}
+    named = materialize(pairs.withColumns(ids))
+    tangles = connected_components(named.select(*ids).toDF("one", "other"))
+    tangled = named.join(tangles.selectExpr("node AS left_id", "root AS tangle"), "left_id")
     ordered = tangled.repartition("tangle").sortWithinPartitions("tangle", "cost", *_SIDES)
     return ordered.mapInArrow(_keep_free_pairs, ordered.schema).select(*_SIDES, "cost")
 
 
+def _first_choices(pairs: DataFrame, n_choices: int) -> DataFrame:
+    for side, other in _OPPOSITE.items():
+        place = F.row_number().over(Window.partitionBy(side).orderBy("cost", other))
+        pairs = pairs.withColumn("place", place).where(F.col("place") <= n_choices)
+    return pairs.drop("place")
+
+
+def _overlooked(pairs: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The pairs that come before whatever was accepted for their left side, and before that for their right."""
+    for side, other in _OPPOSITE.items():
+        turn = F.struct("cost", other)
+        beside = skew_join(pairs, accepted.select(side, turn.alias("taken_at")), [side], "left")
+        pairs = beside.where(F.isnull("taken_at") | (turn < F.col("taken_at"))).drop("taken_at")
+    return pairs
+
+
+def _settled_by_walks(pairs: DataFrame) -> DataFrame:
+    admitted, waiting, n_choices = [], pairs, FIRST_CHOICES
+    while True:
+        admitted.append(_first_choices(waiting, n_choices))
+        accepted = materialize(_walked(union_all(admitted)))
+        waiting, n_choices = materialize(_overlooked(pairs, accepted)), min(4 * n_choices, _MOST_CHOICES)
+        if waiting.isEmpty():
+            return accepted
+
+
 def greedy_assignment(pairs: DataFrame, left: Sequence[str], right: Sequence[str], cost: str) -> DataFrame:
     """The distinct pairs that a walk accepts in the order of never-null ``cost``, ``left`` and ``right``, nulls last.
 
@@ -78,7 +114,8 @@ def greedy_assignment(pairs: DataFrame, left: Sequence[str], right: Sequence[str
     accepted = materialize(_paired_by_rank(open_pairs))
     for side in _SIDES:
         open_pairs = skew_join(open_pairs, accepted.select(side), [side], "anti")
-    if not (contested := materialize(open_pairs)).isEmpty():
-        accepted = accepted.unionByName(_walked(contested))
+    contested = materialize(open_pairs.withColumn("number", F.monotonically_increasing_id()))
+    if not contested.isEmpty():
+        accepted = accepted.unionByName(_settled_by_walks(contested))
     columns = [f"left.{name}" for name in left] + [f"right.{name}" for name in right if name not in left]
     return accepted.select(*columns, F.col("cost").alias(cost))

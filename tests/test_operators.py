@@ -57,6 +57,38 @@ def test_assignment_equals_the_sequential_walk(spark):
     assert_same_rows(found.collect(), greedy(pairs, lambda p: (p[3], p[1], p[2]), lambda p: p[:2], lambda p: p[::2]))
 
 
+def assign_and_list_tangles(spark, monkeypatch, pairs):
+    """Check the assignment of (left, right, cost) pairs, and give the sizes of the tangles of each walk."""
+    walks = []
+
+    def watched(edges):
+        roots = connected_components(edges)
+        walks.append([row[1] for row in edges.join(roots, edges.one == roots.node).groupBy("root").count().collect()])
+        return roots
+
+    monkeypatch.setattr("escheat.operators.assignment.connected_components", watched)
+    found = greedy_assignment(spark.createDataFrame(pairs, "l int, r int, gap int"), ["l"], ["r"], "gap")
+    assert_same_rows(found.collect(), greedy(pairs, lambda p: (p[2], *p[:2]), lambda p: p[0], lambda p: p[1]))
+    return walks
+
+
+def test_a_blank_name_does_not_tie_all_tangles_into_one(spark, monkeypatch):
+    def rivals(n):
+        """Three persons want the same three records. In the last group, a fourth record is left for the blank name."""
+        records = range(4 if n == 1999 else 3)
+        return [(4 * n + person, 4 * n + record, person + record) for person in range(3) for record in records]
+
+    pairs = [pair for n in range(2000) for pair in rivals(n)]
+    pairs += [(-1, record, 20) for record in {pair[1] for pair in pairs}]
+    walks = assign_and_list_tangles(spark, monkeypatch, pairs)
+    assert len(walks) == 2 and all(len(sizes) > 1900 and max(sizes) < 100 for sizes in walks)
+
+
+def test_sides_that_all_lose_their_first_choices_are_walked_again(spark, monkeypatch):
+    pairs = [(left, right, left + right) for left in range(90) for right in range(90)]
+    assert len(assign_and_list_tangles(spark, monkeypatch, pairs)) == 3
+
+
 def test_a_tied_block_of_a_million_pairs_is_settled_without_a_walk(spark, monkeypatch):
     monkeypatch.delattr("escheat.operators.assignment._walked")
     pairs = spark.range(1_000_000).selectExpr("id div 1000 AS l", "id % 1000 AS r", "7 AS gap")
