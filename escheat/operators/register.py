@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from escheat.functions import evaluated_once
 from escheat.functions.dates import UNKNOWN_BIRTH, parse_register_date
-from escheat.functions.names import normalize_name
+from escheat.functions.names import fold_name, normalize_name
 from escheat.scratch import materialize
 
-# The columns of a stored register that can be matched as it is.
+# The columns of a stored register that the standard rule and the reports read.
 PREPARED_COLUMNS = ("nom_norm", "prenom_norm", "birth_date", "death_date", "date_deces")
 _MAX_RANGES = 32
 
@@ -39,6 +39,22 @@ def death_records(deaths: DataFrame) -> DataFrame:
     return with_names(with_birth_date(drop_unknown_births(deaths)))
 
 
+def with_folded_names(records: DataFrame) -> DataFrame:
+    """Add ``plain_nom`` and ``plain_prenom``, the names as the looser rules compare them, unless they are there."""
+    if "plain_nom" in records.columns:
+        return records
+    return records.withColumns({"plain_nom": fold_name("nom"), "plain_prenom": fold_name("prenom")})
+
+
+def prepared_records(deaths: DataFrame) -> DataFrame:
+    """Rows to store for repeated matching: the original text beside all that any rule reads from it, by birth date.
+
+    Only the original text is shuffled. The names are cleaned afterwards, on their way into the files.
+    """
+    ordered = cluster_by_birth(with_birth_date(deaths), "nom", "prenom")
+    return with_folded_names(with_names(ordered)).withColumn("death_date", parse_register_date("date_deces"))
+
+
 def cluster_by_birth(rows: DataFrame, *then: str) -> DataFrame:
     """Gather rows by month of birth and sort them by date, so that Parquet statistics let a reader skip other dates.
 

@@ -22,20 +22,25 @@ def _with_notices(spark: SparkSession, data: Data) -> Sources:
     return replace(Sources.of(data).with_tables({DEATHS.name: deaths}), prepared_register=None)
 
 
-@dated
-def current_deceased_owner_premises(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
-    """The premises report with newly notified deaths in it, and without what has since changed hands or been razed.
+def with_transfers(spark: SparkSession, data: Data, deceased: DataFrame) -> Sources:
+    """The sources, with only the premises that are still in the estates of the stored ``deceased`` owners.
 
-    Each dwelling goes with the account of its latest deed. If a transfer brought it there after the death
-    that the row would show, it is not part of an estate, and is left out.
+    Premises go with the account of their latest deed. If a transfer brought them there after the death
+    that their row would show, they are not part of an estate.
     """
     premises = scan_premises(spark, data)
     holders = deeds.winning_entries(deeds.all_entries(premises, scan(spark, data, TRANSFERS)), "id_local")
-    deceased = materialize(with_death_date(leads.deceased_owners(spark, _with_notices(spark, data), rules)))
     acquired_later = F.expr("(id_mutation IS NOT NULL AND date_acte > coalesce(death_date, last_death)) IS TRUE")
-    in_estates = keep_deceased(holders.where("NOT demolished"), deceased).where(~acquired_later)
+    in_estates = keep_deceased(holders.where("NOT demolished"), with_death_date(deceased)).where(~acquired_later)
     standing = premises.drop("id_dnupro").join(in_estates.select("id_local", "id_dnupro"), "id_local")
-    return premises_report(spark, Sources.of(data).with_tables({PREMISES.name: standing}), deceased, rules)
+    return Sources.of(data).with_tables({PREMISES.name: standing})
+
+
+@dated
+def current_deceased_owner_premises(spark: SparkSession, data: Data, rules: Rules = TODAY) -> DataFrame:
+    """The premises report with newly notified deaths in it, and without what has since changed hands or been razed."""
+    deceased = materialize(leads.deceased_owners(spark, _with_notices(spark, data), rules))
+    return premises_report(spark, with_transfers(spark, data, deceased), deceased, rules)
 
 
 @dated

@@ -7,13 +7,14 @@ from escheat.operators.holdings import attach_holding_counts, oldest_death_first
 from escheat.operators.joins import absent_from, skew_join, union_all
 from escheat.operators.linkage import FLAGS, death_flags, death_span, for_each_holder, match_persons
 from escheat.operators.owners import PERSON, eligible_owners, keep_plausible_ages, sole_owners
-from escheat.operators.register import with_death_date
+from escheat.operators.register import with_death_date, with_folded_names
 from escheat.plans import leads, missed_matches, reports
 from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import DEATHS, PREMISES_REPORT, REPORT_SOURCES, VERIFICATIONS
 from escheat.scratch import materialize, output_folder
 from escheat.sources.catalog import (
     Data,
+    Sources,
     in_lambert_93,
     scan,
     scan_deaths,
@@ -21,52 +22,62 @@ from escheat.sources.catalog import (
     scan_parcel_links,
     scan_premises,
 )
+from escheat.sources.published import PublishedTable
 from escheat.sources.store import StoredTable
 
+_SAME_BIRTH_RULES = {
+    "standard": match_persons,
+    "accents": missed_matches.accent_folded_pairs,
+    "particles": missed_matches.particle_and_initial_pairs,
+    "misspelt": missed_matches.misspelt_surname_pairs,
+}
 # The rules of the cascade, most trusted first.
-CASCADE = ("standard", "accents", "particles", "misspelt", "partial_birth", "near_birth")
+CASCADE = (*_SAME_BIRTH_RULES, "partial_birth", "near_birth")
 _HOLDER = ("id_dnupro", "dnomlp", "dprnlp", "jdatnss")
 _RECORD = tuple(DEATHS.schema.names)
 
 
-def _account_pairs(owners: DataFrame, person_pairs: DataFrame, *details: str) -> DataFrame:
-    """Each distinct record of a person for each of their accounts, with the original text of both sides."""
-    distinct = person_pairs.select(*PERSON, *_RECORD, *details).distinct()
-    return for_each_holder(owners, distinct).select(*_HOLDER, *_RECORD, *details)
+def _account_pairs(owners: DataFrame, records: DataFrame, rule: str) -> DataFrame:
+    """Each distinct record that a ``rule`` finds for each account, with the original text of both sides."""
+    distinct = _SAME_BIRTH_RULES[rule](owners, records).select(*PERSON, *_RECORD).distinct()
+    return for_each_holder(owners, distinct).select(*_HOLDER, *_RECORD, F.lit(rule).alias("rule"))
 
 
-def _fallback_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
-    """What each of the looser rules finds for a stored table of owners, with its name as ``rule``."""
-    searches = {
-        "accents": missed_matches.accent_folded_pairs,
-        "particles": missed_matches.particle_and_initial_pairs,
-        "misspelt": missed_matches.misspelt_surname_pairs,
-    }
-    by_name = union_all(search(owners, records).withColumn("rule", F.lit(rule)) for rule, search in searches.items())
-    date_rule = F.when(missed_matches.agreeing_parts().isNotNull(), "partial_birth")
-    date_rule = date_rule.when(missed_matches.birth_slip().isNotNull(), "near_birth")
-    by_date = missed_matches.namesakes_born_nearby(owners, records, 1, date_rule, "rule")
-    return _account_pairs(owners, by_name, "rule").union(by_date.select(*_HOLDER, *_RECORD, "rule"))
+def _other_birth_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
+    """The same for the first of the two rules on birth dates that finds anything. One search serves both."""
+    rule = F.when(missed_matches.agreeing_parts().isNotNull(), "partial_birth")
+    rule = rule.when(missed_matches.birth_slip().isNotNull(), "near_birth")
+    namesakes = missed_matches.namesakes_born_nearby(owners, records, 1, rule, "rule")
+    found = materialize(namesakes.select(*_HOLDER, *_RECORD, "rule"))
+    trust = F.array_position(F.lit(list(CASCADE)), F.col("rule"))
+    first_rules = found.groupBy("id_dnupro").agg(F.min_by("rule", trust).alias("rule"))
+    return skew_join(found, first_rules, ["id_dnupro", "rule"], "semi")
+
+
+def accepted_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
+    """Each sole owner with the stored, cleaned ``records`` of the first ``rule`` of the ``CASCADE`` that finds any.
+
+    A rule searches only for the owners that the rules before it have left undecided.
+    """
+    undecided, accepted = materialize(owners.dropna(subset=PERSON).select(*_HOLDER, *PERSON)), []
+    for rule in _SAME_BIRTH_RULES:
+        accepted.append(materialize(_account_pairs(undecided, records, rule)))
+        undecided = materialize(undecided.join(accepted[-1].select("id_dnupro").distinct(), "id_dnupro", "anti"))
+    return union_all([*accepted, _other_birth_pairs(undecided, records)])
 
 
 @dated
 def run_linkage_cascade(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY) -> DataFrame:
     """One decision per sole owner, from the most trusted of six rules that finds them a death, and what they hold.
 
-    The looser rules search only for the owners that the standard rule leaves. The accepted pairs, with their rule and
+    The register is cleaned once for all rules, or not at all if it is prepared. The accepted pairs, with their rule and
     the original names and dates of both sides, are stored in ``<out_dir>/evidence``.
     """
-    owners = materialize(sole_owners(scan_owners(spark, data)).dropna(subset=PERSON))
-    records = leads.raw_register(spark, data)
-    standard = materialize(_account_pairs(owners, match_persons(owners, records)))
-    left_over = materialize(owners.join(standard.select("id_dnupro").distinct(), "id_dnupro", "anti"))
-
-    found = materialize(_fallback_pairs(left_over, records))
-    trust = F.array_position(F.lit(list(CASCADE)), F.col("rule"))
-    first_rules = found.groupBy("id_dnupro").agg(F.min_by("rule", trust).alias("rule"))
-    accepted = skew_join(found, first_rules, ["id_dnupro", "rule"], "semi")
+    records = leads.register(spark, data)
+    if not Sources.of(data).prepared_register:
+        records = materialize(with_folded_names(records))
     evidence = StoredTable(spark, f"{output_folder(spark, out_dir)}/evidence")
-    evidence.replace(standard.withColumn("rule", F.lit(CASCADE[0])).unionByName(accepted))
+    evidence.replace(accepted_pairs(sole_owners(scan_owners(spark, data)), records))
 
     accounts = with_death_date(evidence.read()).groupBy("id_dnupro", "rule")
     decisions = accounts.agg(F.count("*").alias("n_records"), *death_span()).withColumns(death_flags(rules))
@@ -74,7 +85,7 @@ def run_linkage_cascade(spark: SparkSession, data: Data, out_dir: str | None = N
     return attach_holding_counts(decisions, scan_parcel_links(spark, data), scan_premises(spark, data))
 
 
-def _verdicts(reviews: DataFrame, owners: DataFrame, deaths: DataFrame) -> DataFrame:
+def clerk_verdicts(reviews: DataFrame, owners: DataFrame, deaths: DataFrame) -> DataFrame:
     """The majority ``verdict`` on each reviewed pair whose sole owner and record still read exactly as copied."""
     balance = F.expr("count_if(meme_personne) - count_if(NOT meme_personne) AS balance")
     decided = reviews.groupBy(*_HOLDER, *_RECORD).agg(balance).where("balance != 0")
@@ -84,10 +95,13 @@ def _verdicts(reviews: DataFrame, owners: DataFrame, deaths: DataFrame) -> DataF
     return current.selectExpr(*_HOLDER, *_RECORD, "balance > 0 AS verdict")
 
 
-def _reviewed_accounts(linked: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Each account that has a linked or standing pair, with its ``status`` and the death span of those that stand."""
-    pairs = union_all([linked.withColumn("linked", F.lit(True)), verdicts]).groupBy("id_dnupro", *_RECORD)
-    pairs = pairs.agg(F.expr("count(linked) > 0 AS linked"), F.expr("max(verdict) AS verdict"))
+def reviewed_accounts(linked: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each account that has a linked or standing pair, with its ``status`` and the death span of those that stand.
+
+    Its ``basis`` is ``clerk`` if one of its pairs is confirmed, and else the ``rule`` that linked them.
+    """
+    pairs = union_all([linked, verdicts]).groupBy("id_dnupro", *_RECORD)
+    pairs = pairs.agg(*map(F.expr, ("max(rule) AS rule", "count(rule) > 0 AS linked", "max(verdict) AS verdict")))
     standing = pairs.where("linked OR verdict").withColumn("stands", F.coalesce("verdict", "linked"))
     status = (
         F.when(~F.bool_or("stands"), "withdrawn")
@@ -96,7 +110,8 @@ def _reviewed_accounts(linked: DataFrame, verdicts: DataFrame) -> DataFrame:
         .otherwise("unconfirmed")
     )
     dated_pairs = with_death_date(standing.withColumn("date_deces", F.expr("if(stands, date_deces, NULL)")))
-    return dated_pairs.groupBy("id_dnupro").agg(status.alias("status"), *death_span())
+    basis = F.expr("if(bool_or(verdict), 'clerk', max(rule)) AS basis")
+    return dated_pairs.groupBy("id_dnupro").agg(status.alias("status"), basis, *death_span())
 
 
 @dated
@@ -105,22 +120,23 @@ def apply_clerk_reviews(spark: SparkSession, data: Data, out_dir: str | None = N
 
     A pair of owner and death record stands if most of its reviews confirm it or, without a majority either way, if the
     standard rule links it. An account is ``withdrawn`` if none of its pairs stands, ``added`` if the rule linked none,
-    else ``confirmed`` or ``unconfirmed``. Each run replaces ``<out_dir>/parcels`` and ``<out_dir>/premises``.
+    else ``confirmed`` or ``unconfirmed``. Each run replaces ``<out_dir>/parcels/current`` and
+    ``<out_dir>/premises/current``, where any Parquet reader finds exactly the corrected rows.
     """
     sources = in_lambert_93(data).opened(spark, (*REPORT_SOURCES, VERIFICATIONS))
     owners = materialize(eligible_owners(scan_owners(spark, sources), rules.as_of))
-    linked = _account_pairs(owners, match_persons(owners, leads.raw_register(spark, sources)))
-    verdicts = _verdicts(scan(spark, sources, VERIFICATIONS), owners, scan_deaths(spark, sources))
-    accounts = _reviewed_accounts(linked, verdicts).join(owners.select("id_dnupro", "age"), "id_dnupro")
+    linked = _account_pairs(owners, leads.register(spark, sources, owners), "standard")
+    verdicts = clerk_verdicts(scan(spark, sources, VERIFICATIONS), owners, scan_deaths(spark, sources))
+    accounts = reviewed_accounts(linked, verdicts).join(owners.select("id_dnupro", "age"), "id_dnupro")
     accounts = materialize(accounts.withColumns(death_flags(rules)))
 
     deceased = keep_plausible_ages(accounts.where("status != 'withdrawn'"), rules)
     parcels = materialize(leads.parcel_leads(spark, sources, deceased))
     premises = materialize(leads.premises_leads(spark, sources, deceased, rules))
     out_dir = output_folder(spark, out_dir)
-    StoredTable(spark, f"{out_dir}/parcels").replace(reports.describe_parcels(parcels, sources.srid))
+    PublishedTable(spark, f"{out_dir}/parcels").replace(reports.describe_parcels(parcels, sources.srid))
     dwellings = reports.describe_dwellings(premises, PREMISES_REPORT, sources.srid)
-    StoredTable(spark, f"{out_dir}/premises").replace(oldest_death_first(dwellings))
+    PublishedTable(spark, f"{out_dir}/premises").replace(oldest_death_first(dwellings))
 
     told = accounts.select("id_dnupro", "status", "date_deces", *FLAGS)
     for name, rows in (("parcel_rows", parcels), ("premises_rows", premises)):

@@ -16,28 +16,27 @@ _FOUND = " UNION ".join(
     f"SELECT id_dnupro, {_RECORD}, '{rule}' AS rule, {trust} AS trust FROM ({pairs})"
     for trust, (rule, pairs) in enumerate(_RULES.items())
 )
+ACCEPTED_PAIRS = f"SELECT * FROM ({_FOUND}) QUALIFY trust = min(trust) OVER (PARTITION BY id_dnupro)"
+VERDICTS = f"""
+    SELECT id_dnupro, [{_RECORD}] AS texts, nullif(sign(avg(meme_personne::INT) - 0.5), 0) > 0 AS verdict
+    FROM verifications
+    WHERE [{_RECORD}]::JSON IN (SELECT [{_RECORD}]::JSON FROM personnes_deces)
+      AND [id_dnupro, dnomlp, dprnlp, jdatnss]::JSON IN (SELECT [id_dnupro, dnomlp, dprnlp, jdatnss]::JSON FROM sole)
+    GROUP BY ALL"""
 
 RUN_LINKAGE_CASCADE = query(f"""
     SELECT id_dnupro, rule, count(*) AS n_records, {DEATH_FACTS},
            (SELECT count(DISTINCT id_par) FROM nb_10_parcelle n WHERE n.id_dnupro = a.id_dnupro) AS n_parcels,
            (SELECT count(*) FROM bati_0010_local b WHERE b.id_dnupro = a.id_dnupro) AS n_premises
-    FROM (SELECT *, {register_date("date_deces")} AS death_date FROM ({_FOUND})
-          QUALIFY trust = min(trust) OVER (PARTITION BY id_dnupro)) a
+    FROM (SELECT *, {register_date("date_deces")} AS death_date FROM ({ACCEPTED_PAIRS})) a
     GROUP BY id_dnupro, rule""")
 
 APPLY_CLERK_REVIEWS = query(f"""
-    WITH judged AS (
-        SELECT id_dnupro, [{_RECORD}] AS texts, nullif(sign(avg(meme_personne::INT) - 0.5), 0) > 0 AS verdict
-        FROM verifications
-        WHERE [{_RECORD}]::JSON IN (SELECT [{_RECORD}]::JSON FROM personnes_deces)
-          AND [id_dnupro, dnomlp, dprnlp, jdatnss]::JSON
-              IN (SELECT [id_dnupro, dnomlp, dprnlp, jdatnss]::JSON FROM sole)
-        GROUP BY ALL
-    ), weighed AS (
+    WITH weighed AS (
         SELECT id_dnupro, linked IS TRUE AS linked, verdict, coalesce(verdict, linked, false) AS stands,
                if(stands, texts[4], NULL) AS date_deces, {register_date("date_deces")} AS death_date
         FROM (SELECT DISTINCT id_dnupro, [{_RECORD}] AS texts, true AS linked FROM pair)
-        FULL JOIN judged USING (id_dnupro, texts)
+        FULL JOIN ({VERDICTS}) USING (id_dnupro, texts)
     ), outcome AS (
         SELECT id_dnupro, bool_or(stands AND age {PLAUSIBLE}) IS TRUE AS shown,
                CASE WHEN NOT bool_or(stands) THEN 'withdrawn' WHEN NOT bool_or(linked) THEN 'added'

@@ -29,21 +29,16 @@ from escheat.sources.store import StoredTable
 
 
 def register(spark: SparkSession, data: Data, people: DataFrame | None = None) -> DataFrame:
-    """The death records to match: the prepared register if the sources name one, else the raw one.
+    """The death records to match, with their original text: the prepared register if there is one, else the raw one.
 
     Given the ``people`` to be matched, only their birth dates are read from a prepared register.
     """
     if not (prepared := Sources.of(data).prepared_register):
-        return raw_register(spark, data)
+        return death_records(scan_deaths(spark, data))
     records = StoredTable(spark, prepared).read()
     return records if people is None else born_like(records, people)
 
 
-def raw_register(spark: SparkSession, data: Data) -> DataFrame:
-    """The death records to match, with the original text of all their columns."""
-    return death_records(scan_deaths(spark, data))
-
-
 def reportable_owners(spark: SparkSession, data: Data, rules: Rules) -> DataFrame:
     """Sole owners of a believable age."""
     return keep_plausible_ages(eligible_owners(scan_owners(spark, data), rules.as_of), rules)

@@ -77,7 +77,7 @@ def learned_lead_scores(spark: SparkSession, data: Data, out_dir: str | None = N
     saved.replace(scoring.fit_match_model(patterns).save)
 
     owners, record = sole_owners(scan_owners(spark, data)), DEATHS.schema.names
-    matches = match_persons(owners, leads.raw_register(spark, data)).select(*PERSON, *record).distinct()
+    matches = match_persons(owners, leads.register(spark, data)).select(*PERSON, *record).distinct()
     scores = scoring.pattern_scores(spark, LogisticRegressionModel.load(saved.location()))
     scored = scoring.compare_pairs(matches).join(F.broadcast(scores), list(scoring.COMPARISONS))
     return for_each_holder(owners, scored).select("id_dnupro", *record, "probability")

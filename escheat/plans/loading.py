@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from escheat.operators.joins import union_all
-from escheat.operators.register import PREPARED_COLUMNS, cluster_by_birth, death_records, with_death_date
+from escheat.operators.register import PREPARED_COLUMNS, drop_unknown_births, prepared_records
 from escheat.schemas import DEATH_FILE_LINES, DEATHS, EARLIER_OWNERS, LAND_TABLES, OWNERS, Table
 from escheat.scratch import materialize, output_folder
 from escheat.session import side_by_side
@@ -28,11 +28,11 @@ def prepare_death_register(spark: SparkSession, data: Data, out_dir: str | None
     """Store the register with names normalised and dates read, ordered by birth date, in place of any earlier one.
 
     Name ``out_dir`` as ``Sources.prepared_register`` and later jobs match against it without cleaning it again.
+    The table also keeps the original text and the folded names, so it serves the looser rules too.
     """
-    records = with_death_date(death_records(scan_deaths(spark, data))).select(*PREPARED_COLUMNS)
     prepared = StoredTable(spark, output_folder(spark, out_dir))
-    prepared.replace(cluster_by_birth(records, "nom_norm", "prenom_norm"))
-    return prepared.read()
+    prepared.replace(prepared_records(drop_unknown_births(scan_deaths(spark, data))))
+    return prepared.read().select(*PREPARED_COLUMNS)
 
 
 def load_death_files(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def match_grades(spark: SparkSession, data: Data) -> DataFrame:
     """Grade how closely the names of each match agree. It is ``strong`` if both are equal or whole words."""
     owners = sole_owners(scan_owners(spark, data))
     record = ("nom", "prenom", "date_deces")
-    pairs = match_persons(owners, leads.raw_register(spark, data)).select(*PERSON, *record).distinct()
+    pairs = match_persons(owners, leads.register(spark, data)).select(*PERSON, *record).distinct()
     grades = {
         "surname_grade": containment_grade(normalize_name("nom"), F.col("surname")),
         "given_grade": containment_grade(normalize_name("prenom"), F.col("given_names")),

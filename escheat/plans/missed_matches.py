@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from escheat.functions import evaluated_once
 from escheat.functions.dates import date_slip, known_parts
-from escheat.functions.names import deletion_keys, first_given_name, fold_name, normalize_name, surname_core
+from escheat.functions.names import deletion_keys, first_given_name, fold_name, surname_core
 from escheat.operators.blocking import containment_join
 from escheat.operators.joins import skew_join
 from escheat.operators.linkage import for_each_holder, matchable_persons, names_match, unmatched
 from escheat.operators.owners import PERSON, sole_owners
-from escheat.operators.register import with_birth_date, with_death_date, with_names
+from escheat.operators.register import with_birth_date, with_death_date, with_folded_names, with_names
 from escheat.plans import leads
 from escheat.schemas import DEATHS
 from escheat.scratch import materialize
@@ -24,7 +24,7 @@ _RECORD = ("nom", "prenom", "date_deces")
 
 def _missed_by_standard_rule() -> Column:
     """A join condition rather than a later filter, which Spark would test first, on every pair of a block."""
-    return ~names_match(normalize_name("nom"), normalize_name("prenom"))
+    return ~names_match(F.col("nom_norm"), F.col("prenom_norm"))
 
 
 def _for_each_account(
@@ -32,7 +32,7 @@ def _for_each_account(
 ) -> DataFrame:
     """The distinct pairs of person and record that a search of sole owners finds, for each account of the person."""
     owners = sole_owners(scan_owners(spark, data))
-    pairs = search(owners, leads.raw_register(spark, data))
+    pairs = search(owners, leads.register(spark, data, owners))
     return for_each_holder(owners, pairs.select(*PERSON, *_RECORD, *details).distinct())
 
 
@@ -44,9 +44,8 @@ def accent_folded_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
         .withColumn("plain_given", evaluated_once(fold_name("given_names")))
         .where("plain_surname != '' AND plain_given != ''")
     )
-    texts = {"plain_nom": fold_name("nom"), "plain_prenom": fold_name("prenom")}
-    needles = F.col("plain_surname"), F.col("plain_given")
-    return containment_join(persons, records.withColumns(texts), needles, tuple(texts), _missed_by_standard_rule())
+    needles, texts = (F.col("plain_surname"), F.col("plain_given")), ("plain_nom", "plain_prenom")
+    return containment_join(persons, with_folded_names(records), needles, texts, _missed_by_standard_rule())
 
 
 def accent_folded_matches(spark: SparkSession, data: Data) -> DataFrame:
@@ -67,11 +66,11 @@ def particle_and_initial_pairs(owners: DataFrame, records: DataFrame) -> DataFra
         .where("core != '' AND shortened != ''")
     )
     records = (
-        records.withColumn("record_core", evaluated_once(surname_core(fold_name("nom"))))
-        .withColumn("in_full", fold_name("prenom"))
-        .withColumn("first_in_full", first_given_name("in_full"))
+        with_folded_names(records)
+        .withColumn("record_core", evaluated_once(surname_core(F.col("plain_nom"))))
+        .withColumn("first_in_full", first_given_name("plain_prenom"))
     )
-    each_word_begins = "rlike(in_full, '^' || replace(shortened, ' ', '[A-Z]* '))"
+    each_word_begins = "rlike(plain_prenom, '^' || replace(shortened, ' ', '[A-Z]* '))"
     return containment_join(
         persons,
         records,
@@ -163,7 +162,7 @@ def agreeing_parts() -> Column:
 
 
 def _for_unmatched_owners(spark: SparkSession, data: Data, years: int, finding: Column, name: str) -> DataFrame:
-    records = leads.raw_register(spark, data)
+    records = leads.register(spark, data)
     owners = unmatched(sole_owners(scan_owners(spark, data)).dropna(subset=PERSON), records)
     owners = materialize(owners.select("id_dnupro", "jdatnss", *PERSON))
     return namesakes_born_nearby(owners, records, years, finding, name).select("id_dnupro", *DEATHS.schema.names, name)

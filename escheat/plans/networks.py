@@ -18,7 +18,7 @@ def identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     owners, record = sole_owners(scan_owners(spark, data)), DEATHS.schema.names
     # A person's accounts all have the same matches, so the least of them stands for the others.
     persons = owners.groupBy(*PERSON).agg(F.min("id_dnupro").alias("first_account"))
-    matches = match_persons(persons, leads.raw_register(spark, data)).select(*PERSON, *record).distinct()
+    matches = match_persons(persons, leads.register(spark, data)).select(*PERSON, *record).distinct()
     pairs = materialize(for_each_holder(matches, persons))
 
     clustered = materialize(with_group(pairs, linked_groups(pairs, "first_account", record, "cluster_id")))

@@ -13,6 +13,7 @@ from escheat.operators.owners import PERSON, is_plausible_age, sole_owners
 from escheat.operators.ranking import with_rank
 from escheat.operators.register import death_records
 from escheat.plans import leads, reports
+from escheat.plans.runs import ReportRun, up_to_date
 from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import NOTICES, PARCEL_LINKS, PARCELS, REPORT_SOURCES
 from escheat.scratch import materialize, output_folder
@@ -30,43 +31,23 @@ _REPORTED = ("id_dnupro", "age", "date_deces", *FLAGS)
 
 @dated
 def run_both_reports(spark: SparkSession, data: Data, out_dir: str | None = None, rules: Rules = TODAY) -> DataFrame:
-    """Store both reports, as ``<out_dir>/parcels`` and ``<out_dir>/premises``, and count their rows per municipality.
+    """Store both reports, and count their rows per municipality.
 
+    Any Parquet reader finds exactly their rows in ``<out_dir>/parcels/current`` and ``<out_dir>/premises/current``.
     All sources are checked before anything is written, and owners are matched once for both reports.
     Every run makes both reports anew, unless the last one was stopped part of the way: then the tables
     that it finished are kept, provided that the rules and the sources' files are still the same.
     """
     given, out_dir = in_lambert_93(data), output_folder(spark, out_dir)
     sources = given.opened(spark, REPORT_SOURCES)
-    last_table = StoredTable(spark, f"{out_dir}/premises")
-    finished_runs = last_table.manifest().version
-    run = f"run {finished_runs + 1}: {rules} on {source_versions(spark, given, sources, REPORT_SOURCES)}"
-
-    def stored(name: str, rows: DataFrame) -> DataFrame:
-        table = StoredTable(spark, f"{out_dir}/{name}")
-        if not table.has_batch(run):
-            table.replace(rows, run)
-        return table.read()
-
-    deceased = stored("deceased_owners", leads.deceased_owners(spark, sources, rules).select(*_REPORTED))
-    writes = [
-        lambda: stored("parcels", reports.parcel_report(spark, sources, deceased)),
-        lambda: last_table.stage(reports.premises_report(spark, sources, deceased, rules), run),
-    ]
-    parcels, finish_run = side_by_side(spark, call, writes)
-    finish_run()
-    premises = last_table.read()
-
-    facts = ("id_com", "date_deces", "deces_recent", "deces_ancien")
-    rows = union_all(
-        [
-            parcels.selectExpr("'parcels' AS report", "id_par AS property", *facts),
-            premises.selectExpr("'premises' AS report", "id_local AS property", *facts),
-        ]
-    )
+    run = ReportRun(spark, out_dir, f"{rules} on {source_versions(spark, given, sources, REPORT_SOURCES)}")
+    matched = StoredTable(spark, f"{out_dir}/deceased_owners")
+    deceased = up_to_date(matched, run.name, lambda: leads.deceased_owners(spark, sources, rules).select(*_REPORTED))
+    parcels = reports.parcel_report(spark, sources, deceased)
+    rows = run.publish(parcels, reports.premises_report(spark, sources, deceased, rules))
     return rows.groupBy("report", "id_com").agg(
         F.count("*").alias("n_rows"),
-        F.count_distinct("property").alias("n_properties"),
+        F.count_distinct("id_bien").alias("n_properties"),
         F.count_if("deces_recent").alias("n_recent"),
         F.count_if("deces_ancien").alias("n_ancien"),
         F.count_if(F.isnull("date_deces")).alias("n_undated"),

@@ -15,8 +15,8 @@ from escheat.schemas import DWELLING_REPORT, OWNERS, PARCEL_REPORT, PREMISES_REP
 from escheat.sources.catalog import Data, Sources, scan_lots, scan_owners, scan_parcel_links, scan_premises
 
 
-def describe_parcels(rows: DataFrame, srid: int) -> DataFrame:
-    """Format leads on parcels as the parcel report."""
+def describe_parcels(rows: DataFrame, srid: int, schema: StructType = PARCEL_REPORT) -> DataFrame:
+    """Format leads on parcels as the parcel report, or as one with further columns of the leads."""
     computed = {
         "parcelle": labels.strip_leading_zeros("parcelle"),
         "section": labels.strip_leading_zeros("section"),
@@ -26,12 +26,14 @@ def describe_parcels(rows: DataFrame, srid: int) -> DataFrame:
         "geom": require_multipolygon("geom", srid),
         "gparbat": labels.built_flag("gparbat"),
     }
-    return holdings.project_report(rows, PARCEL_REPORT, computed)
+    return holdings.project_report(rows, schema, computed)
 
 
-def parcel_report(spark: SparkSession, data: Data, deceased: DataFrame) -> DataFrame:
+def parcel_report(
+    spark: SparkSession, data: Data, deceased: DataFrame, schema: StructType = PARCEL_REPORT
+) -> DataFrame:
     """The parcel report for owners that have already been matched."""
-    return describe_parcels(leads.parcel_leads(spark, data, deceased), Sources.of(data).srid)
+    return describe_parcels(leads.parcel_leads(spark, data, deceased), Sources.of(data).srid, schema)
 
 
 def describe_dwellings(rows: DataFrame, schema: StructType, srid: int) -> DataFrame:
@@ -51,13 +53,15 @@ def premises_rows(spark: SparkSession, data: Data, deceased: DataFrame, rules: R
     return describe_dwellings(rows, PREMISES_REPORT, Sources.of(data).srid)
 
 
-def premises_report(spark: SparkSession, data: Data, deceased: DataFrame, rules: Rules) -> DataFrame:
+def premises_report(
+    spark: SparkSession, data: Data, deceased: DataFrame, rules: Rules, schema: StructType = PREMISES_REPORT
+) -> DataFrame:
     """The premises report for owners that have already been matched.
 
     A sort computes its input twice, once to sample it. So rows are formatted, and their outlines checked, after it.
     """
     rows = holdings.oldest_death_first(leads.premises_leads(spark, data, deceased, rules))
-    return describe_dwellings(rows, PREMISES_REPORT, Sources.of(data).srid)
+    return describe_dwellings(rows, schema, Sources.of(data).srid)
 
 
 @dated
@@ -97,7 +101,8 @@ def sole_owners_with_age(spark: SparkSession, data: Data, rules: Rules = TODAY)
 
 def owner_death_matches(spark: SparkSession, data: Data) -> DataFrame:
     """Every pair of sole owner and death record that the standard rule links: the evidence behind the reports."""
-    pairs = link_deaths(sole_owners(scan_owners(spark, data)), leads.raw_register(spark, data))
+    owners = sole_owners(scan_owners(spark, data))
+    pairs = link_deaths(owners, leads.register(spark, data, owners))
     return pairs.select("id_dnupro", "dnomlp", "dprnlp", "birth_date", "nom", "prenom", "date_deces")
 
 

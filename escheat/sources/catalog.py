@@ -28,8 +28,8 @@ class Sources:
             ``catalog:<table>``, a path ending in ``.csv``, or the path of Parquet files or of a stored table.
         mappings: for the tables that follow another data model, the source column of each column.
         srid: the coordinate system that the outlines are declared to be in.
-        prepared_register: the output folder of ``prepare_death_register``, to be matched in place of
-            the raw register by the jobs that don't show its original names.
+        prepared_register: the output folder of ``prepare_death_register``, or the ``register`` of a monthly run,
+            to be matched in place of the raw register.
     """
 
     root: str | PathLike | None = None

@@ -1,6 +1,9 @@
 """Outputs that other tools open at one stable path, without knowing about manifests."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from escheat.files import Folder
 from escheat.sources.store import Manifest, VersionedFolder
@@ -69,3 +72,40 @@ class PublishedFolder(VersionedFolder):
                 root.move(f"{_CURRENT}/{name}", f"{batch}/_superseded/{name}")
             if name in written:
                 root.move(f"{batch}/{name}", f"{_CURRENT}/{name}")
+
+
+class PublishedTable(PublishedFolder):
+    """Plain Parquet files that are replaced together: the one entry is ``current`` itself.
+
+    The old folder is renamed away and the new one into its place, so no reader lists files of both.
+    """
+
+    def read(self) -> DataFrame:
+        """The rows as they are stored. Read them anew after the table has been replaced."""
+        manifest = self._committed()
+        path = f"{self._unfinished_batch(manifest)}/{_CURRENT}" if self._is_staged(manifest) else self.current
+        return self.spark.read.schema(StructType.fromJson(manifest.schema)).parquet(path)
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether the rows are those of this batch. If their writer stopped early, they are first put in place."""
+        return batch in self._finish_moves().batches
+
+    def replace(self, rows: DataFrame, *batches: str) -> None:
+        """Make ``rows`` the whole table, under the names of the ``batches``."""
+        self.stage(rows, *batches)()
+
+    def stage(self, rows: DataFrame, *batches: str) -> Callable[[], None]:
+        """Write the rows for a ``replace`` out of sight, and return the function that publishes them."""
+        batch = self._new_folder(self.manifest().version + 1)
+        rows.write.parquet(f"{self.path}/{batch}/{_CURRENT}")
+        return lambda: self._publish(batch, [_CURRENT], [], rows.schema.jsonValue(), batches)
+
+    def _is_staged(self, manifest: Manifest) -> bool:
+        return Folder(self.spark, self.path).holds(f"{manifest.properties['batch']}/{_CURRENT}")
+
+    def _move_into_place(self, manifest: Manifest) -> None:
+        root, batch = Folder(self.spark, self.path), manifest.properties["batch"]
+        if self._is_staged(manifest):
+            if manifest.properties["superseded"] and root.holds(_CURRENT):
+                root.move(_CURRENT, f"{batch}/_superseded")
+            root.move(f"{batch}/{_CURRENT}", _CURRENT)
