@@ -15,6 +15,7 @@ from escheat.plans import (
     maps,
     match_review,
     missed_matches,
+    monthly,
     networks,
     publishing,
     quality,
@@ -32,6 +33,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     reports,
+    monthly,
     publishing,
     loading,
     updates,

@@ -15,6 +15,7 @@ WITHOUT_INPUT = """
     surname_containment_exposure learned_lead_scores unsupervised_match_model backlog_by_month_end
     deceased_land_rollup approx_deceased_owner_counts approx_days_since_death dissolve_estate_outlines
     stream_notice_delays stream_transfers_after_notice export_geoparquet_layers apply_clerk_reviews run_linkage_cascade
+    run_monthly_cycle
 """.split()
 
 CASES = [
