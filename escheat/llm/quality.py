@@ -64,10 +64,9 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _echoed_words(own: Column) -> Column:
-    def add_distinct(total: Column, start: Column) -> Column:
-        return total + F.size(F.array_distinct(F.slice(own, start + 1, _SEGMENT_WORDS)))
-
-    return F.size(own) - F.aggregate(F.sequence(F.lit(0), F.size(own), F.lit(_SEGMENT_WORDS)), F.lit(0), add_distinct)
+    """Each word is hashed with the number of its segment. Slicing would copy the whole array once per segment."""
+    keys = F.transform(own, lambda word, place: F.xxhash64(word, place - place % _SEGMENT_WORDS))
+    return F.size(own) - F.size(F.array_distinct(keys))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
