@@ -60,7 +60,10 @@ class ToxicityModel:
 
 
 def _term_uses(examples: DataFrame, n_chars: int) -> DataFrame:
-    """Per ``term``, fold and label: the ``texts`` that have it and its ``uses``; n in one text count as 1 + ln n."""
+    """Per ``term``, fold and label: the ``texts`` that have it, and its ``uses`` in thousandths.
+
+    The n uses in one text count as 1 + ln n, so that a text that repeats a word can't make it telling on its own.
+    """
     split = examples.select("example", "fold", "label", plain_words(F.col("text")).alias("words"))
     # Spark forgets a partitioning across a Python step. Set after it, it lets each text's terms be counted in place.
     spread = split.repartition(math.ceil(n_chars / _CHARS_PER_COUNTING_TASK), "example")
@@ -68,8 +71,8 @@ def _term_uses(examples: DataFrame, n_chars: int) -> DataFrame:
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in STEM_LENGTHS]
     terms = spoken.withColumn("term", F.explode(F.array("word", *stems))).where("term != ''")
     per_text = terms.groupBy("example", "fold", "label", "term").count()
-    # Decimal sums don't depend on the order of the rows, so equal evidence stays exactly equal.
-    uses = F.sum((1 + F.log("count")).cast("decimal(8, 4)"))
+    # Sums of whole thousandths don't depend on the order of the rows, so equal evidence stays equal.
+    uses = F.sum(F.floor(1000 * (1 + F.log("count"))))
     return per_text.groupBy("term", "fold", "label").agg(F.count("*").alias("texts"), uses.alias("uses"))
 
 
@@ -100,11 +103,11 @@ def _learn_lexicons(examples: DataFrame) -> list[dict[str, int]]:
 
     def total(column: str, label: int, without: int) -> Column:
         counted = (F.col("label") == label) & (F.col("fold") != without)
-        return F.sum(F.when(counted, F.col(column)).otherwise(0)).cast("double")
+        return F.sum(F.when(counted, F.col(column)).otherwise(0))
 
     names = {fold: f"without_{fold}" for fold in range(FOLDS + 1)}
     scores = [
-        _evidence(total("uses", 1, fold), total("uses", 0, fold), total("texts", 1, fold), share).alias(name)
+        _evidence(*(total("uses", label, fold) / 1000 for label in (1, 0)), total("texts", 1, fold), share).alias(name)
         for fold, name in names.items()
     ]
     least = min(GRADE_EVIDENCE.values())
