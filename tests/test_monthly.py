@@ -113,8 +113,15 @@ def test_a_swap_that_is_stopped_is_finished_by_the_next_writer(spark, tmp_path,
     assert table.has_batch("second") and plain_reads(spark, tmp_path, "id") == [7, 8]
 
 
-@pytest.mark.parametrize("name", ["owner_death_matches", "particle_and_initial_matches", "run_linkage_cascade"])
-def test_the_looser_searches_need_only_the_prepared_register(spark, awkward, tmp_path, name):
-    JOBS["prepare_death_register"](spark, awkward, tmp_path)
-    sources = Sources(awkward, {"personnes_deces": tmp_path / "nowhere"}, prepared_register=tmp_path)
-    assert_matches_sql(JOBS[name](spark, sources), awkward, sql_of(JOBS[name]))
+@pytest.fixture(scope="module")
+def without_raw_register(spark, awkward, tmp_path_factory):
+    prepared = tmp_path_factory.mktemp("prepared")
+    JOBS["prepare_death_register"](spark, awkward, prepared)
+    return Sources(awkward, {"personnes_deces": prepared / "nowhere"}, prepared_register=prepared)
+
+
+@pytest.mark.parametrize(
+    "name", ["owner_death_matches", "match_grades", "particle_and_initial_matches", "run_linkage_cascade"]
+)
+def test_the_looser_searches_need_only_the_prepared_register(spark, awkward, without_raw_register, name):
+    assert_matches_sql(JOBS[name](spark, without_raw_register), awkward, sql_of(JOBS[name]))
