@@ -36,7 +36,8 @@ HAMLET = {
     "proprietaire": rows(
         "id_dnupro dnomlp dprnlp jdatnss",
         *(("A1", *JEAN), ("A2", "FONTAINE (DE LA)", "M C", "10/03/1930"), ("A3", "BLANC", "EVA", "03/10/1930")),
-        *(("A4", "PETIT", "LEA", "00/00/1930"), ("A5", "NOIR", "GUY", "31/02/1930"), ("A6", "VERT", "ZOÉ", "1/1/1900")),
+        *(("A4", "PETIT", "LEA", "00/00/1930"), ("A5", "NOIR", "GUY", "31/02/1930")),
+        ("A6", "VERT", "ZOÉ", "1/1/1900"),
     ),
     "personnes_deces": rows(
         RECORD,
