@@ -35,11 +35,11 @@ def align_tokens(docs: DataFrame, a: TokenizerFile, b: TokenizerFile, memo_bytes
         the places ``a`` and ``b``, from 0, of all pairs of tokens that share a byte; and the distinct ``id_pairs`` of
         those links: ``a_id``, ``b_id`` and ``n_links``.
     """
-    files = docs.sparkSession.sparkContext.broadcast((a, b))
+    files = docs.sparkSession.sparkContext.broadcast((tuple(a), tuple(b)))
 
     @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in ALIGNMENT.items()))
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizers = [file.load() for file in files.value]
+        tokenizers = [TokenizerFile(*file).load() for file in files.value]
         return (align_texts(texts, *tokenizers) for batch in batches for texts in slices(batch, memo_bytes))
 
     given = Carried(docs)

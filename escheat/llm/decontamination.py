@@ -9,10 +9,9 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from hashlib import sha256
 from itertools import batched
-from typing import Literal
+from typing import Literal, NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -77,8 +76,7 @@ def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return materialize(items.mapInArrow(cut, from_arrow_type(_WINDOW)).distinct())
 
 
-@dataclass(frozen=True)
-class _HashSet:
+class _HashSet(NamedTuple):
     """The hashes of windows of the given ``lengths``. It holds them all, and by chance a few others."""
 
     lengths: list[int]
@@ -113,12 +111,13 @@ class _HashSet:
 
 
 def _scan(text: Column, windows: DataFrame, max_set_bytes: int) -> Column:
-    shared = windows.sparkSession.sparkContext.broadcast(_HashSet.of(windows, max_set_bytes))
+    shared = windows.sparkSession.sparkContext.broadcast(tuple(_HashSet.of(windows, max_set_bytes)))
 
     @F.arrow_udf(from_arrow_type(_SCAN))
     def scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashes = _HashSet(*shared.value)
         for texts in (texts for batch in batches for texts in slices(batch, _SLICE_BYTES)):
-            yield pa.array([shared.value.scan(text) for text in texts.to_pylist()], _SCAN)
+            yield pa.array([hashes.scan(text) for text in texts.to_pylist()], _SCAN)
 
     return scanned(as_valid_text(text).cast("binary"))
 

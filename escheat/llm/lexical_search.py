@@ -140,17 +140,17 @@ def _numbered_queries(queries: DataFrame, top: int) -> DataFrame:
     return materialize(running_total(sized, ["item_id"]).selectExpr("item_id", "terms", "before AS query"))
 
 
-def _term_weights(index: LexicalIndex, block: Broadcast) -> np.ndarray:
+def _term_weights(index: LexicalIndex, terms: Broadcast) -> np.ndarray:
     """The weight of each distinct term of a block, from the vocabularies of all trees."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(block.value.distinct), np.int64)
+        totals = np.zeros(len(terms.value), np.int64)
         for vocabulary in (_unpack(packed) for batch in batches for packed in batch["vocabulary"]):
-            found = pc.index_in(block.value.distinct, vocabulary["term"])
+            found = pc.index_in(terms.value, vocabulary["term"])
             totals += vocabulary["n_docs"].take(found).fill_null(0).to_numpy()
         yield pa.record_batch({"term": np.flatnonzero(totals), "n_docs": totals[totals > 0]})
 
-    weights = np.zeros(len(block.value.distinct), np.int64)
+    weights = np.zeros(len(terms.value), np.int64)
     counts = index.trees.select("vocabulary").mapInArrow(count, "term long, n_docs long")
     for term, n_docs in counts.groupBy("term").agg(F.sum("n_docs")).collect():
         weights[term] = math.floor(1000 * math.log((2 * index.n_docs + 2) / (2 * n_docs + 1)))
@@ -159,15 +159,16 @@ def _term_weights(index: LexicalIndex, block: Broadcast) -> np.ndarray:
 
 def _search_block(index: LexicalIndex, queries: pa.Table, top: int) -> DataFrame:
     """The best documents that each task finds for each query of a block, stored."""
-    context, terms = index.trees.sparkSession.sparkContext, Tokens.of(queries["terms"].combine_chunks())
-    block = context.broadcast(terms)
-    details = context.broadcast((queries["query"].to_pylist(), terms.each(_term_weights(index, block))))
+    context, wanted = index.trees.sparkSession.sparkContext, Tokens.of(queries["terms"].combine_chunks())
+    terms = context.broadcast(wanted.distinct)
+    entries = offsets_of(wanted.lengths()), wanted.spelling, wanted.each(_term_weights(index, terms))
+    block = context.broadcast((queries["query"].to_pylist(), *entries))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, (numbers, weights) = block.value, details.value
-        edges, best = offsets_of(wanted.lengths()), [Leaders(top) for _ in numbers]
+        numbers, edges, spellings, weights = block.value
+        best = [Leaders(top) for _ in numbers]
         for tree, vocabulary, preferences in (_open_tree(row) for batch in batches for row in batch.to_struct_array()):
-            coordinates = wanted.each(pc.index_in(wanted.distinct, vocabulary).fill_null(-1))
+            coordinates = pc.index_in(terms.value, vocabulary).fill_null(-1).to_numpy()[spellings]
             for leaders, start, end in zip(best, edges, edges[1:]):
                 held = start + np.flatnonzero(coordinates[start:end] >= 0)
                 tree.search(coordinates[held], weights[held], preferences, leaders)
@@ -179,8 +180,8 @@ def _search_block(index: LexicalIndex, queries: pa.Table, top: int) -> DataFrame
         yield pa.RecordBatch.from_pylist(found, _CANDIDATES)
 
     candidates = materialize(index.trees.mapInArrow(search, "query long, doc_id long, score long"))
+    terms.destroy()
     block.destroy()
-    details.destroy()
     return candidates
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -68,8 +69,7 @@ def _sentence_pieces(content: bytes) -> Tokenizer:
     return Tokenizer(lambda text: np.array(model.encode(text), np.int32), spellings)
 
 
-@dataclass(frozen=True)
-class TokenizerFile:
+class TokenizerFile(NamedTuple):
     """The content of a byte-level BPE ``.json`` or a SentencePiece ``.model`` file. Executors don't need the file."""
 
     suffix: str

@@ -73,7 +73,7 @@ def test_a_benchmark_far_beyond_the_bound_takes_one_scan_and_no_copy(spark, monk
     before = set(shared.rglob("*.parquet"))
     docs = table(spark, rows, "doc_id long, text string").withColumn("text", counted("text"))
     found = sorted(find_contamination(docs, table(spark, items, ITEMS), 30, 8192).collect())
-    assert n_read.value == len(rows) and [hashes.slots.nbytes for hashes in sent] == [8192]
+    assert n_read.value == len(rows) and [slots.nbytes for _, slots in sent] == [8192]
     stored = sum(path.stat().st_size for path in set(shared.rglob("*.parquet")) - before)
     assert stored < sum(len(text) for _, text in rows) / 2
     assert [row[1:4] for row in found[:41:10]] == [plain.contamination(text, items, 30) for _, text in rows[:41:10]]
