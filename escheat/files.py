@@ -41,6 +41,11 @@ class Folder:
         """The full address, with the file system that a bare path stands for."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    def size(self) -> int:
+        """The bytes of the file here, or of all files below; 0 if there is nothing."""
+        entries = self._fs.globStatus(self._path) or []
+        return sum(self._fs.getContentSummary(entry.getPath()).getLength() for entry in entries)
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
