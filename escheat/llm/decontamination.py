@@ -184,7 +184,10 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"cannot remove {remove!r}")
-    given, windows = Carried(docs), _benchmark_windows(benchmark, window_words)
+    given, items = Carried(docs), Carried(benchmark)
+    # Without ids, a prompt that thousands of items begin with is one set of windows, and a hit on it stays one row.
+    nameless = items.rows.select(F.lit(None).alias("item_id"), items["text"].alias("text"))
+    windows = _benchmark_windows(nameless, window_words)
     scanned = materialize(given.rows.select(_scan(given["text"], windows, max_set_bytes).alias("scan")))
     found, rows = _verified(scanned, windows), given.rows.withColumn("digest", digest_of(as_valid_text(given["text"])))
     if remove == "documents":

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from escheat.llm import decontamination
 from escheat.llm.decontamination import decontaminate, find_contamination
 from tests.compare import assert_same_rows
 from tests.llm import plain
@@ -41,8 +42,9 @@ def test_findings_equal_a_plain_search_however_full_the_hash_set_is(spark, windo
 
 def test_a_hash_collision_is_not_a_hit(spark):
     # These two words have the same CRC-32.
-    docs = table(spark, [("plumless",), ("buckeroo",)], "text string")
-    assert [row.n_hit for row in find_contamination(docs, table(spark, [(1, "buckeroo")], ITEMS)).collect()] == [0, 1]
+    docs = table(spark, [("plumless",), ("buckeroo",)], "word string").withColumn("text", F.col("word"))
+    found = find_contamination(docs, table(spark, [(1, "buckeroo")], ITEMS))
+    assert_same_rows(found.select("word", "n_hit").collect(), [("plumless", 0), ("buckeroo", 1)])
 
 
 def test_spans_or_documents_are_removed_and_the_rest_is_untouched(spark):
@@ -84,3 +86,14 @@ def test_few_findings_are_removed_without_a_shuffle_or_a_second_search(spark, od
     decontaminate(odd, table(spark, [(1, QUESTION)], ITEMS)).explain()
     plan = capsys.readouterr().out
     assert "hashpartitioning" not in plan and "EvalPython" not in plan
+
+
+@pytest.mark.parametrize(("remove", "left"), [("documents", []), ("spans", [(1, "See: [removed]?")])])
+def test_a_prompt_that_all_items_share_does_not_multiply_the_hits_to_remove(spark, monkeypatch, remove, left):
+    joined, join = [], decontamination.skew_join
+    monkeypatch.setattr(decontamination, "skew_join", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    benchmark = table(spark, [(n, f"{QUESTION} {n}") for n in range(500)], ITEMS)
+    docs = table(spark, [(1, f"See: {QUESTION}"), (2, "clean")], "doc_id long, text string")
+    assert_same_rows(decontaminate(docs, benchmark, remove).collect(), [*left, (2, "clean")])
+    # The question has 13 words, and so four windows.
+    assert max(rows.count() for rows in joined) == 4
