@@ -15,7 +15,7 @@ from escheat.llm.decontamination import decontaminate
 from escheat.llm.frames import Carried
 from escheat.llm.mixing import mix_sources, repeat_copies
 from escheat.llm.quality import drop_poor_documents
-from escheat.llm.queries import EIGHT_SHARDS, MIX_EPOCHS, mix_targets, read_table
+from escheat.llm.queries import EIGHT_SHARDS, MIX_EPOCHS, mix_targets, read_table, spread_documents
 from escheat.llm.sharding import assign_shards
 from escheat.llm.simhash import drop_near_duplicates
 from escheat.llm.texts import words
@@ -76,7 +76,7 @@ STAGES = [
 
 def _after(n_stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
     if not n_stages:
-        return read_table(spark, sf_dir, "documents")
+        return spread_documents(spark, sf_dir)
     _, stage = STAGES[n_stages - 1]
     return materialize_step(spark, lambda: stage(spark, _after(n_stages - 1, spark, sf_dir), sf_dir))
 
