@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from escheat.files import Folder
 from escheat.llm.alignment import align_tokens, score_links
 from escheat.llm.capture_index import capture_histories, merged_index
 from escheat.llm.chat import Template, cut_conversations, format_chats, format_turns
@@ -41,12 +42,26 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_BUDGET = 1.5
 MIX_EPOCHS = 2
 ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+# The least that Spark gives a task of a file by default, and the least that is worth a task of a costly operator.
+_SPLIT_BYTES = 4 << 20
+_TASK_BYTES = 256 << 10
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents, for an operator that costs far more than reading them.
+
+    A table too small to give each core a split of its own is dealt out over the cores. A larger one is never shuffled.
+    """
+    docs, cores = read_table(spark, sf_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = Folder(spark, f"{sf_dir}/documents.parquet").size()
+    n_tasks = min(cores, size // _TASK_BYTES)
+    return docs.repartition(n_tasks) if n_tasks > 1 and size < cores * _SPLIT_BYTES else docs
+
+
 def mix_targets(sizes: Mapping[Source, int]) -> dict[Source, float]:
     """The words to take from each source, given their sizes in order."""
     return capped_targets(sizes, dict(zip(sizes, cycle(MIX_WEIGHTS))), MIX_BUDGET * sum(sizes.values()), MIX_EPOCHS)
@@ -104,7 +119,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it passes the fixed rules and is like its peers."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang", "source")
+    docs = spread_documents(spark, sf_dir).select("doc_id", "text", "lang", "source")
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(text_statistics(docs).drop("text"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
@@ -169,7 +184,7 @@ def token_alignments(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     a, b = (TokenizerFile.read(f"{folder}/{name}") for name in ALIGNED_TOKENIZERS)
-    aligned = align_tokens(read_table(spark, sf_dir, "documents").select("doc_id", "text"), a, b)
+    aligned = align_tokens(spread_documents(spark, sf_dir).select("doc_id", "text"), a, b)
     counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "groups", "n_links": "links"}
     digested = aligned.selectExpr(
         "bigint(doc_id) AS doc_id",
@@ -182,7 +197,7 @@ def token_alignments(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 
 def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten documents that are most like each benchmark item by BM25, where reworded leaks would show."""
-    return search_index(build_index(read_table(spark, sf_dir, "documents")), read_table(spark, sf_dir, "benchmark"))
+    return search_index(build_index(spread_documents(spark, sf_dir)), read_table(spark, sf_dir, "benchmark"))
 
 
 def _read_back(chats: DataFrame, cut: DataFrame) -> DataFrame:
