@@ -1,9 +1,10 @@
 """A ball tree over a bounded number of sparse vectors of positive integers, for exact inner-product search.
 
 Every node is a ball around the centroid c of its vectors (Ram and Gray, 2012). For a query q without negative weights
-and any vector d in the ball, q·d is at most q·c + |q| |(d - c)⁺|. Sparseness tightens this in two ways: only the
-coordinates where d exceeds c count towards the radius, and only those where c isn't 0 count towards |q|. A node has
-a Euclidean radius and one in the maximum norm, and the lesser of the two bounds holds. All rounding is upwards.
+and any vector d in the ball, q·d is at most q·c + |q| |(d - c)⁺|. Sparseness tightens this in three ways: only the
+coordinates where d exceeds c count towards the radius, only those where c isn't 0 count towards |q|, and none of
+n vectors exceeds n c anywhere. A node has a Euclidean radius and one in the maximum norm, each that of its farthest
+vector, and the lesser of the two bounds holds. Radii are measured from the integer centroid and rounded upwards.
 
 The vectors are ordered so that each node is a run of them, and the entries are sorted by coordinate and then by place.
 Any coordinate of any centroid is thus the difference of two running sums, and no centroid has to be stored.
@@ -11,6 +12,8 @@ Any coordinate of any centroid is thus the difference of two running sums, and n
 
 import heapq
 import math
+from bisect import insort
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -21,8 +24,11 @@ FANOUT = 8
 # Above the relative error of a floating-point sum of up to 2³² positive numbers.
 _ROUND_UP = 1 + 2.0**-20
 _PLACE_BITS = 32
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
 _SKETCH_COORDINATES = 48
 _SPLIT_STEPS = 4
+# Balls times query terms in one step of a search, which bounds its arrays.
+_STEP_LOOKUPS = 2_048
 
 
 def _bisect(sketch: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -85,42 +91,66 @@ class BallTree:
         self.radii = [self._measure(values, height) for height in range(1, self._height)] if radii is None else radii
 
     def _measure(self, values: np.ndarray, height: int) -> np.ndarray:
-        width, places = FANOUT**height, self._keys & (1 << _PLACE_BITS) - 1
-        nodes, n_nodes = places // width, math.ceil(self._n_vectors / width)
+        width, places = FANOUT**height, self._keys & _PLACE_MASK
         edges = np.flatnonzero(np.diff(self._keys - places % width, prepend=-1, append=-1))
-        sizes = np.minimum(width, self._n_vectors - nodes[edges[:-1]] * width)
+        sizes = np.minimum(width, self._n_vectors - places[edges[:-1]] // width * width)
         excess = np.maximum(values - np.repeat(np.diff(self._running[edges]) // sizes, np.diff(edges)), 0).astype(float)
-        farthest = np.zeros(n_nodes)
-        np.maximum.at(farthest, nodes, excess)
-        return np.stack([np.ceil(np.sqrt(np.bincount(nodes, excess**2, n_nodes)) * _ROUND_UP), farthest])
-
-    def children(self, coordinates: np.ndarray, weights: np.ndarray, height: int, node: int) -> np.ndarray:
-        """For each child of a node, a bound on a query's scores in it. Below a leaf, these are the exact scores."""
-        width, first = FANOUT ** (height - 1), node * FANOUT
-        end = min((first + FANOUT) * width, self._n_vectors)
-        edges = np.array([*range(first * width, end, width), end])
-        running = self._running[self._keys.searchsorted(entry_keys(coordinates[:, None], edges))]
-        sums = running[:, 1:] - running[:, :-1]
+        distances = np.zeros((2, self._n_vectors))
+        distances[0] = np.ceil(np.sqrt(np.bincount(places, excess**2, self._n_vectors)) * _ROUND_UP)
+        np.maximum.at(distances[1], places, excess)
+        return np.maximum.reduceat(distances, range(0, self._n_vectors, width), axis=1)
+
+    def _child_numbers(self, height: int, nodes: int | list[int]) -> np.ndarray:
+        numbers = np.reshape(nodes, (-1, 1)) * FANOUT + np.arange(FANOUT)
+        return numbers[numbers * FANOUT ** (height - 1) < self._n_vectors]
+
+    def _scores(self, coordinates: np.ndarray, weights: np.ndarray, leaves: int | list[int]) -> np.ndarray:
+        """The exact score of each vector of these leaves. A leaf's entries for one coordinate are one run."""
+        firsts = np.reshape(leaves, (-1, 1)) * FANOUT
+        runs = self._keys.searchsorted(entry_keys(coordinates[:, None, None], firsts + [0, FANOUT]))
+        terms, owners = np.nonzero(runs[..., 1] > runs[..., 0])
+        starts, ends = runs[terms, owners].T
+        run = np.repeat(np.arange(len(starts)), ends - starts)
+        entries = np.arange(len(run)) + (ends - np.cumsum(ends - starts))[run]
+        products = weights[terms][run] * (self._running[entries + 1] - self._running[entries])
+        scores = np.zeros(len(firsts) * FANOUT, np.int64)
+        np.add.at(scores, owners[run] * FANOUT + (self._keys[entries] & _PLACE_MASK) % FANOUT, products)
+        return scores[(firsts + np.arange(FANOUT) < self._n_vectors).ravel()]
+
+    def children(self, coordinates: np.ndarray, weights: np.ndarray, height: int, nodes: int | list[int]) -> np.ndarray:
+        """For each child of these nodes, a bound on a query's scores in it. Below a leaf, it is the exact score."""
         if height == 1:
-            return weights @ sums
-        euclidean, farthest = self.radii[height - 2][:, first : first + FANOUT]
-        reach = np.minimum(np.sqrt(weights**2 @ (sums > 0)) * euclidean, (weights @ (sums > 0)) * farthest)
-        return weights @ (sums // (edges[1:] - edges[:-1])) + np.ceil(reach * _ROUND_UP).astype(np.int64)
+            return self._scores(coordinates, weights, nodes)
+        edges = (np.reshape(nodes, (-1, 1)) * FANOUT + np.arange(FANOUT + 1)) * FANOUT ** (height - 1)
+        sizes = np.diff(np.minimum(edges, self._n_vectors))
+        running = self._running[self._keys.searchsorted(entry_keys(coordinates[:, None, None], edges))]
+        sums = np.diff(running)[:, sizes > 0]
+        euclidean, farthest = self.radii[height - 2][:, self._child_numbers(height, nodes)]
+        centroids = sums // sizes[sizes > 0]
+        room = np.minimum(sums - centroids, farthest.astype(np.int64))
+        reach = np.minimum(np.sqrt(weights**2 @ (room > 0)) * euclidean, weights @ room)
+        return weights @ centroids + np.ceil(reach * _ROUND_UP).astype(np.int64)
 
     def search(self, coordinates: np.ndarray, weights: np.ndarray, preferences: list, leaders: Leaders) -> int:
-        """Offer ``leaders`` every vector that could be among them, opening the most promising ball first.
+        """Offer ``leaders`` every vector that could be among them, opening the most promising balls first.
 
+        The first steps open few balls, so that the leaders' floor rises early. Later ones open many in one pass.
         ``preferences`` break ties between the vectors, greatest first. Returns how many vectors had to be scored.
         """
-        frontier, n_scored = [(-math.inf, self._height, 0)], 0
-        while frontier and -frontier[0][0] >= leaders.floor:
-            _, height, node = heapq.heappop(frontier)
-            bounds, floor = self.children(coordinates, weights, height, node).tolist(), leaders.floor
-            promising = [(child, bound) for child, bound in enumerate(bounds, node * FANOUT) if bound >= floor]
-            for child, bound in promising:
-                if height == 1:
-                    leaders.offer((bound, preferences[child]))
-                else:
-                    heapq.heappush(frontier, (-bound, height - 1, child))
-            n_scored += len(bounds) if height == 1 else 0
+        frontier, n_scored, at_once = [(-math.inf, self._height, 0)], 0, 1
+        while frontier and -frontier[0][0] >= (floor := leaders.floor):
+            best = defaultdict(list)
+            for bound, height, node in (heapq.heappop(frontier) for _ in range(min(at_once, len(frontier)))):
+                if -bound >= floor:
+                    insort(best[height], node)
+            for height, nodes in sorted(best.items()):
+                bounds = self.children(coordinates, weights, height, nodes)
+                promising = np.column_stack([self._child_numbers(height, nodes), bounds])[bounds >= leaders.floor]
+                for child, bound in promising.tolist():
+                    if height == 1:
+                        leaders.offer((bound, preferences[child]))
+                    else:
+                        heapq.heappush(frontier, (-bound, height - 1, child))
+                n_scored += len(bounds) if height == 1 else 0
+            at_once = min(2 * at_once, _STEP_LOOKUPS // (len(coordinates) + 1) + 1)
         return n_scored

@@ -63,6 +63,28 @@ def test_no_score_exceeds_the_bound_of_a_ball_that_holds_it(n_vectors, width, la
         assert (bounds == best).all() if height == 1 else (bounds >= best).all()
 
 
+def test_a_radius_is_the_distance_of_the_farthest_vector():
+    rng = np.random.default_rng(2)
+    matrix = rng.integers(1, 10**6, (203, 9)) * (rng.random((203, 9)) < 0.3)
+    for height, radii in enumerate(tree_of(matrix).radii, 1):
+        balls = np.split(matrix, range(FANOUT**height, len(matrix), FANOUT**height))
+        excesses = [np.maximum(ball - ball.sum(0) // len(ball), 0) for ball in balls]
+        slack = radii[0] - [np.linalg.norm(excess, axis=1).max() for excess in excesses]
+        assert 0 <= slack.min() and slack.max() < 4
+        assert radii[1].tolist() == [excess.max() for excess in excesses]
+
+
+@settings(deadline=None)
+@given(st.integers(1, 900), st.sampled_from([0, 1, 9, 3000]), st.sampled_from([2, 10**6]), st.integers(0, 999))
+def test_a_search_finds_the_best_of_all_vectors_and_breaks_their_ties(n_vectors, width, largest, seed):
+    rng = np.random.default_rng(seed)
+    matrix = rng.integers(1, largest, (n_vectors, width + 1)) * (rng.random((n_vectors, width + 1)) < 0.1)
+    weights, preferences, leaders = rng.integers(0, 4, width), rng.permutation(n_vectors).tolist(), Leaders(10)
+    tree_of(matrix).search(np.arange(width), weights, preferences, leaders)
+    scored = zip((matrix[:, :width] @ weights).tolist(), preferences)
+    assert sorted(leaders.heap) == sorted(result for result in scored if result[0])[-10:]
+
+
 def test_most_balls_are_never_opened_where_vectors_have_topics():
     rng = np.random.default_rng(1)
     own_topic = rng.integers(8, size=4000)[:, None] == np.arange(48) // 6
