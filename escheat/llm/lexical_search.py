@@ -10,6 +10,7 @@ It doesn't depend on the queries. These are sent to it in blocks of bounded size
 best scores from tree to tree, so that ever more of the balls are ruled out.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,9 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from escheat.files import Folder
 from escheat.llm.arrow_texts import Tokens, offsets_of, terms_of
 from escheat.llm.ball_tree import BallTree, Leaders, entry_keys, tree_order
 from escheat.llm.frames import Carried
@@ -30,6 +32,7 @@ from escheat.operators.joins import union_all
 from escheat.operators.ranking import running_total
 from escheat.scratch import materialize
 from escheat.session import shuffle_partitions
+from escheat.sources.store import StoredFiles
 
 TREE_TERMS = 600_000
 BLOCK_BYTES = 4 << 20
@@ -38,6 +41,7 @@ _DOCUMENT_TERMS = 8
 _ENTRY_BYTES = 16
 _TREES = "vocabulary binary, postings binary, documents binary, radii array<array<array<double>>>"
 _CANDIDATES = pa.schema({"query": pa.int64(), "doc_id": pa.int64(), "score": pa.int64()})
+_TOTALS_FILE = "totals.json"
 
 
 def _pack(**columns: pa.Array | np.ndarray) -> bytes:
@@ -130,6 +134,24 @@ def build_index(docs: DataFrame, tree_terms: int = TREE_TERMS) -> LexicalIndex:
     return LexicalIndex(materialize(rows.mapInArrow(grow, _TREES)), n_docs, n_terms)
 
 
+def save_index(index: LexicalIndex, path: str) -> None:
+    """Keep an index for later sessions, in place of any earlier one. A save that stops leaves the earlier one whole."""
+    spark, totals = index.trees.sparkSession, {"n_docs": index.n_docs, "n_terms": index.n_terms}
+
+    def write(folder: str) -> None:
+        index.trees.write.parquet(f"{folder}/trees")
+        Folder(spark, folder).create_text(_TOTALS_FILE, json.dumps(totals))
+
+    StoredFiles(spark, path).replace(write)
+
+
+def load_index(spark: SparkSession, path: str) -> LexicalIndex:
+    """The index that was last saved at ``path``. Searching it needs none of the texts. Fails if there is none."""
+    folder = StoredFiles(spark, path).location()
+    totals = json.loads(Folder(spark, folder).read_text(_TOTALS_FILE))
+    return LexicalIndex(spark.read.schema(_TREES).parquet(f"{folder}/trees"), **totals)
+
+
 def _numbered_queries(queries: DataFrame, top: int) -> DataFrame:
     """The distinct ``terms`` of each item. Its number, ``query``, is the size of all items before it."""
     given = Carried(queries)

@@ -2,15 +2,18 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from escheat.files import Folder
 from escheat.llm.ball_tree import FANOUT, BallTree, Leaders, entry_keys, tree_order
-from escheat.llm.lexical_search import build_index, search_index
+from escheat.llm.lexical_search import build_index, load_index, save_index, search_index
 from escheat.llm.queries import benchmark_search, read_table
+from escheat.scratch import working_tables
 from tests.compare import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpus import SYLLABLES, odd_documents, prose, table
@@ -116,6 +119,21 @@ def test_an_empty_side_finds_nothing(spark, docs, items):
     assert search_index(build_index(table(spark, docs)), table(spark, items, ITEMS)).collect() == []
 
 
+def test_a_saved_index_outlives_its_working_tables_and_a_save_that_stops(spark, tmp_path, monkeypatch):
+    docs, items = [(n, prose(n, 30), None, None) for n in range(40)], [(1, prose(7, 12))]
+    with pytest.raises(FileNotFoundError):
+        load_index(spark, tmp_path)
+    with working_tables(spark):
+        earlier = build_index(table(spark, []))
+        save_index(earlier, tmp_path)
+        save_index(build_index(table(spark, docs)), tmp_path)
+        monkeypatch.setattr(Folder, "create_text", Mock(side_effect=InterruptedError))
+        with pytest.raises(InterruptedError):
+            save_index(earlier, tmp_path)
+    found = search_index(load_index(spark, tmp_path), table(spark, items, ITEMS))
+    assert_same_rows(found.collect(), score_all(docs, items))
+
+
 def test_the_query_equals_the_plain_version(spark, corpus):
     found = benchmark_search(spark, corpus)
     assert found.dtypes == [("item_id", "bigint"), ("rank", "int"), ("doc_id", "bigint"), ("score", "bigint")]
