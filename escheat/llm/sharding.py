@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from escheat.llm.frames import BUCKETS_PER_PARTITION, Carried, bucket_offsets, unit_draw
+from escheat.operators.joins import skew_join
+from escheat.operators.ranking import running_total
 from escheat.scratch import materialize
 from escheat.session import shuffle_partitions
 
+HEAP_ROWS = 4_096
 # The quarters of a shard that the copies of a row go to in turn, counted from that of the first copy.
 _QUARTERS = [0, 2, 1, 3]
 
@@ -103,8 +106,26 @@ def shard_of(key: Column, topology: Topology, seed: int = 0) -> Column:
     return node
 
 
+def _scattered(heaped: DataFrame, content: Column, heap_rows: int, seed: int) -> DataFrame:
+    """Give each row a ``draw`` of its own, from its ``content`` and its number among the rows that equal it.
+
+    Equal rows are numbered in batches of ``heap_rows``. Which of them gets which number can't show in the result.
+    """
+    # The batches are only used once they are stored, so a task that is run again can't change them.
+    batch = F.expr(f"monotonically_increasing_id() div {heap_rows}")
+    stored, keys = materialize(heaped.withColumns({"content": content, "batch": batch})), ["shard", "content", "batch"]
+    offsets = running_total(stored.groupBy(*keys).count(), ["batch"], ["shard", "content"])
+    number = F.col("before") + F.row_number().over(Window.partitionBy(*keys).orderBy("batch"))
+    return stored.join(offsets, keys).withColumn("draw", unit_draw(seed, "content", number)).select(*heaped.columns)
+
+
 def assign_shards(
-    rows: DataFrame, topology: Topology, key: str = "doc_id", shuffle_by: str | None = None, seed: int = 0
+    rows: DataFrame,
+    topology: Topology,
+    key: str = "doc_id",
+    shuffle_by: str | None = None,
+    seed: int = 0,
+    heap_rows: int = HEAP_ROWS,
 ) -> DataFrame:
     """Add each row's ``shard``, which only its ``key`` decides, and its ``slot`` there, gapless from 0.
 
@@ -113,21 +134,33 @@ def assign_shards(
     counting pass the other columns. Rows with equal keys, null included, share a shard. Copies, which are identical
     rows or those with one value of ``shuffle_by``, are dealt over its quarters: a whole quarter lies between the first
     two, so that a trainer doesn't read them in a row. ``rows`` is read twice and shuffled once.
+
+    A heap of more than ``heap_rows`` copies is scattered over all buckets of its shard instead, so that no task has to
+    number it alone. Heaps take one more read of ``rows``, and only their rows are stored and shuffled on the way.
     """
     given = Carried(rows)
     weights = [shard.weight for shard in topology.shards]
     buckets = math.ceil(BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession) * max(weights) / sum(weights))
     draw = unit_draw(seed, F.lit("slot"), given[shuffle_by] if shuffle_by else given.row_hash())
     placed = given.rows.withColumns({"shard": shard_of(given[key], topology, seed), "draw": draw})
+    copies = ["shard", "draw"]
+    counts = materialize(placed.groupBy(*copies).count())
+    heaps = counts.where(F.col("count") > heap_rows).select(*copies)
+    if not heaps.isEmpty():
+        heaps = materialize(heaps)
+        scattered = _scattered(skew_join(placed, heaps, copies, "semi"), given.row_hash(), heap_rows, seed)
+        placed = skew_join(placed, heaps, copies, "anti").unionByName(scattered)
+        counts = counts.where(F.col("count") <= heap_rows).union(scattered.select(*copies, F.lit(1)))
+        counts = counts.groupBy(*copies).agg(F.sum("count").alias("count"))
+
     # All copies of a row have one home, where they are numbered. A home has a bucket in each quarter.
-    placed = placed.withColumn("home", F.floor(F.col("draw") * buckets))
+    placed, dealt = (table.withColumn("home", F.floor(F.col("draw") * buckets)) for table in (placed, counts))
     step = F.get(F.lit(_QUARTERS), (F.col("copy") % 4).cast("int"))
     bucket = F.pmod(F.xxhash64("draw") % 4 + step, F.lit(4)) * buckets + F.col("home")
 
-    dealt = placed.groupBy("shard", "home", "draw").count()
     dealt = dealt.withColumn("copy", F.expr("explode(sequence(0, least(count, 4) - 1))")).withColumn("bucket", bucket)
     # One row per shard and bucket, however many rows there are.
-    offsets = F.broadcast(bucket_offsets(materialize(dealt), "shard", F.expr("(count - copy + 3) div 4")))
+    offsets = F.broadcast(bucket_offsets(dealt, "shard", F.expr("(count - copy + 3) div 4")))
 
     copy = F.row_number().over(Window.partitionBy("shard", "home", "draw").orderBy(given.row_hash())) - 1
     numbered = placed.repartition("shard", "home").withColumn("copy", copy).withColumn("bucket", bucket)

@@ -81,6 +81,24 @@ def test_a_hot_key_is_spread_over_tasks(spark, many_tasks):
     assert max(Counter(row.task for row in tasks).values()) < 3500
 
 
+@pytest.mark.parametrize(("text", "shuffle_by"), [("'same'", None), ("string(id % 700)", "doc_id")])
+def test_a_heap_of_copies_is_scattered_over_tasks_and_over_its_shard(spark, many_tasks, text, shuffle_by):
+    heap = spark.range(6000).selectExpr("bigint(NULL) AS doc_id", f"{text} AS content")
+    rows = heap.union(spark.range(3000).selectExpr("id % 2000", "'other'")).withColumn("batch", F.expr("map(1, 2)"))
+    one_shard = Topology.uniform(1, 1, 1)
+    placed = assign_shards(rows, one_shard, shuffle_by=shuffle_by).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.slot for row in placed) == list(range(9000))
+    assert Counter(row[:2] for row in placed) == Counter(row[:2] for row in rows.collect())
+
+    heaped = [row for row in placed if row.doc_id is None]
+    assert max(Counter(row.task for row in heaped).values()) < 2000
+    tenths = Counter(row.slot // 900 for row in heaped)
+    assert all(500 < tenths[tenth] < 700 for tenth in range(10))
+
+    again = assign_shards(rows.repartition(5), one_shard, shuffle_by=shuffle_by, heap_rows=100).collect()
+    assert {row.slot: row[:3] for row in again} == {row.slot: row[:3] for row in placed}
+
+
 @pytest.mark.parametrize("weights", [(), (0,), (1, -1), (1, float("nan"))])
 def test_impossible_weights_are_refused(weights):
     with pytest.raises(ValueError):
