@@ -12,7 +12,7 @@ from escheat.files import Folder, file_version
 from escheat.functions.outlines import require_srid
 from escheat.schemas import LAMBERT_93, Table
 from escheat.sources.binding import bind_source
-from escheat.sources.csv_files import splitting_csv_reader
+from escheat.sources.csv_files import open_csv
 from escheat.sources.store import StoredTable
 
 CATALOG = "catalog:"
@@ -80,13 +80,18 @@ def in_lambert_93(data: Data) -> Sources:
     return Sources.of(data)
 
 
+def _is_csv(location: str | DataFrame) -> bool:
+    return isinstance(location, str) and not location.startswith(CATALOG) and location.rstrip("/").endswith(".csv")
+
+
 def source_versions(spark: SparkSession, sources: Sources, opened: Sources, tables: Iterable[Table]) -> str:
     """A digest that changes with the place, mapping or files of any of the tables, or with a DataFrame's plan."""
     parts, files = [sources.mappings], []
     for table in tables:
         location = sources.locate(spark, table)
         parts.append(location.semanticHash() if isinstance(location, DataFrame) else location)
-        files += opened.tables[table.name].inputFiles()
+        # An opened CSV source may read a temporary table, whose files differ in every run.
+        files += (spark.read.text(location) if _is_csv(location) else opened.tables[table.name]).inputFiles()
     if sources.prepared_register:
         parts.append(StoredTable(spark, sources.prepared_register).manifest().folders)
     parts += sorted(file_version(spark, uri) for uri in files)
@@ -98,8 +103,8 @@ def _open(spark: SparkSession, location: str | DataFrame) -> DataFrame:
         return location
     if location.startswith(CATALOG):
         return spark.table(location.removeprefix(CATALOG))
-    if location.rstrip("/").endswith(".csv"):
-        return splitting_csv_reader(spark, location).option("mode", "FAILFAST").load(location)
+    if _is_csv(location):
+        return open_csv(spark, location)
     stored = StoredTable(spark, location)
     return stored.read() if stored.exists() else spark.read.parquet(location)
 

@@ -5,11 +5,17 @@ may span lines. A bare empty field is null, a quoted one is empty text. Bytes ar
 """
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from escheat.sources.binding import quoted
+from escheat.sources.csv_records import cut_records
+
+FILE = "_file"
+MALFORMED = "_malformed"
 _DIALECT = {
     "header": True,
     "sep": ";",
@@ -38,10 +44,43 @@ def csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.format("csv").options(**_DIALECT, multiLine=True, nullValue=_UNUSED_TEXT, enforceSchema=False)
 
 
-def splitting_csv_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader for ``path`` that shares a large file among tasks, unless a scan finds that a field may span lines."""
-    is_whole_record = F.col("value").rlike(f"^{_FIELD}(?:;{_FIELD})*+$")
-    return csv_reader(spark).option("multiLine", not spark.read.text(path).where(~is_whole_record).isEmpty())
+def _spans_lines(text: DataFrame) -> bool:
+    return not text.where(~F.col("value").rlike(f"^{_FIELD}(?:;{_FIELD})*+$")).isEmpty()
+
+
+def _parse_records(text: DataFrame, schema: StructType, mode: Mapping[str, str]) -> DataFrame:
+    """Parse the lines of files whose fields may span lines. Columns of ``text`` after the first come from folders."""
+    from_folders = text.columns[1:]
+    file = F.struct("_metadata.file_path", F.col("_metadata.file_name").alias(FILE), *map(quoted, from_folders))
+    fields = StructType([field for field in schema if field.name not in from_folders])
+    options = {name: str(value) for name, value in {**_DIALECT, **mode, "nullValue": _UNUSED_TEXT}.items()}
+    parsed = F.from_csv("record", fields.toDDL(), options)
+    # A generator keeps later filters from being pushed below it, where each would parse the record again.
+    rows = cut_records(text, file).select("file", "is_first", F.explode(F.array(parsed)).alias("fields"))
+
+    names = [name for name in fields.names if name != MALFORMED]
+    is_header = F.array(*(F.lower(F.col("fields")[name]) for name in names)) == F.lit([*map(str.lower, names)])
+    refusal = F.raise_error(F.concat(F.lit(f"the header is not {';'.join(names)} in "), "file.file_path"))
+    body = rows.where(F.when(~F.col("is_first"), True).when(is_header, False).otherwise(refusal))
+    return body.select("fields.*", *(F.col("file")[name].alias(name) for name in [*from_folders, FILE]))
+
+
+def open_csv(spark: SparkSession, path: str, keep_malformed: bool = False) -> DataFrame:
+    """The records of a file, or of a folder of files with one header, as text. A large file is shared among tasks.
+
+    Files whose every line is a record are read in place. If a field may span lines, they go through
+    ``cut_records`` first. A record with the wrong number of fields fails the read, unless ``keep_malformed``
+    asks for its text in the column ``MALFORMED``, and for every record's ``FILE``.
+    """
+    schema, mode = csv_reader(spark).load(path).schema, {"mode": "FAILFAST"}
+    if keep_malformed:
+        schema, mode = schema.add(MALFORMED, StringType()), {"columnNameOfCorruptRecord": MALFORMED}
+    if _spans_lines(spark.read.text(path)):
+        rows = _parse_records(spark.read.text(path, lineSep="\n"), schema, mode)
+    else:
+        reader = csv_reader(spark).schema(schema).options(**mode, multiLine=False)
+        rows = reader.load(path).withColumn(FILE, F.col("_metadata.file_name"))
+    return rows if keep_malformed else rows.drop(FILE)
 
 
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:

@@ -10,9 +10,7 @@ from escheat.operators.joins import union_all
 from escheat.schemas import Table
 from escheat.scratch import materialize
 from escheat.sources.binding import bind_source, quoted
-from escheat.sources.csv_files import splitting_csv_reader
-
-_MALFORMED = "_malformed"
+from escheat.sources.csv_files import FILE, MALFORMED, csv_reader, open_csv
 
 
 def _is_unreadable(field: StructField) -> Column:
@@ -27,24 +25,21 @@ def _is_unreadable(field: StructField) -> Column:
 
 def open_extract(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """An extract's records as text. Its columns may come in any order, and a missing required one fails here."""
-    reader = splitting_csv_reader(spark, path)
-    header = reader.load(path)
-    bind_source(header, table)
-    reader = reader.schema(header.schema.add(_MALFORMED, StringType()))
-    return reader.option("columnNameOfCorruptRecord", _MALFORMED).load(path)
+    bind_source(csv_reader(spark).load(path), table)
+    return open_csv(spark, path, keep_malformed=True)
 
 
 def split_extract(records: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """The records of an opened extract that fit ``table``, typed, and the others with ``file`` and ``reason``."""
-    columns = [name for name in records.columns if name != _MALFORMED]
-    reason = F.when(F.isnotnull(_MALFORMED), "wrong number of fields")
+    columns = [name for name in records.columns if name not in (MALFORMED, FILE)]
+    reason = F.when(F.isnotnull(MALFORMED), "wrong number of fields")
     for field in table.schema:
         if field.dataType != StringType() and field.name in map(str.lower, columns):
             reason = reason.when(_is_unreadable(field), f"unreadable {field.name}")
     # Parsed once, with all columns: Spark only counts the fields of a record when it reads them all.
-    judged = materialize(records.withColumns({"_file": F.col("_metadata.file_name"), "_reason": reason}))
-    record = F.coalesce(_MALFORMED, F.to_json(F.struct(*map(quoted, columns))))
-    rejected = judged.where("_reason IS NOT NULL").select("_file", "_reason", record).toDF("file", "reason", "record")
+    judged = materialize(records.withColumn("_reason", reason))
+    record = F.coalesce(MALFORMED, F.to_json(F.struct(*map(quoted, columns))))
+    rejected = judged.where("_reason IS NOT NULL").select(FILE, "_reason", record).toDF("file", "reason", "record")
     return bind_source(judged.where("_reason IS NULL"), table), rejected
 
 

@@ -1,5 +1,6 @@
 """Reading sources of every kind, and loading extracts and death files."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -164,12 +165,13 @@ def test_prepared_register_replaces_the_last_and_gives_the_same_matches(spark, a
     assert_matches_sql(reports.owner_death_summary(spark, sources), awkward, reports_sql.OWNER_DEATH_SUMMARY)
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('a "b"; c', True), ("two\nlines", False)])
-def test_one_csv_file_is_shared_among_tasks_unless_a_field_spans_lines(spark, tmp_path, name, is_split):
+@pytest.mark.parametrize("name", ['a "b"; c', "two\nlines"])
+def test_one_csv_file_is_shared_among_tasks_even_if_a_field_spans_lines(spark, tmp_path, name):
     towns = [(f"{code:05d}", [None, "", "Bourg", name][code % 4]) for code in range(2000)]
     fields = {None: "", "": '""', "Bourg": "Bourg", name: '"' + name.replace('"', '""') + '"'}
     (tmp_path / "commune.csv").write_text("id_com;texte\n" + "".join(f"{code};{fields[n]}\n" for code, n in towns))
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, small_tasks):
         rows = scan(spark, tmp_path, schemas.COMMUNES).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted(row[:2] for row in rows) == towns
-    assert (len({row.task for row in rows}) > 1) == is_split
+    assert max(Counter(row.task for row in rows).values()) < 0.6 * len(towns)
