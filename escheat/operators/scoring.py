@@ -16,6 +16,8 @@ from escheat.functions import evaluated_once
 from escheat.functions.dates import age_years, date_slip, parse_register_date
 from escheat.functions.names import fold_name, given_name_words, name_contains, normalize_name, surname_core
 from escheat.operators.joins import union_all
+from escheat.scratch import materialize
+from escheat.session import shuffle_partitions
 
 # The outcome of a comparison is the first of its tests that holds, or one more if none does.
 COMPARISONS = {
@@ -59,6 +61,8 @@ COMPARISONS = {
 }
 # The tests of the unsupervised model.
 AGREEMENTS = ("same_surname", "same_first", "same_second")
+# Each row is counted in up to eight groups, which a task holds in memory.
+ROWS_PER_TASK = 100_000
 
 
 def compare_pairs(pairs: DataFrame) -> DataFrame:
@@ -123,28 +127,41 @@ def _compared_values(surname: str, given_names: str) -> list[Column]:
     return [F.nullif(surname, F.lit("")), F.get(given_names, 0), F.get(given_names, 1)]
 
 
+def _by_birth_date(rows: DataFrame) -> DataFrame:
+    """Deal rows into tasks of about ``ROWS_PER_TASK``. A date stays whole unless it needs several ``n_slices``."""
+    # Bounded by the calendar: at most one row per day.
+    dates = materialize(rows.groupBy("birth_date").count())
+    n_tasks = (dates.agg(F.sum("count")).first()[0] or 0) // ROWS_PER_TASK + 1
+    slices = dates.select("birth_date", F.ceil(F.col("count") / ROWS_PER_TASK).alias("n_slices"))
+    sliced = rows.join(F.broadcast(slices), "birth_date").withColumn("slice", F.pmod(F.hash(*AGREEMENTS), "n_slices"))
+    return sliced.repartition(max(n_tasks, shuffle_partitions(rows.sparkSession)), "birth_date", "slice")
+
+
 def count_agreements(owners: DataFrame, records: DataFrame) -> dict[tuple[bool, ...], int]:
     """How many pairs of owner and record born on the same day show each occurring pattern of ``AGREEMENTS``.
 
     No pair is formed. The pairs that pass at least a given set of tests number owners times records,
     summed over the groups that are equal in those values. Inclusion and exclusion gives the rest.
+    Rows are shuffled before they are repeated for each set, so only the groups of a sliced date travel on unfinished.
     """
 
     def side(rows: DataFrame, surname: str, given_names: str, is_owner: bool) -> DataFrame:
-        split = rows.where("birth_date IS NOT NULL").withColumn("words", evaluated_once(given_name_words(given_names)))
+        split = rows.where("birth_date IS NOT NULL").withColumn("words", given_name_words(given_names))
         values = split.select(F.lit(is_owner), "birth_date", *_compared_values(surname, "words"))
         return values.toDF("is_owner", "birth_date", *AGREEMENTS)
 
     tests = {name: 1 << bit for bit, name in enumerate(AGREEMENTS)}
+    people = materialize(side(owners, "surname", "given_names", True))
     groups = (
-        side(owners, "surname", "given_names", True)
-        .union(side(records, "nom_norm", "prenom_norm", False))
+        _by_birth_date(people.union(side(records, "nom_norm", "prenom_norm", False)))
         .withColumn("tests", F.explode(F.lit(list(range(2 ** len(tests))))))
         .where(" AND ".join(f"(tests & {bit} = 0 OR {name} IS NOT NULL)" for name, bit in tests.items()))
-        .groupBy(
-            "tests", "birth_date", *(F.expr(f"if(tests & {bit} = 0, NULL, {name})") for name, bit in tests.items())
-        )
-        .agg(F.expr("count_if(is_owner) * count_if(NOT is_owner) AS n_pairs"))
+        .withColumns({name: F.expr(f"if(tests & {bit} = 0, NULL, {name})") for name, bit in tests.items()})
+        .groupBy("birth_date", "slice", "n_slices", "tests", *AGREEMENTS)
+        .agg(F.expr("count_if(is_owner) AS n_owners"), F.expr("count_if(NOT is_owner) AS n_records"))
+        .where("n_slices > 1 OR n_owners > 0 AND n_records > 0")
+        .groupBy("birth_date", "tests", *AGREEMENTS)
+        .agg(F.expr("sum(n_owners) * sum(n_records) AS n_pairs"))
     )
     at_least = dict(groups.groupBy("tests").sum("n_pairs").collect())
 
