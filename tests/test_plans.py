@@ -97,3 +97,9 @@ def test_birth_dates_reach_the_scan_of_the_prepared_register(spark, awkward, tmp
     summary = JOBS["owner_death_summary"](spark, Sources(awkward, few, prepared_register=tmp_path))
     assert "GreaterThanOrEqual(birth_date,1930-03-04), LessThanOrEqual(birth_date,1930-03-04)" in plan_of(summary)
     assert_same_rows(summary.collect(), [JOBS["owner_death_summary"](spark, Sources(awkward, few)).first()])
+
+
+def test_premises_are_not_broadcast_to_their_lots_however_small_they_look(spark, sample, capsys):
+    JOBS["lot_share_balance"](spark, sample).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [id_local" in plan and "Broadcast" not in plan
