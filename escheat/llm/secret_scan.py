@@ -16,7 +16,8 @@ from escheat.llm.secret_model import TOKEN_CHARACTER, RandomnessModel
 from escheat.llm.texts import as_valid_text
 
 RANDOM = "random"
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "evidence": pa.float64()}))
+_SECRET = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "evidence": pa.float64()}
+_SPANS = pa.list_(pa.struct(_SECRET | {"match_start": pa.int64(), "match_end": pa.int64()}))
 
 
 @dataclass(frozen=True)
@@ -31,10 +32,14 @@ class Rule:
     group: int = 0
     min_length: int = 1
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """The leftmost matches that don't overlap. One that is too short is dropped, but still uses up its text."""
-        matches = re.finditer(self.pattern, text, re.ASCII)
-        return (match.span(self.group) for match in matches if len(match[self.group]) >= self.min_length)
+    def spans(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        """The start and end of the secret, then of the whole match, for the leftmost matches that don't overlap.
+
+        One that is too short is dropped, but still uses up its text.
+        """
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            if len(match[self.group]) >= self.min_length:
+                yield *match.span(self.group), *match.span()
 
 
 # A value assigned to a telling name, a cloud access key id, and a long hexadecimal string.
@@ -62,19 +67,20 @@ def find_secrets(
     Every match of a rule is a span. The model adds one of kind ``random`` for each token of ``min_token_length`` or
     more that is ``min_evidence`` bits likelier to be random than an identifier, unless a rule's span holds all of it.
     Offsets count code points from 0, end exclusive. Spans are ordered by start, then as the rules are listed, and
-    those of different kinds may overlap. A null or empty text has none.
+    those of different kinds may overlap. A null or empty text has none. ``match_start`` and ``match_end`` give all
+    that the pattern matched, such as the name that a secret is assigned to.
     """
     # A token takes its base-64 padding with it, but ends at the "=" of an assignment.
     tokens = Rule(RANDOM, f"{TOKEN_CHARACTER}{{{min_token_length},}}(?:==?\\B)?")
     searches = [*rules, tokens]
 
     def secrets_of(text: str, matching: Sequence[Rule]) -> list[tuple]:
-        found = sorted((start, searches.index(rule), end) for rule in matching for start, end in rule.spans(text))
+        found = sorted((start, searches.index(rule), *rest) for rule in matching for start, *rest in rule.spans(text))
         spans, covered_to = [], 0
-        for start, place, end in found:
+        for start, place, end, *match in found:
             evidence = model.evidence(text[start:end])
             if searches[place] is not tokens or (evidence >= min_evidence and end > covered_to):
-                spans.append((searches[place].kind, start, end, evidence))
+                spans.append((searches[place].kind, start, end, evidence, *match))
                 covered_to = max(covered_to, end)
         return spans
 

@@ -79,13 +79,13 @@ def contamination(text, items, window_words=10):
     return len(own), len(hit), sorted(str(item_id) for item_id in found - {None})
 
 
-def known_secrets(text):
+def known_secrets(text, whole_matches=False):
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = [
         ("assign", assignment, re.I | re.A, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 0, 16), ("hex", "[0-9a-f]+", 0, 0, 32)
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, flags, group, least in shapes
         for match in re.finditer(pattern, text or "", flags)
         if len(match[group]) >= least

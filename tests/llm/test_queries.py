@@ -95,7 +95,7 @@ def test_shard_placements(spark, corpus, docs):
 
 def test_secret_findings(spark, corpus, docs):
     def expected(doc_id, text):
-        spans = plain.known_secrets(text)
+        spans = plain.known_secrets(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         return doc_id, *counts, digest(listed), listed

@@ -1,5 +1,6 @@
 """All keys and passwords here are made up for the tests."""
 
+import hashlib
 import math
 import random
 import string
@@ -76,7 +77,15 @@ def test_the_query_lists_a_key_of_no_known_shape(spark, tmp_path):
     docs = [(1, f"use {KEY} or token=abcdefgh", None, None), (2, prose(2, 300), None, None)]
     table(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
     found = {row.doc_id: row.spans for row in secret_findings(spark, str(tmp_path)).collect()}
-    assert found == {1: "random:4:28,assign:38:46", 2: ""}
+    assert found == {1: "random:4:28,assign:32:46", 2: ""}
+
+
+def test_the_query_digests_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    docs = [(1, f'𝒜 Token = "{"0f" * 16}"', None, None), (2, "AKIA0123456789TOKEN: abcdefgh", None, None)]
+    table(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row.base_sha256 for row in secret_findings(spark, str(tmp_path)).collect()}
+    listed = {1: b"assign:2:43,hex:11:43", 2: b"access:0:19,assign:14:29"}
+    assert found == {doc_id: hashlib.sha256(spans).hexdigest() for doc_id, spans in listed.items()}
 
 
 def test_known_shapes_equal_plain_regular_expressions(spark, model):
