@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from escheat.operators import deeds
 from escheat.operators.holdings import keep_deceased
 from escheat.operators.register import with_death_date
+from escheat.operators.sieves import KeySieve
 from escheat.plans import leads
 from escheat.plans.reports import premises_report
 from escheat.rules import TODAY, Rules, dated
@@ -29,7 +30,10 @@ def with_transfers(spark: SparkSession, data: Data, deceased: DataFrame) -> Sour
     that their row would show, they are not part of an estate.
     """
     premises = scan_premises(spark, data)
-    holders = deeds.winning_entries(deeds.all_entries(premises, scan(spark, data, TRANSFERS)), "id_local")
+    entries = deeds.all_entries(premises, scan(spark, data, TRANSFERS))
+    to_deceased = KeySieve(deceased, ["id_dnupro"]).likely(entries)
+    ever_held = KeySieve(materialize(to_deceased.select("id_local")), ["id_local"])
+    premises, holders = ever_held.likely(premises), deeds.winning_entries(ever_held.likely(entries), "id_local")
     acquired_later = F.expr("(id_mutation IS NOT NULL AND date_acte > coalesce(death_date, last_death)) IS TRUE")
     in_estates = keep_deceased(holders.where("NOT demolished"), with_death_date(deceased)).where(~acquired_later)
     standing = premises.drop("id_dnupro").join(in_estates.select("id_local", "id_dnupro"), "id_local")

@@ -11,6 +11,8 @@ from escheat.operators.joins import union_all
 from escheat.operators.linkage import death_flags
 from escheat.operators.owners import eligible_owners, keep_plausible_ages
 from escheat.operators.register import prepared_records
+from escheat.operators.sieves import without_repeats
+from escheat.plans import leads
 from escheat.plans.current import with_transfers
 from escheat.plans.decisions import accepted_pairs, clerk_verdicts, reviewed_accounts
 from escheat.plans.reports import parcel_report, premises_report
@@ -38,8 +40,9 @@ def _whole_register(spark: SparkSession, sources: Sources, out_dir: str, version
     up_to_date(StoredTable(spark, f"{out_dir}/quarantine"), version, lambda: malformed)
 
     offered = scan_deaths(spark, sources), scan(spark, sources, schemas.NOTICES), lines.where("status = 'loaded'")
-    deaths = union_all(rows.select(*schemas.DEATHS.schema.names) for rows in offered).distinct()
-    return up_to_date(StoredTable(spark, f"{out_dir}/register"), version, lambda: prepared_records(deaths))
+    deaths = union_all(rows.select(*schemas.DEATHS.schema.names) for rows in offered)
+    register = StoredTable(spark, f"{out_dir}/register")
+    return up_to_date(register, version, lambda: prepared_records(without_repeats(deaths)))
 
 
 @dated
@@ -83,7 +86,7 @@ def run_monthly_cycle(spark: SparkSession, data: Data, out_dir: str | None = Non
     with working_tables(spark):
         accounts = up_to_date(StoredTable(spark, f"{out_dir}/accounts"), run.name, decide)
     deceased = keep_plausible_ages(accounts.where("status != 'withdrawn'"), rules)
-    parcels = parcel_report(spark, sources, deceased, _traced(schemas.PARCEL_REPORT))
-    in_estates = with_transfers(spark, sources, deceased)
+    in_estates = leads.narrowed_to(spark, with_transfers(spark, sources, deceased), deceased)
+    parcels = parcel_report(spark, in_estates, deceased, _traced(schemas.PARCEL_REPORT))
     premises = premises_report(spark, in_estates, deceased, rules, _traced(schemas.PREMISES_REPORT))
     return run.publish(parcels, premises).select(*_SHOWN)
