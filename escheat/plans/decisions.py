@@ -8,6 +8,7 @@ from escheat.operators.joins import absent_from, skew_join, union_all
 from escheat.operators.linkage import FLAGS, death_flags, death_span, for_each_holder, match_persons
 from escheat.operators.owners import PERSON, eligible_owners, keep_plausible_ages, sole_owners
 from escheat.operators.register import with_death_date, with_folded_names
+from escheat.operators.sieves import KeySieve
 from escheat.plans import leads, missed_matches, reports
 from escheat.rules import TODAY, Rules, dated
 from escheat.schemas import DEATHS, PREMISES_REPORT, REPORT_SOURCES, VERIFICATIONS
@@ -90,7 +91,7 @@ def clerk_verdicts(reviews: DataFrame, owners: DataFrame, deaths: DataFrame) ->
     balance = F.expr("count_if(meme_personne) - count_if(NOT meme_personne) AS balance")
     decided = reviews.groupBy(*_HOLDER, *_RECORD).agg(balance).where("balance != 0")
     of_owners = materialize(skew_join(decided, owners.select(*_HOLDER), _HOLDER, "semi", nulls_equal=True))
-    unknown = absent_from(of_owners.select(*_RECORD).distinct(), deaths, _RECORD)
+    unknown = absent_from(of_owners.select(*_RECORD).distinct(), KeySieve(of_owners, _RECORD).likely(deaths), _RECORD)
     current = skew_join(of_owners, unknown, _RECORD, "anti", nulls_equal=True)
     return current.selectExpr(*_HOLDER, *_RECORD, "balance > 0 AS verdict")
 
@@ -131,8 +132,9 @@ def apply_clerk_reviews(spark: SparkSession, data: Data, out_dir: str | None = N
     accounts = materialize(accounts.withColumns(death_flags(rules)))
 
     deceased = keep_plausible_ages(accounts.where("status != 'withdrawn'"), rules)
-    parcels = materialize(leads.parcel_leads(spark, sources, deceased))
-    premises = materialize(leads.premises_leads(spark, sources, deceased, rules))
+    estates = leads.narrowed_to(spark, sources, deceased)
+    parcels = materialize(leads.parcel_leads(spark, estates, deceased))
+    premises = materialize(leads.premises_leads(spark, estates, deceased, rules))
     out_dir = output_folder(spark, out_dir)
     PublishedTable(spark, f"{out_dir}/parcels").replace(reports.describe_parcels(parcels, sources.srid))
     dwellings = reports.describe_dwellings(premises, PREMISES_REPORT, sources.srid)
