@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from escheat.functions import evaluated_once
 from escheat.functions.dates import date_slip, known_parts
 from escheat.functions.names import deletion_keys, first_given_name, fold_name, surname_core
-from escheat.operators.blocking import containment_join
+from escheat.operators.blocking import CloseNames, containment_join
 from escheat.operators.joins import skew_join
 from escheat.operators.linkage import for_each_holder, matchable_persons, names_match, unmatched
 from escheat.operators.owners import PERSON, sole_owners
@@ -109,6 +109,7 @@ def misspelt_surname_pairs(
         needles=(F.col("owner_key"), F.col("given_names")),
         texts=("record_key", "prenom_norm"),
         condition=(F.when(F.length("nom_norm") >= min_length, distance) > 0) & _missed_by_standard_rule(),
+        close=CloseNames("surname", "nom_norm", max_edits),
     )
     return pairs.withColumn("distance", distance)
 
