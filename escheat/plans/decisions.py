@@ -40,7 +40,7 @@ _RECORD = tuple(DEATHS.schema.names)
 
 def _account_pairs(owners: DataFrame, records: DataFrame, rule: str) -> DataFrame:
     """Each distinct record that a ``rule`` finds for each account, with the original text of both sides."""
-    distinct = _SAME_BIRTH_RULES[rule](owners, records).select(*PERSON, *_RECORD).distinct()
+    distinct = materialize(_SAME_BIRTH_RULES[rule](owners, records).select(*PERSON, *_RECORD).distinct())
     return for_each_holder(owners, distinct).select(*_HOLDER, *_RECORD, F.lit(rule).alias("rule"))
 
 
