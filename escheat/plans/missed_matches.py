@@ -12,7 +12,7 @@ from escheat.functions.names import deletion_keys, first_given_name, fold_name,
 from escheat.operators.blocking import CloseNames, containment_join
 from escheat.operators.joins import skew_join
 from escheat.operators.linkage import for_each_holder, matchable_persons, names_match, unmatched
-from escheat.operators.owners import PERSON, sole_owners
+from escheat.operators.owners import PERSON, sole_owners, stored_sole_owners
 from escheat.operators.register import with_birth_date, with_death_date, with_folded_names, with_names
 from escheat.operators.sieves import KeySieve
 from escheat.plans import leads
@@ -32,9 +32,9 @@ def _for_each_account(
     spark: SparkSession, data: Data, search: Callable[[DataFrame, DataFrame], DataFrame], *details: str
 ) -> DataFrame:
     """The distinct pairs of person and record that a search of sole owners finds, for each account of the person."""
-    owners = sole_owners(scan_owners(spark, data))
+    owners = stored_sole_owners(scan_owners(spark, data))
     pairs = search(owners, leads.register(spark, data, owners))
-    return for_each_holder(owners, pairs.select(*PERSON, *_RECORD, *details).distinct())
+    return for_each_holder(owners, pairs.select(*PERSON, *_RECORD, *details).distinct(), sifted=True)
 
 
 def accent_folded_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
@@ -51,7 +51,9 @@ def accent_folded_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
 
 def accent_folded_matches(spark: SparkSession, data: Data) -> DataFrame:
     """Deaths missed only because of accents, hyphens, punctuation or odd spacing."""
-    return _for_each_account(spark, data, accent_folded_pairs).select("id_dnupro", *_RECORD, "dnomlp", "dprnlp")
+    owners = sole_owners(scan_owners(spark, data))
+    pairs = accent_folded_pairs(owners, leads.register(spark, data, owners)).select(*PERSON, *_RECORD).distinct()
+    return for_each_holder(owners, pairs).select("id_dnupro", *_RECORD, "dnomlp", "dprnlp")
 
 
 def particle_and_initial_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
