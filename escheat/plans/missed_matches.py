@@ -51,9 +51,10 @@ def accent_folded_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
 
 def accent_folded_matches(spark: SparkSession, data: Data) -> DataFrame:
     """Deaths missed only because of accents, hyphens, punctuation or odd spacing."""
-    owners = sole_owners(scan_owners(spark, data))
+    owners = stored_sole_owners(scan_owners(spark, data), "dnomlp", "dprnlp")
     pairs = accent_folded_pairs(owners, leads.register(spark, data, owners)).select(*PERSON, *_RECORD).distinct()
-    return for_each_holder(owners, pairs).select("id_dnupro", *_RECORD, "dnomlp", "dprnlp")
+    # Stored names compress too well for their size on disk to tell whether all owners can be broadcast.
+    return for_each_holder(owners.hint("merge"), pairs).select("id_dnupro", *_RECORD, "dnomlp", "dprnlp")
 
 
 def particle_and_initial_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:

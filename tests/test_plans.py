@@ -103,3 +103,10 @@ def test_premises_are_not_broadcast_to_their_lots_however_small_they_look(spark,
     JOBS["lot_share_balance"](spark, sample).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin [id_local" in plan and "Broadcast" not in plan
+
+
+def test_folded_matches_group_the_accounts_once_and_never_broadcast_the_owners(spark, awkward, capsys):
+    matches = JOBS["accent_folded_matches"](spark, awkward)
+    matches.explain()
+    assert not any("proprietaire" in path for path in matches.inputFiles())
+    assert "SortMergeJoin [_key_hash" in capsys.readouterr().out
