@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from escheat.operators import scoring
 from escheat.operators.joins import skew_join, union_all
 from escheat.operators.linkage import for_each_holder, match_persons
-from escheat.operators.owners import PERSON, sole_owners, with_person
+from escheat.operators.owners import PERSON, sole_owners, stored_sole_owners, with_person
 from escheat.operators.ranking import running_total
 from escheat.plans import leads
 from escheat.schemas import DEATHS, VERIFICATIONS
@@ -76,11 +76,11 @@ def learned_lead_scores(spark: SparkSession, data: Data, out_dir: str | None = N
     patterns = materialize(scoring.count_patterns(scoring.compare_pairs(_labelled_pairs(spark, data))))
     saved.replace(scoring.fit_match_model(patterns).save)
 
-    owners, record = sole_owners(scan_owners(spark, data)), DEATHS.schema.names
+    owners, record = stored_sole_owners(scan_owners(spark, data)), DEATHS.schema.names
     matches = match_persons(owners, leads.register(spark, data)).select(*PERSON, *record).distinct()
     scores = scoring.pattern_scores(spark, LogisticRegressionModel.load(saved.location()))
     scored = scoring.compare_pairs(matches).join(F.broadcast(scores), list(scoring.COMPARISONS))
-    return for_each_holder(owners, scored).select("id_dnupro", *record, "probability")
+    return for_each_holder(owners, scored, sifted=True).select("id_dnupro", *record, "probability")
 
 
 def unsupervised_match_model(spark: SparkSession, data: Data, iterations: int = 50) -> DataFrame:
