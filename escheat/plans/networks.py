@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from escheat.operators.components import linked_groups, with_group
 from escheat.operators.joins import skew_join
 from escheat.operators.linkage import for_each_holder, mark_deceased, match_persons
-from escheat.operators.owners import PERSON, distinct_holders, fully_named, sole_owners
+from escheat.operators.owners import PERSON, distinct_holders, fully_named, stored_sole_owners
+from escheat.operators.sieves import KeySieve, likely_repeated
 from escheat.plans import leads
 from escheat.schemas import DEATHS
 from escheat.scratch import materialize
@@ -15,14 +16,18 @@ from escheat.sources.catalog import Data, scan_owners
 
 def identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Matched accounts grouped by chains of common death records, so that each tangle is looked at once."""
-    owners, record = sole_owners(scan_owners(spark, data)), DEATHS.schema.names
+    owners, record = stored_sole_owners(scan_owners(spark, data)), DEATHS.schema.names
+    matches = materialize(match_persons(owners, leads.register(spark, data)).select(*PERSON, *record).distinct())
+    owners = materialize(KeySieve(matches, PERSON).likely(owners))
     # A person's accounts all have the same matches, so the least of them stands for the others.
     persons = owners.groupBy(*PERSON).agg(F.min("id_dnupro").alias("first_account"))
-    matches = match_persons(persons, leads.register(spark, data)).select(*PERSON, *record).distinct()
-    pairs = materialize(for_each_holder(matches, persons))
+    # Stored names compress too well for their size on disk to tell whether they can be broadcast.
+    pairs = materialize(for_each_holder(matches.hint("merge"), persons))
 
-    clustered = materialize(with_group(pairs, linked_groups(pairs, "first_account", record, "cluster_id")))
-    members = for_each_holder(owners, clustered.select(*PERSON, "cluster_id").distinct())
+    ties = materialize(likely_repeated(pairs.select("first_account", *record), record))
+    groups = materialize(linked_groups(ties, "first_account", record, "cluster_id"))
+    clustered = materialize(with_group(pairs, groups))
+    members = for_each_holder(owners.hint("merge"), clustered.select(*PERSON, "cluster_id").distinct())
     n_accounts = members.groupBy("cluster_id").agg(F.count("id_dnupro").alias("n_accounts"))
     n_records = clustered.groupBy("cluster_id").agg(F.count_distinct(F.struct(*record)).alias("n_records"))
     sized = skew_join(members, n_accounts.join(n_records, "cluster_id"), ["cluster_id"])
