@@ -17,7 +17,7 @@ from escheat.operators.linkage import (
     names_match,
     same_birth_date,
 )
-from escheat.operators.owners import PERSON, sole_owners, with_person
+from escheat.operators.owners import PERSON, sole_owners, stored_sole_owners, with_person
 from escheat.operators.register import with_birth_date, with_names
 from escheat.plans import leads
 from escheat.rules import TODAY, Rules, dated
@@ -31,7 +31,7 @@ IMPOSSIBLE_AGE = 120
 
 def match_grades(spark: SparkSession, data: Data) -> DataFrame:
     """Grade how closely the names of each match agree. It is ``strong`` if both are equal or whole words."""
-    owners = sole_owners(scan_owners(spark, data))
+    owners = stored_sole_owners(scan_owners(spark, data))
     record = ("nom", "prenom", "date_deces")
     pairs = match_persons(owners, leads.register(spark, data)).select(*PERSON, *record).distinct()
     grades = {
@@ -39,7 +39,8 @@ def match_grades(spark: SparkSession, data: Data) -> DataFrame:
         "given_grade": containment_grade(normalize_name("prenom"), F.col("given_names")),
     }
     strong = "surname_grade IN ('equal', 'word') AND given_grade IN ('equal', 'word') AS strong"
-    return for_each_holder(owners, pairs.withColumns(grades)).selectExpr("id_dnupro", *record, *grades, strong)
+    graded = for_each_holder(owners, pairs, sifted=True).withColumns(grades)
+    return graded.selectExpr("id_dnupro", *record, *grades, strong)
 
 
 @dated
