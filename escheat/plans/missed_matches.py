@@ -29,10 +29,14 @@ def _missed_by_standard_rule() -> Column:
 
 
 def _for_each_account(
-    spark: SparkSession, data: Data, search: Callable[[DataFrame, DataFrame], DataFrame], *details: str
+    spark: SparkSession,
+    data: Data,
+    search: Callable[[DataFrame, DataFrame], DataFrame],
+    *details: str,
+    of_owner: tuple[str, ...] = (),
 ) -> DataFrame:
     """The distinct pairs of person and record that a search of sole owners finds, for each account of the person."""
-    owners = stored_sole_owners(scan_owners(spark, data))
+    owners = stored_sole_owners(scan_owners(spark, data), *of_owner)
     pairs = search(owners, leads.register(spark, data, owners))
     return for_each_holder(owners, pairs.select(*PERSON, *_RECORD, *details).distinct(), sifted=True)
 
@@ -123,7 +127,8 @@ def misspelt_surname_matches(
 ) -> DataFrame:
     """Deaths missed because surnames of at least ``min_length`` characters are up to ``max_edits`` edits apart."""
     search = partial(misspelt_surname_pairs, max_edits=max_edits, min_length=min_length, heap_size=heap_size)
-    return _for_each_account(spark, data, search, "distance").select("id_dnupro", *_RECORD, "dnomlp", "distance")
+    matches = _for_each_account(spark, data, search, "distance", of_owner=("dnomlp",))
+    return matches.select("id_dnupro", *_RECORD, "dnomlp", "distance")
 
 
 def namesakes_born_nearby(owners: DataFrame, records: DataFrame, years: int, finding: Column, name: str) -> DataFrame:
