@@ -11,7 +11,7 @@ from escheat.functions.dates import utc_date
 from escheat.operators import deeds
 from escheat.operators.joins import absent_from, skew_join, union_all
 from escheat.operators.linkage import SPAN, death_flags, matched_deaths
-from escheat.operators.owners import PERSON, distinct_holders, sole_owners
+from escheat.operators.owners import PERSON, distinct_holders, stored_sole_owners
 from escheat.operators.register import death_records
 from escheat.plans import leads
 from escheat.plans.loading import bind_owner_model
@@ -66,11 +66,11 @@ def refresh_death_summary(
     are derived on reading. ``change`` compares an account with what the register alone said of it.
     """
     summary = StoredTable(spark, output_folder(spark, out_dir), key="id_dnupro")
-    owners = materialize(sole_owners(scan_owners(spark, data)).select("id_dnupro", *PERSON))
+    owners = stored_sole_owners(scan_owners(spark, data))
     if not summary.exists():
-        registered = matched_deaths(owners, leads.register(spark, data))
+        registered = matched_deaths(owners, leads.register(spark, data), sifted=True)
         summary.replace(registered.select("id_dnupro", *SPAN, F.struct(*SPAN).alias("registered")))
-    apply_notices(summary, matched_deaths(owners, death_records(scan(spark, data, NOTICES))))
+    apply_notices(summary, matched_deaths(owners, death_records(scan(spark, data, NOTICES)), sifted=True))
 
     flags, flags_before = death_flags(rules), death_flags(rules, "registered.first_death", "registered.last_death")
     same = F.expr("date_deces <=> registered.date_deces") & (
