run_linkage_cascade: let three rules share one pass over the register

Symptom: The cascade read the whole cleaned register five times, and stored all undecided owners anew after every rule.
Evidence: At ten times sf0.1, those five scans made 9.1 of the 18.5 million rows read, although only 50,000 of 1.8 million records resemble an owner closely enough for the first three rules.
Fix: One search, on birth date, a surname word and the first given name, narrows owners and records for the standard, accent and particle rules; the looser rules search what the standard rule left, and the most trusted one is picked once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1587 -> 1493 s, shuffle 2.20 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 4.25 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 185 -> 120 MB; at 6 GB of input CPU 7293 -> 6482 s, shuffle 18.18 -> 18.59 GB, spill 0.00 -> 0.00 GB, read 40.14 -> 26.30 GB, longest task 41 -> 44 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1661 -> 1385 s, shuffle 2.21 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 4.18 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 185 -> 118 MB.

@@ -79,6 +79,11 @@ def surname_core(folded: Column) -> Column:
     return F.trim(F.regexp_replace(kept, r"\bST(E?)\b", "SAINT$1"))
 
 
+def surname_word(folded: Column) -> Column:
+    """The last word of a folded surname that ``surname_core`` neither drops nor respells, which may be empty."""
+    return F.substring_index(F.trim(F.regexp_replace(surname_core(folded), r"\bSAINTE?\b", "")), " ", -1)
+
+
 def first_given_name(given_names: Column | str) -> Column:
     """The text before the first space or comma, which may be empty."""
     return F.substring_index(F.substring_index(given_names, " ", 1), ",", 1)

@@ -45,26 +45,37 @@ def _account_pairs(owners: DataFrame, records: DataFrame, rule: str) -> DataFram
 
 
 def _other_birth_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
-    """The same for the first of the two rules on birth dates that finds anything. One search serves both."""
+    """The same for the two rules on birth dates, each pair under the first that finds it. One search serves both."""
     rule = F.when(missed_matches.agreeing_parts().isNotNull(), "partial_birth")
     rule = rule.when(missed_matches.birth_slip().isNotNull(), "near_birth")
-    namesakes = missed_matches.namesakes_born_nearby(owners, records, 1, rule, "rule")
-    found = materialize(namesakes.select(*_HOLDER, *_RECORD, "rule"))
+    return missed_matches.namesakes_born_nearby(owners, records, 1, rule, "rule").select(*_HOLDER, *_RECORD, "rule")
+
+
+def _most_trusted(pairs: DataFrame) -> DataFrame:
+    """Of each account's stored ``pairs``, those of the rule that comes first in the ``CASCADE``."""
     trust = F.array_position(F.lit(list(CASCADE)), F.col("rule"))
-    first_rules = found.groupBy("id_dnupro").agg(F.min_by("rule", trust).alias("rule"))
-    return skew_join(found, first_rules, ["id_dnupro", "rule"], "semi")
+    first_rules = pairs.groupBy("id_dnupro").agg(F.min_by("rule", trust).alias("rule"))
+    return skew_join(pairs, first_rules, ["id_dnupro", "rule"], "semi")
 
 
 def accepted_pairs(owners: DataFrame, records: DataFrame) -> DataFrame:
-    """Each sole owner with the stored, cleaned ``records`` of the first ``rule`` of the ``CASCADE`` that finds any.
+    """Each stored sole owner with the stored, cleaned ``records`` of the first ``rule`` of the ``CASCADE`` to find any.
 
-    A rule searches only for the owners that the rules before it have left undecided.
+    The first three rules share one pass over the records. The looser rules search only for the owners that the
+    standard rule has left undecided.
     """
-    undecided, accepted = materialize(owners.dropna(subset=PERSON).select(*_HOLDER, *PERSON)), []
-    for rule in _SAME_BIRTH_RULES:
-        accepted.append(materialize(_account_pairs(undecided, records, rule)))
-        undecided = materialize(undecided.join(accepted[-1].select("id_dnupro").distinct(), "id_dnupro", "anti"))
-    return union_all([*accepted, _other_birth_pairs(undecided, records)])
+    owners = owners.dropna(subset=PERSON).select(*_HOLDER, *PERSON)
+    alike, alike_records = missed_matches.lookalikes(owners, records)
+    standard = materialize(_account_pairs(alike, alike_records, "standard"))
+    decided = standard.select("id_dnupro").distinct()
+    undecided, undecided_alike = (materialize(rows.join(decided, "id_dnupro", "anti")) for rows in (owners, alike))
+    looser = [
+        _account_pairs(undecided_alike, alike_records, "accents"),
+        _account_pairs(undecided_alike, alike_records, "particles"),
+        _account_pairs(undecided, records, "misspelt"),
+        _other_birth_pairs(undecided, records),
+    ]
+    return union_all([standard, _most_trusted(materialize(union_all(looser)))])
 
 
 @dated
@@ -77,8 +88,9 @@ def run_linkage_cascade(spark: SparkSession, data: Data, out_dir: str | None = N
     records = leads.register(spark, data)
     if not Sources.of(data).prepared_register:
         records = materialize(with_folded_names(records))
+    owners = sole_owners(scan_owners(spark, data))
     evidence = StoredTable(spark, f"{output_folder(spark, out_dir)}/evidence")
-    evidence.replace(accepted_pairs(sole_owners(scan_owners(spark, data)), records))
+    evidence.replace(accepted_pairs(materialize(owners.dropna(subset=PERSON).select(*_HOLDER, *PERSON)), records))
 
     accounts = with_death_date(evidence.read()).groupBy("id_dnupro", "rule")
     decisions = accounts.agg(F.count("*").alias("n_records"), *death_span()).withColumns(death_flags(rules))

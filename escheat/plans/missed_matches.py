@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from escheat.functions import evaluated_once
 from escheat.functions.dates import date_slip, known_parts
-from escheat.functions.names import deletion_keys, first_given_name, fold_name, surname_core
+from escheat.functions.names import deletion_keys, first_given_name, fold_name, surname_core, surname_word
 from escheat.operators.blocking import CloseNames, containment_join
 from escheat.operators.joins import skew_join
 from escheat.operators.linkage import for_each_holder, matchable_persons, names_match, unmatched
@@ -93,6 +93,24 @@ def particle_and_initial_matches(spark: SparkSession, data: Data) -> DataFrame:
     return _for_each_account(spark, data, particle_and_initial_pairs).select("id_dnupro", *_RECORD)
 
 
+def lookalikes(owners: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored owners and distinct records among which lie all pairs of the standard, accent and particle rules.
+
+    Under each of them, a record has the owner's birth date, and its folded names contain a word of the owner's surname
+    and the first given name. So one pass over the register, for those two words, serves all three.
+    """
+    owners = (
+        owners.dropna(subset=PERSON)
+        .withColumn("surname_word", evaluated_once(surname_word(fold_name("surname"))))
+        .withColumn("given_word", evaluated_once(first_given_name(fold_name("given_names"))))
+    )
+    words = ("surname_word", "given_word")
+    sought, needles, texts = ("birth_date", *words), tuple(map(F.col, words)), ("plain_nom", "plain_prenom")
+    found = materialize(containment_join(owners.select(*sought).distinct(), with_folded_names(records), needles, texts))
+    alike = skew_join(owners, found.select(*sought).distinct(), sought, "semi")
+    return materialize(alike.drop(*words)), materialize(found.drop(*words).distinct())
+
+
 def misspelt_surname_pairs(
     owners: DataFrame, records: DataFrame, max_edits: int = 2, min_length: int = 5, heap_size: int = 4096
 ) -> DataFrame:
