@@ -8,7 +8,7 @@ from escheat.operators.joins import union_all
 from escheat.operators.register import PREPARED_COLUMNS, drop_unknown_births, prepared_records
 from escheat.schemas import DEATH_FILE_LINES, DEATHS, EARLIER_OWNERS, LAND_TABLES, OWNERS, Table
 from escheat.scratch import materialize, output_folder
-from escheat.session import side_by_side
+from escheat.session import side_by_side, temporary_settings
 from escheat.sources.binding import bind_source
 from escheat.sources.catalog import Data, scan, scan_deaths
 from escheat.sources.death_files import parse_death_lines
@@ -62,9 +62,11 @@ def load_extracts(spark: SparkSession, extract_dir: str, out_dir: str | None = N
     stored = {name: StoredTable(spark, f"{out_dir}/{name}") for name in extracts}
 
     def load(table: Table) -> DataFrame:
-        fitting, unfit = split_extract(extracts[table.name], table)
-        stored[table.name].replace(fitting)
+        unfit = split_extract(extracts[table.name], table, stored[table.name])
         return unfit.selectExpr(f"'{table.name}' AS table_name", "*")
 
-    StoredTable(spark, f"{out_dir}/quarantine").replace(union_all(side_by_side(spark, load, LAND_TABLES)))
+    # A task has up to two files open, for fitting and for unfit records. Below this limit, it doesn't sort them.
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        rejected = side_by_side(spark, load, LAND_TABLES)
+    StoredTable(spark, f"{out_dir}/quarantine").replace(union_all(rejected))
     return control_totals({name: table.read() for name, table in stored.items()})

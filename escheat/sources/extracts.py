@@ -1,16 +1,17 @@
 """Reading CSV extracts strictly: a record either fits the declared schema or is set aside."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from escheat.operators.joins import union_all
 from escheat.schemas import Table
-from escheat.scratch import materialize
 from escheat.sources.binding import bind_source, quoted
 from escheat.sources.csv_files import FILE, MALFORMED, csv_reader, open_csv
+from escheat.sources.store import StoredTable
 
 
 def _is_unreadable(field: StructField) -> Column:
@@ -25,22 +26,36 @@ def _is_unreadable(field: StructField) -> Column:
 
 def open_extract(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """An extract's records as text. Its columns may come in any order, and a missing required one fails here."""
-    bind_source(csv_reader(spark).load(path), table)
-    return open_csv(spark, path, keep_malformed=True)
+    header = csv_reader(spark).load(path)
+    bind_source(header, table)
+    return open_csv(spark, path, keep_malformed=True, header=header.schema)
 
 
-def split_extract(records: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The records of an opened extract that fit ``table``, typed, and the others with ``file`` and ``reason``."""
+def split_extract(records: DataFrame, table: Table, stored: StoredTable) -> DataFrame:
+    """Replace ``stored`` by the records of an opened extract that fit ``table``, typed, in the pass that parses them.
+
+    Returns the others, each ``record`` with its ``file`` and ``reason``.
+    """
     columns = [name for name in records.columns if name not in (MALFORMED, FILE)]
     reason = F.when(F.isnotnull(MALFORMED), "wrong number of fields")
     for field in table.schema:
         if field.dataType != StringType() and field.name in map(str.lower, columns):
             reason = reason.when(_is_unreadable(field), f"unreadable {field.name}")
-    # Parsed once, with all columns: Spark only counts the fields of a record when it reads them all.
-    judged = materialize(records.withColumn("_reason", reason))
+    # This needs all columns, and Spark only counts the fields of a record when it reads them all.
     record = F.coalesce(MALFORMED, F.to_json(F.struct(*map(quoted, columns))))
-    rejected = judged.where("_reason IS NOT NULL").select(FILE, "_reason", record).toDF("file", "reason", "record")
-    return bind_source(judged.where("_reason IS NULL"), table), rejected
+    fits = F.isnull("_reason")
+    judged = records.withColumn("_reason", reason).select(
+        *(F.when(fits, quoted(name)).alias(name) for name in columns),
+        F.when(~fits, F.concat_ws("/", FILE, "_reason", record)).alias("_rejection"),
+    )
+    typed = bind_source(judged, replace(table, schema=StructType([*table.schema, judged.schema["_rejection"]])))
+
+    # A rejection is written in a text column of the table, so that the table's own files get no further column.
+    # Neither a file name nor a reason holds a slash.
+    text = next(field.name for field in table.schema if field.dataType == StringType())
+    rows = typed.withColumns({text: F.coalesce("_rejection", text), "rejected": F.isnotnull("_rejection")})
+    rejected, parts = stored.replace_except(rows.drop("_rejection"), "rejected"), F.split(text, "/", 3)
+    return rejected.select(parts[0], parts[1], parts[2]).toDF("file", "reason", "record")
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,20 +4,23 @@ import re
 from datetime import date, timedelta
 from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from escheat import Sources
+from escheat import Sources, schemas
 from escheat.plans.decisions import run_linkage_cascade
-from escheat.plans.loading import prepare_death_register
+from escheat.plans.loading import load_extracts, prepare_death_register
 from escheat.session import temporary_settings
-from tests.compare import assert_matches_sql, sql_of
+from escheat.sources.store import StoredTable
+from tests.compare import assert_matches_sql, assert_same_rows, sql_of
 from tests.tables import GIVEN_NAMES, SURNAMES, write_tables
+from tests.test_sources import header_only_extracts
 
 
 @pytest.fixture
-def scans_of(spark, monkeypatch, capsys):
-    """How often the plans of the Parquet writes so far scan a path."""
+def plans(spark, monkeypatch, capsys):
+    """The plans of the Parquet writes so far."""
     plans, write = [], DataFrameWriter.parquet
 
     def watched(writer, path):
@@ -27,7 +30,13 @@ def scans_of(spark, monkeypatch, capsys):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield lambda path: len(re.findall(rf"FileScan .*file:{re.escape(str(path))}", "".join(plans)))
+        yield plans
+
+
+@pytest.fixture
+def scans_of(plans):
+    """How often those plans scan a path."""
+    return lambda path: len(re.findall(rf"FileScan .*file:{re.escape(str(path))}", "".join(plans)))
 
 
 def test_three_rules_share_a_pass_over_the_register_and_lose_no_pair(spark, tmp_path, scans_of):
@@ -50,3 +59,32 @@ def test_three_rules_share_a_pass_over_the_register_and_lose_no_pair(spark, tmp_
     found = assert_matches_sql(decisions, folder, sql_of(run_linkage_cascade))
     assert {row.rule for row in found} >= {"standard", "accents", "particles", "misspelt", "near_birth"}
     assert scans_of(tmp_path / "register") == 3
+
+
+def test_extracts_go_straight_into_their_tables_even_if_some_records_do_not_fit(spark, tmp_path, plans):
+    extracts, out = header_only_extracts(tmp_path / "in"), tmp_path / "out"
+    # Made-up extracts with deliberate faults. No parcel fits, and a name spans two lines.
+    (extracts / "commune.csv").write_text('ID_COM;texte\n01;"a\nb"\n01;"a\nb"\n;""\na/b/c;\n02;c/d;e/f\n')
+    (extracts / "parcelle.csv").write_text("id_par;id_com;parcelle;section;pre;geom\nP/1;;;;;zz\n")
+    (extracts / "nb_10_parcelle.csv").write_text("id_par;id_dnupro;dcntpa;gparbat;extra\n;;7;;\n;;x;;y\nP;A;7;1\n")
+    load_extracts(spark, extracts, out)
+
+    expected = {
+        "commune": [("01", "a\nb"), ("01", "a\nb"), (None, ""), ("a/b/c", None)],
+        "parcelle": [],
+        "lot_local": [],
+        "nb_10_parcelle": [(*[None] * 7, 7, None)],
+        "quarantine": [
+            ("commune", "commune.csv", "wrong number of fields", "02;c/d;e/f"),
+            ("parcelle", "parcelle.csv", "unreadable geom", '{"id_par":"P/1","geom":"zz"}'),
+            ("nb_10_parcelle", "nb_10_parcelle.csv", "unreadable dcntpa", '{"dcntpa":"x","extra":"y"}'),
+            ("nb_10_parcelle", "nb_10_parcelle.csv", "wrong number of fields", "P;A;7;1"),
+        ],
+    }
+    for name, rows in expected.items():
+        assert_same_rows(StoredTable(spark, out / name).read().collect(), rows)
+    for table in schemas.LAND_TABLES:
+        (folder,) = StoredTable(spark, out / table.name).manifest().folders
+        assert pq.read_table(out / table.name / folder).column_names == table.schema.names
+    with_links = [plan for plan in plans if "gparbat" in plan]
+    assert len(with_links) == 1 and "Sort" not in with_links[0]
