@@ -23,17 +23,20 @@ def _with_notices(spark: SparkSession, data: Data) -> Sources:
     return replace(Sources.of(data).with_tables({DEATHS.name: deaths}), prepared_register=None)
 
 
-def with_transfers(spark: SparkSession, data: Data, deceased: DataFrame) -> Sources:
+def with_transfers(spark: SparkSession, data: Data, deceased: DataFrame, accounts: KeySieve | None = None) -> Sources:
     """The sources, with only the premises that are still in the estates of the stored ``deceased`` owners.
 
     Premises go with the account of their latest deed. If a transfer brought them there after the death
-    that their row would show, they are not part of an estate.
+    that their row would show, they are not part of an estate. A caller that has a sieve of the owners' ``accounts``
+    can pass it on.
     """
     premises = scan_premises(spark, data)
-    entries = deeds.all_entries(premises, scan(spark, data, TRANSFERS))
-    to_deceased = KeySieve(deceased, ["id_dnupro"]).likely(entries)
+    transfers = scan(spark, data, TRANSFERS)
+    accounts = accounts or KeySieve(deceased, ["id_dnupro"])
+    to_deceased = accounts.likely(deeds.all_entries(premises, transfers))
     ever_held = KeySieve(materialize(to_deceased.select("id_local")), ["id_local"])
-    premises, holders = ever_held.likely(premises), deeds.winning_entries(ever_held.likely(entries), "id_local")
+    premises = materialize(ever_held.likely(premises))
+    holders = deeds.winning_entries(deeds.all_entries(premises, ever_held.likely(transfers)), "id_local")
     acquired_later = F.expr("(id_mutation IS NOT NULL AND date_acte > coalesce(death_date, last_death)) IS TRUE")
     in_estates = keep_deceased(holders.where("NOT demolished"), with_death_date(deceased)).where(~acquired_later)
     standing = premises.drop("id_dnupro").join(in_estates.select("id_local", "id_dnupro"), "id_local")

@@ -11,7 +11,7 @@ from escheat.operators.joins import union_all
 from escheat.operators.linkage import death_flags
 from escheat.operators.owners import eligible_owners, keep_plausible_ages
 from escheat.operators.register import prepared_records
-from escheat.operators.sieves import without_repeats
+from escheat.operators.sieves import KeySieve, without_repeats
 from escheat.plans import leads
 from escheat.plans.current import with_transfers
 from escheat.plans.decisions import accepted_pairs, clerk_verdicts, reviewed_accounts
@@ -86,7 +86,8 @@ def run_monthly_cycle(spark: SparkSession, data: Data, out_dir: str | None = Non
     with working_tables(spark):
         accounts = up_to_date(StoredTable(spark, f"{out_dir}/accounts"), run.name, decide)
     deceased = keep_plausible_ages(accounts.where("status != 'withdrawn'"), rules)
-    in_estates = leads.narrowed_to(spark, with_transfers(spark, sources, deceased), deceased)
+    sieve = KeySieve(deceased, ["id_dnupro"])
+    in_estates = leads.narrowed_to(spark, with_transfers(spark, sources, deceased, sieve), deceased, sieve)
     parcels = parcel_report(spark, in_estates, deceased, _traced(schemas.PARCEL_REPORT))
     premises = premises_report(spark, in_estates, deceased, rules, _traced(schemas.PREMISES_REPORT))
     return run.publish(parcels, premises).select(*_SHOWN)

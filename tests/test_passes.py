@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from escheat import Sources, schemas
 from escheat.plans.decisions import run_linkage_cascade
 from escheat.plans.loading import load_extracts, prepare_death_register
+from escheat.plans.monthly import run_monthly_cycle
 from escheat.session import temporary_settings
 from escheat.sources.store import StoredTable
 from tests.compare import assert_matches_sql, assert_same_rows, sql_of
@@ -61,6 +62,15 @@ def test_three_rules_share_a_pass_over_the_register_and_lose_no_pair(spark, tmp_
     assert scans_of(tmp_path / "register") == 3
 
 
+def test_the_monthly_run_sifts_the_estates_once_for_transfers_and_both_reports(spark, awkward, tmp_path, scans_of):
+    assert assert_matches_sql(run_monthly_cycle(spark, awkward, tmp_path), awkward, sql_of(run_monthly_cycle))
+    passes = {name: scans_of(f"{awkward}/{name}.parquet") for name in ("parcelle", "bati_0010_local", "proprietaire")}
+    assert passes == {"parcelle": 1, "bati_0010_local": 2, "proprietaire": 1}
+    # Twice for their sieve, then once for the transfers and for each report.
+    assert scans_of(tmp_path / "accounts") == 5
+    assert scans_of(tmp_path / "register") == 4
+
+
 def test_extracts_go_straight_into_their_tables_even_if_some_records_do_not_fit(spark, tmp_path, plans):
     extracts, out = header_only_extracts(tmp_path / "in"), tmp_path / "out"
     # Made-up extracts with deliberate faults. No parcel fits, and a name spans two lines.
